@@ -1,0 +1,47 @@
+"""Small helpers for composing Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from moraine.model import ENTITIES, MONEY_TOTAL, Entity
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """SQL expressions as columns, for the DataFrame methods that take no SQL text."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def literal(text: str) -> str:
+    """A string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """String literals for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(literal(text) for text in texts)
+
+
+def by_entity(choose: Callable[[Entity], str], entities: Sequence[Entity] = ENTITIES) -> str:
+    """The expression that ``choose`` gives for the row's ``entity``; null for any other entity."""
+    branches = " ".join(f"WHEN '{entity.name}' THEN {choose(entity)}" for entity in entities)
+    return f"CASE entity {branches} END"
+
+
+def money_total(amount: str, where: str | None = None) -> str:
+    """Aggregate: the sum of an amount, nulls skipped, 0 if there is nothing to add."""
+    condition = f" FILTER (WHERE {where})" if where else ""
+    return f"CAST(coalesce(sum({amount}){condition}, 0) AS {MONEY_TOTAL})"
+
+
+def evaluated_once(**columns: str) -> str:
+    """A select item that adds costly columns and keeps later filters from computing them again.
+
+    Catalyst moves a filter below a projection by copying the projected expressions into it. It cannot do so
+    through a generator, and this one yields exactly one row.
+    """
+    members = ", ".join(f"'{name}', {expression}" for name, expression in columns.items())
+    return f"inline_outer(array(named_struct({members})))"

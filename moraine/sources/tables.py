@@ -1,0 +1,184 @@
+"""Parquet folders that can be appended to and replaced safely.
+
+Plain ``append`` repeats rows when a job is retried, and plain ``overwrite`` leaves nothing readable when it
+stops half way. Here every write goes to a hidden folder first and becomes visible with one rename::
+
+    bronze_orders/g0000000000/v0000000001/part-*.parquet    rows appended at version 1
+    bronze_orders/g0000000000/v0000000002/part-*.parquet    rows appended at version 2
+    bronze_orders/g0000000001/v0000000002/part-*.parquet    all rows, rewritten: a new generation
+    bronze_orders/g0000000001/v0000000003/part-*.parquet    rows appended at version 3
+
+The table is its newest generation. Versions are numbers chosen by the writer, such as a micro-batch's, which
+makes a repeated write recognisable. Nothing is ever deleted: running readers keep their files, and older
+generations are left to the storage's retention rules. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moraine.functions.sql import exprs
+from moraine.sources.folders import Folder
+
+# A keyed table is rewritten once it has more sets of changes than this, to keep reading it cheap.
+MAX_CHANGE_SETS = 32
+
+
+class Table:
+    """A versioned folder of Parquet (or JSON) files.
+
+    ``initial`` lists files elsewhere that hold the table's rows before its first write. They are read in
+    place and never changed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        initial: Callable[[], list[str]] = list,
+        file_format: str = "parquet",
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._initial = initial
+        self._format = file_format
+
+    def is_written(self) -> bool:
+        """Whether anything was ever written here, initial files aside."""
+        return bool(self._generations())
+
+    def version(self) -> int:
+        """The version of the latest write, 0 before the first."""
+        return max(self._state()[1], default=0)
+
+    def location(self) -> str:
+        """The folder of the newest generation."""
+        return self._folder(self._state()[0])
+
+    def paths(self, as_of: int | None = None) -> list[str]:
+        """Everything that holds the table's rows, now or as of a version."""
+        generation, versions = self._state(as_of)
+        initial = [] if generation else self._initial()
+        return initial + [self._folder(generation, version) for version in versions]
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table's rows, now or as of a version."""
+        return self._scan(self.paths(as_of), self.schema)
+
+    def read_appended(self, after: int, as_of: int) -> DataFrame:
+        """The rows appended at versions above ``after``, up to and including ``as_of``."""
+        paths = []
+        for generation in reversed(self._generations()):
+            versions = self._versions(generation)
+            appended = versions[1:] if generation else versions
+            paths += [self._folder(generation, version) for version in appended if after < version <= as_of]
+            if versions and versions[0] <= after:
+                break
+        return self._scan(paths, self.schema)
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add rows, unless the table has reached ``version`` already."""
+        self.schema = self.schema or rows.schema
+        generation, versions = self._state()
+        if version > max(versions, default=0):
+            staging = self._staging_path()
+            self._write(rows, staging)
+            self._commit(staging, self._folder(generation, version))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table. ``check`` sees the written files first and may refuse by raising."""
+        self.schema = self.schema or rows.schema
+        generation, versions = self._state()
+        staging = self._staging_path()
+        written = f"{staging}/v{max(versions, default=0) if version is None else version:010d}"
+        self._write(rows, written, partition_by)
+        if check:
+            check(self._scan([written], self.schema))
+        if self._state() != (generation, versions):
+            raise RuntimeError(f"{self.path} was changed by another writer while it was being replaced")
+        self._commit(staging, self._folder(generation + 1))
+
+    def _state(self, as_of: int | None = None) -> tuple[int, list[int]]:
+        """The generation to read and its versions."""
+        for generation in reversed(self._generations()):
+            versions = [number for number in self._versions(generation) if as_of is None or number <= as_of]
+            if versions:
+                return generation, versions
+        return 0, []
+
+    def _generations(self) -> list[int]:
+        return self._numbers(self.path, "g")
+
+    def _versions(self, generation: int) -> list[int]:
+        return self._numbers(self._folder(generation), "v")
+
+    def _numbers(self, path: str, letter: str) -> list[int]:
+        names = Folder(self.spark, path).names()
+        return [int(name[1:]) for name in names if name[0] == letter and name[1:].isdigit()]
+
+    def _folder(self, generation: int, version: int | None = None) -> str:
+        return f"{self.path}/g{generation:010d}" + ("" if version is None else f"/v{version:010d}")
+
+    def _staging_path(self) -> str:
+        return f"{self.path}/_staging-{uuid.uuid4().hex}"
+
+    def _write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        rows.write.save(path, format=self._format, partitionBy=list(partition_by) or None)
+
+    def _commit(self, staging: str, target: str) -> None:
+        Folder(self.spark, staging).move_to(Folder(self.spark, target))
+
+    def _scan(self, paths: list[str], schema) -> DataFrame:
+        return self.spark.read.load(paths, format=self._format, schema=schema, recursiveFileLookup=True)
+
+
+class KeyedTable(Table):
+    """A table with one row per key that takes upserts and deletions.
+
+    An upsert writes only the changed rows, and readers merge them with the last full rewrite. So a
+    micro-batch costs what it changes rather than what the table holds. Keys may contain nulls.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        generation, versions = self._state(as_of)
+        paths = [self._folder(generation, version) for version in versions]
+        rewritten, change_sets = (paths[:1], paths[1:]) if generation else ([], paths)
+        base = self._scan(rewritten, self.schema)
+        if not change_sets:
+            return base
+
+        latest = changes = self._scan(change_sets, f"{self.schema}, _version bigint, _deleted boolean")
+        if len(change_sets) > 1:
+            newest = f"max_by(struct({', '.join(changes.columns)}), _version) AS newest"
+            latest = changes.groupBy(*self.key).agg(*exprs(newest)).select("newest.*")
+        current = latest.where("NOT _deleted").selectExpr(*base.columns)
+        if not rewritten:
+            return current
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
+        return base.join(changes, same_key, "left_anti").unionByName(current)
+
+    def upsert(self, rows: DataFrame, version: int, delete_where: str = "false") -> None:
+        """Apply at most one change per key, unless the table has reached ``version`` already.
+
+        Rows that meet ``delete_where`` remove their key instead.
+        """
+        columns = self._scan([], self.schema).columns
+        marks = (f"{version}L AS _version", f"{delete_where} AS _deleted")
+        self.append(rows.selectExpr(*columns, *marks), version)
+        if len(self.paths()) > MAX_CHANGE_SETS:
+            self.replace(self.read())
