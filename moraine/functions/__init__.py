@@ -1,5 +1,5 @@
-"""Row-level expressions.
+"""Row-level expressions, all built from Spark's own functions so that they run inside the JVM.
 
-Each function takes Spark SQL text and returns Spark SQL text, so one definition serves ``selectExpr``,
-streams and catalog views alike. All of them run inside the JVM.
+``json_values`` and ``values`` take and return SQL text, because the catalog's Silver view must hold the very
+expressions that the jobs use. The other modules take and return columns.
 """

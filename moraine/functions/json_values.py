@@ -1,18 +1,18 @@
 """Lossless reading and writing of JSON objects whose keys are not known in advance.
 
 On its own ``from_json`` cannot tell ``"12"`` from ``12`` and passes fractions through a double, while VARIANT
-refuses repeated keys, reorders nested ones and keeps at most 38 digits. So before parsing, one regular
-expression turns every string and number into a *marked* string, and an object is read as a
-``map<string,string>`` of these values:
+refuses repeated keys, reorders nested ones and keeps at most 38 digits. So before parsing, every string value
+is *marked* with a leading blank, and numbers that a double would alter are put in quotes. An object then
+reads as a ``map<string,string>`` of these values:
 
 =================  ==================================================
 JSON               held as
 =================  ==================================================
 ``"abc"``          ``' abc'``: a blank, then the decoded content
-``12.50``          ``'12.50 '``: the digits as written, then a blank
+``12.50``          ``'12.50'``: the digits as written
 ``true``           ``'true'``
 ``null``           SQL NULL
-``[1]``, ``{}``    compact JSON text with marked scalars inside
+``[1]``, ``{}``    compact JSON text, still marked inside
 =================  ==================================================
 
 Only this module and :mod:`moraine.functions.values` look at the marks.
@@ -20,17 +20,24 @@ Only this module and :mod:`moraine.functions.values` look at the marks.
 
 from __future__ import annotations
 
+# All open-ended repetition is possessive, so matching needs no backtracking and no stack on long texts.
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-
-# All repetition is possessive, so matching takes linear time and constant stack on texts of any length.
 _CHARS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_UP_TO_SCALAR = rf'(?:[^"\dN-]++|"{_CHARS}"\s*+:)*+'
-_MARKED_TOKEN = rf'("{_CHARS}":)|(") ({_CHARS}")|"([^"]*) "'
-_MARKED_NAN = r'(?<=[:,\[])"NaN "(?!:)'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_CHARS}"\s*+:)*+)'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_CHARS}")*+)'
+_UP_TO_NAN = rf'\G((?:[^"N]++|"{_CHARS}")*+)'
+_KEY_OR_MARKED_VALUE = rf'("{_CHARS}":)|(") ({_CHARS}")|"([^"]*+)"'
+
+# Integers and short fractions come out of Spark's parser digit for digit; any other number is delicate.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))[\s,}]"
+_DELICATE_NUMBER = rf":\s*+(?=[-\d])(?!{_PLAIN_NUMBER})[-+.\deE]++[\s,}}]"
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
-)
+
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. The value is computed once, however often it is named."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def parse_object(text: str, nan_is_null: bool = False) -> str:
@@ -38,38 +45,27 @@ def parse_object(text: str, nan_is_null: bool = False) -> str:
 
     With ``nan_is_null`` a bare NaN is accepted, and a member that is NaN, bare or quoted, becomes null.
     """
-    number = f"{NUMBER}|NaN" if nan_is_null else NUMBER
-    scalar = rf'\G({_UP_TO_SCALAR})(?:"({_CHARS})"|({number})(?!\s*+:))'
-    marked = f"""regexp_replace({text}, r'{scalar}', '$1"$3 $2"')"""
-
-    # Spark stops reading after one value. Putting the text between two guards exposes anything that trails
-    # it, and no text can imitate a guard, because the guard's value carries no mark.
-    guarded = f"""concat('{{"parts":[{{"":""}},', {marked}, ',{{"":""}}]}}')"""
-    parsed = f"from_json({guarded}, 'parts array<map<string,string>>, broken string', {_STRICT})"
-    intact = "doc.broken IS NULL AND size(doc.parts) = 3 AND doc.parts[0][''] = '' AND doc.parts[2][''] = ''"
+    # Spark stops reading after one value. A guard object behind the text exposes anything that trails it,
+    # and no text can imitate the guard, because its value carries no mark.
+    guarded = f"""concat('[', {_marked(text, nan_is_null)}, ',{{"":""}}]')"""
+    parsed = f"from_json({guarded}, 'array<map<string,string>>', {_STRICT})"
 
-    members = _last_of_each_key("doc.parts[1]")
+    members = _last_of_each_key("parts[0]")
     if nan_is_null:
-        members = f"transform_values({members}, (name, held) -> IF(held IN ('NaN ', ' NaN'), NULL, held))"
-    return f"transform(array({parsed}), doc -> CASE WHEN {intact} THEN {members} END)[0]"
-
-
-def _last_of_each_key(members: str) -> str:
-    keys = f"map_keys({members})"
-    comes_again = f"array_contains(slice({keys}, place + 2, size({members})), member.key)"
-    last_ones = f"map_from_entries(filter(map_entries({members}), (member, place) -> NOT {comes_again}))"
-    return f"IF(size(array_distinct({keys})) = size({members}), {members}, {last_ones})"
+        without_nan = f"transform_values({members}, (name, held) -> IF(held = ' NaN', NULL, held))"
+        members = f"IF(array_contains(map_values(parts[0]), ' NaN'), {without_nan}, {members})"
+    return let("parts", parsed, f"IF(size(parts) = 2 AND get(parts, 1)[''] = '', {members}, NULL)")
 
 
 def parse_rescued(column: str = "_rescued_data") -> str:
     """The members of a rescue document. Most rows have none, and those are not parsed at all."""
-    return f"CASE WHEN {column} != '{{}}' THEN {parse_object(column)} END"
+    return f"IF({column} = '{{}}', NULL, {parse_object(column)})"
 
 
 def json_type(value: str) -> str:
     """One of 'null', 'string', 'object', 'array', 'boolean' and 'number'."""
     return (
-        f"CASE coalesce(substr({value}, 1, 1), 'n') WHEN 'n' THEN 'null' WHEN ' ' THEN 'string' "
+        f"CASE coalesce(substr({value}, 1, 1), 'n') WHEN ' ' THEN 'string' WHEN 'n' THEN 'null' "
         "WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' "
         "ELSE 'number' END"
     )
@@ -77,16 +73,17 @@ def json_type(value: str) -> str:
 
 def plain_text(value: str) -> str:
     """A string's content, any other value as compact JSON text, and null for a JSON null."""
-    nested = f"regexp_replace(regexp_replace({value}, r'{_MARKED_NAN}', 'null'), r'{_MARKED_TOKEN}', '$1$2$3$4')"
+    unmarked = f"regexp_replace({value}, r'{_KEY_OR_MARKED_VALUE}', '$1$2$3$4')"
     return (
         f"CASE WHEN startswith({value}, ' ') THEN substr({value}, 2) "
-        f"WHEN substr({value}, 1, 1) IN ('{{', '[') THEN {nested} ELSE rtrim({value}) END"
+        f"WHEN substr({value}, 1, 1) IN ('{{', '[') THEN {unmarked} ELSE {value} END"
     )
 
 
 def json_text(value: str) -> str:
     """A value as compact JSON text."""
-    return f"IF(startswith({value}, ' '), {_quoted(f'substr({value}, 2)')}, coalesce({plain_text(value)}, 'null'))"
+    string = _quoted(f"substr({value}, 2)")
+    return f"IF(startswith({value}, ' '), {string}, coalesce({plain_text(value)}, 'null'))"
 
 
 def object_text(members: str) -> str:
@@ -95,5 +92,26 @@ def object_text(members: str) -> str:
     return f"concat('{{', array_join(transform(map_entries({members}), member -> {pair}), ','), '}}')"
 
 
+def _marked(text: str, nan_is_null: bool) -> str:
+    needs_care = f"contains({text}, '[') OR contains({text}, 'NaN') OR {text} RLIKE r'{_DELICATE_NUMBER}'"
+
+    # The careful way walks the text token by token.
+    careful = f"regexp_replace({text}, r'{_UP_TO_NAN}NaN', '$1null')" if nan_is_null else text
+    careful = f"""regexp_replace({careful}, r'{_UP_TO_STRING_VALUE}"({_CHARS}")', '$1" $2')"""
+    careful = rf"""regexp_replace({careful}, r'{_UP_TO_NUMBER}({NUMBER})(?!\s*+:)', '$1"$2"')"""
+
+    # Without arrays every string value follows a colon. If such a quote happens to close a string instead,
+    # the blank behind it is mere white space. This halves the cost of parsing a usual event.
+    quick = rf"""regexp_replace({text}, r':\s*+"', '$0 ')"""
+    return f"IF({needs_care}, {careful}, {quick})"
+
+
+def _last_of_each_key(members: str) -> str:
+    keys = f"map_keys({members})"
+    comes_again = f"array_contains(slice({keys}, place + 2, size({members})), member.key)"
+    last_ones = f"map_from_entries(filter(map_entries({members}), (member, place) -> NOT {comes_again}))"
+    return f"IF(size(array_distinct({keys})) = size({members}), {members}, {last_ones})"
+
+
 def _quoted(text: str) -> str:
     return f"btrim(to_json(array({text})), '[]')"

@@ -2,23 +2,50 @@
 
 from __future__ import annotations
 
-from moraine.functions.sql import by_entity, literals
+from collections.abc import Mapping
 
-DECLARED_NAMES = by_entity(lambda entity: f"array({literals(sorted(entity.field_names))})")
-MISSING_NAMES = f"array_except({DECLARED_NAMES}, field_names)"
-UNDECLARED_NAMES = f"array_except(field_names, {DECLARED_NAMES})"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from moraine.model import ENTITIES
 
-def is_declared(name: str) -> str:
+
+def declared_names() -> Column:
+    """The sorted names that the row's ``entity`` declares."""
+    branches = " ".join(f"WHEN '{entity.name}' THEN array{tuple(sorted(entity.field_names))}" for entity in ENTITIES)
+    return F.expr(f"CASE entity {branches} END")
+
+
+def is_declared(name: Column) -> Column:
     """Whether the row's entity declares a field of this name."""
-    return f"array_contains({DECLARED_NAMES}, {name})"
+    return F.array_contains(declared_names(), name)
+
+
+def missing_names() -> Column:
+    """The declared names that the event lacks."""
+    return F.array_except(declared_names(), "field_names")
+
 
+def undeclared_names() -> Column:
+    """The event's names that its entity does not declare."""
+    return F.array_except("field_names", declared_names())
 
-def name_list(names: str) -> str:
+
+def undeclared_fields() -> Column:
+    """The event's fields that have no Bronze column, with their values."""
+    return F.map_filter("fields", lambda name, _: ~is_declared(name))
+
+
+def name_list(names: Column | str) -> Column:
     """Names sorted by code point and joined with commas; the empty text if there are none."""
-    return f"concat_ws(',', sort_array({names}))"
+    return F.concat_ws(",", F.sort_array(names))
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, in the given order, joined with commas."""
+    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
-def fingerprint(names: str) -> str:
-    """The MD5 of the name list. Values and their types play no part in it."""
-    return f"md5({name_list(names)})"
+def fingerprint(sorted_names: Column | str) -> Column:
+    """The MD5 of the joined names. Values and their types play no part in it."""
+    return F.md5(F.array_join(sorted_names, ","))

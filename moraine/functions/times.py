@@ -4,27 +4,35 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def utc_now() -> datetime:
-    """The current UTC time, without zone like every time in the lakehouse."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
 
+def utc_now() -> Column:
+    """The UTC time of this call as a constant, so that a task that is run again stamps the same time."""
+    return F.expr(f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}'")
 
-def time_literal(moment: datetime) -> str:
-    """A UTC time without zone as a literal."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
+def minutes(count: int) -> Column:
+    """An interval of so many minutes."""
+    return F.expr(f"INTERVAL {count} MINUTES")
 
-def seconds_between(start: str, end: str) -> str:
+
+def date_of(time: str) -> Column:
+    """The calendar day of a time column."""
+    return F.col(time).cast("date")
+
+
+def seconds_between(start: str, end: str) -> Column:
     """``end`` minus ``start`` in whole seconds, cut toward zero."""
-    return f"CAST({end} - {start} AS bigint)"
+    return (F.col(end) - F.col(start)).cast("bigint")
 
 
-def millis_between(start: str, end: str) -> str:
+def millis_between(start: str, end: str) -> Column:
     """``end`` minus ``start`` in whole milliseconds, cut toward zero."""
-    return f"CAST(CAST({end} - {start} AS decimal(20,6)) * 1000 AS bigint)"
+    return ((F.col(end) - F.col(start)).cast("decimal(20,6)") * 1000).cast("bigint")
 
 
-def floor_time(time: str, minutes: int) -> str:
-    """The start of the slot that holds a time, for slots of ``minutes`` that divide an hour."""
-    return f"({time} - make_dt_interval(0, 0, minute({time}) % {minutes}, extract(SECOND FROM {time})))"
+def slot_start(time: str, slot_minutes: int) -> Column:
+    """The start of the slot that holds a time, for slots whose length divides an hour."""
+    return F.expr(f"{time} - make_dt_interval(0, 0, minute({time}) % {slot_minutes}, extract(SECOND FROM {time}))")

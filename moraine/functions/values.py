@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from moraine.functions.json_values import NUMBER
-from moraine.functions.sql import literals
+from moraine.functions.json_values import NUMBER, let
 from moraine.model import COUNT, TEXT, TIME, Field
 
 # Spellings that switch a flag on, ignoring case and outer blanks.
@@ -12,15 +11,16 @@ TRUE_WORDS = ("on", "1", "t", "tr", "tru", "true", "y", "ye", "yes")
 _WALL_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
-# Zero with any exponent, or an exponent so negative that rescaling the number would stall a task.
+# Rescaling a number with an extreme exponent would stall a task, so these are settled by sight.
 _VANISHING = r"^ ?-?0(?:\.0++)?[eE]|[eE]-0*+[1-9]\d{4}"
+_ENORMOUS = r"[eE]\+?0*+[1-9]\d{4}"
 
 
 def as_text(value: str) -> str:
     """A string's content or an integer's digits."""
     return (
         f"CASE WHEN startswith({value}, ' ') THEN substr({value}, 2) "
-        rf"WHEN {value} RLIKE r'^-?\d+ ' THEN rtrim({value}) END"
+        rf"WHEN {value} RLIKE r'^-?\d++\z' THEN {value} END"
     )
 
 
@@ -28,9 +28,12 @@ def as_number(value: str, sql_type: str) -> str:
     """A number, bare or quoted, rounded half away from zero to the scale of a decimal type or of ``int``."""
     if sql_type == COUNT:
         return f"try_cast({as_number(value, 'decimal(10,0)')} AS int)"
-    has_exponent = f"contains({value}, 'e') OR contains({value}, 'E')"
-    digits = f"IF(({has_exponent}) AND {value} RLIKE r'{_VANISHING}', '0', {value})"
-    return rf"CASE WHEN {value} RLIKE r'^(?:{NUMBER} | {NUMBER})\z' THEN try_cast({digits} AS {sql_type}) END"
+    digits = (
+        rf"CASE WHEN held NOT RLIKE r'^ ?{NUMBER}\z' THEN NULL "
+        "WHEN NOT contains(held, 'e') AND NOT contains(held, 'E') THEN held "
+        f"WHEN held RLIKE r'{_VANISHING}' THEN '0' WHEN held NOT RLIKE r'{_ENORMOUS}' THEN held END"
+    )
+    return let("held", value, f"IF(held IS NULL, NULL, try_cast({digits} AS {sql_type}))")
 
 
 def as_wall_time(value: str) -> str:
@@ -40,14 +43,15 @@ def as_wall_time(value: str) -> str:
 
 def as_utc_time(value: str) -> str:
     """An ISO 8601 date and time in UTC, whatever the session's time zone; no offset means UTC."""
+    sign = f"CASE substr({value}, -6, 1) WHEN '+' THEN 1 WHEN '-' THEN -1 END"
     minutes = f"try_cast(substr({value}, -5, 2) AS int) * 60 + try_cast(substr({value}, -2) AS int)"
-    ahead = f"CASE substr({value}, -6, 1) WHEN '+' THEN {minutes} WHEN '-' THEN -({minutes}) ELSE 0 END"
-    return f"({as_wall_time(value)} - make_dt_interval(0, 0, {ahead}))"
+    ahead = f"IF(endswith({value}, '+00:00'), 0, coalesce({sign} * ({minutes}), 0))"
+    return f"({as_wall_time(value)} - {ahead} * INTERVAL 1 MINUTE)"
 
 
 def as_flag(value: str) -> str:
     """Whether a value spells "true"; never null."""
-    return f"coalesce(lower(trim({value})) IN ({literals(TRUE_WORDS)}), false)"
+    return f"coalesce(lower(trim({value})) IN {TRUE_WORDS}, false)"
 
 
 def as_field(field: Field, value: str) -> str:
@@ -61,6 +65,6 @@ def as_field(field: Field, value: str) -> str:
 
 def value_identity(value: str) -> str:
     """A hash that is equal for equal scalars: numbers compare by value, and never equal a string."""
-    significant = f"btrim(regexp_replace({value}, r'[eE].*|[-. ]', ''), '0')"
+    significant = f"btrim(regexp_replace({value}, r'[eE].*|[-.]', ''), '0')"
     magnitude = f"try_cast({value} AS double)"
     return rf"IF({value} RLIKE r'^[-\d]', xxhash64({significant}, {magnitude}), xxhash64({value}))"

@@ -46,6 +46,10 @@ class Entity:
     def field_names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def payload_names(self) -> list[str]:
+        return [field.name for field in self.payload]
+
     @property
     def bronze_table(self) -> str:
         return f"bronze_{self.name}"
@@ -89,38 +93,33 @@ def field_owners(entities: Sequence[Entity] = ENTITIES) -> dict[Field, list[str]
     return owners
 
 
-SCHEMAS = {
+# Tables that come from outside. A job that reads one fails if it is missing.
+INPUT_SCHEMAS = {
     "event_files": "arrival_id bigint, file_name string, landed_at timestamp_ntz, producer string, body string",
-    **{entity.bronze_table: entity.bronze_schema for entity in ENTITIES},
     "history_orders": "line_no bigint, order_id string, customer_id string, order_status string",
     "history_customers": "line_no bigint, customer_id string, customer_state string, customer_city string",
     "history_items": (
-        "line_no bigint, order_id string, order_item_id bigint, price decimal(14,4), "
-        "freight_value decimal(12,2)"
+        "line_no bigint, order_id string, order_item_id bigint, price decimal(14,4), freight_value decimal(12,2)"
     ),
     "history_payments": (
-        "line_no bigint, order_id string, payment_sequential bigint, payment_type string, "
-        "payment_installments int"
-    ),
-    "schema_registry": (
-        "entity string, schema_hash string, field_names array<string>, version_no int, saved_at timestamp_ntz"
+        "line_no bigint, order_id string, payment_sequential bigint, payment_type string, payment_installments int"
     ),
     "catalog_columns": (
         "table_schema string, table_name string, column_name string, ordinal_position int, data_type string"
     ),
     "view_scripts": "script_path string, sql_text string",
+}
+
+# Tables that jobs extend or continue from. In a new lakehouse they read as empty.
+STATE_SCHEMAS = {
+    **{entity.bronze_table: entity.bronze_schema for entity in ENTITIES},
+    "schema_registry": (
+        "entity string, schema_hash string, field_names array<string>, version_no int, saved_at timestamp_ntz"
+    ),
     "file_ledger": (
         "arrival_id bigint, file_name string, landed_at timestamp_ntz, entity string, outcome string, "
         "record_key string, version int, status string"
     ),
-    "dead_letters": (
-        "arrival_id bigint, entity string, file_name string, reason string, field string, "
-        "landed_at timestamp_ntz, producer string, body string"
-    ),
-    "drift_log": (
-        "arrival_id bigint, entity string, version int, detected_at timestamp_ntz, added string, "
-        "dropped string, message string"
-    ),
     "silver_cleaned_orders": (
         "order_id string, customer_state string, customer_city string, order_status string, "
         "item_count bigint, total_value decimal(28,2), freight_value decimal(28,2), payment_type string, "
@@ -128,3 +127,5 @@ SCHEMAS = {
         "is_burst_event boolean, schema_version int, _ingested_at timestamp_ntz"
     ),
 }
+
+SCHEMAS = INPUT_SCHEMAS | STATE_SCHEMAS

@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from moraine.functions.json_values import parse_object
-from moraine.functions.shapes import fingerprint, is_declared
-from moraine.functions.sql import evaluated_once, literals
+from moraine.functions.json_values import let, parse_object
+from moraine.functions.shapes import fingerprint
 from moraine.model import ENTITIES, ENTITY_NAMES, Entity
-from moraine.operators.joins import estimated_bytes
-
-UNDECLARED_FIELDS = f"map_filter(fields, (name, held) -> NOT {is_declared('name')})"
-
-# Input with less than this per core has too few row groups to keep all cores parsing.
-SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
-
-_KNOWN_ENTITY = f"entity IN ({literals(ENTITY_NAMES)})"
+from moraine.operators.sizing import spread
 
 
 def files_of(files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
@@ -32,31 +25,35 @@ def route_files(files: DataFrame) -> DataFrame:
     The route is the first that applies of 'ignored' (not a ``.json`` file), 'unknown_entity', 'unreadable'
     and 'event'. See :func:`_parse_bodies` for the columns that describe an event.
     """
-    named = _spread(files).selectExpr("*", "substring_index(file_name, '_', 1) AS entity")
-    dropped_as = (
-        "CASE WHEN NOT endswith(file_name, '.json') THEN 'ignored' "
-        f"WHEN NOT {_KNOWN_ENTITY} THEN 'unknown_entity' END"
-    )
-    return _parse_bodies(named, dropped_as)
+    named = spread(files, "arrival_id").withColumn("entity", F.substring_index("file_name", "_", 1))
+    is_json, is_known = F.col("file_name").endswith(".json"), F.col("entity").isin(ENTITY_NAMES)
+    return _parse_bodies(named, F.when(~is_json, "ignored").when(~is_known, "unknown_entity"))
 
 
 def route_messages(messages: DataFrame) -> DataFrame:
     """Like :func:`route_files` for ``(topic, value)`` rows; the entity follows the topic's first underscore."""
-    suffix = "get(split(topic, '_', 2), 1)"
-    named = messages.selectExpr(
-        "*",
-        f"CASE WHEN {suffix} IN ({literals(ENTITY_NAMES)}) THEN {suffix} END AS entity",
-        "CAST(value AS string) AS body",
+    suffix = F.get(F.split("topic", "_", 2), 1)
+    named = messages.withColumns(
+        {"entity": F.when(suffix.isin(ENTITY_NAMES), suffix), "body": F.col("value").cast("string")}
     )
-    return _parse_bodies(named, "CASE WHEN entity IS NULL THEN 'unknown_entity' END")
+    return _parse_bodies(named, F.when(F.isnull("entity"), "unknown_entity"))
 
 
 def read_events(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The files that are events, valid or not."""
-    return route_files(files_of(files, entities)).where("route = 'event'")
+    return route_files(files_of(files, entities)).where("records IS NOT NULL")
+
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that later filters must not compute a second time.
 
-def _parse_bodies(rows: DataFrame, dropped_as: str) -> DataFrame:
+    Catalyst moves a filter below a projection by copying the projected expression into it. It cannot do so
+    through a generator, and this one yields exactly one row.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def _parse_bodies(rows: DataFrame, dropped_as: Column) -> DataFrame:
     """Parse each ``body`` that is one JSON object, or one on every non-blank line.
 
     Adds ``route`` and, null for anything but events:
@@ -69,26 +66,15 @@ def _parse_bodies(rows: DataFrame, dropped_as: str) -> DataFrame:
     has_many = r"contains(body, '\n') AND body RLIKE r'\}[ \t\r]*+\n\s*+\{'"
     texts = rf"IF({has_many}, filter(split(body, '\n'), line -> line RLIKE r'\S'), array(body))"
     objects = f"transform({texts}, text -> {parse_object('text', nan_is_null=True)})"
-    all_or_none = f"filter(array({objects}), found -> forall(found, members -> members IS NOT NULL))"
-    records = f"CASE WHEN {dropped_as} IS NULL THEN get({all_or_none}, 0) END"
+    all_or_none = let("found", objects, "IF(forall(found, members -> members IS NOT NULL), found, NULL)")
 
-    late_names = "array_except(flatten(transform(records, members -> map_keys(members))), map_keys(records[0]))"
-    late_fields = f"map_from_entries(transform({late_names}, name -> struct(name, CAST(NULL AS string))))"
+    later_names = "array_except(flatten(transform(records, members -> map_keys(members))), map_keys(records[0]))"
+    later_fields = f"map_from_entries(transform({later_names}, name -> struct(name, CAST(NULL AS string))))"
+    fields = F.expr(f"IF(size(records) = 1, records[0], map_concat(records[0], {later_fields}))")
+    route = F.coalesce(dropped_as, F.when(F.isnull("records"), "unreadable").otherwise("event"))
     return (
-        rows.selectExpr("*", evaluated_once(records=records))
-        .selectExpr(
-            "*",
-            f"coalesce({dropped_as}, IF(records IS NULL, 'unreadable', 'event')) AS route",
-            f"IF(size(records) = 1, records[0], map_concat(records[0], {late_fields})) AS fields",
-        )
-        .selectExpr("*", "sort_array(map_keys(fields)) AS field_names")
-        .selectExpr("*", f"IF(field_names IS NULL, NULL, {fingerprint('field_names')}) AS schema_hash")
+        with_costly_column(rows, "records", F.when(F.isnull(dropped_as), F.expr(all_or_none)))
+        .withColumns({"route": route, "fields": fields})
+        .withColumn("field_names", F.sort_array(F.map_keys("fields")))
+        .withColumn("schema_hash", fingerprint("field_names"))
     )
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores, as parsing costs far more than reading. Large input stays put."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or estimated_bytes(files) > cores * SPREAD_BELOW_BYTES_PER_CORE:
-        return files
-    return files.repartition(cores, "arrival_id")

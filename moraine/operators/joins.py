@@ -1,32 +1,21 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+None of them hints a broadcast: Spark broadcasts a side only if its size is within the session's threshold.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from moraine.operators.sizing import is_small, shuffle_width
 
 # A key counts as hot from this share of the rows on; so at most 1000 keys can be hot.
 HOT_SHARE = 0.001
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a large shuffle is spread over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with, as ``explain("cost")`` shows it. No job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -39,28 +28,39 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, *, hot: Sequence[int], salt_by: str
 ) -> DataFrame:
     """Join with the facts of each hot key dealt over all tasks, and its dimension rows copied to each.
 
-    The salt is a hash of the row, so a task that is run again deals its rows out in the same way.
+    The salt is a hash of the column ``salt_by``, so a task that is run again deals its rows out in the same way.
     """
     if not hot:
         return facts.join(dimension, list(keys), how)
     salts = shuffle_width(facts.sparkSession)
     is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
-    dealt = facts.selectExpr("*", f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
+    dealt = facts.selectExpr("*", f"IF({is_hot}, pmod(hash({salt_by}), {salts}), 0) AS _salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A many-to-one join (left, inner, left_semi or left_anti) that tolerates hot and null keys.
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    salt_by: str,
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
+    """A join of many facts to few dimension rows per key (left, inner, semi or anti) that tolerates hot keys.
 
-    If a side is small, Spark broadcasts it or has little to shuffle. Beyond that size, hot keys are salted.
+    If a side is small, Spark broadcasts it or has little to shuffle. Beyond that size hot keys, null included,
+    are salted by a column that tells their facts apart. Where the facts are costly to compute, ``keyed_like``
+    is a plain table to find the hot keys in.
     """
-    hot = [] if is_small(dimension) or is_small(facts) else hot_keys(facts, keys)
-    return salted_join(facts, dimension, keys, how, hot)
+    probe = facts if keyed_like is None else keyed_like
+    hot = [] if is_small(dimension) or is_small(probe) else hot_keys(probe, keys)
+    return salted_join(facts, dimension, keys, how, hot=hot, salt_by=salt_by)
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,7 +69,7 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     This keeps a small batch from causing the shuffle of a huge table. When ``wanted`` is too large to
     broadcast, all rows stay, so the caller must still do the join itself.
     """
-    wanted = wanted.selectExpr(*keys)
+    wanted = wanted.select(*keys)
     if is_small(rows) or not is_small(wanted):
         return rows
     return rows.join(wanted, list(keys), "left_semi")
@@ -77,7 +77,7 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def without_keys(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, one per key, whose key is not in ``held``."""
-    return rows.join(narrow(held.selectExpr(*keys), rows, keys), list(keys), "left_anti")
+    return rows.join(narrow(held.select(*keys), rows, keys), list(keys), "left_anti")
 
 
 def _key_hash(keys: Sequence[str]) -> str:

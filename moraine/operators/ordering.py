@@ -8,25 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from moraine.functions.sql import exprs
-from moraine.operators.joins import shuffle_width
+from moraine.operators.sizing import shuffle_width
 from moraine.sources.folders import checkpoint
 
 # Several blocks per task even out the luck of hashing blocks to tasks.
 BLOCKS_PER_TASK = 4
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "arrival_id") -> DataFrame:
     """The row with the least ``order`` of each key. A hot key is reduced before the shuffle."""
     others = ", ".join(name for name in rows.columns if name not in keys)
-    firsts = rows.groupBy(*keys).agg(*exprs(f"min_by(struct({others}), {order}) AS _first"))
-    return firsts.selectExpr(*keys, "_first.*")
+    return rows.groupBy(*keys).agg(F.expr(f"min_by(struct({others}), {order}) AS kept")).selectExpr(*keys, "kept.*")
 
 
-def arrival_block(files: DataFrame) -> str:
-    """An expression that numbers consecutive ranges of ``arrival_id`` holding about equally many files.
+def arrival_block(files: DataFrame) -> Column:
+    """A column that numbers consecutive ranges of ``arrival_id`` holding about equally many files.
 
     The cuts are quantiles, so gaps and bursts in the ids do not matter, and they are fixed in the expression,
     so a task that is run again puts each file into the same block. Any cuts give the same final results.
@@ -39,39 +38,36 @@ def arrival_block(files: DataFrame) -> str:
     # A binary search for the number of cuts at or below the id.
     cut = f"get(array({', '.join(f'{cut!r}D' for cut in cuts)}), passed + stride - 1)"
     step = f"IF(CAST(arrival_id AS double) >= {cut}, passed + stride, passed)"
-    return f"aggregate(array({', '.join(map(str, strides))}), 0, (passed, stride) -> {step})"
+    return F.expr(f"aggregate(array({', '.join(map(str, strides))}), 0, (passed, stride) -> {step})")
 
 
-def value_changes(rows: DataFrame, groups: Sequence[str], value: str, block: str) -> DataFrame:
+def value_changes(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """The rows whose non-null ``value`` differs from that of their group's previous row in arrival order.
 
-    ``previous`` holds that row's ``arrival_id`` and value. ``block`` comes from :func:`arrival_block`.
+    Rows need a ``block`` from :func:`arrival_block`. ``previous`` holds that row's ``arrival_id`` and value.
     """
-    group = ", ".join(groups)
-    mark = f"struct(arrival_id, {value})"
-    in_block = f"OVER (PARTITION BY {group}, _block ORDER BY arrival_id)"
+    mark = F.struct("arrival_id", value)
+    in_block = Window.partitionBy(*groups, "block").orderBy("arrival_id")
     candidates = (
-        rows.selectExpr("*", f"{block} AS _block")
-        .selectExpr("*", f"lag({mark}) {in_block} AS _before", f"lead(arrival_id) {in_block} AS _after")
-        .selectExpr("*", "_before IS NULL OR _after IS NULL AS _at_cut")
-        .where(f"_at_cut OR _before.{value} != {value}")
+        rows.withColumns({"previous": F.lag(mark).over(in_block), "next_id": F.lead("arrival_id").over(in_block)})
+        .selectExpr("*", "previous IS NULL OR next_id IS NULL AS is_at_cut")
+        .where(f"is_at_cut OR previous.{value} != {value}")
     )
     # Only the first and last row of each block meet in one place; all others stay with their block.
-    over_cuts = f"OVER (PARTITION BY {group}, IF(_at_cut, NULL, _block) ORDER BY arrival_id)"
-    linked = candidates.selectExpr(*rows.columns, f"coalesce(_before, lag({mark}) {over_cuts}) AS previous")
-    return linked.where(f"previous.{value} != {value}")
+    over_cuts = Window.partitionBy(*groups, F.expr("IF(is_at_cut, NULL, block)")).orderBy("arrival_id")
+    linked = candidates.withColumn("previous", F.coalesce("previous", F.lag(mark).over(over_cuts)))
+    return linked.where(f"previous.{value} != {value}").drop("next_id", "is_at_cut")
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """``row_number()`` for non-null groups of any size, or for all rows if there are no groups."""
-    ranges = rows.orderBy(*groups, *order)
-    placed = checkpoint(
-        ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
-    )
-    per_group = f"PARTITION BY {', '.join(groups)}" if groups else ""
+    in_ranges = rows.orderBy(*groups, *order)
+    placed = checkpoint(in_ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    rows_so_far = F.sum("size").over(Window.partitionBy(*groups).orderBy("_range"))
     shifts = (
         placed.groupBy(*groups, "_range")
-        .agg(*exprs("count(*) AS size", "max(_place) AS last_place"))
-        .selectExpr(*groups, "_range", f"sum(size) OVER ({per_group} ORDER BY _range) - last_place AS _shift")
+        .agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+        .select(*groups, "_range", (rows_so_far - F.col("last_place")).alias("_shift"))
     )
+    # A group has a shift for each range it touches, so few large groups have few shifts.
     return placed.join(shifts, [*groups, "_range"]).selectExpr(*rows.columns, f"_place + _shift AS {name}")

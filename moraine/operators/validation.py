@@ -2,42 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moraine.functions.json_values import object_text
-from moraine.functions.sql import by_entity, evaluated_once, literals
+from moraine.functions.shapes import undeclared_fields
 from moraine.functions.values import as_field
 from moraine.model import ENTITIES, Entity, field_owners
-from moraine.operators.events import UNDECLARED_FIELDS, files_of, route_files
+from moraine.operators.events import files_of, route_files, with_costly_column
 
 
 def validate(routed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Add a typed column per declared field, ``record_key``, ``_rescued_data``, ``reason`` and ``field``.
+    """Add a typed column per declared field, ``record_key``, ``reason`` and ``field``, and the undeclared
+    fields both as the map ``rescued`` and as the JSON text ``_rescued_data``.
 
     ``reason`` is the first that applies of 'unreadable', 'bad_type', 'too_long' and 'null_key', and ``field``
     the first column with that fault. Both are null for valid events and for files of no known entity.
     """
-    typed = {
-        field.name: f"IF(entity IN ({literals(owners)}), {as_field(field, f'fields.{field.name}')}, NULL)"
-        for field, owners in field_owners(entities).items()
+    owners = field_owners(entities)
+    sent = {
+        _sent(field.name): F.expr(f"IF(entity IN ({', '.join(map(repr, names))}), fields.{field.name}, NULL)")
+        for field, names in owners.items()
     }
-    fault = (
-        "CASE route WHEN 'unreadable' THEN array('unreadable', NULL) "
-        f"WHEN 'event' THEN {by_entity(_first_fault, entities)} END"
-    )
-    return (
-        routed.selectExpr("*", evaluated_once(**typed))
-        .selectExpr("*", f"{fault} AS _fault")
-        .selectExpr(
-            "* EXCEPT (_fault)",
-            "_fault[0] AS reason",
-            "_fault[1] AS field",
-            f"{by_entity(lambda entity: entity.key.name, entities)} AS record_key",
-            f"{object_text(UNDECLARED_FIELDS)} AS _rescued_data",
-        )
-    )
+    typed = {field.name: F.expr(as_field(field, _sent(field.name))) for field in owners}
+    faults = " ".join(f"WHEN entity = '{entity.name}' THEN {_first_fault(entity)}" for entity in entities)
+    fault = F.expr(f"CASE WHEN route = 'unreadable' THEN array('unreadable', NULL) WHEN route != 'event' THEN NULL {faults} END")
+    keys = " ".join(f"WHEN '{entity.name}' THEN {entity.key.name}" for entity in entities)
+
+    judged = with_costly_column(routed.withColumns(sent).withColumns(typed), "fault", fault)
+    return judged.select(
+        *routed.columns,
+        *typed,
+        F.get("fault", 0).alias("reason"),
+        F.get("fault", 1).alias("field"),
+        F.expr(f"CASE entity {keys} END").alias("record_key"),
+        undeclared_fields().alias("rescued"),
+    ).withColumn("_rescued_data", F.expr(object_text("rescued")))
 
 
 def check_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -52,20 +54,36 @@ def valid_events(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Dat
 
 def dead_letters(checked: DataFrame) -> DataFrame:
     """The failed files, with everything needed to repair and resend them."""
-    return checked.where("reason IS NOT NULL").selectExpr(
+    return checked.where("reason IS NOT NULL").select(
         "arrival_id", "entity", "file_name", "reason", "field", "landed_at", "producer", "body"
     )
 
 
+def declared_fields(spark: SparkSession) -> DataFrame:
+    """The data model as rows: ``entity``, ``declared_field``, ``type``, ``max_length`` and ``is_key``."""
+    rows = ", ".join(
+        f"('{entity.name}', '{field.name}', '{field.type}', {field.max_length or 'NULL'}, {field == entity.key})"
+        for entity in ENTITIES
+        for field in entity.fields
+    )
+    return spark.sql(f"VALUES {rows} AS declared(entity, declared_field, type, max_length, is_key)")
+
+
+def _sent(name: str) -> str:
+    """The column that holds a declared field's value as it was sent."""
+    return f"sent_{name}"
+
+
+def _rules(entity: Entity) -> Iterator[tuple[str, str, str]]:
+    """Reason, field and SQL condition of every possible fault, in order of precedence."""
+    for name in entity.field_names:
+        yield "bad_type", name, f"{name} IS NULL AND {_sent(name)} IS NOT NULL"
+    for field in entity.fields:
+        if field.max_length:
+            yield "too_long", field.name, f"length({field.name}) > {field.max_length}"
+    yield "null_key", entity.key.name, f"{entity.key.name} IS NULL"
+
+
 def _first_fault(entity: Entity) -> str:
-    rules = [
-        *(("bad_type", name, f"{name} IS NULL AND fields.{name} IS NOT NULL") for name in entity.field_names),
-        *(
-            ("too_long", field.name, f"length({field.name}) > {field.max_length}")
-            for field in entity.fields
-            if field.max_length
-        ),
-        ("null_key", entity.key.name, f"{entity.key.name} IS NULL"),
-    ]
-    branches = " ".join(f"WHEN {broken} THEN array('{reason}', '{name}')" for reason, name, broken in rules)
-    return f"CASE {branches} END"
+    branches = (f"WHEN {broken} THEN array('{reason}', '{name}')" for reason, name, broken in _rules(entity))
+    return f"CASE {' '.join(branches)} END"

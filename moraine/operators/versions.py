@@ -4,20 +4,20 @@ That is a running count over all events of an entity, computed in three steps so
 a block of them:
 
 1. :func:`link_in_blocks` compares neighbours and counts changes inside each block of arrivals;
-2. :func:`block_openings` chains the blocks' first and last events, starting from the stored registry;
+2. :func:`chain_blocks` reduces each block to one row and chains these, starting from the stored registry;
 3. :func:`with_versions` adds each block's opening state to its events.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moraine.functions.shapes import name_list
-from moraine.functions.sql import exprs, literals
-from moraine.model import ENTITY_NAMES
+from moraine.model import ENTITY_NAMES, SCHEMAS
 from moraine.operators.events import read_events
 from moraine.operators.ordering import arrival_block
 from moraine.sources.folders import stage
@@ -25,70 +25,90 @@ from moraine.sources.folders import stage
 _REGISTRY_STATE = ("schema_hash", "field_names", "version_no", "saved_at")
 
 
-def link_in_blocks(routed: DataFrame, block: str) -> DataFrame:
-    """Add ``block``, ``opens_block``, ``closes_block``, ``block_changes`` and ``replaced_names``.
+class Versions(NamedTuple):
+    """Events as :func:`with_versions` returns them, and the registry as :func:`updated_registry` does."""
+
+    events: DataFrame
+    registry: DataFrame
+
+
+def version_events(
+    files: DataFrame, registry: DataFrame | None = None, keep: Sequence[str] = (), scratch: str | None = None
+) -> Versions:
+    """Version all events among the files, from a stored registry or from nothing. ``keep`` names file columns."""
+    if registry is None:
+        registry = files.sparkSession.read.schema(SCHEMAS["schema_registry"]).parquet().limit(0)
+    linked = stage(link_shapes(files, keep), scratch)
+    blocks = chain_blocks(linked, registry)
+    return Versions(with_versions(linked, blocks), updated_registry(registry, blocks))
+
+
+def link_shapes(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The first step for files, keeping no more of each event than its shape."""
+    shapes = read_events(files).select("arrival_id", "landed_at", "entity", "route", "schema_hash", "field_names", *keep)
+    return link_in_blocks(shapes, arrival_block(files))
+
+
+def link_in_blocks(routed: DataFrame, block: Column) -> DataFrame:
+    """Add ``block``, ``opens_block``, ``block_changes`` and ``replaced_names``.
 
     ``block_changes`` counts the block's changes up to this event; ``replaced_names`` is the previous shape
     where this event is one of them. Files that are no events pass through without disturbing the count.
     """
-    in_block = "OVER (PARTITION BY entity, route, block ORDER BY arrival_id)"
-    neighbours = routed.selectExpr("*", f"{block} AS block").selectExpr(
-        "*",
-        f"lag(schema_hash) {in_block} != schema_hash AS _differs",
-        f"lag(field_names) {in_block} AS _names_before",
-        f"lead(arrival_id) {in_block} IS NULL AS closes_block",
+    in_block = Window.partitionBy("entity", "route", "block").orderBy("arrival_id")
+    neighbours = routed.withColumn("block", block).withColumns(
+        {
+            "differs": F.lag("schema_hash").over(in_block) != F.col("schema_hash"),
+            "names_before": F.lag("field_names").over(in_block),
+        }
     )
-    return neighbours.selectExpr(
-        "* EXCEPT (_differs, _names_before)",
-        "_differs IS NULL AS opens_block",
-        f"count_if(_differs) {in_block} AS block_changes",
-        "IF(_differs, _names_before, NULL) AS replaced_names",
+    return neighbours.withColumn("block_changes", F.count_if("differs").over(in_block)).selectExpr(
+        "* EXCEPT (differs, names_before)",
+        "differs IS NULL AS opens_block",
+        "IF(differs, names_before, NULL) AS replaced_names",
     )
 
 
-def block_openings(linked: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per entity and block: the shape before its first event, and that event's version."""
+def chain_blocks(linked: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per entity and block: the shape before it, its first event's version, and the state its last change left."""
     # The registry has one row per entity, so this is at most four rows.
-    stored = F.broadcast(registry.where(f"entity IN ({literals(ENTITY_NAMES)})"))
+    stored = F.broadcast(registry.where(F.col("entity").isin(ENTITY_NAMES)))
     blocks = (
-        linked.where("route = 'event' AND (opens_block OR closes_block)")
-        .repartition("entity")
+        linked.where("route = 'event' AND (opens_block OR replaced_names IS NOT NULL)")
         .groupBy("entity", "block")
         .agg(
-            *exprs(
-                "min_by(schema_hash, arrival_id) AS first_hash",
-                "max_by(schema_hash, arrival_id) AS last_hash",
-                "max_by(field_names, arrival_id) AS last_names",
-                "max(block_changes) AS changes",
-            )
+            F.min_by("schema_hash", "arrival_id").alias("first_hash"),
+            F.max_by(F.struct("schema_hash", "field_names", "landed_at"), "arrival_id").alias("last_run"),
+            F.max("block_changes").alias("changes"),
         )
         .join(stored, "entity", "left")
     )
-    in_entity = "OVER (PARTITION BY entity ORDER BY block)"
-    chained = blocks.selectExpr(
-        "*",
-        f"coalesce(lag(last_hash) {in_entity}, schema_hash) AS hash_before_block",
-        f"coalesce(lag(last_names) {in_entity}, array_compact(field_names), array()) AS names_before_block",
-    )
-    changes_so_far = f"sum(changes + IF(first_hash <=> hash_before_block, 0, 1)) {in_entity}"
-    return chained.selectExpr(
-        "entity",
-        "'event' AS route",
-        "block",
-        "hash_before_block",
-        "names_before_block",
-        f"coalesce(version_no, 0) + {changes_so_far} - changes AS opening_version",
+    in_entity = Window.partitionBy("entity").orderBy("block")
+    return (
+        blocks.withColumn("before", F.lag("last_run").over(in_entity))
+        .selectExpr("*", "coalesce(before.schema_hash, schema_hash) AS hash_before_block")
+        .selectExpr("*", "changes + IF(first_hash <=> hash_before_block, 0, 1) AS raised_by")
+        .withColumn("raised_so_far", F.sum("raised_by").over(in_entity))
+        .selectExpr(
+            "entity",
+            "block",
+            "hash_before_block",
+            "coalesce(before.field_names, array_compact(field_names), array()) AS names_before_block",
+            "coalesce(version_no, 0) + raised_so_far - changes AS opening_version",
+            "coalesce(version_no, 0) + raised_so_far AS closing_version",
+            "IF(raised_by > 0, last_run, NULL) AS last_change",
+        )
     )
 
 
-def with_versions(linked: DataFrame, openings: DataFrame) -> DataFrame:
+def with_versions(linked: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add ``version``, ``is_change``, ``status`` and ``previous_names`` to any selection of linked events.
 
     The status is 'DRIFT' for a change of shape, but 'OK' for the first shape an entity ever had.
     """
     drifts = "IF(opens_block, hash_before_block != schema_hash, replaced_names IS NOT NULL)"
     # There are four entities and a fixed number of blocks, however many events there are.
-    return linked.join(F.broadcast(openings), ["entity", "route", "block"], "left").selectExpr(
+    return linked.join(F.broadcast(blocks), ["entity", "block"], "left").selectExpr(
         *linked.columns,
         "IF(route = 'event', CAST(greatest(opening_version + block_changes, 1) AS int), NULL) AS version",
         f"route = 'event' AND coalesce({drifts}, true) AS is_change",
@@ -97,15 +117,18 @@ def with_versions(linked: DataFrame, openings: DataFrame) -> DataFrame:
     )
 
 
-def version_events(
-    files: DataFrame, registry: DataFrame, keep: Sequence[str] = (), staging_path: str | None = None
-) -> DataFrame:
-    """All events among the files with their shapes and versions, and the further columns in ``keep``."""
-    shapes = read_events(files).selectExpr(
-        "arrival_id", "landed_at", "entity", "route", "schema_hash", "field_names", *keep
+def updated_registry(registry: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The registry after the chained blocks, with ``is_changed``. Entities without a change keep their row."""
+    state = F.expr(
+        "struct(last_change.schema_hash, last_change.field_names, "
+        "CAST(greatest(closing_version, 1) AS int) AS version_no, last_change.landed_at AS saved_at)"
+    )
+    latest = blocks.where("last_change IS NOT NULL").groupBy("entity").agg(F.max_by(state, "block").alias("new"))
+    return registry.join(latest, "entity", "full").selectExpr(
+        "entity",
+        *(f"IF(new IS NULL, {name}, new.{name}) AS {name}" for name in _REGISTRY_STATE),
+        "new IS NOT NULL AS is_changed",
     )
-    linked = stage(link_in_blocks(shapes, arrival_block(files)), staging_path)
-    return with_versions(linked, block_openings(linked, registry))
 
 
 def drifts(versioned: DataFrame) -> DataFrame:
@@ -117,7 +140,7 @@ def drifts(versioned: DataFrame) -> DataFrame:
             "array_except(field_names, previous_names) AS added_names",
             "array_except(previous_names, field_names) AS dropped_names",
         )
-        .selectExpr("*", f"{name_list('added_names')} AS added", f"{name_list('dropped_names')} AS dropped")
+        .withColumns({"added": name_list("added_names"), "dropped": name_list("dropped_names")})
     )
 
 
@@ -135,36 +158,20 @@ def drift_entries(versioned: DataFrame) -> DataFrame:
     )
 
 
-def updated_registry(registry: DataFrame, versioned: DataFrame) -> DataFrame:
-    """The registry after the events, with ``is_changed``. Entities without a change keep their stored row."""
-    state = "struct(schema_hash, field_names, version AS version_no, landed_at AS saved_at)"
-    latest = versioned.where("is_change").groupBy("entity").agg(*exprs(f"max_by({state}, arrival_id) AS new"))
-    return registry.join(latest, "entity", "full").selectExpr(
-        "entity",
-        *(f"IF(new IS NULL, {name}, new.{name}) AS {name}" for name in _REGISTRY_STATE),
-        "new IS NOT NULL AS is_changed",
-    )
-
-
 def shape_runs(versioned: DataFrame) -> DataFrame:
     """One row per entity and version: its run of equally shaped events, and the runs ``before`` and ``after``."""
-    runs = versioned.groupBy("entity", "version", "schema_hash", F.expr(f"{name_list('field_names')} AS field_list"))
-    runs = runs.agg(
-        *exprs(
-            "count(*) AS event_count",
-            "min(arrival_id) AS first_arrival_id",
-            "max(arrival_id) AS last_arrival_id",
-            "min_by(landed_at, arrival_id) AS valid_from",
-        )
+    runs = versioned.groupBy("entity", "version", "schema_hash", name_list("field_names").alias("field_list")).agg(
+        F.count("*").alias("event_count"),
+        F.min("arrival_id").alias("first_arrival_id"),
+        F.max("arrival_id").alias("last_arrival_id"),
+        F.min_by("landed_at", "arrival_id").alias("valid_from"),
     )
-    # Versions are consecutive, so each run can be sent to its two neighbours instead of sorting the entity.
+    # Versions are consecutive, so a run can be sent to its two neighbours instead of sorting the entity.
     sent = runs.selectExpr("entity", "version", "struct(*) AS run", "explode(array(-1, 0, 1)) AS distance")
     gathered = sent.groupBy("entity", F.expr("version + distance")).agg(
-        *exprs(
-            *(
-                f"any_value(IF(distance = {distance}, run, NULL), true) AS {name}"
-                for distance, name in ((1, "before"), (0, "run"), (-1, "after"))
-            )
+        *(
+            F.expr(f"any_value(IF(distance = {distance}, run, NULL), true) AS {name}")
+            for distance, name in ((1, "before"), (0, "run"), (-1, "after"))
         )
     )
-    return gathered.where("run IS NOT NULL").selectExpr("run.*", "before", "after")
+    return gathered.where("run IS NOT NULL").select("run.*", "before", "after")

@@ -1,47 +1,47 @@
-"""Folder operations on any file system that Spark can reach, and the shared scratch area."""
+"""File operations on any file system that Spark can reach, and the shared scratch area."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-class Folder:
-    """A path on HDFS, an object store or a local disk."""
+class Location:
+    """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._system.exists(self._location)
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
 
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
-        return self._system.makeQualified(self._location).toString()
+        return self._system.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The sorted names of the direct children; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        children = self._system.listStatus(self._location)
-        return sorted(children[place].getPath().getName() for place in range(len(children)))
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
 
-    def create(self) -> None:
-        self._system.mkdirs(self._location)
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
-    def move_to(self, target: Folder) -> None:
-        """Rename the folder. An existing target is never replaced."""
-        if target.exists():
-            raise FileExistsError(f"{target.path} exists already; is another job writing the same table?")
-        self._system.mkdirs(target._location.getParent())
-        if not self._system.rename(self._location, target._location):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+    def create_with(self, text: str) -> bool:
+        """Make this file appear with all of its text at once. Returns false if it exists already."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        return not self.exists() and self._system.rename(draft, self._path)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,30 +50,31 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="moraine-")
-    if not context.getCheckpointDir():
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
-def new_scratch_path(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_dir(spark)}/moraine-{uuid.uuid4().hex}"
+def new_scratch_path(spark: SparkSession, parent: str | None = None) -> str:
+    """A path that nothing has used yet, by default in the shared folder."""
+    return f"{parent or shared_dir(spark)}/moraine-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared area that is removed again when the block ends."""
-    folder = Folder(spark, new_scratch_path(spark))
-    folder.create()
+    path = new_scratch_path(spark)
     try:
-        yield folder.path
+        yield path
     finally:
-        folder._system.delete(folder._location, True)
+        made_here = Location(spark, path)
+        made_here._system.delete(made_here._path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -82,12 +83,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute rows once into Parquet and read them back.
+def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute rows once into Parquet, under ``scratch`` or the shared folder, and read them back.
 
-    This costs more than a checkpoint, but later readers can skip columns and row groups, and joins are
-    planned from the true size.
+    Unlike after a checkpoint, later readers can skip columns and row groups, and joins are planned from the
+    true size.
     """
-    path = path or new_scratch_path(rows.sparkSession)
+    path = new_scratch_path(rows.sparkSession, scratch)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
