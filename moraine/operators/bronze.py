@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moraine.functions.json_values import parse_rescued
-from moraine.model import ENTITIES, Entity
+from moraine.model import ENTITIES, TEXT, Entity
 from moraine.operators.joins import union_all, without_keys
 from moraine.sources.lakehouse import Bronze
 
@@ -42,3 +42,14 @@ def bronze_rows(events: DataFrame, entity: Entity, loaded_at: Column, version: C
 def rescued_values(rows: DataFrame) -> DataFrame:
     """One row per top-level ``field`` of each row's rescue document, with its ``value``."""
     return rows.where("_rescued_data != '{}'").selectExpr("*", f"explode({parse_rescued()}) AS (field, value)")
+
+
+def column_values(bronze: Bronze) -> DataFrame:
+    """One row per cell of the declared columns: ``entity``, ``_ingested_at``, ``column_name``, ``is_text`` and
+    the ``value`` as text."""
+
+    def cells(entity: Entity) -> str:
+        triples = (f"'{field.name}', {field.type == TEXT}, CAST({field.name} AS string)" for field in entity.fields)
+        return f"stack({len(entity.fields)}, {', '.join(triples)}) AS (column_name, is_text, value)"
+
+    return union_all(rows.selectExpr(f"'{entity.name}' AS entity", "_ingested_at", cells(entity)) for entity, rows in bronze.items())

@@ -60,8 +60,13 @@ _PAYMENT_SUMMARY = ("max(payment_type) AS payment_type", "max(payment_installmen
 
 
 def heal_items(items: DataFrame) -> DataFrame:
-    """Add ``healed_price`` (the price, or its renamed twin) and ``is_burst``."""
-    return items.selectExpr("*", _RESCUED).selectExpr("* EXCEPT (rescued)", *_ITEM_REPAIRS)
+    """Add ``healed_price`` (the price, or its renamed twin) and ``is_burst`` to Bronze items."""
+    return heal_item_events(items.selectExpr("*", _RESCUED))
+
+
+def heal_item_events(events: DataFrame) -> DataFrame:
+    """:func:`heal_items` for validated events, whose ``rescued`` fields are parsed already."""
+    return events.selectExpr("* EXCEPT (rescued)", *_ITEM_REPAIRS)
 
 
 def heal_orders(orders: DataFrame) -> DataFrame:

@@ -24,9 +24,13 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of work that costs far more than reading. Large input stays put."""
+def spread(rows: DataFrame, unique_column: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores ahead of work that costs far more than reading. Large input stays put.
+
+    A stream has no size of its own, and stays put too unless ``sized_like`` stands in for it.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * SPREAD_BELOW_BYTES_PER_CORE:
+    measured = rows if sized_like is None else sized_like
+    if measured.isStreaming or estimated_bytes(measured) > cores * SPREAD_BELOW_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, unique_column)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from moraine.functions.json_values import json_type, object_text, parse_rescued
 from moraine.functions.shapes import name_list
 from moraine.functions.times import date_of
-from moraine.model import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS, TEXT, Entity
-from moraine.operators.bronze import rescued_values, stacked
-from moraine.operators.joins import lookup, union_all
+from moraine.model import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS, Entity
+from moraine.operators.bronze import column_values, rescued_values, stacked
+from moraine.operators.joins import lookup
 from moraine.operators.silver import HEALED_FIELDS, heal_items, heal_orders
 from moraine.session import run_together
 from moraine.sources.lakehouse import Lakehouse
@@ -23,18 +23,9 @@ PRICE_BORDERS = (10, 20, 50, 100, 200, 500)
 
 def bronze_column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every declared column per load date, so that a dropped or renamed field shows as a rising null rate."""
-
-    def cells(entity: Entity, rows: DataFrame) -> DataFrame:
-        triples = (f"'{field.name}', CAST({field.name} AS string), {field.type == TEXT}" for field in entity.fields)
-        return rows.selectExpr(
-            f"'{entity.name}' AS entity",
-            "CAST(_ingested_at AS date) AS ingest_date",
-            f"stack({len(entity.fields)}, {', '.join(triples)}) AS (column_name, value, is_text)",
-        )
-
     nulls = F.count_if(F.isnull("value"))
     return (
-        union_all(cells(entity, rows) for entity, rows in Lakehouse(spark, data_dir, output_dir).bronze().items())
+        column_values(Lakehouse(spark, data_dir, output_dir).bronze())
         .groupBy("entity", "ingest_date", "column_name")
         .agg(
             F.count("*").alias("row_count"),

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moraine.model import ENTITIES, LAYERS
-from moraine.operators.catalog import layer_tables
+from moraine.operators.catalog import layer_tables, shape_gaps
+from moraine.operators.column_lineage import downstream_columns
 from moraine.operators.graph import chain_lengths, distances, nearest_seeds
 from moraine.operators.joins import lookup, union_all
 from moraine.operators.lineage import drifted, last_change, view_edges
 from moraine.plans.loading import advance_registry
 from moraine.session import run_together
-from moraine.sources.folders import stage
+from moraine.sources.folders import checkpoint, stage
 from moraine.sources.lakehouse import Lakehouse
 
 
@@ -35,6 +36,24 @@ def drift_root_causes(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def column_blast_radius(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trace each column that a Bronze table no longer receives to every view column computed from it.
+
+    ``likely_new_name`` is set where a table lost exactly one field and gained exactly one. ``hops`` counts the
+    select lists on the shortest way. See :mod:`moraine.operators.column_lineage` for how the views are read.
+    """
+    lake = Lakehouse(spark, data_dir, output_dir)
+    in_table, is_new = Window.partitionBy("entity"), F.col("gap") == "undeclared"
+    new_name = F.when(F.count("*").over(in_table) == 2, F.max(F.when(is_new, F.col("field"))).over(in_table))
+    lost = checkpoint(
+        shape_gaps(lake.read("schema_registry"), lake.read("catalog_columns"))
+        .withColumn("likely_new_name", new_name)
+        .where("gap = 'missing'")
+        .selectExpr("'bronze.' || entity AS table_name", "field", "likely_new_name")
+    )
+    return downstream_columns(lake.read("view_scripts"), lost)
+
+
 def view_rebuild_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Order the affected views into waves, each to be rebuilt after its affected sources. A cycle blocks a view."""
     lake = Lakehouse(spark, data_dir, output_dir)

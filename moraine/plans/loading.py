@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moraine.functions.times import utc_now
 from moraine.model import ENTITIES, Entity, field_owners
 from moraine.operators import versions
-from moraine.operators.bronze import bronze_rows, first_writes, stacked
+from moraine.operators.bronze import bronze_rows, first_writes
 from moraine.operators.events import route_files
 from moraine.operators.joins import without_keys
 from moraine.operators.ordering import arrival_block, first_per_key, number_rows
@@ -79,11 +79,12 @@ def new_rows(files: DataFrame, stored: Bronze, scratch: str) -> Bronze:
     """The rows that loading the files would add to some Bronze tables, without the work of versioning them."""
     entities = list(stored)
     columns = ("arrival_id", "entity", "record_key", "_rescued_data", *(field.name for field in field_owners(entities)))
-    keys = ["entity", "record_key"]
-    firsts = stage(first_per_key(valid_events(files, entities).selectExpr(*columns), keys), scratch)
-    fresh = stage(without_keys(firsts, stacked(stored), keys), scratch)
+    firsts = stage(first_per_key(valid_events(files, entities).selectExpr(*columns), ["entity", "record_key"]), scratch)
     loaded_at, no_version = utc_now(), F.lit(None).cast("int")
-    return {entity: bronze_rows(fresh, entity, loaded_at, no_version) for entity in entities}
+    return {
+        entity: without_keys(bronze_rows(firsts, entity, loaded_at, no_version), rows, [entity.key.name])
+        for entity, rows in stored.items()
+    }
 
 
 def advance_registry(lake: Lakehouse, files: DataFrame) -> DataFrame:

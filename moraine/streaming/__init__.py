@@ -2,4 +2,7 @@
 
 Each job follows the landing files, keeps its tables current batch by batch, and returns its main table when
 the stream ends. Started again on the same ``output_dir``, it continues where it stopped.
+
+No event is ever too late for these jobs, so no watermark could trim a state store. What grows with the events
+is therefore kept in Parquet tables, and committed together with each batch's results.
 """
