@@ -26,7 +26,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str, output_dir: str |
     nulls = F.count_if(F.isnull("value"))
     return (
         column_values(Lakehouse(spark, data_dir, output_dir).bronze())
-        .groupBy("entity", "ingest_date", "column_name")
+        .groupBy("entity", date_of("_ingested_at").alias("ingest_date"), "column_name")
         .agg(
             F.count("*").alias("row_count"),
             nulls.alias("null_count"),

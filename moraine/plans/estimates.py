@@ -10,8 +10,10 @@ from moraine.functions.times import date_of, millis_between
 from moraine.functions.values import value_identity
 from moraine.operators.bronze import rescued_values, stacked
 from moraine.operators.gold import STATE_SOURCES
+from moraine.operators.joins import lookup
 from moraine.operators.silver import enriched_orders
 from moraine.operators.validation import valid_events
+from moraine.sources.folders import checkpoint
 from moraine.sources.lakehouse import Lakehouse
 
 # A distinct count from 2**14 registers has a standard error of 0.8 percent.
@@ -19,6 +21,7 @@ LOG2_REGISTERS = 14
 
 # An estimated quantile is off by at most one row in this many.
 QUANTILE_ACCURACY = 2000
+_EXACT_AS_DOUBLE_BELOW = 10**13
 
 # Tracking this many ids overestimates a count by at most 0.022 percent of all mentions. So reporting from an
 # estimated 0.075 percent on takes in every id that has 0.1 percent, none below 0.05, and fewer than 2000 in all.
@@ -70,15 +73,23 @@ def approx_hot_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the median and upper quantiles of order value per state, which a runaway order cannot distort."""
-    return (
-        enriched_orders(Lakehouse(spark, data_dir, output_dir).bronze(STATE_SOURCES))
-        .groupBy("customer_state")
-        .agg(
+    orders = enriched_orders(Lakehouse(spark, data_dir, output_dir).bronze(STATE_SOURCES))
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    states = checkpoint(
+        orders.groupBy("customer_state").agg(
             F.count("*").alias("total_orders"),
-            *_percentiles("total_value", p50=0.5, p90=0.9, p99=0.99),
+            *_percentiles("total_value", **shares),
             F.max("total_value").alias("max_value"),
         )
     )
+    if states.where(f"greatest(abs(p50), abs(p99)) >= {_EXACT_AS_DOUBLE_BELOW}").isEmpty():
+        return states
+
+    # The sketch holds doubles, which lose the cents of absurd amounts; a second pass finds the orders meant.
+    with_key = ("struct(customer_state) AS state", "* EXCEPT (customer_state)")
+    paired = lookup(orders.selectExpr(*with_key), states.selectExpr(*with_key), ["state"], "inner", salt_by="order_id")
+    nearest = (F.expr(f"min_by(total_value, abs(total_value - {name})) AS {name}") for name in shares)
+    return paired.groupBy("state.customer_state", "total_orders", "max_value").agg(*nearest).select(*states.columns)
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraine.functions.json_values import json_text, json_type, plain_text
@@ -14,22 +12,16 @@ from moraine.model import ENTITIES
 from moraine.operators.events import read_events, route_files, route_messages
 from moraine.sources.lakehouse import Lakehouse
 
-log = logging.getLogger(__name__)
-
-DROPPED_ROUTES = ("ignored", "unknown_entity", "unreadable")
-
 
 def event_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Route each file to its entity or drop it, publish the routes, and log how many were dropped and why."""
+    """Route each file to its entity or drop it, publishing ``file_routes`` and the counts ``dropped_files``."""
     lake = Lakehouse(spark, data_dir, output_dir)
     routes = route_files(lake.read("event_files")).selectExpr(
         "arrival_id", "entity", "route", "array_size(map_keys(fields)) AS field_count"
     )
-    dropped = Observation()
-    counts = (F.count_if(F.col("route") == route).alias(route) for route in DROPPED_ROUTES)
-    published = lake.publish("file_routes", routes.observe(dropped, *counts))
-    log.info("dropped files per route: %s", dropped.get)
-    return published
+    written = lake.replace("file_routes", routes)
+    lake.publish("dropped_files", written.where("route != 'event'").groupBy("route").count())
+    return written
 
 
 def topic_deliveries(messages: DataFrame) -> DataFrame:

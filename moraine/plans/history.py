@@ -154,8 +154,9 @@ def history_bronze_reconciliation(
     bronze[ITEMS] = heal_items(bronze[ITEMS]).withColumn("price", F.col("healed_price"))
     keys, payload = ["entity", "record_key"], f"struct({', '.join(PAYLOAD_NAMES)})"
 
-    events = stacked(history_events(history, stage(resolve_orders(history)))).where("record_key IS NOT NULL")
-    exported = events.groupBy(*keys).agg(F.expr(f"min_by({payload}, line_no) AS exported"))
+    events = history_events(history, stage(resolve_orders(history)))
+    records = stacked({entity: rows.selectExpr("line_no", *entity.field_names) for entity, rows in events.items()})
+    exported = records.where("record_key IS NOT NULL").groupBy(*keys).agg(F.expr(f"min_by({payload}, line_no) AS exported"))
     loaded = stacked(bronze).selectExpr(*keys, f"{payload} AS loaded")
     differing = names_where({name: F.expr(f"NOT exported.{name} <=> loaded.{name}") for name in PAYLOAD_NAMES})
     return (

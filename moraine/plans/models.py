@@ -79,7 +79,11 @@ def _fit_bursts(orders: DataFrame) -> PipelineModel | None:
     if orders.isEmpty():
         return None
     regression = LogisticRegression(family="binomial", regParam=0.002, maxIter=15, tol=1e-4)
-    return learner(regression, _BURST_FEATURES, ["customer_state", "payment_type"]).fit(orders)
+    model = learner(regression, _BURST_FEATURES, ["customer_state", "payment_type"]).fit(orders)
+    # The training summary holds the session, which Spark 4.1 cannot send to tasks once any job in it has used
+    # an Observation.
+    model.stages[-1]._java_obj.setSummary(orders.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def _burst_probability() -> Column:
