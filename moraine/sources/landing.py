@@ -41,7 +41,7 @@ def _top_level_files(spark: SparkSession, reader: DataFrameReader | DataStreamRe
     # A recursive listing keeps Spark from taking subfolders for partitions; their files are pruned unread.
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
     depth = sum(1 for part in Location(spark, folder).uri().split("/") if part)
-    return files.where(F.size(F.split("_metadata.file_path", "/+")) == depth).selectExpr(
+    return files.where(F.size(F.split("_metadata.file_path", "/+")) == depth + 1).selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "TIMESTAMP_NTZ '1970-01-01' + unix_millis(_metadata.file_modification_time) * INTERVAL 1 MILLISECOND"
         " AS landed_at",

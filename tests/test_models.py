@@ -104,7 +104,12 @@ def test_the_real_renames_are_proposed_and_nothing_else(spark, larger_sample_dir
     proposed = renamed_field_matching(spark, larger_sample_dir).where("is_proposed")
     assert_same_rows(
         proposed.select("candidate_field", "declared_field"),
-        [("item_price", "price"), ("city_name", "customer_city"), ("installments", "payment_installments")],
+        [
+            ("item_price", "price"),
+            ("Price", "price"),
+            ("city_name", "customer_city"),
+            ("installments", "payment_installments"),
+        ],
     )
 
 
