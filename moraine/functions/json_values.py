@@ -28,9 +28,11 @@ _UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_CHARS}")*+)'
 _UP_TO_NAN = rf'\G((?:[^"N]++|"{_CHARS}")*+)'
 _KEY_OR_MARKED_VALUE = rf'("{_CHARS}":)|(") ({_CHARS}")|"([^"]*+)"'
 
-# Integers and short fractions come out of Spark's parser digit for digit; any other number is delicate.
-_PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))[\s,}]"
-_DELICATE_NUMBER = rf":\s*+(?=[-\d])(?!{_PLAIN_NUMBER})[-+.\deE]++[\s,}}]"
+# Nearly all events are *plain*: flat, on one line, without escaped quotes or anything that may spell NaN, and
+# with only integers and short fractions, which come out of Spark's parser digit for digit.
+_PLAIN_STRING = r'"(?!NaN"|N?a?\\u00[46])(?>[^"]*)(?<!\\)"'
+_PLAIN_NUMBER = r"-?(?!0\.000)\d{1,7}\.(?:\d{0,7}[1-9]|0)|0|-?[1-9]\d*+"
+_PLAIN_OBJECT = rf"^\{{(?:{_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}|true|false|null)(?:, ?|\}}\z))++\z"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -40,21 +42,26 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def parse_object(text: str, nan_is_null: bool = False) -> str:
-    """The members of ``text`` if it is exactly one JSON object, else null. The last of a repeated key counts.
+def parse_object(text: str) -> str:
+    """The members of ``text`` if it is exactly one JSON object, else null. The last of a repeated key counts."""
+    return f"IF({text} RLIKE r'{_PLAIN_OBJECT}', {_parse_plain(text)}, {_parse_any(text)})"
 
-    With ``nan_is_null`` a bare NaN is accepted, and a member that is NaN, bare or quoted, becomes null.
-    """
-    # Spark stops reading after one value. A guard object behind the text exposes anything that trails it,
-    # and no text can imitate the guard, because its value carries no mark.
-    guarded = f"""concat('[', {_marked(text, nan_is_null)}, ',{{"":""}}]')"""
-    parsed = f"from_json({guarded}, 'array<map<string,string>>', {_STRICT})"
 
-    members = _last_of_each_key("parts[0]")
-    if nan_is_null:
-        without_nan = f"transform_values({members}, (name, held) -> IF(held = ' NaN', NULL, held))"
-        members = f"IF(array_contains(map_values(parts[0]), ' NaN'), {without_nan}, {members})"
-    return let("parts", parsed, f"IF(size(parts) = 2 AND get(parts, 1)[''] = '', {members}, NULL)")
+def parse_records(body: str) -> str:
+    """The members of each record of a body that is one JSON object, or one on every non-blank line; else null.
+
+    A bare NaN is accepted, and a member that is NaN, bare or quoted, becomes null.
+    """
+    # Two objects can only touch across a line break in a body of several records.
+    has_many = rf"{body} RLIKE r'\}}[ \t\r]*+\n\s*+\{{'"
+    texts = rf"IF({has_many}, filter(split({body}, '\n'), line -> line RLIKE r'\S'), array({body}))"
+    without_bare_nan = f"transform({texts}, text -> regexp_replace(text, r'{_UP_TO_NAN}NaN', '$1null'))"
+    members = f"transform_values({_parse_any('text')}, (name, held) -> IF(held = ' NaN', NULL, held))"
+    records = (
+        f"IF({body} RLIKE r'{_PLAIN_OBJECT}', array({_parse_plain(body)}), "
+        f"transform({without_bare_nan}, text -> {members}))"
+    )
+    return let("found", records, "IF(exists(found, record -> record IS NULL), NULL, found)")
 
 
 def parse_rescued(column: str = "_rescued_data") -> str:
@@ -92,18 +99,20 @@ def object_text(members: str) -> str:
     return f"concat('{{', array_join(transform(map_entries({members}), member -> {pair}), ','), '}}')"
 
 
-def _marked(text: str, nan_is_null: bool) -> str:
-    needs_care = f"contains({text}, '[') OR contains({text}, 'NaN') OR {text} RLIKE r'{_DELICATE_NUMBER}'"
+def _parse_plain(text: str) -> str:
+    """Here every string value follows a colon, which makes marking twice as cheap. If such a quote happens to
+    close a string instead, the blank behind it is mere white space."""
+    marked = f"""replace(replace({text}, ': "', ': " '), ':"', ':" ')"""
+    return let("members", f"from_json({marked}, 'map<string,string>', {_STRICT})", _last_of_each_key("members"))
 
-    # The careful way walks the text token by token.
-    careful = f"regexp_replace({text}, r'{_UP_TO_NAN}NaN', '$1null')" if nan_is_null else text
-    careful = f"""regexp_replace({careful}, r'{_UP_TO_STRING_VALUE}"({_CHARS}")', '$1" $2')"""
-    careful = rf"""regexp_replace({careful}, r'{_UP_TO_NUMBER}({NUMBER})(?!\s*+:)', '$1"$2"')"""
 
-    # Without arrays every string value follows a colon. If such a quote happens to close a string instead,
-    # the blank behind it is mere white space. This halves the cost of parsing a usual event.
-    quick = rf"""regexp_replace({text}, r':\s*+"', '$0 ')"""
-    return f"IF({needs_care}, {careful}, {quick})"
+def _parse_any(text: str) -> str:
+    """Spark stops reading after one value. A guard object behind the text exposes anything that trails it, and
+    no text can imitate the guard, because its value carries no mark."""
+    marked = f"""regexp_replace({text}, r'{_UP_TO_STRING_VALUE}"({_CHARS}")', '$1" $2')"""
+    quoted = rf"""regexp_replace({marked}, r'{_UP_TO_NUMBER}({NUMBER})(?!\s*+:)', '$1"$2"')"""
+    parsed = f"""from_json(concat('[', {quoted}, ',{{"":""}}]'), 'array<map<string,string>>', {_STRICT})"""
+    return let("parts", parsed, f"IF(size(parts) = 2 AND get(parts, 1)[''] = '', {_last_of_each_key('parts[0]')}, NULL)")
 
 
 def _last_of_each_key(members: str) -> str:

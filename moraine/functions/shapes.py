@@ -44,8 +44,3 @@ def name_list(names: Column | str) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined with commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
-
-
-def fingerprint(sorted_names: Column | str) -> Column:
-    """The MD5 of the joined names. Values and their types play no part in it."""
-    return F.md5(F.array_join(sorted_names, ","))

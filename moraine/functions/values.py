@@ -28,12 +28,13 @@ def as_number(value: str, sql_type: str) -> str:
     """A number, bare or quoted, rounded half away from zero to the scale of a decimal type or of ``int``."""
     if sql_type == COUNT:
         return f"try_cast({as_number(value, 'decimal(10,0)')} AS int)"
+    has_exponent = "(contains(held, 'e') OR contains(held, 'E'))"
     digits = (
-        rf"CASE WHEN held NOT RLIKE r'^ ?{NUMBER}\z' THEN NULL "
-        "WHEN NOT contains(held, 'e') AND NOT contains(held, 'E') THEN held "
+        f"CASE WHEN NOT startswith(held, ' ') AND NOT {has_exponent} THEN held "
+        rf"WHEN held NOT RLIKE r'^ ?{NUMBER}\z' THEN NULL "
         f"WHEN held RLIKE r'{_VANISHING}' THEN '0' WHEN held NOT RLIKE r'{_ENORMOUS}' THEN held END"
     )
-    return let("held", value, f"IF(held IS NULL, NULL, try_cast({digits} AS {sql_type}))")
+    return f"IF({value} IS NULL, NULL, try_cast({let('held', value, digits)} AS {sql_type}))"
 
 
 def as_wall_time(value: str) -> str:
@@ -51,7 +52,7 @@ def as_utc_time(value: str) -> str:
 
 def as_flag(value: str) -> str:
     """Whether a value spells "true"; never null."""
-    return f"coalesce(lower(trim({value})) IN {TRUE_WORDS}, false)"
+    return rf"coalesce({value} RLIKE r'(?i)^ *+(?:{'|'.join(TRUE_WORDS)}) *+\z', false)"
 
 
 def as_field(field: Field, value: str) -> str:

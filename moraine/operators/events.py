@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moraine.functions.json_values import let, parse_object
-from moraine.functions.shapes import fingerprint
+from moraine.functions.json_values import parse_records
 from moraine.model import ENTITIES, ENTITY_NAMES, Entity
 from moraine.operators.sizing import spread
 
@@ -60,21 +59,17 @@ def _parse_bodies(rows: DataFrame, dropped_as: Column) -> DataFrame:
 
     * ``records``: the members of each object;
     * ``fields``: the keys of all objects with the values of the first;
-    * ``field_names`` and ``schema_hash``: those keys in order, and their fingerprint.
+    * ``field_names`` and ``field_list``: those keys in order, as an array and joined with commas;
+    * ``schema_hash``: the fingerprint of that list, in which values and their types play no part.
     """
-    # Two objects can only touch across a line break in a file of several records.
-    has_many = r"contains(body, '\n') AND body RLIKE r'\}[ \t\r]*+\n\s*+\{'"
-    texts = rf"IF({has_many}, filter(split(body, '\n'), line -> line RLIKE r'\S'), array(body))"
-    objects = f"transform({texts}, text -> {parse_object('text', nan_is_null=True)})"
-    all_or_none = let("found", objects, "IF(forall(found, members -> members IS NOT NULL), found, NULL)")
-
     later_names = "array_except(flatten(transform(records, members -> map_keys(members))), map_keys(records[0]))"
     later_fields = f"map_from_entries(transform({later_names}, name -> struct(name, CAST(NULL AS string))))"
     fields = F.expr(f"IF(size(records) = 1, records[0], map_concat(records[0], {later_fields}))")
     route = F.coalesce(dropped_as, F.when(F.isnull("records"), "unreadable").otherwise("event"))
     return (
-        with_costly_column(rows, "records", F.when(F.isnull(dropped_as), F.expr(all_or_none)))
+        with_costly_column(rows, "records", F.when(F.isnull(dropped_as), F.expr(parse_records("body"))))
         .withColumns({"route": route, "fields": fields})
         .withColumn("field_names", F.sort_array(F.map_keys("fields")))
-        .withColumn("schema_hash", fingerprint("field_names"))
+        .withColumn("field_list", F.array_join("field_names", ","))
+        .withColumn("schema_hash", F.md5("field_list"))
     )

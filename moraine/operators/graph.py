@@ -6,7 +6,8 @@ folder, which keeps plans short and lets a job survive the loss of executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +18,38 @@ from moraine.sources.folders import checkpoint, scratch_folder, stage
 
 HOPS_PER_CHECKPOINT = 4
 
+# Only nodes with walks this long on both sides are examined for cycles. Any length gives the same result.
+_PROBING_HOPS = 8
+
 
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest ``hops`` from the nodes in ``starts``, which are at 0, to every ``node`` they reach.
 
     Further columns of ``starts``, such as an origin, tell separate searches apart that all run at once.
     """
-    keys = [name for name in starts.columns if name != "node"]
-    return _settled(edges, starts.selectExpr("*", "0 AS value"), keys, "value + 1").selectExpr(*keys, "node", "value AS hops")
+    state = _propagate(edges, starts.selectExpr("*", "0 AS value"), "value + 1")
+    return state.selectExpr(*starts.columns, "value AS hops")
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every ``node`` that a seed reaches, seeds included, with the nearest ``seed`` (the least of equals) and ``hops``.
+    """Every ``node`` that is or follows a seed, with the nearest ``seed`` (the least of equals) and its ``hops``.
 
     One row per node is kept however many seeds there are.
     """
     start = seeds.selectExpr("node", "struct(0 AS hops, node AS seed) AS value")
-    return _settled(edges, start, [], "struct(value.hops + 1 AS hops, value.seed)").select("node", "value.*")
+    return _propagate(edges, start, "struct(value.hops + 1 AS hops, value.seed)").select("node", "value.*")
 
 
 def chain_lengths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each ``node`` the ``length``, in nodes, of the longest chain that ends in it; null behind a cycle."""
-    growing = None
-    for state, still_growing in _rounds(edges, nodes.selectExpr("node", "-1 AS value"), [], "value - 1"):
-        # The nodes whose chains still grow only get fewer, until those that a cycle feeds are left.
-        if still_growing == growing:
-            break
-        growing = still_growing
+    still_growing = [0]
+
+    def has_settled(state: DataFrame, _hops: int) -> bool:
+        # The nodes whose chains still grow only get fewer, until none are left or those that a cycle feeds.
+        still_growing.append(state.where("is_fresh").count())
+        return still_growing[-1] in still_growing[:-1]
+
+    state = _propagate(edges, nodes.selectExpr("node", "-1 AS value"), "value - 1", has_settled)
     return state.selectExpr("node", "IF(is_fresh, NULL, -value) AS length")
 
 
@@ -54,71 +60,92 @@ def cycle_edges(edges: DataFrame) -> DataFrame:
     its group. An edge whose ends differ in either lies in no group; the rest is examined again. Unlike a
     comparison of who reaches whom, this keeps two rows per node even if a group is huge.
     """
+    edges = stage(edges_among(edges, _amid_long_walks(edges)))
+    is_group = F.expr("source_upstream = source_downstream")
     found = []
-    while True:
-        labelled = stage(_with_extremes(edges).where("source_extremes = target_extremes"))
-        is_group = F.expr("source_extremes.upstream = source_extremes.downstream")
-        found.append(labelled.where(is_group).selectExpr("source", "target", "source_extremes.upstream AS group_id"))
-        edges = labelled.where(~is_group).select("source", "target")
-        if edges.isEmpty():
-            return union_all(found)
+    while not found or not edges.isEmpty():
+        labelled = edges_among(edges, _least_neighbours(edges))
+        alike = stage(labelled.where("source_upstream = target_upstream AND source_downstream = target_downstream"))
+        found.append(alike.where(is_group).selectExpr("source", "target", "source_upstream AS group_id"))
+        edges = alike.where(~is_group).select("source", "target")
+    return union_all(found)
+
+
+def edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between given nodes. Further node columns come along as ``source_<name>`` and ``target_<name>``."""
+    inner = edges
+    for end, other_end in (("target", "source"), ("source", "target")):
+        ends = nodes.toDF(*(end if name == "node" else f"{end}_{name}" for name in nodes.columns))
+        inner = lookup(inner, ends, [end], "inner", salt_by=other_end, keyed_like=edges)
+    return inner
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("target AS source", "source AS target")
 
 
-def _with_extremes(edges: DataFrame) -> DataFrame:
-    """Give both ends of each edge the least node ``upstream`` and ``downstream`` of it, itself included."""
-    # One propagation serves both directions, over two copies of the graph.
-    both_ways = union_all(
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("explode(array(source, target)) AS node").distinct()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """The graph beside a reversed copy, so that one propagation serves both directions."""
+    return union_all(
         rows.selectExpr(*(f"struct({end} AS name, {is_forward} AS is_forward) AS {end}" for end in rows.columns))
         for rows, is_forward in ((edges, True), (reversed_edges(edges), False))
     )
-    start = both_ways.selectExpr("explode(array(source, target)) AS node").distinct().selectExpr("node", "node.name AS value")
-    least = "struct(min(value) FILTER (WHERE node.is_forward) AS upstream, min(value) FILTER (WHERE NOT node.is_forward) AS downstream)"
-    extremes = _settled(both_ways, start, [], "value").groupBy("node.name").agg(F.expr(least))
-    labelled = edges
-    for end, other_end in (("source", "target"), ("target", "source")):
-        of_end = extremes.toDF(end, f"{end}_extremes")
-        labelled = lookup(labelled, of_end, [end], "inner", salt_by=other_end, keyed_like=edges)
-    return labelled
 
 
-def _settled(edges: DataFrame, start: DataFrame, keys: Sequence[str], passed_on: str) -> DataFrame:
-    """The state that :func:`_rounds` ends with."""
-    for state, _ in _rounds(edges, start, keys, passed_on):
-        pass
-    return state
+def _amid_long_walks(edges: DataFrame) -> DataFrame:
+    """The nodes that long walks both end in and start from: all that lie on a cycle, and few others."""
+    graph = _both_ways(edges)
+    start = _nodes(graph).selectExpr("node", "0 AS value")
+    walk_ends = _propagate(graph, start, "value - 1", lambda _, hops: hops >= _PROBING_HOPS).where("is_fresh")
+    return walk_ends.groupBy("node.name").count().where("count = 2").selectExpr("name AS node")
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the least node anywhere ``upstream`` and ``downstream`` of it, itself included."""
+    graph = _both_ways(edges)
+    state = _propagate(graph, _nodes(graph).selectExpr("node", "node.name AS value"), "value")
+    return state.groupBy(F.col("node.name").alias("node")).agg(
+        F.max_by("value", "node.is_forward").alias("upstream"),
+        F.min_by("value", "node.is_forward").alias("downstream"),
+    )
+
+
+def _nothing_improved(state: DataFrame, _hops: int) -> bool:
+    return state.where("is_fresh").isEmpty()
 
 
-def _rounds(edges: DataFrame, start: DataFrame, keys: Sequence[str], passed_on: str) -> Iterator[tuple[DataFrame, int]]:
-    """Spread values along the edges, keeping the least ``value`` per ``node`` and keys, until none improves.
+def _propagate(
+    edges: DataFrame, start: DataFrame, passed_on: str, is_done: Callable[[DataFrame, int], bool] = _nothing_improved
+) -> DataFrame:
+    """Spread values along the edges, keeping the least ``value`` per ``node`` and further columns of ``start``.
 
-    ``passed_on`` is what a value turns into when it crosses an edge. After every few hops this yields the state
-    and its number of fresh rows: those that the last hop improved. Only they travel on.
+    ``passed_on`` is what a value turns into when it crosses an edge. In the state, ``is_fresh`` marks the rows
+    that the last hop improved; only they travel on. ``is_done`` sees each checkpoint and the hops so far.
     """
-    # A loop on every node carries its own value into the next hop, so that each hop reads the state only once.
-    loops = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    links = edges.selectExpr("source AS node", "target", "true AS is_edge").union(loops.selectExpr("*", "node", "false"))
-    least = F.min("value").alias("value")
-    is_fresh = F.expr("NOT min(value) <=> min(IF(is_edge, NULL, value)) AS is_fresh")
+    keys = [name for name in start.columns if name not in ("node", "value")]
+    best = (F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(IF(is_edge, NULL, value)) AS is_fresh"))
+    # A loop on every node carries its own value into the next hop, so that each hop reads its input only once.
+    loops = _nodes(edges).selectExpr("node", "node AS target", "false AS is_edge")
 
     with scratch_folder(edges.sparkSession) as scratch:
-        links = stage(links, scratch)
-        hubs = [] if is_small(links) else hot_keys(links, ["node"])
-        state, fresh_rows = start.selectExpr("*", "true AS is_fresh"), None
-        while fresh_rows != 0:
+        links = stage(loops.union(edges.selectExpr("source", "target", "true")), scratch)
+        hubs = {} if is_small(links) else hot_keys(links, ["node"])
+        state = front = start.selectExpr("*", "true AS is_fresh")
+        for hops in count(1):
+            offers = (
+                salted_join(links, front, ["node"], "inner", hot=hubs, salt_by="target")
+                .where("is_fresh OR NOT is_edge")
+                .selectExpr(*keys, "target AS node", f"IF(is_edge, {passed_on}, value) AS value", "is_edge")
+            )
+            if hops % HOPS_PER_CHECKPOINT:
+                front = offers.groupBy(*keys, "node").agg(*best)
+                continue
+            known = state.selectExpr(*keys, "node", "value", "false")
+            state = checkpoint(offers.union(known).groupBy(*keys, "node").agg(*best))
+            if is_done(state, hops):
+                return state
             front = state.where("is_fresh")
-            for hop in range(1, HOPS_PER_CHECKPOINT + 1):
-                offers = (
-                    salted_join(links, front, ["node"], "inner", hot=hubs, salt_by="target")
-                    .where("is_fresh OR NOT is_edge")
-                    .selectExpr(*keys, "target AS node", f"IF(is_edge, {passed_on}, value) AS value", "is_edge")
-                )
-                if hop == HOPS_PER_CHECKPOINT:
-                    offers = offers.union(state.selectExpr(*keys, "node", "value", "false"))
-                front = offers.groupBy(*keys, "node").agg(least, is_fresh)
-            state = checkpoint(front)
-            fresh_rows = state.where("is_fresh").count()
-            yield state, fresh_rows

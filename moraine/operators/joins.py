@@ -5,15 +5,20 @@ None of them hints a broadcast: Spark broadcasts a side only if its size is with
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 
-from moraine.operators.sizing import is_small, shuffle_width
+from moraine.operators.sizing import estimated_bytes, is_small, shuffle_width
+from moraine.operators.sketches import LEAST_SHARE, frequent_values
 
-# A key counts as hot from this share of the rows on; so at most 1000 keys can be hot.
-HOT_SHARE = 0.001
+# A hot key is cut into pieces of which a task gets about this many, to even out the luck of hashing.
+PIECES_PER_TASK = 4
+
+# Narrowing a table pays only if it is this many times larger than the keys that are wanted from it.
+NARROW_FROM_RATIO = 20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -21,25 +26,28 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of all hot keys, and perhaps of some others, from one pass without a shuffle of the rows."""
-    hashes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
-    return sorted(hashes.freqItems(["key_hash"], HOT_SHARE).first()[0])
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys too frequent for one task, a few thousand at most, and the pieces to cut each into."""
+    pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+    hashes = rows.selectExpr("true AS everything", f"{_key_hash(keys)} AS key_hash")
+    found = frequent_values(hashes, ["everything"], "key_hash", max(1 / pieces, LEAST_SHARE))
+    return {key.value: ceil(pieces * key.estimate / key.total) for key in found.collect()}
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, *, hot: Sequence[int], salt_by: str
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, *, hot: Mapping[int, int], salt_by: str
 ) -> DataFrame:
-    """Join with the facts of each hot key dealt over all tasks, and its dimension rows copied to each.
+    """Join with the facts of each hot key dealt into pieces, and its dimension rows copied to each piece.
 
     The salt is a hash of the column ``salt_by``, so a task that is run again deals its rows out in the same way.
     """
     if not hot:
         return facts.join(dimension, list(keys), how)
-    salts = shuffle_width(facts.sparkSession)
-    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
-    dealt = facts.selectExpr("*", f"IF({is_hot}, pmod(hash({salt_by}), {salts}), 0) AS _salt")
-    copied = dimension.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    key_hash, hashes = _key_hash(keys), ", ".join(f"{key}L" for key in hot)
+    pieces_of_hot = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot.values()))}))"
+    pieces = f"IF({key_hash} IN ({hashes}), {pieces_of_hot}[{key_hash}], 1)"
+    dealt = facts.selectExpr("*", f"pmod(hash({salt_by}), {pieces}) AS _salt")
+    copied = dimension.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -59,7 +67,7 @@ def lookup(
     is a plain table to find the hot keys in.
     """
     probe = facts if keyed_like is None else keyed_like
-    hot = [] if is_small(dimension) or is_small(probe) else hot_keys(probe, keys)
+    hot = {} if is_small(dimension) or is_small(probe) else hot_keys(probe, keys)
     return salted_join(facts, dimension, keys, how, hot=hot, salt_by=salt_by)
 
 
@@ -70,7 +78,7 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     broadcast, all rows stay, so the caller must still do the join itself.
     """
     wanted = wanted.select(*keys)
-    if is_small(rows) or not is_small(wanted):
+    if is_small(rows) or not is_small(wanted) or estimated_bytes(rows) < NARROW_FROM_RATIO * estimated_bytes(wanted):
         return rows
     return rows.join(wanted, list(keys), "left_semi")
 

@@ -81,26 +81,29 @@ def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(orders, addresses, ["customer_id"], "left", salt_by="order_id")
 
 
-def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``item_count``, ``total_value``, ``freight_value`` and ``is_burst_event``.
-
-    Items are summed before the join, which reduces a runaway order where it is read.
-    """
-    sums = heal_items(items).groupBy("order_id").agg(*map(F.expr, _ITEM_SUMS))
-    return orders.join(sums, "order_id", "left").selectExpr(*orders.columns, *_ITEM_TOTALS)
+def item_totals(items: DataFrame) -> DataFrame:
+    """Per ``order_id``: ``item_count``, ``total_value``, ``freight_value`` and ``is_burst_event``."""
+    return _item_sums(items).selectExpr("order_id", *_ITEM_TOTALS)
 
 
-def with_payment_summary(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add the greatest ``payment_type`` and, independently, the greatest ``payment_installments``."""
-    return orders.join(payments.groupBy("order_id").agg(*map(F.expr, _PAYMENT_SUMMARY)), "order_id", "left")
+def payment_summary(payments: DataFrame) -> DataFrame:
+    """Per ``order_id``: the greatest ``payment_type`` and, independently, the greatest ``payment_installments``."""
+    return payments.groupBy("order_id").agg(*map(F.expr, _PAYMENT_SUMMARY))
 
 
 def enriched_orders(bronze: Bronze) -> DataFrame:
-    """Every Bronze order, healed, with the Silver columns of whichever other tables are given."""
+    """Every Bronze order, healed, with the Silver columns of whichever other tables are given.
+
+    Items and payments are reduced before their joins. So they never multiply each other, and a runaway order
+    shrinks where it is read.
+    """
     orders = heal_orders(bronze[ORDERS])
-    for entity, enrich in ((CUSTOMERS, with_customer), (ITEMS, with_item_totals), (PAYMENTS, with_payment_summary)):
-        if entity in bronze:
-            orders = enrich(orders, bronze[entity])
+    if CUSTOMERS in bronze:
+        orders = with_customer(orders, bronze[CUSTOMERS])
+    if ITEMS in bronze:
+        orders = orders.join(_item_sums(bronze[ITEMS]), "order_id", "left").selectExpr(*orders.columns, *_ITEM_TOTALS)
+    if PAYMENTS in bronze:
+        orders = orders.join(payment_summary(bronze[PAYMENTS]), "order_id", "left")
     return orders
 
 
@@ -139,11 +142,12 @@ def touched_orders(stored_orders: DataFrame, added: Bronze) -> DataFrame:
 
     A stored order is touched by a late item, payment or customer.
     """
-    order_ids = [added[entity].select("order_id") for entity in (ITEMS, PAYMENTS) if entity in added]
+    order_ids = union_all(added[entity].select("order_id") for entity in (ITEMS, PAYMENTS) if entity in added)
+    changed = stored_orders.join(order_ids.distinct(), "order_id", "left_semi")
     if CUSTOMERS in added:
         owners = added[CUSTOMERS].select("customer_id")
-        order_ids.append(lookup(stored_orders, owners, ["customer_id"], "left_semi", salt_by="order_id").select("order_id"))
-    changed = stored_orders.join(union_all(order_ids).distinct(), "order_id", "left_semi")
+        owned = lookup(stored_orders, owners, ["customer_id"], "left_semi", salt_by="order_id")
+        changed = changed.unionByName(owned).distinct()
     return union_all([changed.selectExpr("*", "false AS is_new"), added[ORDERS].selectExpr("*", "true AS is_new")])
 
 
@@ -153,3 +157,7 @@ def around(orders: DataFrame, bronze: Bronze) -> Bronze:
     return {
         entity: orders if entity == ORDERS else narrow(rows, orders, [links[entity]]) for entity, rows in bronze.items()
     }
+
+
+def _item_sums(items: DataFrame) -> DataFrame:
+    return heal_items(items).groupBy("order_id").agg(*map(F.expr, _ITEM_SUMS))

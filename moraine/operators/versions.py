@@ -45,7 +45,9 @@ def version_events(
 
 def link_shapes(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The first step for files, keeping no more of each event than its shape."""
-    shapes = read_events(files).select("arrival_id", "landed_at", "entity", "route", "schema_hash", "field_names", *keep)
+    shapes = read_events(files).selectExpr(
+        "arrival_id", "landed_at", "entity", "route", "schema_hash", "field_list", "field_names", *keep
+    )
     return link_in_blocks(shapes, arrival_block(files))
 
 
@@ -53,7 +55,8 @@ def link_in_blocks(routed: DataFrame, block: Column) -> DataFrame:
     """Add ``block``, ``opens_block``, ``block_changes`` and ``replaced_names``.
 
     ``block_changes`` counts the block's changes up to this event; ``replaced_names`` is the previous shape
-    where this event is one of them. Files that are no events pass through without disturbing the count.
+    where this event is one of them. An event that merely repeats a shape loses its ``field_names``. Files that
+    are no events pass through without disturbing the count.
     """
     in_block = Window.partitionBy("entity", "route", "block").orderBy("arrival_id")
     neighbours = routed.withColumn("block", block).withColumns(
@@ -63,7 +66,8 @@ def link_in_blocks(routed: DataFrame, block: Column) -> DataFrame:
         }
     )
     return neighbours.withColumn("block_changes", F.count_if("differs").over(in_block)).selectExpr(
-        "* EXCEPT (differs, names_before)",
+        "* EXCEPT (differs, names_before, field_names)",
+        "IF(NOT differs, NULL, field_names) AS field_names",
         "differs IS NULL AS opens_block",
         "IF(differs, names_before, NULL) AS replaced_names",
     )
@@ -74,7 +78,7 @@ def chain_blocks(linked: DataFrame, registry: DataFrame) -> DataFrame:
     # The registry has one row per entity, so this is at most four rows.
     stored = F.broadcast(registry.where(F.col("entity").isin(ENTITY_NAMES)))
     blocks = (
-        linked.where("route = 'event' AND (opens_block OR replaced_names IS NOT NULL)")
+        linked.where("field_names IS NOT NULL")
         .groupBy("entity", "block")
         .agg(
             F.min_by("schema_hash", "arrival_id").alias("first_hash"),
@@ -113,7 +117,7 @@ def with_versions(linked: DataFrame, blocks: DataFrame) -> DataFrame:
         "IF(route = 'event', CAST(greatest(opening_version + block_changes, 1) AS int), NULL) AS version",
         f"route = 'event' AND coalesce({drifts}, true) AS is_change",
         f"IF(route = 'event', IF({drifts}, 'DRIFT', 'OK'), NULL) AS status",
-        "IF(opens_block, names_before_block, coalesce(replaced_names, field_names)) AS previous_names",
+        "IF(opens_block, names_before_block, replaced_names) AS previous_names",
     )
 
 
@@ -134,7 +138,7 @@ def updated_registry(registry: DataFrame, blocks: DataFrame) -> DataFrame:
 def drifts(versioned: DataFrame) -> DataFrame:
     """The drifted events, with the names they gained and lost as arrays and as ``added`` and ``dropped``."""
     return (
-        versioned.where("(opens_block OR replaced_names IS NOT NULL) AND status = 'DRIFT'")
+        versioned.where("field_names IS NOT NULL AND status = 'DRIFT'")
         .selectExpr(
             "*",
             "array_except(field_names, previous_names) AS added_names",
@@ -160,7 +164,7 @@ def drift_entries(versioned: DataFrame) -> DataFrame:
 
 def shape_runs(versioned: DataFrame) -> DataFrame:
     """One row per entity and version: its run of equally shaped events, and the runs ``before`` and ``after``."""
-    runs = versioned.groupBy("entity", "version", "schema_hash", name_list("field_names").alias("field_list")).agg(
+    runs = versioned.groupBy("entity", "version", "schema_hash", "field_list").agg(
         F.count("*").alias("event_count"),
         F.min("arrival_id").alias("first_arrival_id"),
         F.max("arrival_id").alias("last_arrival_id"),

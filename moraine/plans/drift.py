@@ -52,7 +52,7 @@ def schema_version_intervals(spark: SparkSession, data_dir: str, output_dir: str
 def schema_shape_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue each entity's distinct shapes by frequency, with the number of separate runs of each."""
     events = version_events(Lakehouse(spark, data_dir).read("event_files")).events
-    shapes = events.groupBy("entity", "schema_hash", name_list("field_names").alias("field_list")).agg(
+    shapes = events.groupBy("entity", "schema_hash", "field_list").agg(
         F.count("*").alias("event_count"),
         F.count_if("is_change").alias("run_count"),
         F.min("arrival_id").alias("first_arrival_id"),

@@ -12,6 +12,7 @@ from moraine.operators.bronze import rescued_values, stacked
 from moraine.operators.gold import STATE_SOURCES
 from moraine.operators.joins import lookup
 from moraine.operators.silver import enriched_orders
+from moraine.operators.sketches import frequent_values
 from moraine.operators.validation import valid_events
 from moraine.sources.folders import checkpoint
 from moraine.sources.lakehouse import Lakehouse
@@ -23,11 +24,8 @@ LOG2_REGISTERS = 14
 QUANTILE_ACCURACY = 2000
 _EXACT_AS_DOUBLE_BELOW = 10**13
 
-# Tracking this many ids overestimates a count by at most 0.022 percent of all mentions. So reporting from an
-# estimated 0.075 percent on takes in every id that has 0.1 percent, none below 0.05, and fewer than 2000 in all.
-TRACKED_IDS = 10_000
+# Given the sketch's error, this takes in every id with 0.1 percent of the mentions and none below 0.05 percent.
 REPORTED_SHARE = 0.00075
-MOST_REPORTED = 2000
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +56,8 @@ def approx_hot_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders and customers that a thousandth or more of the valid events mention, in a single pass."""
     events = valid_events(Lakehouse(spark, data_dir).read("event_files"))
     mentions = events.unpivot([], ["order_id", "customer_id"], "field", "id_value")
-    # Each task sketches its own rows; the sketches are merged in groups before they all meet.
-    groups = mentions.groupBy("field", F.expr("spark_partition_id() DIV 256")).agg(
-        F.expr(f"approx_top_k_accumulate(id_value, {TRACKED_IDS}) AS sketch"), F.count("id_value").alias("mentions")
-    )
-    fields = groups.groupBy("field").agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_IDS}), {MOST_REPORTED}) AS top"),
-        F.sum("mentions").alias("mention_total"),
-    )
-    return fields.selectExpr("field", "inline(top) AS (id_value, mentions)", "mention_total").where(
-        f"id_value IS NOT NULL AND mentions >= {REPORTED_SHARE} * mention_total"
-    )
+    hot = frequent_values(mentions, ["field"], "id_value", REPORTED_SHARE)
+    return hot.toDF("field", "id_value", "mentions", "mention_total")
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

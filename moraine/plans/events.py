@@ -44,7 +44,7 @@ def event_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(Lakehouse(spark, data_dir).read("event_files")).select(
         "arrival_id",
         "entity",
-        name_list("field_names").alias("field_list"),
+        "field_list",
         "schema_hash",
         name_list(missing_names()).alias("missing_fields"),
         name_list(undeclared_names()).alias("unknown_fields"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moraine.model import ENTITIES, LAYERS
 from moraine.operators.catalog import layer_tables, shape_gaps
 from moraine.operators.column_lineage import downstream_columns
-from moraine.operators.graph import chain_lengths, distances, nearest_seeds
+from moraine.operators.graph import chain_lengths, distances, edges_among, nearest_seeds
 from moraine.operators.joins import lookup, union_all
 from moraine.operators.lineage import drifted, last_change, view_edges
 from moraine.plans.loading import advance_registry
@@ -59,10 +59,7 @@ def view_rebuild_waves(spark: SparkSession, data_dir: str, output_dir: str | Non
     lake = Lakehouse(spark, data_dir, output_dir)
     edges, seeds = stage(view_edges(lake.read("view_scripts"))), drifted(lake.read("schema_registry"))
     affected = _reach(edges, seeds).where("hops > 0").select("node")
-    inner = edges
-    for end, other_end in (("source", "target"), ("target", "source")):
-        inner = lookup(inner, affected.toDF(end), [end], "left_semi", salt_by=other_end, keyed_like=edges)
-    inner = stage(inner)
+    inner = stage(edges_among(edges, affected))
     sources = inner.groupBy(F.col("target").alias("node")).count()
     return (
         chain_lengths(inner, affected)

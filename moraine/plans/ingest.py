@@ -27,38 +27,30 @@ def ingest_event_backlog(
     earlier run into the same ``output_dir`` has dealt with is neither loaded nor versioned again.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
-    stored = stacked(lake.bronze()).selectExpr("entity", "'stored' AS outcome")
+    sizes = union_all(
+        rows.selectExpr(f"'{entity.name}' AS entity", "count(*) AS stored") for entity, rows in lake.bronze().items()
+    )
     files = number_arrivals(lake, read_json_folder(spark, landing_dir)) if landing_dir else lake.read("event_files")
-    ledger = load_files(lake, files).ledger
+    ledger = load_files(lake, files).ledger.where("outcome NOT IN ('ignored', 'unknown_entity')")
     lake.commit()
 
+    registered = lake.read("schema_registry").where(F.col("entity").isin(ENTITY_NAMES))
     outcome = F.col("outcome")
-    every_entity = spark.range(1).select(F.explode(F.lit(ENTITY_NAMES)).alias("entity"))
     counts = (
-        union_all([ledger.where("outcome NOT IN ('ignored', 'unknown_entity')"), stored, every_entity])
+        union_all([ledger, sizes, registered])
         .groupBy("entity")
         .agg(
+            F.count(outcome).alias("files"),
             F.count_if(outcome == "unreadable").alias("unreadable"),
             F.count_if(outcome == "rejected").alias("rejected"),
             F.count_if(outcome == "duplicate").alias("duplicates"),
             F.count_if(outcome == "loaded").alias("loaded"),
-            F.count_if(outcome == "stored").alias("rows_before"),
             F.count_if(F.col("status") == "DRIFT").alias("drifts"),
-            F.max("version").alias("last_version"),
+            F.coalesce(F.max("version"), F.max("version_no")).alias("final_version"),
+            F.max("stored").alias("rows_before"),
         )
     )
-    return counts.join(lake.read("schema_registry"), "entity", "left").selectExpr(
-        "entity",
-        "unreadable + rejected + duplicates + loaded AS files",
-        "unreadable",
-        "rejected",
-        "duplicates",
-        "loaded",
-        "drifts",
-        "coalesce(last_version, version_no) AS final_version",
-        "rows_before",
-        "rows_before + loaded AS rows_after",
-    )
+    return counts.selectExpr("*", "rows_before + loaded AS rows_after")
 
 
 def bronze_orders_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ def gold_upstream_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_impact_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all tables by how many others their drift would reach, to show where schema guarantees matter most."""
     edges = stage(view_edges(Lakehouse(spark, data_dir).read("view_scripts")))
-    tables = (
+    tables = stage(
         distances(edges, edges.selectExpr("source AS origin", "source AS node").distinct())
         .where("hops > 0")
         .groupBy(F.col("origin").alias("table_name"))
@@ -54,7 +54,8 @@ def table_impact_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     # Ranks come from a histogram of the counts, which has few rows however many tables there are.
     at_least_as_far = F.sum("count").over(Window.orderBy(F.desc("downstream_count")))
     ranks = tables.groupBy("downstream_count").count().withColumn("impact_rank", at_least_as_far - F.col("count") + 1)
-    return tables.join(ranks, "downstream_count").select(*tables.columns, "impact_rank")
+    ranked = lookup(tables, ranks, ["downstream_count"], "inner", salt_by="table_name")
+    return ranked.select(*tables.columns, "impact_rank")
 
 
 def lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

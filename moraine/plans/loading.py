@@ -21,6 +21,9 @@ from moraine.session import run_together
 from moraine.sources.folders import checkpoint, scratch_folder, stage
 from moraine.sources.lakehouse import Bronze, Lakehouse
 
+# A backfill numbers each entity's events on their own, so the id alone does not identify a file.
+_FILE_IDENTITY = ("arrival_id", "file_name")
+
 
 class Load(NamedTuple):
     """What one load added: a ledger entry per file, and the new rows of each Bronze table."""
@@ -37,8 +40,7 @@ def load_files(lake: Lakehouse, files: DataFrame, entities: Sequence[Entity] = E
     With fewer ``entities``, the files must be theirs alone.
     """
     _claim_registry(lake, "loads")
-    if lake.has("file_ledger"):
-        files = without_keys(files, lake.read("file_ledger"), ["arrival_id", "file_name"])
+    files = _not_listed(files, lake, "file_ledger")
     registry, stored, loaded_at = lake.read("schema_registry"), lake.bronze(entities), utc_now()
     checked = validate(route_files(files), entities).selectExpr(
         *("arrival_id", "file_name", "landed_at", "producer", "entity", "route", "schema_hash", "field_names"),
@@ -90,15 +92,15 @@ def new_rows(files: DataFrame, stored: Bronze, scratch: str) -> Bronze:
 def advance_registry(lake: Lakehouse, files: DataFrame) -> DataFrame:
     """Update only the registry, from the files that ``versioned_files`` does not list yet. The caller commits."""
     _claim_registry(lake, "registry-only jobs")
-    if lake.has("versioned_files"):
-        files = without_keys(files, lake.read("versioned_files"), ["arrival_id"])
+    files = _not_listed(files, lake, "versioned_files")
     registry = lake.read("schema_registry")
 
     def save_registry() -> DataFrame:
         blocks = versions.chain_blocks(versions.link_shapes(files), registry)
         return lake.replace("schema_registry", versions.updated_registry(registry, blocks))
 
-    return run_together(lake.spark, [save_registry, lambda: lake.append("versioned_files", files.select("arrival_id"))])[0]
+    list_files = partial(lake.append, "versioned_files", files.select(*_FILE_IDENTITY))
+    return run_together(lake.spark, [save_registry, list_files])[0]
 
 
 def number_arrivals(lake: Lakehouse, files: DataFrame) -> DataFrame:
@@ -110,6 +112,14 @@ def number_arrivals(lake: Lakehouse, files: DataFrame) -> DataFrame:
     return numbered.selectExpr(f"place + {last_id}L AS arrival_id", *files.columns)
 
 
+def _not_listed(files: DataFrame, lake: Lakehouse, ledger: str) -> DataFrame:
+    """The files that a ledger lacks. Its entries from before the earliest of them are skipped unread."""
+    if not lake.has(ledger):
+        return files
+    earliest = files.agg(F.min("arrival_id")).first()[0]
+    return without_keys(files, lake.read(ledger).where(F.col("arrival_id") >= earliest), _FILE_IDENTITY)
+
+
 def _ledger_entries(decided: DataFrame) -> DataFrame:
     outcome = (
         "CASE WHEN route != 'event' THEN route WHEN reason IS NOT NULL THEN 'rejected' "

@@ -10,7 +10,7 @@ from moraine.functions.times import seconds_between
 from moraine.model import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS
 from moraine.operators.joins import lookup, narrow
 from moraine.operators.ordering import first_per_key
-from moraine.operators.silver import SILVER_COLUMNS, around, cleaned_orders, heal_items, heal_orders, touched_orders
+from moraine.operators.silver import SILVER_COLUMNS, around, cleaned_orders, heal_items, heal_orders, item_totals, payment_summary, touched_orders
 from moraine.operators.validation import valid_events
 from moraine.plans.loading import new_rows
 from moraine.sources.folders import scratch_folder, stage
@@ -46,10 +46,10 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str, output_dir: st
     return changes
 
 
-def _changes(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The new rows that are no copy of an old one, with ``change_type``. An order keeps its first load time."""
+def _changes(old_rows: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The recomputed rows that are no copy of an old one, with ``change_type``. An order keeps its first load time."""
     values = [name for name in SILVER_COLUMNS if name != "_ingested_at"]
-    paired = new_rows.join(old_rows.selectExpr("order_id", "struct(*) AS old"), "order_id", "left")
+    paired = recomputed.join(old_rows.selectExpr("order_id", "struct(*) AS old"), "order_id", "left")
     return paired.where(" OR ".join(f"NOT {name} <=> old.{name}" for name in values)).selectExpr(
         *values,
         "coalesce(old._ingested_at, _ingested_at) AS _ingested_at",
@@ -76,6 +76,16 @@ def restored_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def order_item_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sum the healed items of every order they name, also of orders that have not arrived and so are not in Silver."""
+    return item_totals(Lakehouse(spark, data_dir, output_dir).read(ITEMS.bronze_table))
+
+
+def order_payment_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reduce the payments of every order they name, arrived or not, to the type and installments that Silver shows."""
+    return payment_summary(Lakehouse(spark, data_dir, output_dir).read(PAYMENTS.bronze_table))
+
+
 def late_customer_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the orders whose customer is not in Bronze, with the address if a waiting event brings it."""
     lake = Lakehouse(spark, data_dir, output_dir)

@@ -50,13 +50,13 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="moraine-")
-    if not in_use:
+    if not in_use.startswith(Location(spark, folder).uri()):
         context.setCheckpointDir(folder)
     return folder
 

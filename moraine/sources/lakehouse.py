@@ -18,8 +18,9 @@ from moraine.sources.manifest import Manifest
 
 Bronze = dict[Entity, DataFrame]
 
-# A table is rewritten once it has more sets of upserts than this, to keep reading it cheap.
-MAX_CHANGE_SETS = 32
+# To keep a stream's tables cheap to read, this many appends are merged into one folder, and this many sets of
+# upserts into the table.
+MAX_SMALL_WRITES = 32
 
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
@@ -32,6 +33,7 @@ class _Table:
     file_format: str = "parquet"
     extends_stored: bool = False
     folders: list[str] = field(default_factory=list)
+    unmerged_appends: int = 0
     key: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
 
@@ -67,7 +69,11 @@ class Lakehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table is stored or was written."""
-        return self._table(name) is not None or bool(self._stored_paths(name))
+        return self.has_written(name) or bool(self._stored_paths(name))
+
+    def has_written(self, name: str) -> bool:
+        """Whether anything was ever written to the table in the output folder."""
+        return name in self._manifest.entries
 
     def folders(self, name: str) -> list[str]:
         """Where the rows appended to or replacing a table lie, for readers outside this library."""
@@ -90,8 +96,14 @@ class Lakehouse:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written."""
         table = self._table(name) or _Table(rows.schema.json(), extends_stored=True)
-        table.folders.append(self._write(name, rows))
-        return self._record(name, table)
+        folder = self._write(name, rows)
+        table.folders.append(folder)
+        table.unmerged_appends = (table.unmerged_appends + 1) % MAX_SMALL_WRITES
+        if table.unmerged_appends == 0:
+            recent = self._scan(table.folders[-MAX_SMALL_WRITES:], rows.schema)
+            table.folders[-MAX_SMALL_WRITES:] = [self._write(name, recent)]
+        self._manifest.entries[name] = asdict(table)
+        return self._scan([folder], rows.schema)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
@@ -99,7 +111,8 @@ class Lakehouse:
         """Make ``rows`` the whole table, and return them as written."""
         folder = self._write(name, rows, partition_by, file_format)
         schema = StructType([column for column in rows.schema if column.name not in partition_by])
-        return self._record(name, _Table(schema.json(), file_format, folders=[folder]), rows.schema)
+        self._manifest.entries[name] = asdict(_Table(schema.json(), file_format, folders=[folder]))
+        return self._scan([folder], rows.schema, file_format)
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Apply at most one change per key, and return the changes as written. Keys may hold nulls.
@@ -112,9 +125,9 @@ class Lakehouse:
         table.key = list(key)
         table.change_sets.append(self._write(name, changes.withColumn("change_no", F.lit(len(table.change_sets)))))
         self._manifest.entries[name] = asdict(table)
-        if len(table.change_sets) > MAX_CHANGE_SETS:
+        if len(table.change_sets) == MAX_SMALL_WRITES:
             self.replace(name, self.read(name))
-        return self.spark.read.schema(changes.schema).parquet(*self._paths(table.change_sets[-1:]))
+        return self._scan(table.change_sets[-1:], changes.schema)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, commit, and return it as written."""
@@ -138,10 +151,8 @@ class Lakehouse:
         entry = self._manifest.entries.get(name)
         return _Table(**deepcopy(entry)) if entry else None
 
-    def _record(self, name: str, table: _Table, written_schema: StructType | None = None) -> DataFrame:
-        self._manifest.entries[name] = asdict(table)
-        newest = self._paths(table.folders[-1:])
-        return self.spark.read.load(newest, table.file_format, written_schema or table.columns())
+    def _scan(self, folders: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
+        return self.spark.read.load(self._paths(folders), file_format, schema)
 
     def _stored_paths(self, name: str) -> list[str]:
         path = self.stored_path(name)
@@ -160,10 +171,10 @@ class Lakehouse:
 
     def _with_changes(self, rows: DataFrame, table: _Table) -> DataFrame:
         schema = table.columns().add("is_deleted", "boolean").add("change_no", "integer")
-        latest = changes = self.spark.read.schema(schema).parquet(*self._paths(table.change_sets))
+        latest = changes = self._scan(table.change_sets, schema)
         if len(table.change_sets) > 1:
             newest = F.max_by(F.struct(*changes.columns), "change_no").alias("newest")
             latest = changes.groupBy(*table.key).agg(newest).select("newest.*")
+        kept = latest.where("is_deleted IS NOT TRUE").drop("is_deleted", "change_no")
         same_key = [rows[column].eqNullSafe(changes[column]) for column in table.key]
-        kept = latest.where("is_deleted IS NOT TRUE").select(*rows.columns)
         return rows.join(changes, same_key, "left_anti").unionByName(kept)

@@ -1,11 +1,11 @@
 """Keeping Silver and Gold current while orders, items, payments and customers arrive in any order.
 
-The first batch builds its table whole. Each later one looks only at the orders that its new rows touch.
+The first batch builds a table whole. Each later one looks only at the orders that its new rows touch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,116 +15,148 @@ from moraine.functions.money import money_total
 from moraine.model import ENTITIES, ORDERS, Entity
 from moraine.operators.gold import STATE_COLUMNS, STATE_SOURCES, TIER_SOURCES, state_features, tier_metrics
 from moraine.operators.joins import union_all
-from moraine.operators.silver import SILVER_COLUMNS, around, cleaned_orders, enriched_orders, touched_orders
+from moraine.operators.silver import SILVER_COLUMNS, around, enriched_orders, touched_orders
 from moraine.plans.gold import STATE_TABLE, TIER_TABLE
-from moraine.plans.loading import new_rows
+from moraine.plans.loading import load_files, new_rows
 from moraine.plans.silver import SILVER_TABLE
 from moraine.session import run_together
 from moraine.sources.folders import scratch_folder, stage
-from moraine.sources.lakehouse import Lakehouse
+from moraine.sources.lakehouse import Bronze, Lakehouse
 from moraine.streaming.runner import Pace, follow, own_lakehouse
 
 
-def stream_silver_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_events_to_gold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Run the whole lakehouse as one stream, and return the per-state Gold table.
+
+    Each batch is versioned and loaded like a backlog, then carried into Silver and both Gold tables. All of
+    that is one commit, so readers never see the layers disagree.
+    """
+    lake = own_lakehouse(spark, data_dir, output_dir, "events_to_gold")
+    return follow(lake, _load_and_update_all, pace).read(STATE_TABLE)
+
+
+def stream_silver_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the Silver table current, filling in customers, items and payments however late they come."""
-    return follow(own_lakehouse(spark, data_dir, output_dir, "silver_orders"), _update_silver, pace).read(SILVER_TABLE)
+    lake = own_lakehouse(spark, data_dir, output_dir, "silver_orders")
+    return follow(lake, partial(_grow_and_update, ENTITIES, _update_silver), pace).read(SILVER_TABLE)
 
 
 def stream_gold_loyalty_tiers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep orders and revenue per loyalty tier current, counting each order and item once."""
-    return follow(own_lakehouse(spark, data_dir, output_dir, "gold_loyalty_tiers"), _update_tiers, pace).read(TIER_TABLE)
+    lake = own_lakehouse(spark, data_dir, output_dir, "gold_loyalty_tiers")
+    return follow(lake, partial(_grow_and_update, TIER_SOURCES, _update_tiers), pace).read(TIER_TABLE)
 
 
 def stream_gold_state_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the per-state Gold table current, moving an order to its state when the customer arrives late."""
-    return follow(own_lakehouse(spark, data_dir, output_dir, "gold_state_features"), _update_states, pace).read(STATE_TABLE)
+    lake = own_lakehouse(spark, data_dir, output_dir, "gold_state_features")
+    return follow(lake, partial(_grow_and_update, STATE_SOURCES, _update_states), pace).read(STATE_TABLE)
 
 
 class _Growth:
-    """Appends a batch's new keys to Bronze, and shows the orders they touch as they were and as they are."""
+    """What one batch does to the Silver orders."""
 
-    def __init__(self, lake: Lakehouse, files: DataFrame, entities: Sequence[Entity], scratch: str):
+    def __init__(self, before: Bronze, added: Bronze, scratch: str):
+        self._before = before
+        self._added = added
+        self._after = {entity: rows.unionByName(added[entity]) for entity, rows in before.items()}
         self._scratch = scratch
-        self._before = lake.bronze(entities)
-        fresh = new_rows(files, self._before, scratch)
-        appends = [partial(lake.append, entity.bronze_table, fresh[entity]) for entity in entities]
-        self._added = dict(zip(entities, run_together(lake.spark, appends)))
-        self.bronze = lake.bronze(entities)
 
-    def old_orders(self) -> DataFrame:
+    @cached_property
+    def all_orders(self) -> DataFrame:
+        return enriched_orders(self._after)
+
+    @cached_property
+    def touched_before(self) -> DataFrame:
         return enriched_orders(around(self._touched.where("NOT is_new"), self._before))
 
-    def new_orders(self) -> DataFrame:
-        return enriched_orders(around(self._touched, self.bronze))
+    @cached_property
+    def touched_now(self) -> DataFrame:
+        return stage(enriched_orders(around(self._touched, self._after)), self._scratch)
 
     @cached_property
     def _touched(self) -> DataFrame:
         return stage(touched_orders(self._before[ORDERS], self._added), self._scratch)
 
 
-def _update_silver(lake: Lakehouse, files: DataFrame) -> None:
+def _grow_and_update(
+    entities: Sequence[Entity], update: Callable[[Lakehouse, _Growth], None], lake: Lakehouse, files: DataFrame
+) -> None:
+    before = lake.bronze(entities)
     with scratch_folder(lake.spark) as scratch:
-        growth = _Growth(lake, files, ENTITIES, scratch)
-        if lake.has(SILVER_TABLE):
-            lake.upsert(SILVER_TABLE, growth.new_orders().selectExpr(*SILVER_COLUMNS), ["order_id"])
-        else:
-            lake.replace(SILVER_TABLE, cleaned_orders(growth.bronze))
+        fresh = new_rows(files, before, scratch)
+        added = run_together(lake.spark, [partial(lake.append, entity.bronze_table, fresh[entity]) for entity in entities])
+        update(lake, _Growth(before, dict(zip(entities, added)), scratch))
 
 
-def _update_tiers(lake: Lakehouse, files: DataFrame) -> None:
-    with scratch_folder(lake.spark) as scratch:
-        growth = _Growth(lake, files, TIER_SOURCES, scratch)
-        if not lake.has(TIER_TABLE):
-            lake.replace(TIER_TABLE, tier_metrics(enriched_orders(growth.bronze)))
-            return
-        taken_back = _negated(tier_metrics(growth.old_orders()), "tier", ["order_count", "total_revenue"])
-        parts = union_all([lake.read(TIER_TABLE), taken_back, tier_metrics(growth.new_orders())])
-        sums = (F.sum("order_count").alias("order_count"), money_total("total_revenue").alias("total_revenue"))
-        lake.replace(TIER_TABLE, parts.groupBy("tier").agg(*sums))
-
-
-def _update_states(lake: Lakehouse, files: DataFrame) -> None:
-    """A latest time cannot be taken back like a sum. But orders only ever leave the null state, so the table
-    ``stateless_orders`` keeps the times of its members."""
+def _load_and_update_all(lake: Lakehouse, files: DataFrame) -> None:
+    before = lake.bronze()
     with scratch_folder(lake.spark) as scratch:
-        growth = _Growth(lake, files, STATE_SOURCES, scratch)
-        if not lake.has("stateless_orders"):
-            _start_states(lake, enriched_orders(growth.bronze))
-            return
-        orders = stage(growth.new_orders(), scratch)
-        moves = orders.where("customer_state IS NULL OR NOT is_new").selectExpr(
-            "order_id", "event_timestamp", "customer_state IS NOT NULL AS is_deleted"
-        )
-        lake.upsert("stateless_orders", moves, ["order_id"])
-        stateless_latest = lake.read("stateless_orders").agg(F.max("event_timestamp")).scalar()
-
-        additive = ["total_orders", "total_revenue", "suspicious_burst_count"]
-        taken_back = _negated(state_features(growth.old_orders()), "customer_state", additive)
-        states = (
-            union_all([lake.read(STATE_TABLE), taken_back, state_features(orders)])
-            .groupBy("customer_state")
-            .agg(
-                F.sum("total_orders").alias("total_orders"),
-                money_total("total_revenue").alias("total_revenue"),
-                F.sum("suspicious_burst_count").alias("suspicious_burst_count"),
-                F.max("latest_activity_at").alias("latest"),
-            )
-            .where("total_orders > 0")
-            .withColumn("latest_activity_at", F.when(F.isnull("customer_state"), stateless_latest).otherwise(F.col("latest")))
+        growth = _Growth(before, load_files(lake, files).added, scratch)
+        _update_silver(lake, growth)
+        growth.all_orders = lake.read(SILVER_TABLE)
+        _update_states(lake, growth)
+        _update_tiers(lake, growth)
+
+
+def _update_silver(lake: Lakehouse, growth: _Growth) -> None:
+    if lake.has_written(SILVER_TABLE):
+        lake.upsert(SILVER_TABLE, growth.touched_now.selectExpr(*SILVER_COLUMNS), ["order_id"])
+    else:
+        lake.replace(SILVER_TABLE, growth.all_orders.selectExpr(*SILVER_COLUMNS))
+
+
+def _update_tiers(lake: Lakehouse, growth: _Growth) -> None:
+    """Take back what the touched orders contributed, and add what they contribute now."""
+    if not lake.has_written(TIER_TABLE):
+        lake.replace(TIER_TABLE, tier_metrics(growth.all_orders))
+        return
+    taken_back = _negated(tier_metrics(growth.touched_before), "tier", ["order_count", "total_revenue"])
+    parts = union_all([lake.read(TIER_TABLE), taken_back, tier_metrics(growth.touched_now)])
+    sums = (F.sum("order_count").alias("order_count"), money_total("total_revenue").alias("total_revenue"))
+    lake.replace(TIER_TABLE, parts.groupBy("tier").agg(*sums))
+
+
+def _update_states(lake: Lakehouse, growth: _Growth) -> None:
+    """Like :func:`_update_tiers`, except that a latest time cannot be taken back.
+
+    Orders only ever leave the null state, so the table ``stateless_orders`` keeps the times of its members.
+    """
+    if not lake.has_written(STATE_TABLE):
+        stateless = growth.all_orders.where("customer_state IS NULL").select("order_id", "event_timestamp")
+        tables = {STATE_TABLE: state_features(growth.all_orders), "stateless_orders": stateless}
+        run_together(lake.spark, [partial(lake.replace, name, rows) for name, rows in tables.items()])
+        return
+
+    moves = growth.touched_now.where("customer_state IS NULL OR NOT is_new").selectExpr(
+        "order_id", "event_timestamp", "customer_state IS NOT NULL AS is_deleted"
+    )
+    lake.upsert("stateless_orders", moves, ["order_id"])
+    stateless_latest = lake.read("stateless_orders").agg(F.max("event_timestamp")).scalar()
+    latest = F.when(F.isnull("customer_state"), stateless_latest).otherwise(F.col("latest_ever"))
+
+    additive = ["total_orders", "total_revenue", "suspicious_burst_count"]
+    taken_back = _negated(state_features(growth.touched_before), "customer_state", additive)
+    states = (
+        union_all([lake.read(STATE_TABLE), taken_back, state_features(growth.touched_now)])
+        .groupBy("customer_state")
+        .agg(
+            F.sum("total_orders").alias("total_orders"),
+            money_total("total_revenue").alias("total_revenue"),
+            F.sum("suspicious_burst_count").alias("suspicious_burst_count"),
+            F.max("latest_activity_at").alias("latest_ever"),
         )
-        lake.replace(STATE_TABLE, states.selectExpr(*STATE_COLUMNS))
-
-
-def _start_states(lake: Lakehouse, orders: DataFrame) -> None:
-    stateless = orders.where("customer_state IS NULL").select("order_id", "event_timestamp")
-    run_together(
-        lake.spark,
-        [lambda: lake.replace(STATE_TABLE, state_features(orders)), lambda: lake.replace("stateless_orders", stateless)],
+        .where("total_orders > 0")
     )
+    lake.replace(STATE_TABLE, states.withColumn("latest_activity_at", latest).selectExpr(*STATE_COLUMNS))
 
 
 def _negated(totals: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:

@@ -8,6 +8,16 @@ from moraine.session import build_session
 from tests.odd_rows import ODD_TABLES
 from tests.support import write_tables
 
+# On a few rows, a job's time goes into compiling code, clearing large buffers and writing checksum files.
+FOR_FEW_ROWS = {
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,10 +29,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        "spark.driver.memory": "3g",
-        # Jobs on a few rows end long before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        **FOR_FEW_ROWS,
     }
     session = build_session("local[4]", settings)
     yield session

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from moraine.functions.json_values import json_type, object_text, parse_object, plain_text
+from moraine.functions.json_values import json_type, object_text, parse_object, parse_records, plain_text
 from moraine.functions.values import as_flag, as_number, as_text, as_utc_time, as_wall_time, value_identity
 from moraine.model import COUNT, MONEY
 
@@ -45,7 +45,7 @@ def evaluate(spark, expression: str, texts: list[str | None]) -> list:
 def read_values(spark, reading, values: list[str]) -> list:
     """Apply a reading to each JSON value."""
     rows = spark.createDataFrame([(f'{{"v": {value}}}',) for value in values], "text string")
-    held = rows.selectExpr(f"{parse_object('text', nan_is_null=True)} AS members")
+    held = rows.selectExpr(f"{parse_records('text')}[0] AS members")
     return [row[0] for row in held.selectExpr(reading("members.v")).collect()]
 
 

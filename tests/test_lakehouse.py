@@ -45,8 +45,16 @@ def test_replacing_does_not_disturb_a_reader(spark, lake):
     assert (reader.count(), lake.read("numbers").count()) == (3, 5)
 
 
+def test_many_appends_are_merged(spark, lake, monkeypatch):
+    monkeypatch.setattr(lakehouse, "MAX_SMALL_WRITES", 2)
+    for number in range(5):
+        assert lake.append("numbers", spark.range(number, number + 1)).collect() == [(number,)]
+    assert len(lake.folders("numbers")) == 3
+    assert_same_rows(lake.read("numbers"), spark.range(5))
+
+
 def test_upserts_with_null_keys_deletions_and_a_rewrite(spark, lake, monkeypatch):
-    monkeypatch.setattr(lakehouse, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(lakehouse, "MAX_SMALL_WRITES", 3)
     steps = [
         [("a", 1, False), (None, 1, False), ("b", 1, None)],
         [("a", None, True), (None, 2, False)],

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from moraine.functions.json_values import parse_records
 from moraine.model import CUSTOMERS
 from moraine.operators.gold import TIER_SOURCES, tier_metrics
 from moraine.operators.silver import cleaned_orders, enriched_orders
@@ -35,7 +36,7 @@ def explain(capsys):
 
 def test_bodies_are_parsed_once_in_the_jvm_behind_a_pushed_filter(lake, explain):
     plan = explain(valid_events(lake.read("event_files"), [CUSTOMERS]).where("customer_state = 'AA'"))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(") == parse_records("body").count("from_json(")
     assert "StringStartsWith(file_name,customers_)" in plan
     assert "Python" not in plan
 
