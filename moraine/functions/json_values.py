@@ -100,19 +100,20 @@ def object_text(members: str) -> str:
 
 
 def _parse_plain(text: str) -> str:
-    """Here every string value follows a colon, which makes marking twice as cheap. If such a quote happens to
-    close a string instead, the blank behind it is mere white space."""
+    # Here every string value follows a colon, so marking needs no pattern. If such a quote happens to close a
+    # string instead, the blank behind it is mere white space.
     marked = f"""replace(replace({text}, ': "', ': " '), ':"', ':" ')"""
     return let("members", f"from_json({marked}, 'map<string,string>', {_STRICT})", _last_of_each_key("members"))
 
 
 def _parse_any(text: str) -> str:
-    """Spark stops reading after one value. A guard object behind the text exposes anything that trails it, and
-    no text can imitate the guard, because its value carries no mark."""
     marked = f"""regexp_replace({text}, r'{_UP_TO_STRING_VALUE}"({_CHARS}")', '$1" $2')"""
     quoted = rf"""regexp_replace({marked}, r'{_UP_TO_NUMBER}({NUMBER})(?!\s*+:)', '$1"$2"')"""
+    # Spark stops reading after one value. A guard object behind the text exposes anything that trails it, and
+    # no text can imitate the guard, because its value carries no mark.
     parsed = f"""from_json(concat('[', {quoted}, ',{{"":""}}]'), 'array<map<string,string>>', {_STRICT})"""
-    return let("parts", parsed, f"IF(size(parts) = 2 AND get(parts, 1)[''] = '', {_last_of_each_key('parts[0]')}, NULL)")
+    is_intact = "size(parts) = 2 AND get(parts, 1)[''] = ''"
+    return let("parts", parsed, f"IF({is_intact}, {_last_of_each_key('parts[0]')}, NULL)")
 
 
 def _last_of_each_key(members: str) -> str:

@@ -52,4 +52,6 @@ def column_values(bronze: Bronze) -> DataFrame:
         triples = (f"'{field.name}', {field.type == TEXT}, CAST({field.name} AS string)" for field in entity.fields)
         return f"stack({len(entity.fields)}, {', '.join(triples)}) AS (column_name, is_text, value)"
 
-    return union_all(rows.selectExpr(f"'{entity.name}' AS entity", "_ingested_at", cells(entity)) for entity, rows in bronze.items())
+    return union_all(
+        rows.selectExpr(f"'{entity.name}' AS entity", "_ingested_at", cells(entity)) for entity, rows in bronze.items()
+    )

@@ -35,9 +35,13 @@ def shape_gaps(registry: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``gap`` is 'undeclared' for a field without a column, and 'missing' for a column that is no longer sent.
     """
-    columns = catalog.where("table_schema = 'bronze'").selectExpr("table_name AS entity", "column_name AS field", "data_type")
+    columns = catalog.where("table_schema = 'bronze'").selectExpr(
+        "table_name AS entity", "column_name AS field", "data_type"
+    )
     compared = registry.where("schema_hash IS NOT NULL").join(columns.select("entity").distinct(), "entity")
-    sent = registry.selectExpr("entity", "explode(array_distinct(array_compact(field_names))) AS field", "true AS is_sent")
+    sent = registry.selectExpr(
+        "entity", "explode(array_distinct(array_compact(field_names))) AS field", "true AS is_sent"
+    )
     declared = columns.where(~F.col("field").isin([column.name for column in LOAD_COLUMNS]))
     return (
         declared.join(sent, ["entity", "field"], "full")

@@ -3,14 +3,16 @@
 Select lists, aliases and ``WITH`` clauses are picked out of the scripts with Spark's pattern functions. Names
 are compared in lower case and without quotes; comments and strings do not count, nor do columns that a view only
 filters or joins on. In doubt a link is assumed: a column without a known qualifier may come from any table of
-its query, and a function of a whole row may use any of its columns.
+its query, and a function of a whole row may use any of its columns. A column is not followed through a rename
+inside a bracketed subquery, or by position through a ``UNION``.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from moraine.model import LAYERS
 from moraine.operators.graph import distances
@@ -23,14 +25,14 @@ _NAME = rf"{_WORD}(?:\.{_WORD})*+"
 # Patterns cannot count, so balanced brackets are spelled out to a depth that no view reaches.
 _BRACKETED = reduce(lambda inner, _: rf"\((?:[^()]++|{inner})*+\)", range(24), r"\([^()]*+\)")
 
-_COMMENT_OR_STRING = r"--[^\n]*+|/\*(?s:.*?)\*/|\x27[^\x27]*+\x27"
+_COMMENT_OR_STRING = r"--[^\n]*+|/\*(?s:.*?)\*/|'[^']*+'"
 _VIEW = rf"(?s)\bcreate\s++(?:or\s++replace\s++)?(?:materialized\s++)?view\s++({_NAME})\s++as\b(.*)"
 _WITH_CLAUSE = rf"(?:\bwith\s++(?:recursive\s++)?|,\s*+)({_WORD})\s++as\s*+({_BRACKETED})"
 _SET_OPERATOR = r"\b(?:union|intersect|except)\b"
 _SELECT_LIST = rf"\bselect\s++(?:distinct\s++)?((?:(?!from\b)(?:{_WORD}|[^()])|{_BRACKETED})*+)"
 _SELECT_ITEM = rf"(?=\S)(?:[^,()]++|{_BRACKETED})++"
 _CLAUSE_WORDS = "on|using|where|join|left|right|full|inner|cross|natural|group|order|having|limit|window"
-_SOURCE = (
+_TABLE_AND_ALIAS = (
     rf"(?:\b(?:from|join)\s++|,\s*+(?=(?:{'|'.join(LAYERS)})\.))({_NAME})"
     rf"(?:\s++(?:as\s++)?(?!(?:{_CLAUSE_WORDS})\b)({_WORD}))?"
 )
@@ -42,80 +44,106 @@ _INSIDE = "/"
 
 
 def downstream_columns(scripts: DataFrame, fields: DataFrame) -> DataFrame:
-    """Each row of ``fields`` (``table_name``, ``field``, ...) with every ``view_name`` and ``column_name`` that is
-    computed from it, and the fewest ``hops``."""
-    links = stage(column_links(scripts))
-    starts = fields.selectExpr("*", f"{_node('lower(table_name)', 'lower(field)')} AS node")
-    reached = distances(_column_edges(links, starts), starts).where(f"hops > 0 AND NOT contains(node.relation, '{_INSIDE}')")
-    return reached.selectExpr(*fields.columns, "node.relation AS view_name", "node.name AS column_name", "hops")
+    """Pair each ``table_name`` and ``field`` with every ``view_name`` and ``column_name`` computed from it.
+
+    ``hops`` counts the select lists on the shortest way. Further columns of ``fields`` are kept.
+    """
+    starts = fields.withColumn("node", _node(F.lower("table_name"), F.lower("field")))
+    reached = distances(_column_edges(stage(column_links(scripts)), starts), starts)
+    in_views = reached.where(f"hops > 0 AND NOT contains(node.relation, '{_INSIDE}')")
+    return in_views.selectExpr(*fields.columns, "node.relation AS view_name", "node.name AS column_name", "hops")
 
 
 def column_links(scripts: DataFrame) -> DataFrame:
     """Distinct ``(source, source_column, target, target_column)``, where ``*`` stands for every column."""
-    items = _queries(scripts).selectExpr(
-        "target",
-        "sources",
-        f"explode(regexp_extract_all(regexp_extract(query, r'{_SELECT_LIST}'), r'{_SELECT_ITEM}', 0)) AS item",
-    )
-    mentions = f"""transform(regexp_extract_all(regexp_replace(item, r'{_ITEM_ALIAS}', ''), r'{_MENTION}', 0), name -> replace(name, '"'))"""
-    uses = (
-        items.selectExpr("*", f"{mentions} AS mentions", f"""replace(regexp_extract(item, r'{_ITEM_ALIAS}'), '"') AS alias""")
-        .selectExpr("*", "IF(alias = '', substring_index(get(mentions, 0), '.', -1), alias) AS target_column")
-        .selectExpr("*", "explode(mentions) AS mention")
-        .selectExpr("*", "substring_index(mention, '.', -1) AS name", "try_element_at(split(mention, '[.]'), -2) AS qualifier")
-    )
-    named = "filter(sources, source -> source.alias = coalesce(qualifier, name))"
+    name = _last_part(F.col("mention"))
+    qualifier = F.try_element_at(F.split("mention", r"\."), F.lit(-2))
+    meant = F.filter("sources", lambda source: source["alias"] == F.coalesce(qualifier, name))
+    is_whole_row = F.col("mention") == F.col("source.alias")
     return (
-        uses.selectExpr("*", f"explode(IF(size({named}) > 0, {named}, sources)) AS source")
-        .selectExpr("source.name AS source", "IF(mention = source.alias, '*', name) AS source_column", "target", "target_column")
+        _mentions(_queries(_views(scripts)))
+        .withColumn("source", F.explode(F.when(F.size(meant) > 0, meant).otherwise(F.col("sources"))))
+        .withColumn("source_column", F.when(is_whole_row, "*").otherwise(name))
+        .selectExpr("source.relation AS source", "source_column", "target", "target_column")
         .distinct()
     )
 
 
-def _queries(scripts: DataFrame) -> DataFrame:
+def _views(scripts: DataFrame) -> DataFrame:
+    """The ``view_name`` and ``body`` of every statement that defines a view."""
+    code = F.lower(F.regexp_replace("sql_text", _COMMENT_OR_STRING, " "))
+    statements = spread(scripts, "sql_text").select(F.explode(F.split(code, ";")).alias("statement"))
+    return statements.select(F.inline(_named_matches("statement", _VIEW)).alias("view_name", "body"))
+
+
+def _queries(views: DataFrame) -> DataFrame:
     """Each ``query`` of a view or of one of its WITH clauses, with the ``target`` it fills and its ``sources``."""
-    statements = spread(scripts, "script_path").selectExpr(
-        f"explode(split(lower(regexp_replace(sql_text, r'{_COMMENT_OR_STRING}', ' ')), ';')) AS statement"
-    )
-    views = (
-        statements.selectExpr(f"inline({_pairs('statement', _VIEW)}) AS (view_name, body)")
-        .selectExpr("*", f"{_pairs('body', _WITH_CLAUSE)} AS clauses")
-        .selectExpr("*", f"struct(view_name AS name, regexp_replace(body, r'{_WITH_CLAUSE}', ' ') AS text) AS main")
+
+    def inside_view(name: Column) -> Column:
+        return F.concat_ws(_INSIDE, "view_name", name)
+
+    def source(found: Column) -> Column:
+        name, alias = found["name"], _unquoted(found["text"])
+        is_clause = F.array_contains("clauses.name", name)
+        return F.struct(
+            F.when(is_clause, inside_view(name)).otherwise(F.substring_index(name, ".", -2)).alias("relation"),
+            F.when(alias == "", _last_part(name)).otherwise(alias).alias("alias"),
+        )
+
+    inner = F.transform("clauses", lambda clause: clause.withField("name", inside_view(clause["name"])))
+    outer = F.struct(F.col("view_name").alias("name"), F.regexp_replace("body", _WITH_CLAUSE, " ").alias("text"))
+    return (
+        views.withColumn("clauses", _named_matches("body", _WITH_CLAUSE))
+        .select("*", F.inline(F.array_append(inner, outer)).alias("target", "text"))
+        .withColumn("query", F.explode(F.split("text", _SET_OPERATOR)))
+        .select("target", "query", F.transform(_named_matches("query", _TABLE_AND_ALIAS), source).alias("sources"))
     )
-    inner = f"transform(clauses, clause -> struct(view_name || '{_INSIDE}' || clause.name AS name, clause.text))"
-    queries = views.selectExpr("*", f"inline(array_append({inner}, main)) AS (target, text)").selectExpr(
-        "*", f"explode(split(text, r'{_SET_OPERATOR}')) AS query"
+
+
+def _mentions(queries: DataFrame) -> DataFrame:
+    """Each ``mention`` of a name or star in a select item, with the ``target_column`` that the item fills."""
+    items = F.regexp_extract_all(F.regexp_extract("query", _SELECT_LIST, 1), F.lit(_SELECT_ITEM), 0)
+    mentions = F.regexp_extract_all(F.regexp_replace("item", _ITEM_ALIAS, ""), F.lit(_MENTION), 0)
+    alias = F.regexp_extract("item", _ITEM_ALIAS, 1)
+    target_column = F.when(alias == "", _last_part(F.get(mentions, 0))).otherwise(alias)
+    return (
+        queries.withColumn("item", F.explode(items))
+        .withColumn("target_column", _unquoted(target_column))
+        .withColumn("mention", F.explode(F.transform(mentions, _unquoted)))
     )
-    name = f"IF(array_contains(clauses.name, found.name), view_name || '{_INSIDE}' || found.name, substring_index(found.name, '.', -2))"
-    alias = """IF(found.text = '', substring_index(found.name, '.', -1), replace(found.text, '"'))"""
-    sources = f"transform({_pairs('query', _SOURCE)}, found -> struct({name} AS name, {alias} AS alias))"
-    return queries.selectExpr("target", "query", f"{sources} AS sources")
 
 
 def _column_edges(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The links as edges between single columns, each ``*`` spelled out with the columns that can reach it."""
     starred = links.where("source_column = '*'")
-    named_columns = union_all(
-        [
-            links.where("target_column != '*'").selectExpr("target AS node", "target_column AS name"),
-            starts.selectExpr("node.relation AS node", "node.name"),
-        ]
+    named = links.where("target_column != '*'").selectExpr("target AS node", "target_column AS name")
+    entering = (
+        named.union(starts.select("node.*"))
+        .distinct()
+        .join(starred.selectExpr("source AS node").distinct(), "node", "left_semi")
     )
-    entering = named_columns.distinct().join(starred.selectExpr("source AS node").distinct(), "node", "left_semi")
-    passed_on = distances(starred.where("target_column = '*'").select("source", "target"), entering)
-    spelled_out = lookup(starred, passed_on.selectExpr("node AS source", "name"), ["source"], "inner", salt_by="target").selectExpr(
+    copies = starred.where("target_column = '*'").select("source", "target")
+    held = distances(copies, entering).selectExpr("node AS source", "name")
+    spelled_out = lookup(starred, held, ["source"], "inner", salt_by="target").selectExpr(
         "source", "name AS source_column", "target", "IF(target_column = '*', name, target_column) AS target_column"
     )
-    return union_all([links.where("source_column != '*'"), spelled_out]).selectExpr(
-        *(f"{_node(end, f'{end}_column')} AS {end}" for end in ("source", "target"))
-    )
+    ends = (_node(F.col(end), F.col(f"{end}_column")).alias(end) for end in ("source", "target"))
+    return union_all([links.where("source_column != '*'"), spelled_out]).select(*ends)
 
 
-def _pairs(text: str, pattern: str) -> str:
+def _named_matches(text: str, pattern: str) -> Column:
     """All matches of a pattern with two groups, as structs of an unquoted ``name`` and a ``text``."""
-    names, texts = (f"regexp_extract_all({text}, r'{pattern}', {group})" for group in (1, 2))
-    return f"""zip_with({names}, {texts}, (name, text) -> struct(replace(name, '"') AS name, text AS text))"""
+    names, texts = (F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2))
+    return F.zip_with(names, texts, lambda name, rest: F.struct(_unquoted(name).alias("name"), rest.alias("text")))
+
+
+def _unquoted(name: Column) -> Column:
+    return F.replace(name, F.lit('"'))
+
+
+def _last_part(name: Column) -> Column:
+    return F.substring_index(name, ".", -1)
 
 
-def _node(relation: str, column: str) -> str:
-    return f"struct({relation} AS relation, {column} AS name)"
+def _node(relation: Column, name: Column) -> Column:
+    return F.struct(relation.alias("relation"), name.alias("name"))

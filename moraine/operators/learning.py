@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, Transformer
@@ -24,13 +24,16 @@ def fold(key: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), key), F.lit(FOLDS)).alias("fold")
 
 
-def learner(estimator: Estimator, numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:
+def learner(estimator: Estimator, numbers: Iterable[str], categories: Sequence[str]) -> Pipeline:
     """An estimator behind the steps that make its feature vector. None of these needs a pass over the data."""
     hasher = FeatureHasher(inputCols=list(categories), outputCol="categories", numFeatures=CATEGORY_BUCKETS)
-    return Pipeline(stages=[hasher, VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features"), estimator])
+    assembler = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features")
+    return Pipeline(stages=[hasher, assembler, estimator])
 
 
-def held_out_predictions(rows: DataFrame, fit: Callable[[DataFrame], Transformer | None], prediction: Column) -> DataFrame:
+def held_out_predictions(
+    rows: DataFrame, fit: Callable[[DataFrame], Transformer | None], prediction: Column
+) -> DataFrame:
     """Add ``estimate``: the ``prediction`` of a model fitted on the other folds, or 0 where ``fit`` returns none."""
 
     def predict(held_out: int) -> DataFrame:

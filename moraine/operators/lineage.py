@@ -20,7 +20,9 @@ def view_reads(scripts: DataFrame) -> DataFrame:
     A definition runs up to the next one, so comments and following statements count. That errs on the side of
     warning too many views.
     """
-    pieces = scripts.select("script_path", F.posexplode(F.split("sql_text", _VIEW_OPENING)).alias("place", "definition"))
+    pieces = scripts.select(
+        "script_path", F.posexplode(F.split("sql_text", _VIEW_OPENING)).alias("place", "definition")
+    )
     mentions = F.array_distinct(F.regexp_extract_all("definition", F.lit(_TABLE_MENTION), 0))
     return (
         pieces.withColumn("target", F.regexp_extract("definition", _VIEW_NAME, 1))

@@ -62,7 +62,9 @@ def value_changes(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """``row_number()`` for non-null groups of any size, or for all rows if there are no groups."""
     in_ranges = rows.orderBy(*groups, *order)
-    placed = checkpoint(in_ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    placed = checkpoint(
+        in_ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
     rows_so_far = F.sum("size").over(Window.partitionBy(*groups).orderBy("_range"))
     shifts = (
         placed.groupBy(*groups, "_range")

@@ -28,7 +28,9 @@ def validate(routed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFr
     }
     typed = {field.name: F.expr(as_field(field, _sent(field.name))) for field in owners}
     faults = " ".join(f"WHEN entity = '{entity.name}' THEN {_first_fault(entity)}" for entity in entities)
-    fault = F.expr(f"CASE WHEN route = 'unreadable' THEN array('unreadable', NULL) WHEN route != 'event' THEN NULL {faults} END")
+    fault = F.expr(
+        f"CASE WHEN route = 'unreadable' THEN array('unreadable', NULL) WHEN route != 'event' THEN NULL {faults} END"
+    )
     keys = " ".join(f"WHEN '{entity.name}' THEN {entity.key.name}" for entity in entities)
 
     judged = with_costly_column(routed.withColumns(sent).withColumns(typed), "fault", fault)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moraine.functions.money import money_total
@@ -14,7 +14,9 @@ from moraine.sources.folders import checkpoint
 from moraine.sources.lakehouse import Lakehouse
 
 
-def state_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 4.0) -> DataFrame:
+def state_anomaly_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 4.0
+) -> DataFrame:
     """Score every hour in which a state had orders against what is usual for that state and time of day.
 
     Both scores are in standard deviations. ``volume_score`` is the Poisson deviance of the number of orders from
@@ -23,50 +25,73 @@ def state_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | N
     raises the first and lowers the second; ``anomaly_score`` is their combined length. The burst flag plays no
     part: ``flagged_orders`` only shows which anomalies were announced. Orders without any time have no hour.
     """
-    orders = enriched_orders(Lakehouse(spark, data_dir, output_dir).bronze(STATE_SOURCES)).selectExpr(
-        "*", "coalesce(emitted_at, event_timestamp) AS placed_at", "IF(total_value > 0, ln(total_value), NULL) AS log_value"
+    orders = enriched_orders(Lakehouse(spark, data_dir, output_dir).bronze(STATE_SOURCES))
+    usual_order_value = F.exp(F.col("log_mean") + F.col("log_variance") / 2)
+    return (
+        _with_baseline(checkpoint(_state_hours(orders)))
+        .select(
+            "customer_state",
+            "hour_start",
+            "order_count",
+            F.round("expected", 4).alias("expected_orders"),
+            "revenue",
+            (F.col("expected") * usual_order_value).try_cast(MONEY_TOTAL).alias("expected_revenue"),
+            "flagged_orders",
+            F.round(_volume_score(), 4).alias("volume_score"),
+            F.round(_value_score(), 4).alias("value_score"),
+        )
+        .withColumn("anomaly_score", F.round(F.hypot("volume_score", "value_score"), 4))
+        .withColumn("is_anomaly", F.col("anomaly_score") >= threshold)
     )
-    hours = checkpoint(
-        orders.where("placed_at IS NOT NULL")
+
+
+def _state_hours(orders: DataFrame) -> DataFrame:
+    log_value = F.when(F.col("total_value") > 0, F.log("total_value"))
+    return (
+        orders.withColumn("placed_at", F.coalesce("emitted_at", "event_timestamp"))
+        .where("placed_at IS NOT NULL")
         .groupBy("customer_state", slot_start("placed_at", 60).alias("hour_start"))
         .agg(
             F.count("*").alias("order_count"),
             money_total("total_value").alias("revenue"),
             F.count_if("is_burst_event").alias("flagged_orders"),
-            F.count("log_value").alias("valued"),
-            F.sum("log_value").alias("log_sum"),
-            F.sum(F.pow("log_value", 2)).alias("log_squares"),
+            F.count(log_value).alias("valued"),
+            F.sum(log_value).alias("log_sum"),
+            F.sum(log_value * log_value).alias("log_squares"),
         )
         .withColumn("time_of_day", F.hour("hour_start"))
     )
-    surplus = "order_count - expected_orders"
-    deviance = f"2 * (order_count * ln(order_count / expected_orders) - ({surplus}))"
-    scored = _with_baseline(hours).selectExpr(
-        "customer_state",
-        "hour_start",
-        "order_count",
-        "round(expected_orders, 4) AS expected_orders",
-        "revenue",
-        f"try_cast(expected_orders * exp(log_mean + log_variance / 2) AS {MONEY_TOTAL}) AS expected_revenue",
-        "flagged_orders",
-        f"round(sign({surplus}) * sqrt(greatest({deviance}, 0)), 4) AS volume_score",
-        "round(IF(valued > 0 AND log_variance > 1e-9, (log_sum - valued * log_mean) / sqrt(valued * log_variance), 0), 4) AS value_score",
-    )
-    return scored.withColumn("anomaly_score", F.round(F.hypot("volume_score", "value_score"), 4)).withColumn(
-        "is_anomaly", F.col("anomaly_score") >= threshold
-    )
 
 
 def _with_baseline(hours: DataFrame) -> DataFrame:
-    """Add ``expected_orders`` and the mean and variance of the state's log order values."""
-    order_days = hours.agg(F.sum("order_count") * F.count_distinct(date_of("hour_start"))).scalar()
+    """Add the ``expected`` orders, and the ``log_mean`` and ``log_variance`` of the state's order values.
+
+    However many orders there are, the clock has 24 rows and a state's window one row per hour.
+    """
+
+    def state_total(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("customer_state"))
+
     clock = hours.groupBy("time_of_day").agg(F.sum("order_count").alias("orders_at_time"))
-    # The clock has 24 rows, and a state's window one row per hour, however many orders there are.
-    in_state = Window.partitionBy("customer_state")
-    totals = {f"state_{name}": F.sum(name).over(in_state) for name in ("order_count", "valued", "log_sum", "log_squares")}
-    return (
-        hours.join(F.broadcast(clock), "time_of_day")
-        .withColumns({**totals, "rate": F.col("orders_at_time") / order_days})
-        .selectExpr("*", "state_order_count * rate AS expected_orders", "try_divide(state_log_sum, state_valued) AS log_mean")
-        .selectExpr("*", "try_divide(state_log_squares, state_valued) - log_mean * log_mean AS log_variance")
+    share_of_day = F.col("orders_at_time") / hours.agg(F.sum("order_count")).scalar()
+    days = hours.agg(F.count_distinct(date_of("hour_start"))).scalar()
+    log_mean = F.try_divide(state_total("log_sum"), state_total("valued"))
+    return hours.join(F.broadcast(clock), "time_of_day").withColumns(
+        {
+            "expected": state_total("order_count") / days * share_of_day,
+            "log_mean": log_mean,
+            "log_variance": F.try_divide(state_total("log_squares"), state_total("valued")) - log_mean * log_mean,
+        }
     )
+
+
+def _volume_score() -> Column:
+    seen, expected = F.col("order_count"), F.col("expected")
+    deviance = 2 * (seen * F.log(seen / expected) - (seen - expected))
+    return F.signum(seen - expected) * F.sqrt(F.abs(deviance))
+
+
+def _value_score() -> Column:
+    variance_of_sum = F.col("valued") * F.col("log_variance")
+    surplus = F.col("log_sum") - F.col("valued") * F.col("log_mean")
+    return F.when(variance_of_sum > 1e-9, surplus / F.sqrt(variance_of_sum)).otherwise(0.0)

@@ -38,7 +38,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def rescued_field_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Inventory the fields hidden in rescued data: how often, in which types, since when, and whether Silver uses them."""
+    """Inventory the rescued fields: how often each occurs, in which types, since when, and whether Silver uses it."""
     rows = stacked(Lakehouse(spark, data_dir, output_dir).bronze())
     four_sizes = F.broadcast(rows.groupBy("entity").agg(F.count("*").alias("table_rows")))
     fields = (
@@ -73,8 +73,9 @@ def rescued_column_promotion(spark: SparkSession, data_dir: str, output_dir: str
     Bronze table, so that readers can switch when they are ready.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
-    is_moved = "name = 'loyalty_tier' OR name = 'original_timestamp' AND (held IS NULL OR original_timestamp IS NOT NULL)"
-    remaining = F.expr(f"map_filter({parse_rescued()}, (name, held) -> NOT ({is_moved}))")
+    is_unreadable = "held IS NOT NULL AND original_timestamp IS NULL"
+    stays = f"IF(name = 'original_timestamp', {is_unreadable}, name != 'loyalty_tier')"
+    remaining = F.expr(f"map_filter({parse_rescued()}, (name, held) -> {stays})")
     evolved = (
         heal_orders(lake.read(ORDERS.bronze_table))
         .withColumn("remaining", remaining)
@@ -135,7 +136,11 @@ def orphan_rows(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         rows = lookup(bronze[child], bronze[parent].select(link), [link], "left_anti", salt_by=child.key.name)
         return rows.withColumn("parent_key", F.col(link))
 
-    found = {ITEMS: heal_items(orphans(ITEMS, ORDERS)), PAYMENTS: orphans(PAYMENTS, ORDERS), ORDERS: orphans(ORDERS, CUSTOMERS)}
+    found = {
+        ITEMS: heal_items(orphans(ITEMS, ORDERS)),
+        PAYMENTS: orphans(PAYMENTS, ORDERS),
+        ORDERS: orphans(ORDERS, CUSTOMERS),
+    }
     return stacked(found).selectExpr(
         "entity",
         "record_key",

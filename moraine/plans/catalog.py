@@ -16,7 +16,9 @@ from moraine.sources.lakehouse import Lakehouse
 def drifted_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the Bronze tables whose shape has ever changed, with the time of the registry's last change."""
     registry = Lakehouse(spark, data_dir, output_dir).read("schema_registry")
-    tables = drifted(registry).selectExpr("node AS table_name", "version_no", "size(field_names) AS field_count", "saved_at")
+    tables = drifted(registry).selectExpr(
+        "node AS table_name", "version_no", "size(field_names) AS field_count", "saved_at"
+    )
     return tables.withColumn("last_change", last_change(registry))
 
 

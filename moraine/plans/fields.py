@@ -9,7 +9,7 @@ from moraine.functions.json_values import json_type
 from moraine.functions.shapes import declared_names, is_declared, missing_names, undeclared_names
 from moraine.functions.times import date_of
 from moraine.functions.values import as_number, as_text
-from moraine.model import COUNT, MONEY, TEXT, TIME
+from moraine.model import COUNT, MONEY, TIME
 from moraine.operators.events import read_events
 from moraine.operators.ordering import arrival_block, value_changes
 from moraine.operators.validation import check_files, declared_fields
@@ -104,30 +104,36 @@ def auto_heal_renamed_fields(spark: SparkSession, data_dir: str, min_score: floa
     Keys and times are never healed, nor is a field that is present, even as null.
     """
     checked = check_files(Lakehouse(spark, data_dir).read("event_files"))
+    can_be_healed = F.isnull("reason") & (F.size(missing_names()) > 0)
     odd_events = stage(
-        checked.where(F.col("field_names") != declared_names())
-        .withColumn("missing", missing_names())
-        .selectExpr(
-            "arrival_id", "entity", "field_names", "missing", "IF(reason IS NULL AND size(missing) > 0, rescued, NULL) AS rescued"
+        checked.where(F.col("field_names") != declared_names()).select(
+            "arrival_id", "entity", "field_names", F.when(can_be_healed, F.col("rescued")).alias("rescued")
         )
     )
-    # There is at most one rename per declared field.
     best = score_renames(odd_events).where((F.col("candidate_rank") == 1) & (F.col("score") >= min_score))
-    renames = F.broadcast(best.join(declared_fields(spark).where(f"NOT is_key AND type != '{TIME}'"), ["entity", "declared_field"]))
+    healable = declared_fields(spark).where(f"NOT is_key AND type != '{TIME}'")
+    # There is at most one rename per declared field.
+    renames = F.broadcast(best.join(healable, ["entity", "declared_field"]))
     offered = (
-        odd_events.withColumn("declared_field", F.explode("missing"))
+        odd_events.withColumn("declared_field", F.explode(missing_names()))
         .join(renames, ["entity", "declared_field"])
         .where("map_contains_key(rescued, candidate_field)")
         .selectExpr("*", "rescued[candidate_field] AS value")
     )
-    numbers = " ".join(f"WHEN '{kind}' THEN CAST({as_number('value', kind)} AS {MONEY})" for kind in (MONEY, COUNT))
-    typed = offered.selectExpr(
-        "*",
-        f"IF(type = '{TEXT}' AND length({as_text('value')}) <= max_length, {as_text('value')}, NULL) AS text_value",
-        f"CASE type {numbers} END AS number_value",
+    return _read_as_declared(offered).select(
+        "arrival_id", "declared_field", "entity", "candidate_field", "status", "text_value", "number_value"
     )
-    status = (
-        "CASE WHEN value IS NULL THEN 'null' WHEN text_value IS NULL AND number_value IS NULL THEN 'unusable' "
-        "ELSE 'healed' END AS status"
+
+
+def _read_as_declared(values: DataFrame) -> DataFrame:
+    """Add ``text_value``, ``number_value`` and ``status``, reading each value by its row's type and length."""
+    text = F.expr(as_text("value"))
+    numbers = " ".join(f"WHEN '{kind}' THEN CAST({as_number('value', kind)} AS {MONEY})" for kind in (MONEY, COUNT))
+    typed = values.withColumns(
+        {
+            "text_value": F.when(F.length(text) <= F.col("max_length"), text),
+            "number_value": F.expr(f"CASE type {numbers} END"),
+        }
     )
-    return typed.selectExpr("arrival_id", "declared_field", "entity", "candidate_field", status, "text_value", "number_value")
+    is_usable = F.isnotnull("text_value") | F.isnotnull("number_value")
+    return typed.withColumn("status", F.when(F.isnull("value"), "null").when(is_usable, "healed").otherwise("unusable"))

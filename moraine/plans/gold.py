@@ -33,7 +33,9 @@ def state_tier_totals(spark: SparkSession, data_dir: str, output_dir: str | None
     """Total orders, revenue and bursts by state and tier, with subtotals for each and a grand total."""
     orders = enriched_orders(Lakehouse(spark, data_dir, output_dir).bronze(STATE_SOURCES))
     pairs = orders.groupBy("customer_state", F.expr(TIER)).agg(
-        F.count("*").alias("orders"), F.sum("total_value").alias("revenue"), F.count_if("is_burst_event").alias("bursts")
+        F.count("*").alias("orders"),
+        F.sum("total_value").alias("revenue"),
+        F.count_if("is_burst_event").alias("bursts"),
     )
     # The cube multiplies the few pairs rather than the orders. A blank row keeps the grand total without any.
     blank = spark.range(1).selectExpr("0L AS orders", "0L AS bursts")
@@ -50,7 +52,9 @@ def state_tier_totals(spark: SparkSession, data_dir: str, output_dir: str | None
     return totals.where("order_count > 0 OR level = 'all'").selectExpr("level", "* EXCEPT (level)")
 
 
-def gold_state_as_of(spark: SparkSession, data_dir: str, output_dir: str | None = None, days_back: int = 7) -> DataFrame:
+def gold_state_as_of(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_back: int = 7
+) -> DataFrame:
     """Set the per-state figures as they stood some days before the last order was loaded beside today's.
 
     Both sides come from one pass over Bronze, whose load times tell what was known then.
@@ -71,7 +75,9 @@ def gold_state_as_of(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     orders = bronze[ORDERS].select("order_id", "customer_id", was_loaded.alias("was_loaded"))
     states = bronze[CUSTOMERS].select(
-        "customer_id", F.when(was_loaded, F.col("customer_state")).alias("state_then"), F.col("customer_state").alias("state_now")
+        "customer_id",
+        F.when(was_loaded, F.col("customer_state")).alias("state_then"),
+        F.col("customer_state").alias("state_now"),
     )
     sides = (
         lookup(orders, states, ["customer_id"], "left", salt_by="order_id")
@@ -142,7 +148,9 @@ def healed_revenue_by_state(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def top_burst_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None, places: int = 100) -> DataFrame:
+def top_burst_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, places: int = 100
+) -> DataFrame:
     """Rank the customers with the most bot-burst orders, with the items and value of those orders."""
     lake = Lakehouse(spark, data_dir, output_dir)
     customers = (

@@ -103,13 +103,19 @@ def history_order_sample(
     drawn = checkpoint(first_records(history, ORDERS).orderBy(*lot).limit(size))
     lines = union_all(history[entity].select("order_id") for entity in (ITEMS, PAYMENTS))
     line_counts = narrow(lines, drawn, ["order_id"]).groupBy("order_id").count()
-    customers = narrow(history[CUSTOMERS], drawn, ["customer_id"]).selectExpr("customer_id", "true AS is_kept").distinct()
+    customers = (
+        narrow(history[CUSTOMERS], drawn, ["customer_id"]).selectExpr("customer_id", "true AS is_kept").distinct()
+    )
     return (
         drawn.withColumn("draw_no", F.row_number().over(Window.orderBy(*lot)))
         .join(line_counts, "order_id", "left")
         .join(customers, "customer_id", "left")
         .selectExpr(
-            "order_id", "draw_no", "customer_id", "order_status", "IF(is_kept, 2 + coalesce(count, 0), 0) AS event_count"
+            "order_id",
+            "draw_no",
+            "customer_id",
+            "order_status",
+            "IF(is_kept, 2 + coalesce(count, 0), 0) AS event_count",
         )
     )
 
@@ -156,7 +162,9 @@ def history_bronze_reconciliation(
 
     events = history_events(history, stage(resolve_orders(history)))
     records = stacked({entity: rows.selectExpr("line_no", *entity.field_names) for entity, rows in events.items()})
-    exported = records.where("record_key IS NOT NULL").groupBy(*keys).agg(F.expr(f"min_by({payload}, line_no) AS exported"))
+    exported = (
+        records.where("record_key IS NOT NULL").groupBy(*keys).agg(F.expr(f"min_by({payload}, line_no) AS exported"))
+    )
     loaded = stacked(bronze).selectExpr(*keys, f"{payload} AS loaded")
     differing = names_where({name: F.expr(f"NOT exported.{name} <=> loaded.{name}") for name in PAYLOAD_NAMES})
     return (

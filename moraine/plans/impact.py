@@ -64,7 +64,12 @@ def view_rebuild_waves(spark: SparkSession, data_dir: str, output_dir: str | Non
     return (
         chain_lengths(inner, affected)
         .join(sources, "node", "left")
-        .selectExpr("node AS table_name", "length AS wave", "length IS NULL AS is_blocked", "coalesce(count, 0) AS affected_sources")
+        .selectExpr(
+            "node AS table_name",
+            "length AS wave",
+            "length IS NULL AS is_blocked",
+            "coalesce(count, 0) AS affected_sources",
+        )
     )
 
 
@@ -73,11 +78,19 @@ def events_to_impact_report(spark: SparkSession, data_dir: str, output_dir: str
     lake = Lakehouse(spark, data_dir, output_dir)
     registries = {"before": lake.read("schema_registry"), "after": advance_registry(lake, lake.read("event_files"))}
     starts = union_all(drifted(rows).selectExpr(f"'{when}' AS origin", "node") for when, rows in registries.items())
-    hops = distances(view_edges(lake.read("view_scripts")), starts).groupBy("node").pivot("origin", [*registries]).min("hops")
+    hops = (
+        distances(view_edges(lake.read("view_scripts")), starts)
+        .groupBy("node")
+        .pivot("origin", [*registries])
+        .min("hops")
+    )
     report = (
         hops.where("after IS NOT NULL")
         .selectExpr(
-            "node AS table_name", f"{_status('before')} AS status_before", f"{_status('after')} AS status_after", "after AS hops"
+            "node AS table_name",
+            f"{_status('before')} AS status_before",
+            f"{_status('after')} AS status_after",
+            "after AS hops",
         )
         .selectExpr("*", "status_before != status_after AS is_changed")
     )
@@ -96,7 +109,9 @@ def impact_map_nodes(spark: SparkSession, data_dir: str, output_dir: str | None
     nodes, _ = run_together(
         spark,
         [
-            lambda: lake.replace("impact_map_nodes", map_nodes(catalog, lake.read("view_scripts"), registry), file_format="json"),
+            lambda: lake.replace(
+                "impact_map_nodes", map_nodes(catalog, lake.read("view_scripts"), registry), file_format="json"
+            ),
             lambda: lake.replace("impact_map_summary", summary, file_format="json"),
         ],
     )

@@ -80,7 +80,8 @@ def merge_entity(lake: Lakehouse, entity: Entity) -> DataFrame:
     lake.commit()
     rescued_fields = name_list(F.map_keys(F.expr(parse_rescued()))).alias("rescued_fields")
     return union_all(
-        rows.select("*", rescued_fields, F.lit(is_new).alias("is_new")) for rows, is_new in ((stored, False), (added, True))
+        rows.select("*", rescued_fields, F.lit(is_new).alias("is_new"))
+        for rows, is_new in ((stored, False), (added, True))
     )
 
 
@@ -111,12 +112,13 @@ def dead_letter_resolution(spark: SparkSession, data_dir: str, output_dir: str |
         .groupBy(*keys)
         .agg(F.bool_or("is_stored").alias("is_stored"), F.min("arrival_id").alias("first_delivery"))
     )
+    resolution = "CASE WHEN is_stored THEN 'stored' WHEN first_delivery IS NULL THEN 'lost' ELSE 'redelivered' END"
     return lookup(failed, deliveries, keys, "left", salt_by="arrival_id").selectExpr(
         "arrival_id",
         "entity",
         "reason",
         "named_key",
-        "CASE WHEN is_stored THEN 'stored' WHEN first_delivery IS NULL THEN 'lost' ELSE 'redelivered' END AS resolution",
+        f"{resolution} AS resolution",
         "IF(is_stored, NULL, first_delivery) AS resolved_by",
     )
 

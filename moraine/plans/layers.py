@@ -16,7 +16,17 @@ from moraine.plans.loading import load_files
 from moraine.plans.silver import SILVER_TABLE
 from moraine.session import run_together
 from moraine.sources.folders import Location, stage
-from moraine.sources.lakehouse import Lakehouse
+from moraine.sources.lakehouse import Bronze, Lakehouse
+
+# The totals that a reconciliation compares, and the measures that each of them has.
+_MEASURES = ("orders", "items", "revenue", "freight")
+_TOTALS = {
+    "bronze_total": _MEASURES,
+    "orphaned": _MEASURES,
+    "silver_total": _MEASURES,
+    "gold_state_total": ("orders", "revenue"),
+    "gold_tier_total": ("orders", "revenue"),
+}
 
 
 def events_to_gold_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,38 +110,51 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | N
         orders = stage(built.selectExpr(*(name for name in silver.SILVER_COLUMNS if name in built.columns)))
     by_state = lake.read(STATE_TABLE) if lake.has(STATE_TABLE) else gold.state_features(orders)
     by_tier = lake.read(TIER_TABLE) if lake.has(TIER_TABLE) else gold.tier_metrics(orders)
+    amounts = [
+        _bronze_amounts(bronze),
+        _amounts(
+            orders, "silver_total", orders="1L", items="item_count", revenue="total_value", freight="freight_value"
+        ),
+        _amounts(by_state, "gold_state_total", orders="total_orders", revenue="total_revenue"),
+        _amounts(by_tier, "gold_tier_total", orders="order_count", revenue="total_revenue"),
+        _zero_amounts(spark),
+    ]
+    totals = (
+        union_all(amounts)
+        .groupBy("total")
+        .agg(*(F.sum(measure).cast(MONEY_TOTAL).alias(measure) for measure in _MEASURES))
+        .unpivot("total", _MEASURES, "measure", "amount")
+        .groupBy("measure")
+        .pivot("total", list(_TOTALS))
+        .max("amount")
+    )
+    carried = F.array_compact(F.array("silver_total", "gold_state_total", "gold_tier_total"))
+    expected = F.col("bronze_total") - F.col("orphaned")
+    return totals.withColumn("is_balanced", F.forall(carried, lambda total: total == expected))
+
+
+def _amounts(rows: DataFrame, total: str, **measures: str) -> DataFrame:
+    """What each row adds to one of the totals, by measure."""
+    return rows.selectExpr(f"'{total}' AS total", *(f"{amount} AS {name}" for name, amount in measures.items()))
+
+
+def _zero_amounts(spark: SparkSession) -> DataFrame:
+    """Rows that make a total with nothing to add come out as 0."""
+    return union_all(
+        _amounts(spark.sql("SELECT 1"), total, **dict.fromkeys(names, "0L")) for total, names in _TOTALS.items()
+    )
+
 
+def _bronze_amounts(bronze: Bronze) -> DataFrame:
+    """The items of an unknown order count twice: for Bronze, and as orphaned."""
     items = (
-        silver.heal_items(bronze[ITEMS])
-        .groupBy("order_id")
-        .agg(F.count("*").alias("items"), F.sum("healed_price").alias("revenue"), F.sum("freight_value").alias("freight"))
+        silver.item_totals(bronze[ITEMS])
         .join(bronze[ORDERS].selectExpr("order_id", "true AS has_order"), "order_id", "left")
-        .selectExpr("*", "explode(IF(has_order, array('bronze_total'), array('bronze_total', 'orphaned'))) AS part")
-    )
-    amounts = union_all(
-        [
-            items,
-            bronze[ORDERS].selectExpr("'bronze_total' AS part", "1L AS orders"),
-            orders.selectExpr(
-                "'silver_total' AS part", "1L AS orders", "item_count AS items", "total_value AS revenue", "freight_value AS freight"
-            ),
-            by_state.selectExpr("'gold_state_total' AS part", "total_orders AS orders", "total_revenue AS revenue"),
-            by_tier.selectExpr("'gold_tier_total' AS part", "order_count AS orders", "total_revenue AS revenue"),
-            spark.range(1).selectExpr("'bronze_total' AS part"),
-        ]
-    )
-    measures = ["orders", "items", "revenue", "freight"]
-    sums = amounts.groupBy("part").agg(*(F.sum(name).cast(MONEY_TOTAL).alias(name) for name in measures))
-    parts = ["bronze_total", "orphaned", "silver_total", "gold_state_total", "gold_tier_total"]
-    totals = sums.unpivot("part", measures, "measure", "amount").groupBy("measure").pivot("part", parts).max("amount")
-    return (
-        totals.selectExpr(
-            "measure",
-            *(f"coalesce({part}, 0) AS {part}" for part in parts[:3]),
-            *(f"IF(measure IN ('orders', 'revenue'), coalesce({part}, 0), NULL) AS {part}" for part in parts[3:]),
-        )
         .selectExpr(
-            "*",
-            f"forall(array_compact(array({', '.join(parts[2:])})), total -> total = bronze_total - orphaned) AS is_balanced",
+            "explode(IF(has_order, array('bronze_total'), array('bronze_total', 'orphaned'))) AS total",
+            "item_count AS items",
+            "total_value AS revenue",
+            "freight_value AS freight",
         )
     )
+    return union_all([items, _amounts(bronze[ORDERS], "bronze_total", orders="1L")])

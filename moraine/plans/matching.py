@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moraine.functions.json_values import plain_text
 from moraine.functions.shapes import declared_names, undeclared_fields
-from moraine.operators.bronze import column_values, rescued_values
+from moraine.model import Entity
+from moraine.operators.bronze import column_values, rescued_values, stacked
 from moraine.operators.events import read_events
 from moraine.operators.joins import union_all
 from moraine.operators.validation import declared_fields
 from moraine.sources.folders import checkpoint
 from moraine.sources.lakehouse import Bronze, Lakehouse
 
+_CANDIDATE = ["entity", "candidate_field"]
+_PAIR = [*_CANDIDATE, "declared_field"]
+
 # A profile is three histograms of fixed size: what kind of text a value is, how large it is, and a hash of it,
 # which tells one small vocabulary from another and is flat for ids and amounts.
 _CHARACTER_CLASSES = (r"\d", r"\p{Ll}", r"\p{Lu}", "_")
+_CLASS_BITS = " + ".join(f"IF(text RLIKE r'{kind}', {2**place}, 0)" for place, kind in enumerate(_CHARACTER_CLASSES))
 _TRAITS = {
-    "kind": (
-        r"CASE WHEN number IS NOT NULL THEN -1 WHEN is_time THEN -2 ELSE "
-        + " + ".join(f"IF(text RLIKE r'{kind}', {2**place}, 0)" for place, kind in enumerate(_CHARACTER_CLASSES))
-        + " END"
-    ),
+    "kind": f"CASE WHEN number IS NOT NULL THEN -1 WHEN is_time THEN -2 ELSE {_CLASS_BITS} END",
     "size": "IF(is_time, 0, CAST(least(2 * log2(1 + coalesce(abs(number), length(text))), 128) AS int))",
     "identity": "pmod(IF(number IS NULL, hash(text), hash(number)), 32)",
 }
 
+_HEALING_RULE = """coalesce(%s, try_variant_get(try_parse_json(_rescued_data), '$["%s"]', '%s'))"""
+
 
 def renamed_field_matching(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
     """Find for each undeclared field the declared one it most likely replaces, and propose a healing rule.
@@ -38,61 +41,65 @@ def renamed_field_matching(spark: SparkSession, data_dir: str, min_score: float
     """
     lake = Lakehouse(spark, data_dir)
     bronze = lake.bronze()
-    candidate, pair = ["entity", "candidate_field"], ["entity", "candidate_field", "declared_field"]
-    sightings = checkpoint(_count_traits(_undeclared_values(lake.read("event_files"), bronze), [*candidate, "unfilled"]))
-    stored = column_values(bronze).selectExpr("entity", "column_name AS declared_field", "value AS text")
-    # Fields and histogram buckets are both fixed in number, so the learnt profiles are small.
-    learnt = F.broadcast(_profiles(_count_traits(stored, ["entity", "declared_field"]), "declared_field", "usual_share"))
-
-    # Per trait the Bhattacharyya overlap; a field is only as similar as its least similar trait.
-    similarities = (
-        _profiles(sightings, "candidate_field", "share")
-        .join(learnt.drop("value_count"), ["entity", "trait", "bucket"])
-        .groupBy(*pair, "value_count")
-        .agg(F.least(*(F.expr(f"sum(IF(trait = '{trait}', sqrt(share * usual_share), 0))") for trait in _TRAITS)).alias("overlap"))
+    undeclared = _undeclared_values(lake.read("event_files"), bronze)
+    sightings = checkpoint(_count_traits(undeclared, [*_CANDIDATE, "unfilled"]))
+    replacements = (
+        sightings.withColumn("declared_field", F.explode("unfilled"))
+        .groupBy(*_PAIR)
+        .agg(F.sum("count").alias("replaced"))
     )
-    replacements = sightings.withColumn("declared_field", F.explode("unfilled")).groupBy(*pair).agg(F.sum("count").alias("replaced"))
-    by_score = Window.partitionBy(*candidate).orderBy(F.desc("score"), F.desc("similarity"), "declared_field")
+    by_score = Window.partitionBy(*_CANDIDATE).orderBy(F.desc("score"), F.desc("similarity"), "declared_field")
     best = (
-        similarities.join(replacements, pair, "left")
-        .selectExpr(
-            *pair, "value_count", "round(overlap, 4) AS similarity", "round(coalesce(replaced, 0) / value_count, 4) AS replacement_share"
-        )
+        _similarities(sightings, bronze)
+        .join(replacements, _PAIR, "left")
+        .selectExpr("* EXCEPT (replaced)", "round(coalesce(replaced, 0) / value_count, 4) AS replacement_share")
         .selectExpr("*", "round(similarity * replacement_share, 4) AS score")
-        .withColumn("place", F.row_number().over(by_score))
+        .withColumns({"is_proposed": F.col("score") >= min_score, "place": F.row_number().over(by_score)})
         .where("place = 1")
         .drop("place")
     )
-    rule = F.format_string(
-        """coalesce(%s, try_variant_get(try_parse_json(_rescued_data), '$["%s"]', '%s'))""", "declared_field", "candidate_field", "type"
-    )
+    typed = best.join(declared_fields(spark), ["entity", "declared_field"])
+    return typed.select(*best.columns, _healing_rule().alias("healing_rule"))
+
+
+def _healing_rule() -> Column:
     # Names come from outside, so one that could break out of the rule's quotes gets no rule.
     is_quotable = ~F.col("candidate_field").rlike(r"""['"\\]""")
-    is_proposed = F.col("score") >= min_score
-    return best.join(declared_fields(spark), ["entity", "declared_field"]).select(
-        *best.columns, is_proposed.alias("is_proposed"), F.when(is_proposed & is_quotable, rule).alias("healing_rule")
-    )
+    rule = F.format_string(_HEALING_RULE, "declared_field", "candidate_field", "type")
+    return F.when(F.col("is_proposed") & is_quotable, rule)
 
 
 def _undeclared_values(files: DataFrame, bronze: Bronze) -> DataFrame:
     """Every undeclared value as ``text``, with the declared fields that are ``unfilled`` beside it."""
+
+    def null_columns(entity: Entity) -> Column:
+        return F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in entity.field_names)))
+
     waiting = read_events(files).select(
         "entity",
         F.filter(declared_names(), lambda name: F.col("fields")[name].isNull()).alias("unfilled"),
         F.explode(undeclared_fields()).alias("field", "value"),
     )
-    loaded = union_all(
-        rows.selectExpr(
-            f"'{entity.name}' AS entity",
-            f"array_compact(array({', '.join(f'IF({name} IS NULL, {name!r}, NULL)' for name in entity.field_names)})) AS unfilled",
-            "_rescued_data",
-        )
-        for entity, rows in bronze.items()
-    )
+    loaded = stacked({entity: rows.withColumn("unfilled", null_columns(entity)) for entity, rows in bronze.items()})
     values = union_all([waiting, rescued_values(loaded)])
     return values.selectExpr("entity", "field AS candidate_field", "unfilled", f"{plain_text('value')} AS text")
 
 
+def _similarities(sightings: DataFrame, bronze: Bronze) -> DataFrame:
+    """Per pair of fields the Bhattacharyya overlap of their histograms, for the trait in which it is least."""
+    stored = column_values(bronze).selectExpr("entity", "column_name AS declared_field", "value AS text")
+    learnt = _histograms(_count_traits(stored, ["entity", "declared_field"]), "declared_field")
+    # Declared fields and buckets are both fixed in number.
+    usual = F.broadcast(learnt.withColumnRenamed("share", "usual").drop("value_count"))
+    overlaps = (F.expr(f"sum(IF(trait = '{trait}', sqrt(share * usual), 0))") for trait in _TRAITS)
+    return (
+        _histograms(sightings, "candidate_field")
+        .join(usual, ["entity", "trait", "bucket"])
+        .groupBy(*_PAIR, "value_count")
+        .agg(F.round(F.least(*overlaps), 4).alias("similarity"))
+    )
+
+
 def _count_traits(values: DataFrame, keys: list[str]) -> DataFrame:
     """Count the non-null values per key and combination of traits."""
     read = values.where("text IS NOT NULL").selectExpr(
@@ -103,12 +110,12 @@ def _count_traits(values: DataFrame, keys: list[str]) -> DataFrame:
     return read.groupBy(*keys, *(F.expr(bucket).alias(trait) for trait, bucket in _TRAITS.items())).count()
 
 
-def _profiles(counts: DataFrame, field: str, share: str) -> DataFrame:
-    """Per field, ``trait`` and ``bucket`` the share of the field's values."""
-    buckets = (
+def _histograms(counts: DataFrame, field: str) -> DataFrame:
+    """Per field, ``trait`` and ``bucket`` the ``share`` of the field's ``value_count`` values."""
+    return (
         counts.unpivot(["entity", field, "count"], list(_TRAITS), "trait", "bucket")
         .groupBy("entity", field, "trait", "bucket")
         .agg(F.sum("count").alias("in_bucket"))
         .withColumn("value_count", F.sum("in_bucket").over(Window.partitionBy("entity", field, "trait")))
+        .selectExpr("* EXCEPT (in_bucket)", "in_bucket / value_count AS share")
     )
-    return buckets.withColumn(share, F.col("in_bucket") / F.col("value_count")).drop("in_bucket")

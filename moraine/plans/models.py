@@ -44,7 +44,9 @@ _FREIGHT_FEATURES = {
 _EXTREME_SHARE = 0.005
 
 
-def burst_order_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def burst_order_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """Learn to recognise bot-burst orders without their flag, and score each order that has items.
 
     Each score comes from a logistic regression that was trained on other orders only. The scores' area under
@@ -54,7 +56,9 @@ def burst_order_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     lake = Lakehouse(spark, data_dir, output_dir)
     with scratch_folder(spark) as scratch:
         orders = stage(_order_features(lake.bronze()).select("*", fold("order_id", seed)), scratch)
-        scores, _ = run_together(spark, [lambda: _publish_held_out_scores(lake, orders), lambda: _save_burst_model(lake, orders)])
+        scores, _ = run_together(
+            spark, [lambda: _publish_held_out_scores(lake, orders), lambda: _save_burst_model(lake, orders)]
+        )
     lake.commit()
     return scores
 
@@ -70,7 +74,11 @@ def score_bursts(lake: Lakehouse, bronze: Bronze) -> DataFrame:
 
 def _order_features(bronze: Bronze) -> DataFrame:
     features = (F.expr(value).alias(name) for name, value in _BURST_FEATURES.items())
-    baskets = heal_items(bronze[ITEMS]).groupBy("order_id").agg(F.bool_or("is_burst").cast("double").alias("label"), *features)
+    baskets = (
+        heal_items(bronze[ITEMS])
+        .groupBy("order_id")
+        .agg(F.bool_or("is_burst").cast("double").alias("label"), *features)
+    )
     orders = enriched_orders({entity: bronze[entity] for entity in (ORDERS, CUSTOMERS, PAYMENTS)})
     return orders.select("order_id", "customer_state", "payment_type").join(baskets, "order_id")
 
@@ -101,14 +109,20 @@ def _save_burst_model(lake: Lakehouse, orders: DataFrame) -> None:
 
 def _publish_held_out_scores(lake: Lakehouse, orders: DataFrame) -> DataFrame:
     predicted = held_out_predictions(orders, _fit_bursts, _burst_probability())
-    scores = lake.replace("burst_order_scores", predicted.selectExpr("order_id", "label = 1 AS is_burst_event", "estimate AS score"))
+    scores = lake.replace(
+        "burst_order_scores", predicted.selectExpr("order_id", "label = 1 AS is_burst_event", "estimate AS score")
+    )
     total, bursts = scores.agg(F.count("*"), F.count_if("is_burst_event")).first()
     area = None
     if 0 < bursts < total:
         labelled = scores.selectExpr("score", "CAST(is_burst_event AS double) AS label")
         area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
     log.info("held-out area under ROC over %d orders, %d of them bursts: %s", total, bursts, area)
-    quality = {"orders": F.lit(total).cast("bigint"), "burst_orders": F.lit(bursts).cast("bigint"), "area_under_roc": F.lit(area).cast("double")}
+    quality = {
+        "orders": F.lit(total).cast("bigint"),
+        "burst_orders": F.lit(bursts).cast("bigint"),
+        "area_under_roc": F.lit(area).cast("double"),
+    }
     lake.replace("burst_model_quality", lake.spark.range(1).withColumns(quality).drop("id"))
     return scores
 
@@ -134,7 +148,9 @@ def freight_imputation(spark: SparkSession, data_dir: str, output_dir: str | Non
             "freight_value IS NULL AS is_imputed",
             f"CAST(least(greatest(estimate, 0), 1e15) AS {MONEY}) AS predicted_freight",
         )
-        filled = lake.replace("filled_freight", predicted.selectExpr("*", "coalesce(freight_value, predicted_freight) AS filled_freight"))
+        filled = lake.replace(
+            "filled_freight", predicted.selectExpr("*", "coalesce(freight_value, predicted_freight) AS filled_freight")
+        )
     errors = filled.selectExpr(
         "count(freight_value) AS items", "avg(abs(freight_value - predicted_freight)) AS mean_absolute_error"
     )
@@ -145,7 +161,9 @@ def freight_imputation(spark: SparkSession, data_dir: str, output_dir: str | Non
 def _fit_freight(items: DataFrame) -> PipelineModel | None:
     """Least squares on the items of ordinary size, since a single mistyped amount could tilt it."""
     known = items.where("freight_value IS NOT NULL").selectExpr(
-        "*", "CAST(freight_value AS double) AS label", "floor(log2(1 + greatest(amount, abs(freight_value)))) AS magnitude"
+        "*",
+        "CAST(freight_value AS double) AS label",
+        "floor(log2(1 + greatest(amount, abs(freight_value)))) AS magnitude",
     )
     # An amount has one of some fifty magnitudes. Unlike a quantile sketch, their counts are the same in every run.
     counts = dict(known.groupBy("magnitude").count().collect())

@@ -10,7 +10,16 @@ from moraine.functions.times import seconds_between
 from moraine.model import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS
 from moraine.operators.joins import lookup, narrow
 from moraine.operators.ordering import first_per_key
-from moraine.operators.silver import SILVER_COLUMNS, around, cleaned_orders, heal_items, heal_orders, item_totals, payment_summary, touched_orders
+from moraine.operators.silver import (
+    SILVER_COLUMNS,
+    around,
+    cleaned_orders,
+    heal_items,
+    heal_orders,
+    item_totals,
+    payment_summary,
+    touched_orders,
+)
 from moraine.operators.validation import valid_events
 from moraine.plans.loading import new_rows
 from moraine.sources.folders import scratch_folder, stage

@@ -1,5 +1,6 @@
 WITH failed AS (
-    SELECT *, if(file_name LIKE '%\_%\_%' ESCAPE '\', regexp_extract(file_name, '(?s)^[^_]*_[^_]*_(.*)\.json$', 1), NULL) AS record_key
+    SELECT *, if(file_name LIKE '%\_%\_%' ESCAPE '\', regexp_extract(file_name, '(?s)^[^_]*_[^_]*_(.*)\.json$', 1),
+        NULL) AS record_key
     FROM {{ event_dead_letters }}
 )
 SELECT failed.arrival_id, entity, failed.reason, failed.record_key AS named_key,

@@ -1,5 +1,6 @@
 WITH registry AS (FROM schema_registry)
-SELECT table_schema || '.' || listed.table_name AS node, list_position(['bronze', 'silver', 'gold'], table_schema) AS level,
+SELECT table_schema || '.' || listed.table_name AS node, list_position(['bronze', 'silver', 'gold'], table_schema)
+    AS level,
     column_count, coalesce(status, 'OK') AS status,
     (SELECT coalesce(max(saved_at), make_timestamp(epoch_us(now()))) FROM registry) AS last_change
 FROM {{ catalog_inventory }} AS listed

@@ -7,7 +7,8 @@ JOIN {{ restored_orders }} AS restored USING (order_id)
 LEFT JOIN bronze_customers AS buyer USING (customer_id),
 LATERAL (
     SELECT count(*) AS item_count, coalesce(sum(healed_price), 0)::DECIMAL(28, 2) AS total_value,
-        coalesce(sum(lines.freight_value), 0)::DECIMAL(28, 2) AS freight_value, count(*) FILTER (is_burst) > 0 AS is_burst_event
+        coalesce(sum(lines.freight_value), 0)::DECIMAL(28, 2) AS freight_value, count(*) FILTER (is_burst) > 0
+            AS is_burst_event
     FROM lines WHERE lines.order_id = placed.order_id
 ) AS basket,
 LATERAL (

@@ -32,9 +32,13 @@ def read_csv_export(spark: SparkSession, path: str, entity: Entity) -> DataFrame
     """
     declared = StructType.fromDDL(SCHEMAS[entity.history_table])
     header = spark.read.options(**_CSV_DIALECT).csv(path).columns
-    schema = StructType([declared[name] if name in declared.names else StructField(name, StringType()) for name in header])
+    schema = StructType(
+        [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
+    )
     records = spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path, schema)
     if "line_no" not in header:
-        placed = records.select(*declared.names[1:], "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+        placed = records.select(
+            *declared.names[1:], "_metadata.file_path", F.monotonically_increasing_id().alias("place")
+        )
         records = number_rows(placed, [], ["file_path", "place"], "line_no")
     return records.select(*declared.names)

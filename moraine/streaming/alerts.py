@@ -16,7 +16,9 @@ from moraine.sources.lakehouse import Lakehouse
 from moraine.streaming.runner import Pace, append_unseen, follow, own_lakehouse
 
 
-def stream_drift_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_drift_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Raise one alert per drift. The registry carries each entity's shape and version across batches and restarts."""
     lake = own_lakehouse(spark, data_dir, output_dir, "drift_alerts")
     return follow(lake, _alert_drifts, pace).read("drift_alerts")
@@ -29,13 +31,15 @@ def _alert_drifts(lake: Lakehouse, files: DataFrame) -> None:
             *("arrival_id", "entity", "version", "producer", "file_name", "added", "dropped"),
             F.arrays_overlap("dropped_names", declared_names()).alias("drops_declared"),
         )
-        run_together(lake.spark, [lambda: lake.append("drift_alerts", alerts), lambda: lake.replace("schema_registry", registry)])
+        run_together(
+            lake.spark, [lambda: lake.append("drift_alerts", alerts), lambda: lake.replace("schema_registry", registry)]
+        )
 
 
 def stream_new_field_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Alert once when a field first appears that is neither declared nor in the stored registry; flapping stays quiet."""
+    """Alert once, however it flaps, when a field appears that is neither declared nor in the stored registry."""
     lake = own_lakehouse(spark, data_dir, output_dir, "new_field_alerts")
     return follow(lake, _alert_new_fields, pace).read("new_field_alerts")
 

@@ -22,13 +22,17 @@ WINDOW_SLIDE = "5 minutes"
 EPISODE_GAP_MINUTES = 5
 
 
-def stream_burst_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_burst_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the sliding ten-minute windows that hold burst items, with their items, orders and value."""
     lake = own_lakehouse(spark, data_dir, output_dir, "burst_windows")
     return follow(lake, _update_windows, pace).read("burst_windows")
 
 
-def stream_burst_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_burst_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Group each producer's burst items into attack episodes. A late item may join two episodes into one."""
     lake = own_lakehouse(spark, data_dir, output_dir, "burst_episodes")
     return follow(lake, _update_episodes, pace).read("burst_episodes")
@@ -85,7 +89,11 @@ def _update_episodes(lake: Lakehouse, files: DataFrame) -> None:
             .selectExpr("struct(producer, slot) AS cell", "episode_start", "episode_end")
         )
         # Inside a struct a null producer equals itself.
-        bursts = lake.read("seen_items").where(counts).selectExpr("*", f"struct(producer, {_slot('emitted_at')} AS slot) AS cell")
+        bursts = (
+            lake.read("seen_items")
+            .where(counts)
+            .selectExpr("*", f"struct(producer, {_slot('emitted_at')} AS slot) AS cell")
+        )
         changed = (
             lookup(bursts, changed_slots, ["cell"], "inner", salt_by="order_item_id")
             .groupBy("producer", "episode_start", "episode_end")

@@ -43,7 +43,9 @@ def ingest_event_stream(
     )
 
 
-def stream_ingest_health(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_ingest_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Count per entity and landing hour the files, and those that fail, drift or come late.
 
     The running counts, four rows an hour, are small enough for Spark's own state store.

@@ -93,7 +93,9 @@ def _grow_and_update(
     before = lake.bronze(entities)
     with scratch_folder(lake.spark) as scratch:
         fresh = new_rows(files, before, scratch)
-        added = run_together(lake.spark, [partial(lake.append, entity.bronze_table, fresh[entity]) for entity in entities])
+        added = run_together(
+            lake.spark, [partial(lake.append, entity.bronze_table, fresh[entity]) for entity in entities]
+        )
         update(lake, _Growth(before, dict(zip(entities, added)), scratch))
 
 

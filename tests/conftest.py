@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         **FOR_FEW_ROWS,
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     yield session
     session.stop()
 

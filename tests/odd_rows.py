@@ -22,7 +22,14 @@ def item(key, parent="o1", price=10, **changes):
 
 
 def payment(key, parent="o1", **changes):
-    return {"payment_id": key, "order_id": parent, "payment_type": "card", "payment_installments": 1, **_envelope(), **changes}
+    return {
+        "payment_id": key,
+        "order_id": parent,
+        "payment_type": "card",
+        "payment_installments": 1,
+        **_envelope(),
+        **changes,
+    }
 
 
 def without(name, event):
@@ -61,7 +68,10 @@ _EVENT_FILES = landed(
     ("items", item("o1_10", price=-0.005, burst_flag=1, emitted_at="2025-03-29T10:04:59.999999")),
     ("items", item("o1_11", None, burst_flag="on", emitted_at="2025-03-29T10:10:00")),
     ("items", without("price", item("n1_1", "n1", item_price="7.5", burst_flag="maybe"))),
-    ("items", without("price", item("n1_2", "n1", item_price="n/a", burst_flag=True, emitted_at="2025-03-29T10:05:00"))),
+    (
+        "items",
+        without("price", item("n1_2", "n1", item_price="n/a", burst_flag=True, emitted_at="2025-03-29T10:05:00")),
+    ),
     ("items", without("price", item("n1_3", "n1", item_price=None, burst_flag=True, emitted_at=None))),
     ("items", item("n1_4", "n1", price="NaN", item_price=3)),
     ("items", item("n1_5", "n1", price=True)),
@@ -99,7 +109,12 @@ _BRONZE = {
         ("o4", "c2", "shipped", *_loaded(-WEEK, '{"loyalty_tier": {"b": 1, "a": "x y"}, "original_timestamp": null}')),
         ("o5", "c1", "shipped", *_loaded(-0.01, '["loyalty_tier"]', 5)),
         ("o6", "unknown", "shipped", *_loaded(0, '{"loyalty_tier": "unassigned"} trailing')),
-        ("", "c3", "shipped", *_loaded(0, '{"loyalty_tier": "unassigned", "original_timestamp": "2025-01-01T00:00:00"}', None)),
+        (
+            "",
+            "c3",
+            "shipped",
+            *_loaded(0, '{"loyalty_tier": "unassigned", "original_timestamp": "2025-01-01T00:00:00"}', None),
+        ),
     ],
     "bronze_customers": [
         ("c1", "AA", "vila", *_loaded(-2 * WEEK)),
@@ -191,7 +206,10 @@ _METADATA = {
         ("a.sql", "GRANT ON bronze.early; create view silver.a AS SELECT zone, net_amount FROM bronze.visits"),
         ("a.sql", "GRANT ON bronze.early; create view silver.a AS SELECT zone, net_amount FROM bronze.visits"),
         ("old_a.sql", 'Create Or Replace View \r\n silver.a AS SELECT "preço (R$)", zone FROM bronze.visits, silver.a'),
-        ("b.sql", "CREATE VIEW silver.b AS FROM silver.a, bronze.items CREATE VIEW silver.c AS FROM silver.b -- silver.d"),
+        (
+            "b.sql",
+            "CREATE VIEW silver.b AS FROM silver.a, bronze.items CREATE VIEW silver.c AS FROM silver.b -- silver.d",
+        ),
         ("d.sql", "CREATE VIEW silver.d AS FROM silver.c; CREATE MATERIALIZED VIEW gold.mv AS FROM bronze.payments"),
         ("e.sql", "CREATE VIEW gold.last AS FROM silver.d, SILVER.A, old_gold.x, wh.bronze.limits, égold.y, gold.zé"),
         ("f.sql", "CREATE VIEW bronze.echo AS FROM silver.b CREATE VIEW mart.m AS FROM bronze.echo, silver.b"),

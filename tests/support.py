@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -14,6 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from moraine.definitions import expand
@@ -139,3 +141,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def started_together(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[pytest.Item, Future]]:
+    """For a fixture: start ``check`` with the parameters of every selected test that uses the fixture.
+
+    A job on a few rows mostly waits for Spark's scheduler, so running several at once saves most of the time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {test: pool.submit(check, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)

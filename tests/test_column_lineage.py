@@ -32,7 +32,10 @@ def test_lost_columns_are_traced_to_what_is_computed_from_them(spark, tmp_path):
         tmp_path,
         view_scripts=[("views.sql", text) for text in SCRIPTS * 2],
         catalog_columns=[("bronze", table, name, 1, "text") for table, names in columns.items() for name in names],
-        schema_registry=[("visits", "hash", ["id", "net_amount", "seen_at"], 2, None), ("quotes", "hash", ["price"], 2, None)],
+        schema_registry=[
+            ("visits", "hash", ["id", "net_amount", "seen_at"], 2, None),
+            ("quotes", "hash", ["price"], 2, None),
+        ],
     )
     amount, zone = (("bronze.visits", name, None) for name in ("amount", "zone"))
     assert_same_rows(

@@ -6,20 +6,30 @@ import pytest
 
 from moraine.definitions import has_definition
 from moraine.jobs import find_jobs
-from tests.support import assert_matches_definition, settings
+from tests.support import assert_matches_definition, started_together
 
 JOBS = {name: job for name, job in find_jobs().items() if has_definition(name)}
 
-# Nothing counts as small, so that joins shuffle and salt as on a cluster; and the session's clock is not UTC.
-LIKE_A_FAR_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
 
+@pytest.fixture(scope="module")
+def far_cluster(spark):
+    """A session in which nothing is small, so that joins shuffle and salt, and whose clock is not UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    return session
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_generated_tables(spark, sample_dir, name):
-    assert_matches_definition(JOBS[name](spark, sample_dir), name, sample_dir)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, far_cluster, sample_dir, odd_dir):
+    def compare(name: str, tables: str) -> None:
+        session, data_dir = (spark, sample_dir) if tables == "generated" else (far_cluster, odd_dir)
+        assert_matches_definition(JOBS[name](session, data_dir), name, data_dir)
+
+    yield from started_together(request, compare)
 
 
+@pytest.mark.parametrize("tables", ["generated", "corner_cases"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_corner_cases_without_broadcasts(spark, odd_dir, name):
-    with settings(spark, LIKE_A_FAR_CLUSTER):
-        assert_matches_definition(JOBS[name](spark, odd_dir), name, odd_dir)
+def test_job_matches_its_definition(request, comparisons, name, tables):
+    comparisons[request.node].result()

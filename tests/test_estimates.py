@@ -10,8 +10,6 @@ import pytest
 from moraine.plans import estimates
 from tests.support import at, landed, query, write_tables
 
-VALID = "(FROM {{ checked_events }} WHERE reason IS NULL)"
-
 
 @pytest.fixture(params=["larger_sample_dir", "odd_dir"])
 def data_dir(request):
@@ -38,7 +36,8 @@ def assert_close_quantiles(found, exact, shares):
 
 
 def test_distinct_keys(spark, data_dir):
-    exact = f"SELECT entity, landed_at::DATE AS day, count(*), count(DISTINCT record_key) FROM {VALID} GROUP BY entity, ROLLUP (day)"
+    exact = """SELECT entity, landed_at::DATE AS day, count(*), count(DISTINCT record_key) FROM {{ checked_events }}
+               WHERE reason IS NULL GROUP BY entity, ROLLUP (day)"""
     assert_close_counts(estimates.approx_distinct_keys(spark, data_dir), query(data_dir, exact)[1])
 
 
@@ -67,7 +66,9 @@ def test_a_huge_order_value_keeps_its_cents(spark, tmp_path):
 def test_ingest_lag_quantiles(spark, data_dir):
     exact = """SELECT entity, _ingested_at::DATE, list(date_sub('millisecond', emitted_at, _ingested_at))
                FROM {{ bronze_rows }} WHERE emitted_at IS NOT NULL GROUP BY ALL"""
-    assert_close_quantiles(estimates.approx_ingest_lag_quantiles(spark, data_dir), query(data_dir, exact)[1], (0.5, 0.95, 0.99))
+    assert_close_quantiles(
+        estimates.approx_ingest_lag_quantiles(spark, data_dir), query(data_dir, exact)[1], (0.5, 0.95, 0.99)
+    )
 
 
 def test_hot_references_among_more_ids_than_are_tracked(spark, tmp_path):

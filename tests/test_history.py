@@ -20,7 +20,8 @@ from tests.odd_rows import ODD_TABLES
 from tests.support import assert_matches_definition, assert_same_rows, query, settings
 
 DESCRIBED_ORDERS = """
-    SELECT order_id, customer_id, order_status, (SELECT count(*) FROM {{ history_events }} WHERE order_id = firsts.order_id)
+    SELECT order_id, customer_id, order_status,
+        (SELECT count(*) FROM {{ history_events }} WHERE order_id = firsts.order_id)
     FROM {{ first_history_orders }} AS firsts
 """
 
@@ -29,8 +30,11 @@ def assert_are_events_of(entity, bodies, data_dir):
     events = [json.loads(body, parse_float=Decimal) for body in bodies]
     assert all(list(event) == entity.field_names and event["schema_version"] == 1 for event in events)
     now = datetime.now(timezone.utc)
-    assert all(timedelta(0) <= now - datetime.fromisoformat(event["emitted_at"]) < timedelta(minutes=20) for event in events)
-    expected = f"SELECT record_key, {', '.join(entity.payload_names)} FROM {{{{ history_events }}}} WHERE entity = '{entity.name}'"
+    assert all(
+        timedelta(0) <= now - datetime.fromisoformat(event["emitted_at"]) < timedelta(minutes=20) for event in events
+    )
+    payload = ", ".join(entity.payload_names)
+    expected = f"SELECT record_key, {payload} FROM {{{{ history_events }}}} WHERE entity = '{entity.name}'"
     assert_same_rows([list(event.values())[:-2] for event in events], query(data_dir, expected)[1])
 
 
@@ -58,7 +62,9 @@ def test_csv_exports_give_the_same_events(spark, odd_dir, tmp_path):
         header = [column.split()[0] for column in SCHEMAS[entity.history_table].split(", ")]
         # Columns come in another order and with an extra one, and two exports have no line numbers.
         first = int(entity in (ORDERS, ITEMS))
-        lines = [",".join(map(cell, ["extra", *row[first:][::-1]])) for row in [header, *ODD_TABLES[entity.history_table]]]
+        lines = [
+            ",".join(map(cell, ["extra", *row[first:][::-1]])) for row in [header, *ODD_TABLES[entity.history_table]]
+        ]
         (tmp_path / f"{entity.history_table}.csv").write_text("\n".join(lines))
     events = history_to_event_files(spark, str(tmp_path), csv_dir=str(tmp_path))
     assert_matches_definition(events, "history_to_event_files", odd_dir)

@@ -70,7 +70,11 @@ def test_numbers_keep_every_digit(spark):
 
 def test_corrupted_texts_are_judged_as_python_judges_them(spark):
     draw = random.Random(2)
-    intact = ['{"a": "x:", "b": -1.5, "c": {"d": "\\"\\\\"}, "a": true}', '{"a":[1.50,"s",{"":""}],"n":null}', '{"":""}']
+    intact = [
+        '{"a": "x:", "b": -1.5, "c": {"d": "\\"\\\\"}, "a": true}',
+        '{"a":[1.50,"s",{"":""}],"n":null}',
+        '{"":""}',
+    ]
     pieces = [*'{}[]":,\\ \n-.e01\'', "", "null", "NaN", "Infinity", ',{"":""}]', "}{", '"":""']
 
     def corrupt(text: str) -> str:
@@ -79,13 +83,17 @@ def test_corrupted_texts_are_judged_as_python_judges_them(spark):
             text = text[:place] + draw.choice(pieces) + text[place + draw.choice([0, 0, 1, 2, 9]) :]
         return text
 
-    assert_round_trip(spark, [None, "", " ", "null", "1", '""', "[]", *(corrupt(draw.choice(intact)) for _ in range(20_000))])
+    assert_round_trip(
+        spark, [None, "", " ", "null", "1", '""', "[]", *(corrupt(draw.choice(intact)) for _ in range(20_000))]
+    )
 
 
 def test_long_texts_are_read_whole(spark):
     remark = 'say "hi": \\ 📦 ' * 50_000
     wide = {f"field{place}": place + 0.5 for place in range(20_000)}
-    assert_round_trip(spark, [json.dumps(value) for value in ({"a": remark}, {"a": [remark, 1.0e-9]}, wide, {"a": [True] * 50_000})])
+    assert_round_trip(
+        spark, [json.dumps(value) for value in ({"a": remark}, {"a": [remark, 1.0e-9]}, wide, {"a": [True] * 50_000})]
+    )
 
 
 def test_nan_is_null_in_events(spark):
@@ -96,9 +104,20 @@ def test_nan_is_null_in_events(spark):
 READINGS = {
     "type": (
         json_type,
-        {'"1"': "string", '""': "string", "-1": "number", "false": "boolean", "null": "null", "[]": "array", "{}": "object"},
+        {
+            '"1"': "string",
+            '""': "string",
+            "-1": "number",
+            "false": "boolean",
+            "null": "null",
+            "[]": "array",
+            "{}": "object",
+        },
+    ),
+    "text": (
+        as_text,
+        {'" a "': " a ", '""': "", "-12": "-12", "1" * 50: "1" * 50, "1.0": None, "1e2": None, "true": None},
     ),
-    "text": (as_text, {'" a "': " a ", '""': "", "-12": "-12", "1" * 50: "1" * 50, "1.0": None, "1e2": None, "true": None}),
     "money": (
         lambda value: as_number(value, MONEY),
         {
@@ -109,10 +128,15 @@ READINGS = {
             "9999999999999999.994": Decimal("9999999999999999.99"),
             "1e-999999999": Decimal(0),
             "0e999999999": Decimal(0),
-            **dict.fromkeys(["9999999999999999.995", "1e999999999", '" 1"', '"+1"', '"1."', '"01"', '"12,50"', '""', "true"]),
+            **dict.fromkeys(
+                ["9999999999999999.995", "1e999999999", '" 1"', '"+1"', '"1."', '"01"', '"12,50"', '""', "true"]
+            ),
         },
     ),
-    "count": (lambda value: as_number(value, COUNT), {"2.5": 3, '"-2.5"': -3, "2147483647.4": 2**31 - 1, "2147483647.5": None}),
+    "count": (
+        lambda value: as_number(value, COUNT),
+        {"2.5": 3, '"-2.5"': -3, "2147483647.4": 2**31 - 1, "2147483647.5": None},
+    ),
     "utc time": (
         as_utc_time,
         {

@@ -22,7 +22,8 @@ def test_layers_are_readable_by_name_and_show_the_current_bronze(spark, odd_dir,
     for name in ("silver.cleaned_orders", "gold.state_revenue_features", "gold.loyalty_tier_metrics"):
         assert_matches_definition(spark.table(name), name.replace(".", "_"), odd_dir)
 
-    spark.sql("""INSERT INTO bronze.items (order_item_id, order_id, _rescued_data) VALUES ('o3_1', 'o3', '{"item_price": 7}')""")
+    late_item = ["o3_1", "o3", '{"item_price": 7}']
+    spark.sql("INSERT INTO bronze.items (order_item_id, order_id, _rescued_data) VALUES (?, ?, ?)", late_item)
     assert spark.sql("SELECT total_revenue FROM gold.loyalty_tier_metrics WHERE tier = ''").first()[0] == Decimal(7)
 
 
@@ -46,12 +47,19 @@ def test_map_of_a_live_catalog_and_a_script_folder(spark, odd_dir, tmp_path, out
 def test_map_is_written_as_json(spark, odd_dir, output_dir):
     def documents(name):
         (folder,) = Lakehouse(spark, None, output_dir).folders(name)
-        return [json.loads(line) for path in Path(folder).glob("part-*.json") for line in path.read_bytes().splitlines()]
+        return [
+            json.loads(line) for path in Path(folder).glob("part-*.json") for line in path.read_bytes().splitlines()
+        ]
 
     impact_map_nodes(spark, odd_dir, output_dir)
     (visits,) = (node for node in documents("impact_map_nodes") if node["node"] == "bronze.visits")
-    assert visits["columns"][:2] == [{"name": "record_id", "type": "varchar"}, {"name": "preço (R$)", "type": "timestamp"}]
-    assert documents("impact_map_summary") == [{"total_tables": 5, "total_columns": 9, "last_change": "2025-03-28T23:59:59.994000"}]
+    assert visits["columns"][:2] == [
+        {"name": "record_id", "type": "varchar"},
+        {"name": "preço (R$)", "type": "timestamp"},
+    ]
+    assert documents("impact_map_summary") == [
+        {"total_tables": 5, "total_columns": 9, "last_change": "2025-03-28T23:59:59.994000"}
+    ]
 
 
 def test_a_second_refresh_gives_the_same_tables(spark, odd_dir, output_dir):
@@ -76,7 +84,9 @@ def test_upserted_silver_is_new_silver_and_stays_so(spark, odd_dir, output_dir):
 
 
 def test_reconciliation_notices_a_stale_silver(spark, odd_dir, output_dir):
-    Lakehouse(spark, odd_dir, output_dir).publish(SILVER_TABLE, silver_cleaned_orders(spark, odd_dir).where("order_id != 'o3'"))
+    Lakehouse(spark, odd_dir, output_dir).publish(
+        SILVER_TABLE, silver_cleaned_orders(spark, odd_dir).where("order_id != 'o3'")
+    )
     unbalanced = layer_reconciliation(spark, odd_dir, output_dir).where("NOT is_balanced")
     assert_same_rows(unbalanced.select("measure"), [("orders",)])
 

@@ -16,7 +16,13 @@ from moraine.streaming.ingest import ingest_event_stream
 from tests.odd_rows import order
 from tests.support import GrowingLakehouse, assert_matches_definition, assert_same_rows, landed, query, write_tables
 
-EXTRAS = {"trace.id": 1161079623309639151260, "país": "東\n", "n": "12", "device": {"z": [1.5, "a", None], "a": {}}, "no": None}
+EXTRAS = {
+    "trace.id": 1161079623309639151260,
+    "país": "東\n",
+    "n": "12",
+    "device": {"z": [1.5, "a", None], "a": {}},
+    "no": None,
+}
 
 
 def test_returning_to_a_shape_is_a_change_but_a_new_type_is_not(spark, tmp_path):
@@ -101,7 +107,9 @@ def test_a_folder_of_json_files_is_loaded_once_in_landing_order(spark, tmp_path,
 
 def test_quarantine_keeps_the_bodies(spark, odd_dir, output_dir):
     event_dead_letters(spark, odd_dir, output_dir)
-    expected = query(odd_dir, "SELECT arrival_id, body FROM event_files SEMI JOIN {{ event_dead_letters }} USING (arrival_id)")
+    expected = query(
+        odd_dir, "SELECT arrival_id, body FROM event_files SEMI JOIN {{ event_dead_letters }} USING (arrival_id)"
+    )
     assert_same_rows(Lakehouse(spark, None, output_dir).read("quarantine").select("arrival_id", "body"), expected[1])
 
 
@@ -112,7 +120,13 @@ def test_dropped_files_are_counted(spark, odd_dir, output_dir):
 
 
 def test_binary_messages_are_routed_by_topic(spark):
-    messages = [("shop_items", b"{}"), ("shop_items", b"{"), ("shop_items", None), ("shop_items_old", b"{}"), ("items", b"{}")]
+    messages = [
+        ("shop_items", b"{}"),
+        ("shop_items", b"{"),
+        ("shop_items", None),
+        ("shop_items_old", b"{}"),
+        ("items", b"{}"),
+    ]
     assert_same_rows(
         topic_deliveries(spark.createDataFrame(messages, "topic string, value binary")),
         [("shop_items", "items", 3, 1, 2, 0), ("shop_items_old", None, 1, 0, 0, 1), ("items", None, 1, 0, 0, 1)],

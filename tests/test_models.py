@@ -28,7 +28,9 @@ def area_under_roc(labelled_scores):
 
 def test_burst_scores_separate_held_out_orders(spark, larger_sample_dir, output_dir):
     scores = burst_order_classifier(spark, larger_sample_dir, output_dir).collect()
-    labels = query(larger_sample_dir, "SELECT order_id, is_burst_event FROM {{ silver_cleaned_orders }} WHERE item_count > 0")[1]
+    labels = query(
+        larger_sample_dir, "SELECT order_id, is_burst_event FROM {{ silver_cleaned_orders }} WHERE item_count > 0"
+    )[1]
     assert_same_rows([row[:2] for row in scores], labels)
     area = area_under_roc([row[1:] for row in scores])
     assert area >= 0.85
@@ -52,9 +54,15 @@ def test_freight_estimates_beat_the_median(spark, larger_sample_dir, output_dir)
 
 def test_no_row_learns_from_its_own_label(spark, tmp_path):
     def estimates(name, freight, rescued):
-        items = [(f"i{n}", f"o{n}", 10 + n, 5 + n % 7, *loaded(0, '{"burst_flag": 1}' if n < 9 else "{}")) for n in range(40)]
+        items = [
+            (f"i{n}", f"o{n}", 10 + n, 5 + n % 7, *loaded(0, '{"burst_flag": 1}' if n < 9 else "{}")) for n in range(40)
+        ]
         orders = [(f"o{n}", None, None, *loaded()) for n in range(41)]
-        return write_tables(tmp_path / name, bronze_orders=orders, bronze_items=[*items, ("i40", "o40", 30, freight, *loaded(0, rescued))])
+        return write_tables(
+            tmp_path / name,
+            bronze_orders=orders,
+            bronze_items=[*items, ("i40", "o40", 30, freight, *loaded(0, rescued))],
+        )
 
     plain = estimates("plain", 5, "{}")
     for job, changed, own_row, column in (
@@ -76,7 +84,9 @@ def test_missing_inputs_drop_no_row(spark, odd_dir):
 
 
 def test_nothing_to_learn_from_gives_zero(spark, tmp_path):
-    data_dir = write_tables(tmp_path, bronze_orders=[("o", None, None, *loaded())], bronze_items=[("i", "o", 9, None, *loaded())])
+    data_dir = write_tables(
+        tmp_path, bronze_orders=[("o", None, None, *loaded())], bronze_items=[("i", "o", 9, None, *loaded())]
+    )
     assert freight_imputation(spark, data_dir).collect() == [("i", None, True, 0, 0)]
     assert burst_order_classifier(spark, data_dir).collect() == [("o", False, 0)]
 
@@ -117,7 +127,12 @@ def test_values_tell_apart_two_fields_renamed_at_once(spark, tmp_path):
     draw = random.Random(6)
     amounts = [(draw.randint(100, 900), draw.randint(5, 12)) for _ in range(600)]
     renamed = [
-        item(f"n{n}", price=None, freight_value=None, **{"net.cost": price, "o'freight": freight, "coupon": None, "note": "gift"})
+        item(
+            f"n{n}",
+            price=None,
+            freight_value=None,
+            **{"net.cost": price, "o'freight": freight, "coupon": None, "note": "gift"},
+        )
         for n, (price, freight) in enumerate(amounts[:300])
     ]
     stored = [(f"i{n}", None, *pair, *loaded()) for n, pair in enumerate(amounts[300:])]
@@ -126,8 +141,13 @@ def test_values_tell_apart_two_fields_renamed_at_once(spark, tmp_path):
         event_files=landed(*(("items", body) for body in renamed)),
         bronze_items=[*stored, ("drifted", None, None, None, *loaded(0, '{"net.cost": 123}'))],
     )
-    proposed = {row.candidate_field: row for row in renamed_field_matching(spark, data_dir).where("is_proposed").collect()}
-    assert {name: row.declared_field for name, row in proposed.items()} == {"net.cost": "price", "o'freight": "freight_value"}
+    proposed = {
+        row.candidate_field: row for row in renamed_field_matching(spark, data_dir).where("is_proposed").collect()
+    }
+    assert {name: row.declared_field for name, row in proposed.items()} == {
+        "net.cost": "price",
+        "o'freight": "freight_value",
+    }
     assert proposed["o'freight"].healing_rule is None
 
     drifted = Lakehouse(spark, data_dir).read("bronze_items").where("order_item_id = 'drifted'")

@@ -33,7 +33,9 @@ def test_salted_lookup_equals_plain_join(spark, facts, dimension, how):
 
 
 def test_salted_lookup_evens_out_its_tasks(spark, facts, dimension):
-    with settings(spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+    with settings(
+        spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    ):
         sizes = lookup(facts, dimension, ["key"], "left", salt_by="id").groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 6000 / 8
 
@@ -45,13 +47,17 @@ def test_narrowing_happens_only_where_it_takes_no_shuffle(spark):
 
 
 def test_first_row_keeps_its_nulls(spark):
-    rows = spark.createDataFrame([("a", 2, "late"), ("a", 1, None), (None, 3, "x")], "key string, arrival_id int, value string")
+    rows = spark.createDataFrame(
+        [("a", 2, "late"), ("a", 1, None), (None, 3, "x")], "key string, arrival_id int, value string"
+    )
     assert_same_rows(first_per_key(rows, ["key"]), [("a", 1, None), (None, 3, "x")])
 
 
 def test_blocks_are_even_and_ordered_whatever_the_gaps(spark):
     files = spark.range(8000).selectExpr("IF(id < 7000, id - 100, 9223372036854775807 - id * 1000000) AS arrival_id")
-    blocks = files.groupBy(arrival_block(files).alias("block")).agg(F.count("*"), F.min("arrival_id"), F.max("arrival_id"))
+    blocks = files.groupBy(arrival_block(files).alias("block")).agg(
+        F.count("*"), F.min("arrival_id"), F.max("arrival_id")
+    )
     _, sizes, firsts, lasts = zip(*sorted(blocks.collect()))
     assert max(sizes) < 2 * 8000 / len(sizes) and len(sizes) >= 8
     assert all(last < first for last, first in zip(lasts, firsts[1:]))

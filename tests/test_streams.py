@@ -18,14 +18,25 @@ STREAMS = {name: job for name, job in find_jobs().items() if job.__module__.star
 FILE_BY_FILE = Pace(max_files_per_batch=1)
 
 
+@pytest.fixture(scope="module")
+def replays(request, spark, odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("replays")
+
+    def replay(name: str) -> None:
+        # All streams share one output folder, as they may.
+        source, output_dir = GrowingLakehouse(odd_dir, folder / name), str(folder / "output")
+        source.land(26)
+        STREAMS[name](spark, source.data_dir, output_dir)
+        source.land(19)
+        source.land()
+        assert_matches_definition(STREAMS[name](spark, source.data_dir, output_dir, FILE_BY_FILE), name, odd_dir)
+
+    yield from started_together(request, replay)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_instalments_and_a_restart_give_the_same_result(spark, odd_dir, tmp_path, output_dir, name):
-    source = GrowingLakehouse(odd_dir, tmp_path / "data")
-    source.land(26)
-    STREAMS[name](spark, source.data_dir, output_dir)
-    source.land(19)
-    source.land()
-    assert_matches_definition(STREAMS[name](spark, source.data_dir, output_dir, FILE_BY_FILE), name, odd_dir)
+def test_instalments_and_a_restart_give_the_same_result(request, replays, name):
+    replays[request.node].result()
 
 
 @pytest.mark.parametrize("is_committed", [False, True])
@@ -53,7 +64,11 @@ def test_an_order_leaves_the_null_state_when_its_customer_arrives(spark, tmp_pat
     source = GrowingLakehouse(write_tables(tmp_path / "all", event_files=files), tmp_path / "data")
     assert stream_gold_state_features(spark, source.data_dir, output_dir).isEmpty()
 
-    for count, expected in ((2, [(None, 2, at(2))]), (1, [(None, 1, at(1)), ("AA", 1, at(2))]), (1, [("AA", 2, at(2))])):
+    for count, expected in (
+        (2, [(None, 2, at(2))]),
+        (1, [(None, 1, at(1)), ("AA", 1, at(2))]),
+        (1, [("AA", 2, at(2))]),
+    ):
         source.land(count)
         states = stream_gold_state_features(spark, source.data_dir, output_dir)
         assert_same_rows(states.select("customer_state", "total_orders", "latest_activity_at"), expected)
@@ -61,7 +76,9 @@ def test_an_order_leaves_the_null_state_when_its_customer_arrives(spark, tmp_pat
 
 def test_a_late_item_joins_two_episodes(spark, tmp_path, output_dir):
     minutes = [1, 11, 16.001, 6, 0]
-    files = landed(*(("items", item(f"i{minute}", burst_flag=True, emitted_at=at(minute).isoformat())) for minute in minutes))
+    files = landed(
+        *(("items", item(f"i{minute}", burst_flag=True, emitted_at=at(minute).isoformat())) for minute in minutes)
+    )
     unsigned = [(*file[:3], None, file[4]) for file in files]
     source = GrowingLakehouse(write_tables(tmp_path / "all", event_files=unsigned), tmp_path / "data")
 
