@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def utc_now() -> Column:
-    """The UTC time of this call as a constant, so that a task that is run again stamps the same time."""
-    return F.expr(f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}'")
+def utc_now() -> datetime:
+    """The current UTC time, without zone like every time in the lakehouse."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def time_literal(moment: datetime) -> Column:
+    """A time as a constant. ``F.lit`` would take it for a time in the machine's own zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def minutes(count: int) -> Column:

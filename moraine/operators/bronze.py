@@ -22,6 +22,11 @@ def stacked(bronze: Bronze) -> DataFrame:
     )
 
 
+def enlarged(bronze: Bronze, added: Bronze) -> Bronze:
+    """Each table with the rows added to it."""
+    return {entity: rows.unionByName(added[entity]) for entity, rows in bronze.items()}
+
+
 def first_writes(checked: DataFrame, bronze: Bronze) -> DataFrame:
     """``entity`` and ``arrival_id`` of each event that is the first valid one of a key that is not stored."""
     keys = ["entity", "record_key"]
@@ -45,8 +50,7 @@ def rescued_values(rows: DataFrame) -> DataFrame:
 
 
 def column_values(bronze: Bronze) -> DataFrame:
-    """One row per cell of the declared columns: ``entity``, ``_ingested_at``, ``column_name``, ``is_text`` and
-    the ``value`` as text."""
+    """Each declared cell's ``entity``, ``_ingested_at``, ``column_name``, ``is_text`` and ``value`` as text."""
 
     def cells(entity: Entity) -> str:
         triples = (f"'{field.name}', {field.type == TEXT}, CAST({field.name} AS string)" for field in entity.fields)

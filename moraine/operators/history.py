@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moraine.functions.times import utc_now
 from moraine.model import CUSTOMERS, ITEMS, MONEY, ORDERS, PAYMENTS, Entity
 from moraine.operators.joins import lookup, union_all
 from moraine.operators.ordering import first_per_key
@@ -52,11 +51,11 @@ def history_events(history: History, orders: DataFrame) -> Events:
         ),
         PAYMENTS: payments.withColumn("payment_id", F.expr("order_id || '_' || payment_sequential")),
     }
-    now = datetime.now(timezone.utc).isoformat(timespec="microseconds")
+    now = utc_now().isoformat(timespec="microseconds")
     return {
         entity: rows.selectExpr(
             *dict.fromkeys(["line_no", "order_id", entity.key.name, *entity.payload_names]),
-            f"'{now}' AS emitted_at",
+            f"'{now}+00:00' AS emitted_at",
             "1 AS schema_version",
         )
         for entity, rows in sources.items()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moraine.functions.times import utc_now
+from moraine.functions.times import time_literal, utc_now
 from moraine.model import LAYERS
 
 # What opens a view's definition, the view's name behind it, and a mention of a table in one of the layers.
@@ -44,4 +44,4 @@ def drifted(registry: DataFrame) -> DataFrame:
 
 def last_change(registry: DataFrame) -> Column:
     """When any entity's shape last changed; the current time if that is unknown."""
-    return F.coalesce(registry.agg(F.max("saved_at")).scalar(), utc_now())
+    return F.coalesce(registry.agg(F.max("saved_at")).scalar(), time_literal(utc_now()))

@@ -3,7 +3,8 @@ SELECT *, coalesce(array_to_string(field_names, ','), '') AS field_list, md5(fie
     [name FOR name IN declared IF NOT list_contains(field_names, name)] AS missing,
     [name FOR name IN field_names IF NOT list_contains(declared, name)] AS undeclared
 FROM (
-    SELECT *, list_sort(list_distinct(flatten([json_keys(text) FOR text IN records IF json_valid(text)]))) AS field_names
+    SELECT *, list_sort(list_distinct(flatten([json_keys(text) FOR text IN records IF json_valid(text)])))
+        AS field_names
     FROM {{ routed_files }}
     WHERE route = 'event'
 )

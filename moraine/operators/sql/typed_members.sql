@@ -1,6 +1,7 @@
 -- For each row of the caller's "members" (document, field, nan_is_null): the field's value under every reading.
 WITH picked AS (
-    SELECT *, list_reverse(json_extract(document, '$.*'))[list_position(list_reverse(json_keys(document)), field)] AS sent
+    SELECT *, list_reverse(json_extract(document, '$.*'))[list_position(list_reverse(json_keys(document)), field)]
+        AS sent
     FROM members
 ), cleaned AS (
     SELECT *, if(nan_is_null AND (sent ->> '$') = 'NaN', NULL, sent ->> '$') AS text,
@@ -9,8 +10,11 @@ WITH picked AS (
              WHEN json_type(sent) IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(json_type(sent))
              ELSE 'number' END AS json_type,
         if(regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'), text, NULL) AS digits,
-        regexp_extract(text, '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-])(\d\d):(\d\d))?$',
-                       ['clock', 'sign', 'hours', 'minutes']) AS written
+        regexp_extract(
+            text,
+            '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-])(\d\d):(\d\d))?$',
+            ['clock', 'sign', 'hours', 'minutes']
+        ) AS written
     FROM picked
 )
 SELECT * EXCLUDE (written),

@@ -7,7 +7,8 @@ WITH linked AS (
     WINDOW arrivals AS (PARTITION BY entity ORDER BY arrival_id)
 )
 SELECT *, schema_hash IS DISTINCT FROM previous_hash AS is_change,
-    greatest(coalesce(version_no, 0) + sum(is_change::INT) OVER (PARTITION BY entity ORDER BY arrival_id), 1)::INT AS version,
+    greatest(coalesce(version_no, 0) + sum(is_change::INT) OVER (PARTITION BY entity ORDER BY arrival_id), 1)::INT
+        AS version,
     if(schema_hash != previous_hash, 'DRIFT', 'OK') AS status,
     [name FOR name IN previous IF NOT list_contains(field_names, name)] AS dropped_names,
     coalesce(array_to_string([name FOR name IN field_names IF NOT list_contains(previous, name)], ','), '') AS added,

@@ -97,7 +97,7 @@ def rescued_column_promotion(spark: SparkSession, data_dir: str, output_dir: str
 def bronze_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the Bronze tables into few files per load date, and describe each date as it was written.
 
-    The new files replace the old ones only if all four row counts agree.
+    The new files replace the old ones only if all four row counts agree and no load has come in between.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
     compacted = run_together(spark, [partial(_compact, lake, entity) for entity in ENTITIES])

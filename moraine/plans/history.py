@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moraine.functions.shapes import names_where
-from moraine.functions.times import utc_now
+from moraine.functions.times import time_literal, utc_now
 from moraine.model import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Entity
 from moraine.operators.bronze import PAYLOAD_NAMES, stacked
 from moraine.operators.history import first_records, history_events, resolve_orders, serialized
@@ -84,7 +84,7 @@ def history_backfill_to_gold(
         files = serialized(history_events(history, stage(resolve_orders(history), scratch))).select(
             F.col("line_no").alias("arrival_id"),
             F.expr("entity || '_history.json' AS file_name"),
-            utc_now().alias("landed_at"),
+            time_literal(utc_now()).alias("landed_at"),
             F.lit("backfill").alias("producer"),
             "body",
         )

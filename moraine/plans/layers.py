@@ -13,7 +13,7 @@ from moraine.operators import gold, silver
 from moraine.operators.joins import union_all
 from moraine.plans.gold import STATE_TABLE, TIER_TABLE
 from moraine.plans.loading import load_files
-from moraine.plans.silver import SILVER_TABLE
+from moraine.plans.silver import SILVER_TABLE, rebuild_silver
 from moraine.session import run_together
 from moraine.sources.folders import Location, stage
 from moraine.sources.lakehouse import Bronze, Lakehouse
@@ -39,7 +39,7 @@ def load_and_publish(lake: Lakehouse, files: DataFrame) -> DataFrame:
     """Load files and rebuild the layers above. The load is committed first, so a later stop does not repeat it."""
     load_files(lake, files)
     lake.commit()
-    orders = lake.replace(SILVER_TABLE, silver.cleaned_orders(lake.bronze()))
+    orders = rebuild_silver(lake)
     by_state, _ = run_together(
         lake.spark,
         [

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moraine.functions.times import utc_now
+from moraine.functions.times import time_literal, utc_now
 from moraine.model import ENTITIES, Entity, field_owners
 from moraine.operators import versions
 from moraine.operators.bronze import bronze_rows, first_writes
@@ -41,7 +42,7 @@ def load_files(lake: Lakehouse, files: DataFrame, entities: Sequence[Entity] = E
     """
     _claim_registry(lake, "loads")
     files = _not_listed(files, lake, "file_ledger")
-    registry, stored, loaded_at = lake.read("schema_registry"), lake.bronze(entities), utc_now()
+    registry, stored, loaded_at = lake.read("schema_registry"), lake.bronze(entities), _stamp_load(lake)
     checked = validate(route_files(files), entities).selectExpr(
         *("arrival_id", "file_name", "landed_at", "producer", "entity", "route", "schema_hash", "field_names"),
         *("reason", "field", "record_key", "_rescued_data", "IF(reason IS NULL, NULL, body) AS body"),
@@ -82,7 +83,7 @@ def new_rows(files: DataFrame, stored: Bronze, scratch: str) -> Bronze:
     entities = list(stored)
     columns = ("arrival_id", "entity", "record_key", "_rescued_data", *(field.name for field in field_owners(entities)))
     firsts = stage(first_per_key(valid_events(files, entities).selectExpr(*columns), ["entity", "record_key"]), scratch)
-    loaded_at, no_version = utc_now(), F.lit(None).cast("int")
+    loaded_at, no_version = time_literal(utc_now()), F.lit(None).cast("int")
     return {
         entity: without_keys(bronze_rows(firsts, entity, loaded_at, no_version), rows, [entity.key.name])
         for entity, rows in stored.items()
@@ -112,6 +113,18 @@ def number_arrivals(lake: Lakehouse, files: DataFrame) -> DataFrame:
     return numbered.selectExpr(f"place + {last_id}L AS arrival_id", *files.columns)
 
 
+def last_load_time(lake: Lakehouse) -> datetime:
+    """The ``_ingested_at`` of the latest load into the output folder; the earliest possible time before the first."""
+    return datetime.fromisoformat(lake.note("last load") or datetime.min.isoformat())
+
+
+def _stamp_load(lake: Lakehouse) -> Column:
+    """This load's time. It is later than the last one's even if the clock is not, so it can serve as a bookmark."""
+    now = max(utc_now(), last_load_time(lake) + timedelta(microseconds=1))
+    lake.set_note("last load", now.isoformat())
+    return time_literal(now)
+
+
 def _not_listed(files: DataFrame, lake: Lakehouse, ledger: str) -> DataFrame:
     """The files that a ledger lacks. Its entries from before the earliest of them are skipped unread."""
     if not lake.has(ledger):

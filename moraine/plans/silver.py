@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraine.functions.shapes import names_where
-from moraine.functions.times import seconds_between
-from moraine.model import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS
+from moraine.functions.times import seconds_between, time_literal
+from moraine.model import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
+from moraine.operators.bronze import enlarged
 from moraine.operators.joins import lookup, narrow
 from moraine.operators.ordering import first_per_key
 from moraine.operators.silver import (
@@ -21,40 +24,61 @@ from moraine.operators.silver import (
     touched_orders,
 )
 from moraine.operators.validation import valid_events
-from moraine.plans.loading import new_rows
+from moraine.plans.loading import last_load_time, new_rows
 from moraine.sources.folders import scratch_folder, stage
-from moraine.sources.lakehouse import Lakehouse
+from moraine.sources.lakehouse import Bronze, Lakehouse
 
 SILVER_TABLE = "silver_cleaned_orders"
+_BOOKMARK = "last load in Silver"
 
 
 def silver_cleaned_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish Silver: one row per order with its customer, items and payments, and drifted fields healed."""
     lake = Lakehouse(spark, data_dir, output_dir)
-    return lake.publish(SILVER_TABLE, cleaned_orders(lake.bronze()))
+    orders = rebuild_silver(lake)
+    lake.commit()
+    return orders
+
+
+def rebuild_silver(lake: Lakehouse) -> DataFrame:
+    """Replace the Silver table with one over the current Bronze. The caller commits."""
+    lake.set_note(_BOOKMARK, last_load_time(lake).isoformat())
+    return lake.replace(SILVER_TABLE, cleaned_orders(lake.bronze()))
 
 
 def silver_incremental_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert Silver with the waiting events, and return the orders that were inserted or updated.
 
-    Only orders that a new row touches are computed again, and only those that differ are written. Without a
-    Silver table, one is first built from the stored Bronze. Bronze itself is left to the load jobs.
+    Rows that were loaded since Silver was last written count too; Bronze itself is left to the load jobs. Only
+    orders that a new row touches are computed again, and only those that differ are written. Without a Silver
+    table, one is first built from Bronze.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
-    stored = lake.bronze()
     if not lake.has(SILVER_TABLE):
-        lake.publish(SILVER_TABLE, cleaned_orders(stored))
+        rebuild_silver(lake)
 
     with scratch_folder(spark) as scratch:
-        added = new_rows(lake.read("event_files"), stored, scratch)
-        enlarged = {entity: stored[entity].unionByName(added[entity]) for entity in ENTITIES}
-        touched = stage(touched_orders(stored[ORDERS], added), scratch)
+        known, added = _split_at_bookmark(lake, new_rows(lake.read("event_files"), lake.bronze(), scratch))
+        touched = stage(touched_orders(known[ORDERS], added), scratch)
+        recomputed = cleaned_orders(around(touched, enlarged(known, added)))
         old_rows = narrow(lake.read(SILVER_TABLE), touched, ["order_id"])
-        changes = lake.upsert(SILVER_TABLE, _changes(old_rows, cleaned_orders(around(touched, enlarged))), ["order_id"])
+        changes = lake.upsert(SILVER_TABLE, _changes(old_rows, recomputed), ["order_id"])
+    lake.set_note(_BOOKMARK, last_load_time(lake).isoformat())
     lake.commit()
     return changes
 
 
+def _split_at_bookmark(lake: Lakehouse, waiting: Bronze) -> tuple[Bronze, Bronze]:
+    """The Bronze rows that Silver knows, and the others together with the waiting ones."""
+    bronze = lake.bronze()
+    bookmark = datetime.fromisoformat(lake.note(_BOOKMARK) or datetime.min.isoformat())
+    if bookmark == last_load_time(lake):
+        return bronze, waiting
+    is_known = F.col("_ingested_at") <= time_literal(bookmark)
+    known = {entity: rows.where(is_known) for entity, rows in bronze.items()}
+    return known, enlarged({entity: rows.where(~is_known) for entity, rows in bronze.items()}, waiting)
+
+
 def _changes(old_rows: DataFrame, recomputed: DataFrame) -> DataFrame:
     """The recomputed rows that are no copy of an old one, with ``change_type``. An order keeps its first load time."""
     values = [name for name in SILVER_COLUMNS if name != "_ingested_at"]

@@ -3,7 +3,8 @@ early_orders AS (FROM bronze_orders WHERE _ingested_at <= (FROM cutoff)),
 early_customers AS (FROM bronze_customers WHERE _ingested_at <= (FROM cutoff)),
 early_items AS (FROM bronze_items WHERE _ingested_at <= (FROM cutoff)),
 earlier AS (
-    WITH bronze_orders AS (FROM early_orders), bronze_customers AS (FROM early_customers), bronze_items AS (FROM early_items)
+    WITH bronze_orders AS (FROM early_orders), bronze_customers AS (FROM early_customers),
+        bronze_items AS (FROM early_items)
     FROM {{ gold_state_revenue_features }}
 )
 SELECT coalesce(earlier.customer_state, today.customer_state) AS customer_state, (FROM cutoff) AS cutoff,

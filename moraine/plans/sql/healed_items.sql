@@ -4,6 +4,7 @@ WITH rescued AS (
     FROM {{ rescued_values }} WHERE entity = 'items' GROUP BY record_key
 )
 SELECT order_item_id, order_id, coalesce(price, item_price) AS healed_price,
-    CASE WHEN price IS NOT NULL THEN 'price' WHEN item_price IS NOT NULL THEN 'rescued' ELSE 'missing' END AS price_source,
+    CASE WHEN price IS NOT NULL THEN 'price'
+        WHEN item_price IS NOT NULL THEN 'rescued' ELSE 'missing' END AS price_source,
     freight_value, coalesce(burst_flag, false) AS is_burst
 FROM bronze_items LEFT JOIN rescued USING (order_item_id)

@@ -5,8 +5,10 @@ WITH loaded AS (
         AND coalesce(greatest(length(order_status), length(customer_state), length(payment_type)), 0) <= 50
     QUALIFY row_number() OVER (PARTITION BY entity, record_key ORDER BY line_no) = 1
 ), silver AS (
-    SELECT (SELECT customer_state FROM loaded WHERE entity = 'customers' AND record_key = placed.customer_id) AS customer_state,
-        (SELECT coalesce(sum(price), 0) FROM loaded WHERE entity = 'items' AND order_id = placed.order_id) AS total_value,
+    SELECT (SELECT customer_state FROM loaded WHERE entity = 'customers' AND record_key = placed.customer_id)
+        AS customer_state,
+        (SELECT coalesce(sum(price), 0) FROM loaded WHERE entity = 'items' AND order_id = placed.order_id)
+            AS total_value,
         false AS is_burst_event, NULL AS event_timestamp
     FROM loaded AS placed
     WHERE entity = 'orders'

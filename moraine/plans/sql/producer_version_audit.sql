@@ -2,7 +2,8 @@ WITH counted AS (
     SELECT *, count(*) OVER (PARTITION BY producer, entity, schema_version, schema_hash) AS alike
     FROM {{ checked_events }} WHERE reason IS NULL
 ), compared AS (
-    SELECT *, first(schema_hash) OVER (PARTITION BY producer, entity, schema_version ORDER BY alike DESC, schema_hash) AS main_hash
+    SELECT *, first(schema_hash) OVER (PARTITION BY producer, entity, schema_version ORDER BY alike DESC, schema_hash)
+        AS main_hash
     FROM counted
 )
 SELECT producer, entity, schema_version, count(*) AS event_count, count(DISTINCT schema_hash) AS shape_count, main_hash,

@@ -11,5 +11,6 @@ lacking AS (
     GROUP BY ALL
 )
 SELECT *, together / (missing_count + candidate_count - together) AS score,
-    (row_number() OVER (PARTITION BY entity, declared_field ORDER BY score DESC, candidate_field))::INT AS candidate_rank
+    (row_number() OVER (PARTITION BY entity, declared_field ORDER BY score DESC, candidate_field))::INT
+        AS candidate_rank
 FROM pairs

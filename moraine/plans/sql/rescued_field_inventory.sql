@@ -1,4 +1,5 @@
-SELECT entity, field, count(*) AS row_count, count(*) - count(text) AS null_count, row_count / max(table_rows) AS row_share,
+SELECT entity, field, count(*) AS row_count, count(*) - count(text) AS null_count,
+    row_count / max(table_rows) AS row_share,
     string_agg(DISTINCT json_type, ',' ORDER BY json_type) AS json_types,
     min(_ingested_at) AS first_seen, max(_ingested_at) AS last_seen,
     entity = 'items' AND field IN ('item_price', 'burst_flag')

@@ -1,7 +1,8 @@
 WITH RECURSIVE affected AS MATERIALIZED (SELECT table_name FROM {{ blast_radius_tables }}),
 inner_edges AS MATERIALIZED (FROM {{ lineage_edges }} WHERE source IN (FROM affected) AND target IN (FROM affected)),
 reach AS (
-    FROM inner_edges UNION SELECT reach.source, step.target FROM reach JOIN inner_edges AS step ON step.source = reach.target
+    FROM inner_edges UNION SELECT reach.source, step.target
+    FROM reach JOIN inner_edges AS step ON step.source = reach.target
 ), blocked AS MATERIALIZED (
     SELECT DISTINCT target FROM reach WHERE source IN (SELECT source FROM reach WHERE source = target)
 ), chains AS (

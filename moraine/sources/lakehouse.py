@@ -135,11 +135,11 @@ class Lakehouse:
         self.commit()
         return written
 
-    def note(self, topic: str) -> str | int | None:
+    def note(self, topic: str) -> str | None:
         """A value that :meth:`set_note` left."""
         return self._manifest.entries.get(f"note: {topic}")
 
-    def set_note(self, topic: str, value: str | int) -> None:
+    def set_note(self, topic: str, value: str) -> None:
         """Leave a value that is committed together with the tables, such as how far a stream has come."""
         self._manifest.entries[f"note: {topic}"] = value
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moraine.functions.money import money_total
 from moraine.model import ENTITIES, ORDERS, Entity
+from moraine.operators.bronze import enlarged
 from moraine.operators.gold import STATE_COLUMNS, STATE_SOURCES, TIER_SOURCES, state_features, tier_metrics
 from moraine.operators.joins import union_all
 from moraine.operators.silver import SILVER_COLUMNS, around, enriched_orders, touched_orders
@@ -67,7 +68,7 @@ class _Growth:
     def __init__(self, before: Bronze, added: Bronze, scratch: str):
         self._before = before
         self._added = added
-        self._after = {entity: rows.unionByName(added[entity]) for entity, rows in before.items()}
+        self._after = enlarged(before, added)
         self._scratch = scratch
 
     @cached_property
@@ -104,6 +105,7 @@ def _load_and_update_all(lake: Lakehouse, files: DataFrame) -> None:
     with scratch_folder(lake.spark) as scratch:
         growth = _Growth(before, load_files(lake, files).added, scratch)
         _update_silver(lake, growth)
+        # A first batch then builds Gold from the written Silver instead of joining Bronze again.
         growth.all_orders = lake.read(SILVER_TABLE)
         _update_states(lake, growth)
         _update_tiers(lake, growth)

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, emitted_at > lag(emitted_at) OVER (PARTITION BY producer ORDER BY emitted_at) + INTERVAL 5 MINUTES AS follows_gap
+    SELECT *, emitted_at > lag(emitted_at) OVER (PARTITION BY producer ORDER BY emitted_at) + INTERVAL 5 MINUTES
+        AS follows_gap
     FROM {{ timed_items }} WHERE is_burst
 )
 SELECT producer, min(emitted_at) AS episode_start, max(emitted_at) AS episode_end, count(*) AS item_count,

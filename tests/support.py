@@ -87,16 +87,16 @@ class GrowingLakehouse:
         self._landing.mkdir(parents=True)
         self._waiting = pq.read_table(f"{source_dir}/event_files.parquet").sort_by("arrival_id")
         self._instalments = 0
-        self.total_files = len(self._waiting)
         for name in set(STORED_TABLES) - {"event_files"}:
             pq.write_table(pq.read_table(f"{source_dir}/{name}.parquet"), folder / f"{name}.parquet")
 
     def land(self, count: int | None = None) -> None:
         """Add the next ``count`` files, or all the rest, as one Parquet file."""
         self._instalments += 1
-        path = self._landing / f"part-{self._instalments}.parquet"
-        pq.write_table(self._waiting.slice(0, count), path)
-        os.utime(path, (START.timestamp() + self._instalments,) * 2)
+        draft = self._landing / "_draft"
+        pq.write_table(self._waiting.slice(0, count), draft)
+        os.utime(draft, (START.timestamp() + self._instalments,) * 2)
+        draft.rename(self._landing / f"part-{self._instalments}.parquet")
         self._waiting = self._waiting.slice(len(self._waiting) if count is None else count)
 
 

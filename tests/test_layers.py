@@ -9,11 +9,12 @@ from pathlib import Path
 from moraine.model import ENTITIES
 from moraine.plans.bronze import bronze_compaction, rescued_column_promotion
 from moraine.plans.impact import impact_map_nodes, map_nodes
+from moraine.plans.ingest import ingest_event_backlog
 from moraine.plans.layers import create_lakehouse_layers, events_to_gold_refresh, layer_reconciliation
 from moraine.plans.silver import SILVER_TABLE, silver_cleaned_orders, silver_incremental_upsert
 from moraine.sources.lakehouse import Lakehouse
 from moraine.sources.metadata import read_script_folder, read_spark_catalog
-from tests.support import assert_matches_definition, assert_same_rows
+from tests.support import GrowingLakehouse, assert_matches_definition, assert_same_rows
 
 
 def test_layers_are_readable_by_name_and_show_the_current_bronze(spark, odd_dir, output_dir):
@@ -83,6 +84,17 @@ def test_upserted_silver_is_new_silver_and_stays_so(spark, odd_dir, output_dir):
     assert_same_rows(Lakehouse(spark, odd_dir, output_dir).read(SILVER_TABLE), upserted)
 
 
+def test_upserts_catch_up_with_loads_in_between(spark, odd_dir, tmp_path, output_dir):
+    source = GrowingLakehouse(odd_dir, tmp_path / "data")
+    source.land(25)
+    events_to_gold_refresh(spark, source.data_dir, output_dir)
+    source.land(15)
+    ingest_event_backlog(spark, source.data_dir, output_dir)
+    source.land()
+    silver_incremental_upsert(spark, source.data_dir, output_dir)
+    assert_matches_definition(Lakehouse(spark, None, output_dir).read(SILVER_TABLE), "stream_silver_orders", odd_dir)
+
+
 def test_reconciliation_notices_a_stale_silver(spark, odd_dir, output_dir):
     Lakehouse(spark, odd_dir, output_dir).publish(
         SILVER_TABLE, silver_cleaned_orders(spark, odd_dir).where("order_id != 'o3'")

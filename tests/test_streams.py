@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from moraine.jobs import find_jobs
 from moraine.sources.lakehouse import Lakehouse
-from moraine.streaming.alerts import stream_drift_alerts
+from moraine.streaming.alerts import stream_drift_alerts, stream_new_field_alerts
 from moraine.streaming.bursts import stream_burst_episodes
 from moraine.streaming.layers import stream_gold_state_features
 from moraine.streaming.runner import Pace
 from tests.odd_rows import customer, item, order
-from tests.support import GrowingLakehouse, assert_matches_definition, assert_same_rows, at, landed, write_tables
+from tests.support import (
+    GrowingLakehouse,
+    assert_matches_definition,
+    assert_same_rows,
+    at,
+    landed,
+    started_together,
+    write_tables,
+)
 
 STREAMS = {name: job for name, job in find_jobs().items() if job.__module__.startswith("moraine.streaming")}
 FILE_BY_FILE = Pace(max_files_per_batch=1)
@@ -54,6 +65,22 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, odd_dir, outp
     assert_matches_definition(stream_drift_alerts(spark, odd_dir, output_dir), "stream_drift_alerts", odd_dir)
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, odd_dir, tmp_path, output_dir):
+    session = spark.newSession()
+    source = GrowingLakehouse(odd_dir, tmp_path / "data")
+    source.land(20)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_new_field_alerts, session, source.data_dir, output_dir, Pace("100 milliseconds"))
+        while not session.streams.active and not running.done():
+            time.sleep(0.1)
+        for stream in session.streams.active:
+            stream.processAllAvailable()
+            source.land()
+            stream.processAllAvailable()
+            stream.stop()
+    assert_matches_definition(running.result(), "stream_new_field_alerts", odd_dir)
+
+
 def test_an_order_leaves_the_null_state_when_its_customer_arrives(spark, tmp_path, output_dir):
     files = landed(
         ("orders", order("early", "c1", emitted_at=at(1).isoformat())),
