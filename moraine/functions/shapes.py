@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moraine.model import ENTITIES
+from moraine.model import ENTITIES, Entity
+
+
+def by_entity(choose: Callable[[Entity], str], entities: Sequence[Entity] = ENTITIES) -> Column:
+    """The SQL expression that ``choose`` gives for the row's ``entity``; null for any other entity."""
+    branches = " ".join(f"WHEN '{entity.name}' THEN {choose(entity)}" for entity in entities)
+    return F.expr(f"CASE entity {branches} END")
 
 
 def declared_names() -> Column:
     """The sorted names that the row's ``entity`` declares."""
-    branches = " ".join(f"WHEN '{entity.name}' THEN array{tuple(sorted(entity.field_names))}" for entity in ENTITIES)
-    return F.expr(f"CASE entity {branches} END")
+    return by_entity(lambda entity: f"array{tuple(sorted(entity.field_names))}")
 
 
 def is_declared(name: Column) -> Column:

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraine.functions.json_values import object_text
-from moraine.functions.shapes import undeclared_fields
+from moraine.functions.shapes import by_entity, undeclared_fields
 from moraine.functions.values import as_field
 from moraine.model import ENTITIES, Entity, field_owners
 from moraine.operators.events import files_of, route_files, with_costly_column
 
 
 def validate(routed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Add a typed column per declared field, ``record_key``, ``reason`` and ``field``, and the undeclared
-    fields both as the map ``rescued`` and as the JSON text ``_rescued_data``.
+    """Add a typed column per declared field, the ``record_key``, the undeclared fields and the first fault.
 
+    The undeclared fields come both as the map ``rescued`` and as the JSON text ``_rescued_data``.
     ``reason`` is the first that applies of 'unreadable', 'bad_type', 'too_long' and 'null_key', and ``field``
     the first column with that fault. Both are null for valid events and for files of no known entity.
     """
@@ -27,11 +27,8 @@ def validate(routed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFr
         for field, names in owners.items()
     }
     typed = {field.name: F.expr(as_field(field, _sent(field.name))) for field in owners}
-    faults = " ".join(f"WHEN entity = '{entity.name}' THEN {_first_fault(entity)}" for entity in entities)
-    fault = F.expr(
-        f"CASE WHEN route = 'unreadable' THEN array('unreadable', NULL) WHEN route != 'event' THEN NULL {faults} END"
-    )
-    keys = " ".join(f"WHEN '{entity.name}' THEN {entity.key.name}" for entity in entities)
+    route, unreadable = F.col("route"), F.expr("array('unreadable', NULL)")
+    fault = F.when(route == "unreadable", unreadable).when(route == "event", by_entity(_first_fault, entities))
 
     judged = with_costly_column(routed.withColumns(sent).withColumns(typed), "fault", fault)
     return judged.select(
@@ -39,7 +36,7 @@ def validate(routed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFr
         *typed,
         F.get("fault", 0).alias("reason"),
         F.get("fault", 1).alias("field"),
-        F.expr(f"CASE entity {keys} END").alias("record_key"),
+        by_entity(lambda entity: entity.key.name, entities).alias("record_key"),
         undeclared_fields().alias("rescued"),
     ).withColumn("_rescued_data", F.expr(object_text("rescued")))
 

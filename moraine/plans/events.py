@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraine.functions.json_values import json_text, json_type, plain_text
-from moraine.functions.shapes import missing_names, name_list, undeclared_fields, undeclared_names
+from moraine.functions.shapes import by_entity, missing_names, name_list, undeclared_fields, undeclared_names
 from moraine.functions.values import as_number, as_text
-from moraine.model import ENTITIES
 from moraine.operators.events import read_events, route_files, route_messages
 from moraine.sources.lakehouse import Lakehouse
 
@@ -72,8 +71,7 @@ def event_records_unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
     records = events.selectExpr(
         "arrival_id", "entity", "size(records) AS record_count", "posexplode(records) AS (place, record)"
     )
-    keys = " ".join(f"WHEN '{entity.name}' THEN record.{entity.key.name}" for entity in ENTITIES)
-    return records.withColumn("sent_key", F.expr(f"CASE entity {keys} END")).select(
+    return records.withColumn("sent_key", by_entity(lambda entity: f"record.{entity.key.name}")).select(
         "arrival_id",
         F.expr("place + 1 AS record_no"),
         "entity",

@@ -12,6 +12,7 @@ from moraine.functions.values import as_number, as_text
 from moraine.model import COUNT, MONEY, TIME
 from moraine.operators.events import read_events
 from moraine.operators.ordering import arrival_block, value_changes
+from moraine.operators.sizing import shuffle_width
 from moraine.operators.validation import check_files, declared_fields
 from moraine.sources.folders import checkpoint, stage
 from moraine.sources.lakehouse import Lakehouse
@@ -54,7 +55,8 @@ def field_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     types = F.expr(f"transform_values(fields, (name, held) -> {json_type('held')}) AS types")
     # Shuffling before the explode moves one row per event instead of one per field.
     events = read_events(files).select("arrival_id", "entity", types, arrival_block(files).alias("block"))
-    values = events.repartition("entity", "block").selectExpr("* EXCEPT (types)", "explode(types) AS (field, new_type)")
+    in_blocks = events.repartition(shuffle_width(spark), "entity", "block")
+    values = in_blocks.selectExpr("* EXCEPT (types)", "explode(types) AS (field, new_type)")
     return value_changes(values.where("new_type != 'null'"), ["entity", "field"], "new_type").selectExpr(
         "arrival_id",
         "field",

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraine.functions.json_values import parse_rescued
-from moraine.functions.shapes import name_list, names_where
-from moraine.model import CUSTOMERS, ENTITY_NAMES, ITEMS, ORDERS, PAYMENTS, Entity
-from moraine.operators.bronze import PAYLOAD_NAMES, stacked
+from moraine.functions.shapes import by_entity, name_list
+from moraine.model import CUSTOMERS, ENTITIES, ENTITY_NAMES, ITEMS, ORDERS, PAYMENTS, Entity
+from moraine.operators.bronze import stacked
 from moraine.operators.events import files_of
 from moraine.operators.joins import lookup, narrow, union_all
 from moraine.operators.validation import check_files, dead_letters, valid_events
@@ -126,15 +126,15 @@ def dead_letter_resolution(spark: SparkSession, data_dir: str, output_dir: str |
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what "the first write wins" would skip: per key, the events and the fields in which they disagree."""
     lake = Lakehouse(spark, data_dir)
-    columns = ["entity", "record_key", *PAYLOAD_NAMES]
-    events = valid_events(lake.read("event_files")).selectExpr(*columns, "arrival_id")
-    stored = stacked(lake.bronze()).selectExpr(*columns)
+    columns = ["entity", "record_key", by_entity(_payload_texts).alias("payload")]
+    events = valid_events(lake.read("event_files")).select(*columns, "arrival_id")
+    stored = stacked(lake.bronze()).select(*columns)
 
     # Equal payloads of a key form a variant, and one variant is the kept row's. So a field conflicts exactly
     # if the variants differ in it, and two aggregations do what would otherwise be a join on a hot key.
     variants = (
         union_all([events, stored])
-        .groupBy(*columns)
+        .groupBy("entity", "record_key", "payload")
         .agg(
             F.count("arrival_id").alias("events"),
             F.min("arrival_id").alias("first_id"),
@@ -142,14 +142,11 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(F.isnull("arrival_id")).alias("is_stored"),
         )
     )
-    varies = {
-        name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))") for name in PAYLOAD_NAMES
-    }
     per_key = variants.groupBy("entity", "record_key").agg(
         F.bool_or("is_stored").alias("is_stored"),
         F.sum("events").alias("events"),
         F.expr("min_by(events, struct(NOT is_stored, first_id))").alias("agreeing_events"),
-        names_where(varies).alias("conflicting_fields"),
+        _varying_fields().alias("conflicting_fields"),
         F.max("last_id").alias("last_arrival_id"),
     )
     return per_key.selectExpr(
@@ -161,3 +158,22 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "conflicting_fields",
         "last_arrival_id",
     ).where("skipped_events > 0")
+
+
+def _payload_texts(entity: Entity) -> str:
+    """The payload as an array. Numbers have their column's scale, so equal ones have equal texts."""
+    return f"array({', '.join(f'CAST({name} AS string)' for name in entity.payload_names)})"
+
+
+def _varying_fields() -> Column:
+    """Aggregate: the names of the payload fields that are not the same in all rows. Null equals only null."""
+    names = by_entity(lambda entity: f"array{tuple(entity.payload_names)}")
+
+    def name_if_varying(place: int) -> Column:
+        value = f"get(payload, {place})"
+        return F.when(
+            F.expr(f"min({value}) != max({value}) OR count({value}) NOT IN (0, count(*))"), F.get(names, place)
+        )
+
+    most_fields = max(len(entity.payload) for entity in ENTITIES)
+    return name_list(F.array(*map(name_if_varying, range(most_fields))))

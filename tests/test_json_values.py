@@ -97,7 +97,7 @@ def test_long_texts_are_read_whole(spark):
 
 
 def test_nan_is_null_in_events(spark):
-    values = ["NaN", '"NaN"', r'"NaN"', '"nan"', '" NaN"', '[NaN, "NaN"]']
+    values = ["NaN", '"NaN"', r'"\u004eaN"', '"nan"', '" NaN"', '[NaN, "NaN"]']
     assert read_values(spark, plain_text, values) == [None, None, None, "nan", " NaN", '[null,"NaN"]']
 
 
