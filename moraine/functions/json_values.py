@@ -64,9 +64,9 @@ def parse_records(body: str) -> str:
     return let("found", records, "IF(exists(found, record -> record IS NULL), NULL, found)")
 
 
-def parse_rescued(column: str = "_rescued_data") -> str:
-    """The members of a rescue document. Most rows have none, and those are not parsed at all."""
-    return f"IF({column} = '{{}}', NULL, {parse_object(column)})"
+def parse_rescued() -> str:
+    """The members of a Bronze row's rescue document. Most rows have none, and those are not parsed at all."""
+    return f"IF(_rescued_data = '{{}}', NULL, {parse_object('_rescued_data')})"
 
 
 def json_type(value: str) -> str:

@@ -113,7 +113,10 @@ def cleaned_orders(bronze: Bronze) -> DataFrame:
 
 
 def cleaned_orders_sql(bronze_schema: str) -> str:
-    """The Silver table as a query over catalog tables."""
+    """The Silver table as a query over catalog tables.
+
+    A view cannot know tomorrow's hot keys, so splitting a guest account is left to Spark's adaptive skew join.
+    """
     return f"""
         WITH healed_orders AS (
             SELECT *, {_EVENT_TIME}

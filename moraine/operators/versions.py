@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from moraine.functions.shapes import name_list
 from moraine.model import ENTITY_NAMES, SCHEMAS
 from moraine.operators.events import read_events
-from moraine.operators.ordering import arrival_block
+from moraine.operators.ordering import arrival_block, first_per_key
 from moraine.sources.folders import stage
 
-_REGISTRY_STATE = ("schema_hash", "field_names", "version_no", "saved_at")
-
 
 class Versions(NamedTuple):
     """Events as :func:`with_versions` returns them, and the registry as :func:`updated_registry` does."""
@@ -123,16 +121,17 @@ def with_versions(linked: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def updated_registry(registry: DataFrame, blocks: DataFrame) -> DataFrame:
     """The registry after the chained blocks, with ``is_changed``. Entities without a change keep their row."""
-    state = F.expr(
-        "struct(last_change.schema_hash, last_change.field_names, "
-        "CAST(greatest(closing_version, 1) AS int) AS version_no, last_change.landed_at AS saved_at)"
-    )
-    latest = blocks.where("last_change IS NOT NULL").groupBy("entity").agg(F.max_by(state, "block").alias("new"))
-    return registry.join(latest, "entity", "full").selectExpr(
+    changes = blocks.where("last_change IS NOT NULL").selectExpr(
         "entity",
-        *(f"IF(new IS NULL, {name}, new.{name}) AS {name}" for name in _REGISTRY_STATE),
-        "new IS NOT NULL AS is_changed",
+        "last_change.schema_hash",
+        "last_change.field_names",
+        "CAST(greatest(closing_version, 1) AS int) AS version_no",
+        "last_change.landed_at AS saved_at",
+        "true AS is_changed",
+        "-block AS age",
     )
+    stored = registry.withColumns({"is_changed": F.lit(False), "age": F.lit(1)})
+    return first_per_key(changes.unionByName(stored), ["entity"], "age").drop("age")
 
 
 def drifts(versioned: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from moraine.operators.graph import chain_lengths, distances, edges_among, neare
 from moraine.operators.joins import lookup, union_all
 from moraine.operators.lineage import drifted, last_change, view_edges
 from moraine.plans.loading import advance_registry
-from moraine.session import run_together
 from moraine.sources.folders import checkpoint, stage
 from moraine.sources.lakehouse import Lakehouse
 
@@ -101,22 +100,11 @@ def impact_map_nodes(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish the map's nodes as JSON, each with its columns, and its totals as ``impact_map_summary``."""
     lake = Lakehouse(spark, data_dir, output_dir)
     catalog, registry = lake.read("catalog_columns"), lake.read("schema_registry")
-    summary = (
-        layer_tables(catalog)
-        .selectExpr("count(*) AS total_tables", "coalesce(sum(column_count), 0) AS total_columns")
-        .withColumn("last_change", last_change(registry))
-    )
-    nodes, _ = run_together(
-        spark,
-        [
-            lambda: lake.replace(
-                "impact_map_nodes", map_nodes(catalog, lake.read("view_scripts"), registry), file_format="json"
-            ),
-            lambda: lake.replace("impact_map_summary", summary, file_format="json"),
-        ],
-    )
+    nodes = map_nodes(catalog, lake.read("view_scripts"), registry)
+    written = lake.replace("impact_map_nodes", nodes, file_format="json")
+    lake.replace("impact_map_summary", _map_summary(written), file_format="json")
     lake.commit()
-    return nodes.drop("columns")
+    return written.drop("columns")
 
 
 def map_nodes(catalog: DataFrame, scripts: DataFrame, registry: DataFrame) -> DataFrame:
@@ -149,6 +137,12 @@ def impact_map_edges(spark: SparkSession, data_dir: str, output_dir: str | None
     return written
 
 
+def _map_summary(nodes: DataFrame) -> DataFrame:
+    return nodes.where("level > 0").selectExpr(
+        "count(*) AS total_tables", "coalesce(sum(column_count), 0) AS total_columns", "max(last_change) AS last_change"
+    )
+
+
 def _reach(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """The seeds and every ``node`` they reach, with its ``hops`` from any of them."""
     return distances(edges, seeds.select("node"))

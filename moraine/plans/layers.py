@@ -63,6 +63,8 @@ def create_lakehouse_layers(
     lake = Lakehouse(spark, data_dir, output_dir)
     if prefix is None:
         prefix = "" if output_dir else f"trial_{uuid.uuid4().hex[:12]}_"
+    if not f"{prefix}bronze".isidentifier():
+        raise ValueError(f"{prefix!r} cannot begin the name of a schema")
     for layer in LAYERS:
         folder = Location(spark, f"{lake.output_dir}/catalog/{prefix}{layer}").uri()
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION {{folder}}", folder=folder)

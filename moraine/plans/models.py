@@ -134,23 +134,18 @@ def freight_imputation(spark: SparkSession, data_dir: str, output_dir: str | Non
     the known freights gives an honest error. It is published as ``freight_model_quality``.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
-    bronze = lake.bronze([ORDERS, CUSTOMERS, ITEMS])
-    states = with_customer(bronze[ORDERS], bronze[CUSTOMERS]).select("order_id", "customer_state")
-    items = heal_items(bronze[ITEMS]).selectExpr("*", "coalesce(abs(CAST(healed_price AS double)), 0) AS amount")
-    features = lookup(items, states, ["order_id"], "left", salt_by="order_item_id").select(
-        *("order_item_id", "freight_value", "amount", "customer_state", fold("order_item_id", seed)),
-        *(F.expr(value).alias(name) for name, value in _FREIGHT_FEATURES.items()),
-    )
+    estimate = f"CAST(least(greatest(estimate, 0), 1e15) AS {MONEY})"
     with scratch_folder(spark) as scratch:
-        predicted = held_out_predictions(stage(features, scratch), _fit_freight, F.col("prediction")).selectExpr(
+        features = _item_features(lake.bronze([ORDERS, CUSTOMERS, ITEMS]))
+        items = stage(features.select("*", fold("order_item_id", seed)), scratch)
+        predicted = held_out_predictions(items, _fit_freight, F.col("prediction")).selectExpr(
             "order_item_id",
             "freight_value",
             "freight_value IS NULL AS is_imputed",
-            f"CAST(least(greatest(estimate, 0), 1e15) AS {MONEY}) AS predicted_freight",
-        )
-        filled = lake.replace(
-            "filled_freight", predicted.selectExpr("*", "coalesce(freight_value, predicted_freight) AS filled_freight")
+            f"{estimate} AS predicted_freight",
+            f"coalesce(freight_value, {estimate}) AS filled_freight",
         )
+        filled = lake.replace("filled_freight", predicted)
     errors = filled.selectExpr(
         "count(freight_value) AS items", "avg(abs(freight_value - predicted_freight)) AS mean_absolute_error"
     )
@@ -158,6 +153,14 @@ def freight_imputation(spark: SparkSession, data_dir: str, output_dir: str | Non
     return filled
 
 
+def _item_features(bronze: Bronze) -> DataFrame:
+    states = with_customer(bronze[ORDERS], bronze[CUSTOMERS]).select("order_id", "customer_state")
+    items = heal_items(bronze[ITEMS]).selectExpr("*", "coalesce(abs(CAST(healed_price AS double)), 0) AS amount")
+    features = (F.expr(value).alias(name) for name, value in _FREIGHT_FEATURES.items())
+    located = lookup(items, states, ["order_id"], "left", salt_by="order_item_id")
+    return located.select("order_item_id", "freight_value", "amount", "customer_state", *features)
+
+
 def _fit_freight(items: DataFrame) -> PipelineModel | None:
     """Least squares on the items of ordinary size, since a single mistyped amount could tilt it."""
     known = items.where("freight_value IS NOT NULL").selectExpr(

@@ -41,7 +41,11 @@ class Location:
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        return not self.exists() and self._system.rename(draft, self._path)
+        if not self.exists() and self._system.rename(draft, self._path):
+            return True
+        if not self.exists():
+            raise OSError(f"could not create {self.uri()}")
+        return False
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -7,8 +7,9 @@ stops half way. So every write goes to a folder of its own, and counts only once
     bronze_orders/<write id>/part-*.parquet
     schema_registry/<write id>/part-*.parquet
 
-One small file thus publishes all tables of a run together, on HDFS and object stores alike. Nothing is ever
-deleted: running readers keep their files, and unnamed folders are left to the storage's retention rules.
+One small file thus publishes all tables of a run together, on HDFS and object stores alike. Only two jobs that
+commit in the same instant need more: a rename that refuses to overwrite, as on HDFS. Nothing is ever deleted, so
+running readers keep their files.
 """
 
 from __future__ import annotations

@@ -66,49 +66,54 @@ def _update_windows(lake: Lakehouse, files: DataFrame) -> None:
 
 
 def _update_episodes(lake: Lakehouse, files: DataFrame) -> None:
-    """Items within one slot as long as the gap always share an episode. So episodes are made from slots, and
-    a producer that sends a third of all items still has only twelve rows an hour to sort."""
-    counts = "is_burst AND emitted_at IS NOT NULL"
-    new_slots = (
-        _remember_items(lake, files)
-        .where(counts)
-        .groupBy("producer", F.expr(_slot("emitted_at")))
+    """Chain the batch's items with the known episodes, and measure again those episodes that gain an item.
+
+    Items within one slot as long as the gap always share an episode. So slots are chained instead of items, and a
+    producer that sends a third of all items still has only twelve rows an hour to sort.
+    """
+    spans = (
+        _burst_items(_remember_items(lake, files))
+        .groupBy("cell")
         .agg(F.min("emitted_at").alias("first_at"), F.max("emitted_at").alias("last_at"))
+        .selectExpr("cell.producer", "first_at", "last_at", "true AS is_new")
     )
-    spans = new_slots.selectExpr("producer", "first_at", "last_at", "true AS is_new")
     if lake.has("burst_episodes"):
         spans = spans.union(lake.read("burst_episodes").selectExpr("producer", "episode_start", "episode_end", "false"))
 
     with scratch_folder(lake.spark) as scratch:
-        spans = stage(_with_episode_start(spans), scratch)
-        changed_slots = (
-            spans.groupBy("producer", "episode_start")
-            .agg(F.max("last_at").alias("episode_end"), F.bool_or("is_new").alias("is_changed"))
-            .where("is_changed")
-            .selectExpr("*", f"explode(sequence({_slot('episode_start')}, {_slot('episode_end')})) AS slot")
-            .selectExpr("struct(producer, slot) AS cell", "episode_start", "episode_end")
-        )
-        # Inside a struct a null producer equals itself.
-        bursts = (
-            lake.read("seen_items")
-            .where(counts)
-            .selectExpr("*", f"struct(producer, {_slot('emitted_at')} AS slot) AS cell")
-        )
-        changed = (
-            lookup(bursts, changed_slots, ["cell"], "inner", salt_by="order_item_id")
-            .groupBy("producer", "episode_start", "episode_end")
-            .agg(
-                F.count("*").alias("item_count"),
-                F.count_distinct("order_id").alias("order_count"),
-                money_total("healed_price").alias("total_value"),
-            )
-        )
-        absorbed = spans.where("NOT is_new AND first_at != episode_start").selectExpr(
+        chained = stage(_with_episode_start(spans), scratch)
+        changed = _changed_episodes(chained, _burst_items(lake.read("seen_items")))
+        absorbed = chained.where("NOT is_new AND first_at != episode_start").selectExpr(
             "producer", "first_at AS episode_start", "true AS is_deleted"
         )
         lake.upsert("burst_episodes", union_all([changed, absorbed]), ["producer", "episode_start"])
 
 
+def _burst_items(items: DataFrame) -> DataFrame:
+    """The flagged items with their ``cell`` of producer and slot. Inside it, a null producer equals itself."""
+    flagged = items.where("is_burst AND emitted_at IS NOT NULL")
+    return flagged.selectExpr("*", f"struct(producer, {_slot('emitted_at')} AS slot) AS cell")
+
+
+def _changed_episodes(chained: DataFrame, burst_items: DataFrame) -> DataFrame:
+    cells = (
+        chained.groupBy("producer", "episode_start")
+        .agg(F.max("last_at").alias("episode_end"), F.bool_or("is_new").alias("is_changed"))
+        .where("is_changed")
+        .selectExpr("*", f"explode(sequence({_slot('episode_start')}, {_slot('episode_end')})) AS slot")
+        .selectExpr("struct(producer, slot) AS cell", "episode_start", "episode_end")
+    )
+    return (
+        lookup(burst_items, cells, ["cell"], "inner", salt_by="order_item_id")
+        .groupBy("producer", "episode_start", "episode_end")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            money_total("healed_price").alias("total_value"),
+        )
+    )
+
+
 def _with_episode_start(spans: DataFrame) -> DataFrame:
     """Chain each producer's spans of time, which may overlap, wherever no more than the gap lies between them."""
     in_time = Window.partitionBy("producer").orderBy("first_at", "is_new")

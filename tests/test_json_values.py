@@ -19,6 +19,12 @@ TRICKY_TEXT = st.text(st.sampled_from([*'"\\:,[]{} \n1.-eaNé📦']), max_size=8
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TRICKY_TEXT
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(TRICKY_TEXT, inner), max_leaves=5)
 LAYOUTS = ({}, {"separators": (",", ":")}, {"separators": (" , ", " :\t"), "ensure_ascii": False}, {"indent": 2})
+INTACT = [
+    r'{"a": "x: ", "b":-1.5, "c":"\u00e9\n", "a": true}',
+    r'{"a": "x:", "b": -1.5, "c": {"d": "\"\\"}, "a": true}',
+    '{"a":[1.50,"s",{"":""}],"n":null}',
+    '{"":""}',
+]
 
 
 def exactly(text: str | None):
@@ -68,14 +74,10 @@ def test_numbers_keep_every_digit(spark):
     assert_round_trip(spark, [f'{{"n": {number}}}' for number in numbers])
 
 
-def test_corrupted_texts_are_judged_as_python_judges_them(spark):
+def corrupted(intact: list[str], count: int) -> list[str]:
+    """Copies of the texts with up to three small edits each."""
     draw = random.Random(2)
-    intact = [
-        '{"a": "x:", "b": -1.5, "c": {"d": "\\"\\\\"}, "a": true}',
-        '{"a":[1.50,"s",{"":""}],"n":null}',
-        '{"":""}',
-    ]
-    pieces = [*'{}[]":,\\ \n-.e01\'', "", "null", "NaN", "Infinity", ',{"":""}]', "}{", '"":""']
+    pieces = [*'{}[]":,\\ \n-.e01\'', "", "null", "NaN", "Infinity", ',{"":""}]', "}{", '"":""', "}\n{"]
 
     def corrupt(text: str) -> str:
         for _ in range(draw.randint(1, 3)):
@@ -83,9 +85,31 @@ def test_corrupted_texts_are_judged_as_python_judges_them(spark):
             text = text[:place] + draw.choice(pieces) + text[place + draw.choice([0, 0, 1, 2, 9]) :]
         return text
 
-    assert_round_trip(
-        spark, [None, "", " ", "null", "1", '""', "[]", *(corrupt(draw.choice(intact)) for _ in range(20_000))]
-    )
+    return [corrupt(draw.choice(intact)) for _ in range(count)]
+
+
+def test_corrupted_texts_are_judged_as_python_judges_them(spark):
+    assert_round_trip(spark, [None, "", " ", "null", "1", '""', "[]", *corrupted(INTACT, 30_000)])
+
+
+def test_corrupted_bodies_are_cut_into_records_as_python_cuts_them(spark):
+    def names_of(text: str) -> list[str] | None:
+        try:
+            record = json.loads(text, parse_constant={"NaN": None}.__getitem__)
+        except (KeyError, ValueError):
+            return None
+        return sorted(record) if isinstance(record, dict) else None
+
+    def records_of(body: str) -> list[list[str]] | None:
+        if names_of(body) is not None:
+            return [names_of(body)]
+        records = [names_of(line) for line in body.split("\n") if line.strip()]
+        return records if records and None not in records else None
+
+    bodies = corrupted([*INTACT, '{"a": NaN, "b": "NaN"}\r\n\n{"c": 1}\n', '{\n "a": [\n{},\n{}\n]\n}'], 20_000)
+    names = f"transform({parse_records('text')}, record -> sort_array(map_keys(record)))"
+    for body, found in zip(bodies, evaluate(spark, names, bodies)):
+        assert found == records_of(body), body
 
 
 def test_long_texts_are_read_whole(spark):
