@@ -11,12 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moraine.operators.sizing import shuffle_width
+from moraine.operators.sizing import is_small, shuffle_width
 from moraine.sources.folders import checkpoint
 
 # Several blocks per task even out the luck of hashing blocks to tasks.
 BLOCKS_PER_TASK = 4
 
+# Placing the cuts from this many ids per block makes the blocks equal to within a tenth or so.
+PROBES_PER_BLOCK = 200
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "arrival_id") -> DataFrame:
     """The row with the least ``order`` of each key. A hot key is reduced before the shuffle."""
@@ -30,9 +33,8 @@ def arrival_block(files: DataFrame) -> Column:
     The cuts are quantiles, so gaps and bursts in the ids do not matter, and they are fixed in the expression,
     so a task that is run again puts each file into the same block. Any cuts give the same final results.
     """
-    blocks = BLOCKS_PER_TASK * shuffle_width(files.sparkSession)
-    shares = [block / blocks for block in range(1, blocks)]
-    cuts = sorted(set(files.approxQuantile("arrival_id", shares, 0.25 / blocks))) or [0.0]
+    ids = files.selectExpr("CAST(arrival_id AS double) AS id")
+    cuts = _cuts(ids, BLOCKS_PER_TASK * shuffle_width(files.sparkSession))
     strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
     # A binary search for the number of cuts at or below the id.
@@ -73,3 +75,16 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     )
     # A group has a shift for each range it touches, so few large groups have few shifts.
     return placed.join(shifts, [*groups, "_range"]).selectExpr(*rows.columns, f"_place + _shift AS {name}")
+
+
+def _cuts(ids: DataFrame, blocks: int) -> list[float]:
+    """Ascending values that cut the ids into even blocks.
+
+    The quantile sketches of all tasks meet in one, so of a large input they see only a fixed number of ids.
+    """
+    if not is_small(ids):
+        probes = PROBES_PER_BLOCK * blocks
+        ids = ids.sample(probes / max(ids.count(), probes), seed=0)
+    shares = ", ".join(f"{block / blocks}D" for block in range(1, blocks))
+    quantiles = ids.selectExpr(f"percentile_approx(id, array({shares}), {10 * blocks})").first()[0]
+    return sorted(set(quantiles or [0.0]))

@@ -104,7 +104,8 @@ def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over a data folder. It may name the library's SQL definitions."""
     with duckdb.connect() as database:
         for name in STORED_TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir, f"{name}.parquet")
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = database.sql(expand(sql))
         return result.columns, result.fetchall()
 

@@ -53,9 +53,12 @@ def test_first_row_keeps_its_nulls(spark):
     assert_same_rows(first_per_key(rows, ["key"]), [("a", 1, None), (None, 3, "x")])
 
 
-def test_blocks_are_even_and_ordered_whatever_the_gaps(spark):
+@pytest.mark.parametrize("thresholds", [{}, NOTHING_IS_SMALL])
+def test_blocks_are_even_and_ordered_whatever_the_gaps(spark, thresholds):
     files = spark.range(8000).selectExpr("IF(id < 7000, id - 100, 9223372036854775807 - id * 1000000) AS arrival_id")
-    blocks = files.groupBy(arrival_block(files).alias("block")).agg(
+    with settings(spark, thresholds):
+        block = arrival_block(files)
+    blocks = files.groupBy(block.alias("block")).agg(
         F.count("*"), F.min("arrival_id"), F.max("arrival_id")
     )
     _, sizes, firsts, lasts = zip(*sorted(blocks.collect()))

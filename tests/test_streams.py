@@ -12,7 +12,7 @@ from moraine.jobs import find_jobs
 from moraine.sources.lakehouse import Lakehouse
 from moraine.streaming.alerts import stream_drift_alerts, stream_new_field_alerts
 from moraine.streaming.bursts import stream_burst_episodes
-from moraine.streaming.layers import stream_gold_state_features
+from moraine.streaming.layers import stream_events_to_gold, stream_gold_state_features
 from moraine.streaming.runner import Pace
 from tests.odd_rows import customer, item, order
 from tests.support import (
@@ -21,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     at,
     landed,
+    settings,
     started_together,
     write_tables,
 )
@@ -50,6 +51,20 @@ def test_instalments_and_a_restart_give_the_same_result(request, replays, name):
     replays[request.node].result()
 
 
+def test_small_batches_against_large_tables(spark, larger_sample_dir, tmp_path, output_dir):
+    source = GrowingLakehouse(larger_sample_dir, tmp_path / "data")
+    source.land(5000)
+    source.land(150)
+    # The second batch is below this size and Bronze above it, so that rows are picked out ahead of the joins.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        states = stream_events_to_gold(spark, source.data_dir, output_dir, FILE_BY_FILE)
+    assert_matches_definition(states, "stream_events_to_gold", source.data_dir)
+
+    lake = Lakehouse(spark, None, f"{output_dir}/streams/events_to_gold")
+    assert_matches_definition(lake.read("silver_cleaned_orders"), "stream_silver_orders", source.data_dir)
+    assert_matches_definition(lake.read("gold_loyalty_tier_metrics"), "stream_gold_loyalty_tiers", source.data_dir)
+
+
 @pytest.mark.parametrize("is_committed", [False, True])
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, odd_dir, output_dir, monkeypatch, is_committed):
     commit = Lakehouse.commit
