@@ -104,12 +104,13 @@ def _mentions(queries: DataFrame) -> DataFrame:
     """Each ``mention`` of a name or star in a select item, with the ``target_column`` that the item fills."""
     items = F.regexp_extract_all(F.regexp_extract("query", _SELECT_LIST, 1), F.lit(_SELECT_ITEM), 0)
     mentions = F.regexp_extract_all(F.regexp_replace("item", _ITEM_ALIAS, ""), F.lit(_MENTION), 0)
-    alias = F.regexp_extract("item", _ITEM_ALIAS, 1)
-    target_column = F.when(alias == "", _last_part(F.get(mentions, 0))).otherwise(alias)
+    alias = F.col("alias")
+    target_column = F.when(alias == "", _last_part(F.get("mentions", 0))).otherwise(alias)
     return (
         queries.withColumn("item", F.explode(items))
+        .withColumns({"mentions": mentions, "alias": F.regexp_extract("item", _ITEM_ALIAS, 1)})
         .withColumn("target_column", _unquoted(target_column))
-        .withColumn("mention", F.explode(F.transform(mentions, _unquoted)))
+        .withColumn("mention", F.explode(F.transform("mentions", _unquoted)))
     )
 
 
