@@ -34,6 +34,8 @@ SILVER_COLUMNS = (
     "_ingested_at",
 )
 
+_VIEW_SALTS = 4096
+
 _RESCUED = f"{parse_rescued()} AS rescued"
 _ITEM_REPAIRS = (
     f"coalesce(price, {as_number('rescued.item_price', MONEY)}) AS healed_price",
@@ -115,11 +117,12 @@ def cleaned_orders(bronze: Bronze) -> DataFrame:
 def cleaned_orders_sql(bronze_schema: str) -> str:
     """The Silver table as a query over catalog tables.
 
-    A view cannot know tomorrow's hot keys, so splitting a guest account is left to Spark's adaptive skew join.
+    A view cannot know tomorrow's hot keys. So all orders are salted, and each address is copied to the salts that
+    its orders have: a usual customer's to one or two, a guest account's to all.
     """
     return f"""
         WITH healed_orders AS (
-            SELECT *, {_EVENT_TIME}
+            SELECT *, {_EVENT_TIME}, pmod(hash(order_id), {_VIEW_SALTS}) AS salt
             FROM (SELECT *, {", ".join(_ORDER_REPAIRS)} FROM (SELECT *, {_RESCUED} FROM {bronze_schema}.orders))
         ), item_sums AS (
             SELECT order_id, {", ".join(_ITEM_SUMS)}
@@ -128,13 +131,16 @@ def cleaned_orders_sql(bronze_schema: str) -> str:
         ), payment_summary AS (
             SELECT order_id, {", ".join(_PAYMENT_SUMMARY)} FROM {bronze_schema}.payments GROUP BY order_id
         ), addresses AS (
-            SELECT customer_id, customer_state, customer_city FROM {bronze_schema}.customers
+            SELECT customer_id, salt, max(customer_state) AS customer_state, max(customer_city) AS customer_city
+            FROM (SELECT DISTINCT customer_id, salt FROM healed_orders)
+            JOIN {bronze_schema}.customers USING (customer_id)
+            GROUP BY customer_id, salt
         )
         SELECT {", ".join(SILVER_COLUMNS)}
         FROM (
             SELECT *, {", ".join(_ITEM_TOTALS)}
             FROM healed_orders
-            LEFT JOIN addresses USING (customer_id)
+            LEFT JOIN addresses USING (customer_id, salt)
             LEFT JOIN item_sums USING (order_id)
             LEFT JOIN payment_summary USING (order_id)
         )"""

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraine.functions.money import money_total
 from moraine.functions.times import date_of, slot_start
 from moraine.model import MONEY_TOTAL
 from moraine.operators.gold import STATE_SOURCES
+from moraine.operators.joins import lookup
 from moraine.operators.silver import enriched_orders
-from moraine.sources.folders import checkpoint
+from moraine.sources.folders import stage
 from moraine.sources.lakehouse import Lakehouse
 
 
@@ -28,7 +29,7 @@ def state_anomaly_scores(
     orders = enriched_orders(Lakehouse(spark, data_dir, output_dir).bronze(STATE_SOURCES))
     usual_order_value = F.exp(F.col("log_mean") + F.col("log_variance") / 2)
     return (
-        _with_baseline(checkpoint(_state_hours(orders)))
+        _with_baseline(stage(_state_hours(orders)))
         .select(
             "customer_state",
             "hour_start",
@@ -64,24 +65,23 @@ def _state_hours(orders: DataFrame) -> DataFrame:
 
 
 def _with_baseline(hours: DataFrame) -> DataFrame:
-    """Add the ``expected`` orders, and the ``log_mean`` and ``log_variance`` of the state's order values.
-
-    However many orders there are, the clock has 24 rows and a state's window one row per hour.
-    """
-
-    def state_total(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy("customer_state"))
-
-    clock = hours.groupBy("time_of_day").agg(F.sum("order_count").alias("orders_at_time"))
+    """Add the ``expected`` orders, and the ``log_mean`` and ``log_variance`` of the state's order values."""
+    # Inside a struct the null state equals itself.
+    hours = hours.withColumn("state", F.struct("customer_state"))
+    log_mean = F.try_divide(F.sum("log_sum"), F.sum("valued"))
+    states = hours.groupBy("state").agg(
+        F.sum("order_count").alias("state_orders"),
+        log_mean.alias("log_mean"),
+        (F.try_divide(F.sum("log_squares"), F.sum("valued")) - log_mean * log_mean).alias("log_variance"),
+    )
+    # A day has 24 hours, however many orders there are.
+    times_of_day = F.broadcast(hours.groupBy("time_of_day").agg(F.sum("order_count").alias("orders_at_time")))
     share_of_day = F.col("orders_at_time") / hours.agg(F.sum("order_count")).scalar()
     days = hours.agg(F.count_distinct(date_of("hour_start"))).scalar()
-    log_mean = F.try_divide(state_total("log_sum"), state_total("valued"))
-    return hours.join(F.broadcast(clock), "time_of_day").withColumns(
-        {
-            "expected": state_total("order_count") / days * share_of_day,
-            "log_mean": log_mean,
-            "log_variance": F.try_divide(state_total("log_squares"), state_total("valued")) - log_mean * log_mean,
-        }
+    return (
+        lookup(hours, states, ["state"], "inner", salt_by="hour_start")
+        .join(times_of_day, "time_of_day")
+        .withColumn("expected", F.col("state_orders") / days * share_of_day)
     )
 
 

@@ -5,16 +5,17 @@ Every readable event counts here, also one that Bronze would reject or skip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraine.functions.shapes import declared_names, name_list
 from moraine.functions.times import date_of
-from moraine.operators.joins import union_all
+from moraine.operators.joins import lookup, union_all
 from moraine.operators.ordering import number_rows
 from moraine.operators.validation import valid_events
 from moraine.operators.versions import drift_entries, shape_runs, version_events
 from moraine.plans.loading import advance_registry
+from moraine.sources.folders import stage
 from moraine.sources.lakehouse import Lakehouse
 
 
@@ -106,20 +107,24 @@ def schema_flapping_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find producers whose valid events change shape while their own ``schema_version`` stays the same."""
-    group = ["producer", "entity", "schema_version"]
-    shapes = (
+    # Inside a struct a null producer or version equals itself.
+    release = F.struct("producer", "entity", "schema_version").alias("release")
+    shapes = stage(
         valid_events(Lakehouse(spark, data_dir).read("event_files"))
-        .groupBy(*group, "schema_hash")
+        .groupBy(release, "schema_hash")
         .agg(F.count("*").alias("events"), F.min("arrival_id").alias("first_id"))
     )
-    by_frequency = Window.partitionBy(*group).orderBy(F.desc("events"), "schema_hash")
+    main_shapes = shapes.groupBy("release").agg(
+        F.expr("min_by(schema_hash, struct(-events, schema_hash)) AS main_hash")
+    )
     return (
-        shapes.withColumn("deviates", F.row_number().over(by_frequency) > 1)
-        .groupBy(*group)
+        lookup(shapes, main_shapes, ["release"], "inner", salt_by="schema_hash")
+        .selectExpr("*", "schema_hash != main_hash AS deviates")
+        .groupBy("release.producer", "release.entity", "release.schema_version")
         .agg(
             F.sum("events").alias("event_count"),
             F.count("*").alias("shape_count"),
-            F.min_by("schema_hash", "deviates").alias("main_hash"),
+            F.min("main_hash").alias("main_hash"),
             F.expr("sum(IF(deviates, events, 0))").alias("deviating_events"),
             F.expr("min(IF(deviates, first_id, NULL))").alias("first_deviation_id"),
             F.bool_or("deviates").alias("is_unannounced"),

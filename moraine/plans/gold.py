@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moraine.functions.money import money_total
@@ -11,7 +11,7 @@ from moraine.model import CUSTOMERS, ITEMS, ORDERS
 from moraine.operators.gold import STATE_SOURCES, TIER, TIER_SOURCES, state_features, tier_metrics
 from moraine.operators.joins import lookup, narrow, union_all
 from moraine.operators.silver import enriched_orders, heal_items, with_customer
-from moraine.sources.lakehouse import Lakehouse
+from moraine.sources.lakehouse import Bronze, Lakehouse
 
 STATE_TABLE = "gold_state_revenue_features"
 TIER_TABLE = "gold_loyalty_tier_metrics"
@@ -61,7 +61,20 @@ def gold_state_as_of(
     """
     bronze = Lakehouse(spark, data_dir, output_dir).bronze(STATE_SOURCES)
     cutoff = bronze[ORDERS].selectExpr(f"max(_ingested_at) - make_dt_interval({days_back})").scalar()
-    was_loaded = F.col("_ingested_at") <= cutoff
+    sides = _orders_then_and_now(bronze, F.col("_ingested_at") <= cutoff)
+    figures = []
+    for side, on_side in (("then", ~F.col("is_now")), ("now", F.col("is_now"))):
+        figures += [
+            F.count_if(on_side).alias(f"orders_{side}"),
+            money_total("value", on_side).alias(f"revenue_{side}"),
+            F.count_if(on_side & F.col("is_burst")).alias(f"bursts_{side}"),
+        ]
+    totals = sides.groupBy("customer_state").agg(*figures)
+    return totals.select("customer_state", cutoff.alias("cutoff"), *totals.columns[1:])
+
+
+def _orders_then_and_now(bronze: Bronze, was_loaded: Column) -> DataFrame:
+    """Each order's ``customer_state``, ``value`` and ``is_burst``: as it ``is_now``, and as it was if it existed."""
     sums = (
         heal_items(bronze[ITEMS])
         .withColumn("was_loaded", was_loaded)
@@ -79,7 +92,7 @@ def gold_state_as_of(
         F.when(was_loaded, F.col("customer_state")).alias("state_then"),
         F.col("customer_state").alias("state_now"),
     )
-    sides = (
+    return (
         lookup(orders, states, ["customer_id"], "left", salt_by="order_id")
         .join(sums, "order_id", "left")
         .selectExpr(
@@ -89,15 +102,6 @@ def gold_state_as_of(
         )
         .where("is_now OR was_loaded")
     )
-    figures = []
-    for side, on_side in (("then", ~F.col("is_now")), ("now", F.col("is_now"))):
-        figures += [
-            F.count_if(on_side).alias(f"orders_{side}"),
-            money_total("value", on_side).alias(f"revenue_{side}"),
-            F.count_if(on_side & F.col("is_burst")).alias(f"bursts_{side}"),
-        ]
-    totals = sides.groupBy("customer_state").agg(*figures)
-    return totals.select("customer_state", cutoff.alias("cutoff"), *totals.columns[1:])
 
 
 def late_revenue_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
