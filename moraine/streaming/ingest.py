@@ -17,6 +17,9 @@ from moraine.streaming.runner import Pace, follow, landed_files, own_lakehouse
 # A delivery counts as late if it lands more than this long after it was emitted.
 LATE_AFTER_MINUTES = 60
 
+# The hourly counts need no more state stores than this on a cluster of any size.
+HEALTH_STATE_PARTITIONS = 4
+
 
 def ingest_event_stream(
     spark: SparkSession,
@@ -70,4 +73,4 @@ def stream_ingest_health(
     def save_hours(current: Lakehouse, changed: DataFrame) -> None:
         current.upsert("ingest_health", changed, ["entity", "hour_start"])
 
-    return follow(lake, save_hours, pace, hours).read("ingest_health")
+    return follow(lake, save_hours, pace, hours, state_partitions=HEALTH_STATE_PARTITIONS).read("ingest_health")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moraine.operators.joins import without_keys
 from moraine.operators.ordering import first_per_key
+from moraine.session import overridden
 from moraine.sources.lakehouse import Lakehouse
 from moraine.sources.landing import stream_event_files
 
@@ -41,6 +42,7 @@ def follow(
     pace: Pace,
     stream: DataFrame | None = None,
     checkpoint_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> Lakehouse:
     """Feed a stream, by default the landed files, to ``apply_batch``, and return the lakehouse as it ends up.
 
@@ -59,7 +61,9 @@ def follow(
     stream = landed_files(lake, pace) if stream is None else stream
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    query = writer.start(checkpointLocation=checkpoint_dir or f"{lake.output_dir}/_checkpoint")
+    # A stream copies the session's settings as it starts, and opens one state store per shuffle partition.
+    with overridden(lake.spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}):
+        query = writer.start(checkpointLocation=checkpoint_dir or f"{lake.output_dir}/_checkpoint")
     try:
         query.awaitTermination()
     finally:

@@ -15,9 +15,10 @@ from moraine.plans.history import (
     history_to_event_files,
     history_to_topic_messages,
 )
+from moraine.session import overridden
 from moraine.sources.lakehouse import Lakehouse
 from tests.odd_rows import ODD_TABLES
-from tests.support import assert_matches_definition, assert_same_rows, query, settings
+from tests.support import assert_matches_definition, assert_same_rows, query
 
 DESCRIBED_ORDERS = """
     SELECT order_id, customer_id, order_status,
@@ -89,7 +90,7 @@ def test_a_sample_depends_on_the_seed_alone(spark, larger_sample_dir):
     drawn = history_order_sample(spark, larger_sample_dir).collect()
     assert sorted(row.draw_no for row in drawn) == list(range(1, 26))
     assert {(row[0], *row[2:]) for row in drawn} <= set(query(larger_sample_dir, DESCRIBED_ORDERS)[1])
-    with settings(spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}):
         assert_same_rows(history_order_sample(spark, larger_sample_dir), drawn)
 
     other = history_order_sample(spark, larger_sample_dir, size=30, seed=1).collect()

@@ -12,8 +12,8 @@ from moraine.operators.gold import TIER_SOURCES, tier_metrics
 from moraine.operators.silver import cleaned_orders, enriched_orders
 from moraine.operators.validation import valid_events
 from moraine.operators.versions import link_shapes
+from moraine.session import overridden
 from moraine.sources.lakehouse import Lakehouse
-from tests.support import settings
 
 # The JVM does not compile longer methods, and runs them many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -21,7 +21,7 @@ LONGEST_COMPILED_METHOD = 8000
 
 @pytest.fixture
 def lake(spark, sample_dir):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield Lakehouse(spark, sample_dir)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from moraine.operators.joins import lookup, narrow
 from moraine.operators.ordering import arrival_block, first_per_key, number_rows, value_changes
-from tests.support import assert_same_rows, settings
+from moraine.session import overridden
+from tests.support import assert_same_rows
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -28,12 +29,12 @@ def dimension(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_plain_join(spark, facts, dimension, how):
-    with settings(spark, NOTHING_IS_SMALL):
+    with overridden(spark, NOTHING_IS_SMALL):
         assert_same_rows(lookup(facts, dimension, ["key"], how, salt_by="id"), facts.join(dimension, "key", how))
 
 
 def test_salted_lookup_evens_out_its_tasks(spark, facts, dimension):
-    with settings(
+    with overridden(
         spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     ):
         sizes = lookup(facts, dimension, ["key"], "left", salt_by="id").groupBy(F.spark_partition_id()).count()
@@ -56,7 +57,7 @@ def test_first_row_keeps_its_nulls(spark):
 @pytest.mark.parametrize("thresholds", [{}, NOTHING_IS_SMALL])
 def test_blocks_are_even_and_ordered_whatever_the_gaps(spark, thresholds):
     files = spark.range(8000).selectExpr("IF(id < 7000, id - 100, 9223372036854775807 - id * 1000000) AS arrival_id")
-    with settings(spark, thresholds):
+    with overridden(spark, thresholds):
         block = arrival_block(files)
     blocks = files.groupBy(block.alias("block")).agg(
         F.count("*"), F.min("arrival_id"), F.max("arrival_id")
@@ -78,5 +79,5 @@ def test_value_changes_equal_one_window(spark):
 def test_numbering_in_ranges_equals_one_window(spark):
     rows = spark.range(3000).selectExpr("hash(id) AS value", "least(id % 10, 2) AS name")
     expected = rows.withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("value")))
-    with settings(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}):
         assert_same_rows(number_rows(rows, ["name"], ["value"], "place"), expected)

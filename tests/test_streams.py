@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moraine.jobs import find_jobs
+from moraine.session import overridden
 from moraine.sources.lakehouse import Lakehouse
 from moraine.streaming.alerts import stream_drift_alerts, stream_new_field_alerts
 from moraine.streaming.bursts import stream_burst_episodes
@@ -21,7 +22,6 @@ from tests.support import (
     assert_same_rows,
     at,
     landed,
-    settings,
     started_together,
     write_tables,
 )
@@ -56,7 +56,7 @@ def test_small_batches_against_large_tables(spark, larger_sample_dir, tmp_path,
     source.land(5000)
     source.land(150)
     # The second batch is below this size and Bronze above it, so that rows are picked out ahead of the joins.
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         states = stream_events_to_gold(spark, source.data_dir, output_dir, FILE_BY_FILE)
     assert_matches_definition(states, "stream_events_to_gold", source.data_dir)
 
