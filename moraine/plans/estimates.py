@@ -14,7 +14,7 @@ from moraine.operators.joins import lookup
 from moraine.operators.silver import enriched_orders
 from moraine.operators.sketches import frequent_values
 from moraine.operators.validation import valid_events
-from moraine.sources.folders import checkpoint
+from moraine.sources.folders import checkpoint, scratch_folder, stage
 from moraine.sources.lakehouse import Lakehouse
 
 # A distinct count from 2**14 registers has a standard error of 0.8 percent.
@@ -22,7 +22,6 @@ LOG2_REGISTERS = 14
 
 # An estimated quantile is off by at most one row in this many.
 QUANTILE_ACCURACY = 2000
-_EXACT_AS_DOUBLE_BELOW = 10**13
 
 # Given the sketch's error, this takes in every id with 0.1 percent of the mentions and none below 0.05 percent.
 REPORTED_SHARE = 0.00075
@@ -64,21 +63,16 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str, output_dir:
     """Estimate the median and upper quantiles of order value per state, which a runaway order cannot distort."""
     orders = enriched_orders(Lakehouse(spark, data_dir, output_dir).bronze(STATE_SOURCES))
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    states = checkpoint(
-        orders.groupBy("customer_state").agg(
-            F.count("*").alias("total_orders"),
-            *_percentiles("total_value", **shares),
-            F.max("total_value").alias("max_value"),
+    with scratch_folder(spark) as scratch:
+        values = stage(orders.selectExpr("struct(customer_state) AS state", "order_id", "total_value"), scratch)
+        sketched = stage(values.groupBy("state").agg(*_percentiles("total_value", **shares)), scratch)
+        # The sketch holds doubles, which can lose cents, so each estimate is replaced by the nearest order's value.
+        nearest = (F.expr(f"min_by(total_value, abs(total_value - {name})) AS {name}") for name in shares)
+        return checkpoint(
+            lookup(values, sketched, ["state"], "inner", salt_by="order_id")
+            .groupBy("state.customer_state")
+            .agg(F.count("*").alias("total_orders"), *nearest, F.max("total_value").alias("max_value"))
         )
-    )
-    if states.where(f"greatest(abs(p50), abs(p99)) >= {_EXACT_AS_DOUBLE_BELOW}").isEmpty():
-        return states
-
-    # The sketch holds doubles, which lose the cents of absurd amounts; a second pass finds the orders meant.
-    with_key = ("struct(customer_state) AS state", "* EXCEPT (customer_state)")
-    paired = lookup(orders.selectExpr(*with_key), states.selectExpr(*with_key), ["state"], "inner", salt_by="order_id")
-    nearest = (F.expr(f"min_by(total_value, abs(total_value - {name})) AS {name}") for name in shares)
-    return paired.groupBy("state.customer_state", "total_orders", "max_value").agg(*nearest).select(*states.columns)
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

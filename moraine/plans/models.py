@@ -40,8 +40,10 @@ _FREIGHT_FEATURES = {
     "is_unpriced": "amount = 0",
 }
 
-# The largest prices and freights, up to this share of the items, are kept out of training.
-_EXTREME_SHARE = 0.005
+# An item weighs less in training once its price or freight is over this many times the typical size.
+_ORDINARY_FACTOR = 16
+
+_GREATEST_MONEY = "9999999999999999.99BD"
 
 
 def burst_order_classifier(
@@ -134,7 +136,7 @@ def freight_imputation(spark: SparkSession, data_dir: str, output_dir: str | Non
     the known freights gives an honest error. It is published as ``freight_model_quality``.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
-    estimate = f"CAST(least(greatest(estimate, 0), 1e15) AS {MONEY})"
+    estimate = f"coalesce(try_cast(greatest(estimate, 0) AS {MONEY}), {_GREATEST_MONEY})"
     with scratch_folder(spark) as scratch:
         features = _item_features(lake.bronze([ORDERS, CUSTOMERS, ITEMS]))
         items = stage(features.select("*", fold("order_item_id", seed)), scratch)
@@ -162,17 +164,18 @@ def _item_features(bronze: Bronze) -> DataFrame:
 
 
 def _fit_freight(items: DataFrame) -> PipelineModel | None:
-    """Least squares on the items of ordinary size, since a single mistyped amount could tilt it."""
+    """Weighted least squares on every item with known freight.
+
+    An item pulls on the fit with the square of its size. Beyond ordinary sizes its weight falls with the fourth power,
+    so the more absurd a mistyped amount is, the less it matters.
+    """
     known = items.where("freight_value IS NOT NULL").selectExpr(
-        "*",
-        "CAST(freight_value AS double) AS label",
-        "floor(log2(1 + greatest(amount, abs(freight_value)))) AS magnitude",
+        "*", "CAST(freight_value AS double) AS label", "1 + greatest(amount, abs(freight_value)) AS size"
     )
-    # An amount has one of some fifty magnitudes. Unlike a quantile sketch, their counts are the same in every run.
-    counts = dict(known.groupBy("magnitude").count().collect())
-    if not counts:
+    # A mean of whole numbers does not depend on the order of summation, so it is the same in every run.
+    magnitude = known.agg(F.avg(F.floor(F.log2("size")))).first()[0]
+    if magnitude is None:
         return None
-    spare = _EXTREME_SHARE * sum(counts.values())
-    limit = min(size for size in counts if sum(count for other, count in counts.items() if other > size) <= spare)
-    regression = LinearRegression(solver="normal", regParam=0.01)
-    return learner(regression, _FREIGHT_FEATURES, ["customer_state"]).fit(known.where(f"magnitude <= {limit}"))
+    weight = F.least(F.lit(1.0), _ORDINARY_FACTOR * 2**magnitude / F.col("size")) ** 4
+    regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+    return learner(regression, _FREIGHT_FEATURES, ["customer_state"]).fit(known.withColumn("weight", weight))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 from statistics import mean, median
 
 import pytest
@@ -152,3 +153,14 @@ def test_values_tell_apart_two_fields_renamed_at_once(spark, tmp_path):
 
     drifted = Lakehouse(spark, data_dir).read("bronze_items").where("order_item_id = 'drifted'")
     assert drifted.selectExpr(proposed["net.cost"].healing_rule).first()[0] == 123
+
+
+def test_mistyped_amounts_are_trained_on_without_tilting_the_model(spark, tmp_path):
+    ordinary = [(f"i{n}", None, 10 + n, 5 + n // 10, *loaded()) for n in range(300)]
+    # Made-up typing errors, in two percent of the items.
+    mistyped = [(f"x{n}", None, *((10**15, 5) if n % 2 else (20, 10**15)), *loaded()) for n in range(6)]
+    items = freight_imputation(spark, write_tables(tmp_path, bronze_items=ordinary + mistyped)).collect()
+    known = [row for row in items if row.order_item_id.startswith("i")]
+    usual = median(row.freight_value for row in known)
+    error = mean(abs(row.freight_value - row.predicted_freight) for row in known)
+    assert error <= Decimal("0.8") * mean(abs(row.freight_value - usual) for row in known)
