@@ -3,14 +3,14 @@
 Select lists, aliases and ``WITH`` clauses are picked out of the scripts with Spark's pattern functions. Names
 are compared in lower case and without quotes; comments and strings do not count, nor do columns that a view only
 filters or joins on. In doubt a link is assumed: a column without a known qualifier may come from any table of
-its query, and a function of a whole row may use any of its columns. A column is not followed through a rename
-inside a bracketed subquery, or by position through a ``UNION``.
+its query, and a function of a whole row may use any of its columns.
+
+This is no SQL parser. Where it cannot tell which column an affected one ends up in, as behind a subquery, it
+reports all catalogued columns of that view as uncertain and carries on from them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,40 +18,56 @@ from moraine.model import LAYERS
 from moraine.operators.graph import distances
 from moraine.operators.joins import lookup, union_all
 from moraine.operators.sizing import spread
-from moraine.sources.folders import stage
+from moraine.sources.folders import scratch_folder, stage
 
 _WORD = r'(?:"[^"]*+"|[\p{L}_][\p{L}\w]*+)'
 _NAME = rf"{_WORD}(?:\.{_WORD})*+"
-# Patterns cannot count, so balanced brackets are spelled out to a depth that no view reaches.
-_BRACKETED = reduce(lambda inner, _: rf"\((?:[^()]++|{inner})*+\)", range(24), r"\([^()]*+\)")
+_BRACKETED = r"\([^()]*+\)"
 
-_COMMENT_OR_STRING = r"--[^\n]*+|/\*(?s:.*?)\*/|'[^']*+'"
-_VIEW = rf"(?s)\bcreate\s++(?:or\s++replace\s++)?(?:materialized\s++)?view\s++({_NAME})\s++as\b(.*)"
-_WITH_CLAUSE = rf"(?:\bwith\s++(?:recursive\s++)?|,\s*+)({_WORD})\s++as\s*+({_BRACKETED})"
+_QUOTED_OR_COMMENT = r"""("[^"]*+")|(')[^']*+'|--[^\n]*+|/\*(?s:.*?)\*/"""
+_VIEW = rf"(?s)\bcreate\s++(?:or\s++replace\s++)?(?:materialized\s++)?view\s++({_NAME})\s*+((?:\(|as\b).*)"
+_COLUMN_LIST = r"^\(([^()]*+)\)\s*+as\b"
+_WITH_CLAUSE = rf"(?:\bwith\s++(?:recursive\s++)?|,\s*+)({_WORD})\s++as\s*+\(([^()]*+)\)"
+_SUBQUERY = r"[({]\s*+(?:select|with|values)\b|\bdistinct\s++on\b"
 _SET_OPERATOR = r"\b(?:union|intersect|except)\b"
 _SELECT_LIST = rf"\bselect\s++(?:distinct\s++)?((?:(?!from\b)(?:{_WORD}|[^()])|{_BRACKETED})*+)"
-_SELECT_ITEM = rf"(?=\S)(?:[^,()]++|{_BRACKETED})++"
+_SELECT_ITEM = rf'(?=\S)(?:[^,()"]++|"[^"]*+"|{_BRACKETED})++'
 _CLAUSE_WORDS = "on|using|where|join|left|right|full|inner|cross|natural|group|order|having|limit|window"
 _TABLE_AND_ALIAS = (
     rf"(?:\b(?:from|join)\s++|,\s*+(?=(?:{'|'.join(LAYERS)})\.))({_NAME})"
     rf"(?:\s++(?:as\s++)?(?!(?:{_CLAUSE_WORDS})\b)({_WORD}))?"
 )
-_ITEM_ALIAS = rf"(?:\sas\s++|(?<=\))\s*+)({_WORD})\s*+\z"
-_MENTION = rf'^(?:{_NAME}\.)?\*|(?<![\p{{L}}\w":.]){_NAME}(?!\s*+\()'
+_ITEM_ALIAS = rf"""(?:\sas\s++|(?<=[\p{{L}}\w"')])\s++|(?<=\)))(?!(?:end|null|true|false)\b)({_WORD})\s*+\z"""
+_PLAIN_ITEM = rf"^((?:{_NAME}\.)?\*|{_NAME})(?:::\w++)?\s*+\z"
+_MENTION = rf'(?:{_NAME}\.)?\*(?=\s*+(?:,|from\b|\z))|(?<![\p{{L}}\w":.]){_NAME}(?!\s*+[({{])'
 
 # Joins a view's name to that of one of its WITH clauses.
 _INSIDE = "/"
 
+# Stands for some column of a view, without telling which.
+_UNKNOWN = "?"
+
 
-def downstream_columns(scripts: DataFrame, fields: DataFrame) -> DataFrame:
+def downstream_columns(scripts: DataFrame, catalog: DataFrame, fields: DataFrame) -> DataFrame:
     """Pair each ``table_name`` and ``field`` with every ``view_name`` and ``column_name`` computed from it.
 
-    ``hops`` counts the select lists on the shortest way. Further columns of ``fields`` are kept.
+    ``hops`` counts the select lists on the shortest way, and ``is_certain`` says that all on some way were resolved.
+    An unresolved view that the catalogue lacks has a null ``column_name``. Further columns of ``fields`` are kept.
     """
-    starts = fields.withColumn("node", _node(F.lower("table_name"), F.lower("field")))
-    reached = distances(_column_edges(stage(column_links(scripts)), starts), starts)
-    in_views = reached.where(f"hops > 0 AND NOT contains(node.relation, '{_INSIDE}')")
-    return in_views.selectExpr(*fields.columns, "node.relation AS view_name", "node.name AS column_name", "hops")
+    starts = fields.withColumn("node", _node("lower(table_name)", "lower(field)", "true"))
+    with scratch_folder(scripts.sparkSession) as scratch:
+        reached = distances(_column_edges(stage(column_links(scripts), scratch), starts), starts)
+    in_views = reached.selectExpr("*", "node.*").where(f"hops > 0 AND NOT contains(relation, '{_INSIDE}')")
+    catalogued = catalog.groupBy(F.expr("lower(table_schema || '.' || table_name) AS relation")).agg(
+        F.collect_set("column_name").alias("known")
+    )
+    meant = f"explode_outer(filter(known, known_name -> name IN ('{_UNKNOWN}', lower(known_name)))) AS meant"
+    return (
+        lookup(in_views, catalogued, ["relation"], "left", salt_by="table_name, field, name")
+        .selectExpr("*", "relation AS view_name", meant)
+        .groupBy(*fields.columns, "view_name", F.expr(f"coalesce(meant, nullif(name, '{_UNKNOWN}')) AS column_name"))
+        .agg(F.min("hops").alias("hops"), F.bool_or("is_certain").alias("is_certain"))
+    )
 
 
 def column_links(scripts: DataFrame) -> DataFrame:
@@ -71,7 +87,9 @@ def column_links(scripts: DataFrame) -> DataFrame:
 
 def _views(scripts: DataFrame) -> DataFrame:
     """The ``view_name`` and ``body`` of every statement that defines a view."""
-    code = F.lower(F.regexp_replace("sql_text", _COMMENT_OR_STRING, " "))
+    # Quoted names stay, strings become empty, and comments leave only the blank that is put before them.
+    spaced = F.replace(F.lower("sql_text"), F.lit("/*"), F.lit(" /*"))
+    code = F.regexp_replace(spaced, _QUOTED_OR_COMMENT, "$1$2$2")
     statements = spread(scripts, "sql_text").select(F.explode(F.split(code, ";")).alias("statement"))
     return statements.select(F.inline(_named_matches("statement", _VIEW)).alias("view_name", "body"))
 
@@ -93,33 +111,69 @@ def _queries(views: DataFrame) -> DataFrame:
     inner = F.transform("clauses", lambda clause: clause.withField("name", inside_view(clause["name"])))
     outer = F.struct(F.col("view_name").alias("name"), F.regexp_replace("body", _WITH_CLAUSE, " ").alias("text"))
     return (
-        views.withColumn("clauses", _named_matches("body", _WITH_CLAUSE))
+        views.withColumn("body", _with_inner_braces("body"))
+        .withColumn("clauses", _named_matches("body", _WITH_CLAUSE))
         .select("*", F.inline(F.array_append(inner, outer)).alias("target", "text"))
+        .withColumn("text", _with_inner_braces("text"))
         .withColumn("query", F.explode(F.split("text", _SET_OPERATOR)))
-        .select("target", "query", F.transform(_named_matches("query", _TABLE_AND_ALIAS), source).alias("sources"))
+        .withColumn("sources", F.transform(_named_matches("query", _TABLE_AND_ALIAS), source))
+        .select("target", "text", "query", "sources")
     )
 
 
 def _mentions(queries: DataFrame) -> DataFrame:
-    """Each ``mention`` of a name or star in a select item, with the ``target_column`` that the item fills."""
-    items = F.regexp_extract_all(F.regexp_extract("query", _SELECT_LIST, 1), F.lit(_SELECT_ITEM), 0)
-    mentions = F.regexp_extract_all(F.regexp_replace("item", _ITEM_ALIAS, ""), F.lit(_MENTION), 0)
-    alias = F.col("alias")
-    target_column = F.when(alias == "", _last_part(F.get("mentions", 0))).otherwise(alias)
+    """Each ``mention`` of a name or star in a select item, with the ``target_column`` that the item fills.
+
+    Items take their names by position from the view's column list, or else from the first query of a union.
+    """
+
+    def items(select_list: Column) -> Column:
+        return F.regexp_extract_all(select_list, F.lit(_SELECT_ITEM), 0)
+
+    def names(select_list: Column) -> Column:
+        return F.transform(items(select_list), _item_name)
+
+    own_list = F.regexp_extract("query", _SELECT_LIST, 1)
+    naming_list = F.coalesce(_found(F.col("text"), _COLUMN_LIST), F.regexp_extract("text", _SELECT_LIST, 1))
+    whole_query = F.array(F.regexp_replace("query", _TABLE_AND_ALIAS, " from $1 ,"))
+    target_column = (
+        "CASE WHEN is_opaque THEN NULL WHEN own = given OR NOT array_contains(own || given, '*') "
+        "THEN get(given, place) END"
+    )
+    listed = queries.withColumns(
+        {"own": names(own_list), "given": names(naming_list), "is_opaque": F.col("text").rlike(_SUBQUERY)}
+    )
+    without_aliases = F.transform(items(own_list), lambda item: F.regexp_replace(item, _ITEM_ALIAS, ""))
+    pieces = F.when(F.col("is_opaque"), whole_query).otherwise(without_aliases)
     return (
-        queries.withColumn("item", F.explode(items))
-        .withColumns({"mentions": mentions, "alias": F.regexp_extract("item", _ITEM_ALIAS, 1)})
-        .withColumn("target_column", _unquoted(target_column))
-        .withColumn("mention", F.explode(F.transform("mentions", _unquoted)))
+        listed.select("*", F.posexplode(pieces).alias("place", "item"))
+        .withColumn("target_column", F.expr(f"coalesce({target_column}, '{_UNKNOWN}')"))
+        .withColumn("mention", F.explode(F.transform(F.regexp_extract_all("item", F.lit(_MENTION), 0), _unquoted)))
     )
 
 
+def _item_name(item: Column) -> Column:
+    return _unquoted(F.coalesce(_found(item, _ITEM_ALIAS), _last_part(_found(item, _PLAIN_ITEM)), F.lit(_UNKNOWN)))
+
+
+def _with_inner_braces(text: str) -> Column:
+    """The text with all brackets inside other brackets turned into braces, so that no pattern has to count them."""
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + piece.rlike("^[({]").cast("int") - piece.rlike("^[)}]").cast("int")
+        is_inner = F.least(depth, state["depth"]) > 0
+        shown = F.when(is_inner, F.translate(piece, "()", "{}")).otherwise(F.translate(piece, "{}", "()"))
+        return F.struct(depth.alias("depth"), F.concat(state["text"], shown).alias("text"))
+
+    return F.aggregate(F.split(text, "(?=[(){}])"), F.expr("struct(0 AS depth, '' AS text)"), step)["text"]
+
+
 def _column_edges(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The links as edges between single columns, each ``*`` spelled out with the columns that can reach it."""
     starred = links.where("source_column = '*'")
     named = links.where("target_column != '*'").selectExpr("target AS node", "target_column AS name")
     entering = (
-        named.union(starts.select("node.*"))
+        named.union(starts.select("node.relation", "node.name"))
         .distinct()
         .join(starred.selectExpr("source AS node").distinct(), "node", "left_semi")
     )
@@ -128,8 +182,21 @@ def _column_edges(links: DataFrame, starts: DataFrame) -> DataFrame:
     spelled_out = lookup(starred, held, ["source"], "inner", salt_by="target").selectExpr(
         "source", "name AS source_column", "target", "IF(target_column = '*', name, target_column) AS target_column"
     )
-    ends = (_node(F.col(end), F.col(f"{end}_column")).alias(end) for end in ("source", "target"))
-    return union_all([links.where("source_column != '*'"), spelled_out]).select(*ends)
+    from_unknown = links.withColumn("source_column", F.lit(_UNKNOWN)).replace("*", _UNKNOWN, "target_column")
+    # Each column is two nodes, reached with certainty or not; an unknown column leads from the one to the other.
+    return (
+        union_all([links.where("source_column != '*'"), spelled_out, from_unknown])
+        .selectExpr("*", f"explode(array_distinct(array(false, source_column != '{_UNKNOWN}'))) AS was_certain")
+        .select(
+            _node("source", "source_column", "was_certain").alias("source"),
+            _node("target", "target_column", f"was_certain AND target_column != '{_UNKNOWN}'").alias("target"),
+        )
+    )
+
+
+def _found(text: Column, pattern: str) -> Column:
+    """The first group of a pattern's first match, or null."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def _named_matches(text: str, pattern: str) -> Column:
@@ -139,12 +206,12 @@ def _named_matches(text: str, pattern: str) -> Column:
 
 
 def _unquoted(name: Column) -> Column:
-    return F.replace(name, F.lit('"'))
+    return F.translate(name, '{}"', "()")
 
 
 def _last_part(name: Column) -> Column:
     return F.substring_index(name, ".", -1)
 
 
-def _node(relation: Column, name: Column) -> Column:
-    return F.struct(relation.alias("relation"), name.alias("name"))
+def _node(relation: str, name: str, is_certain: str) -> Column:
+    return F.expr(f"struct({relation} AS relation, {name} AS name, {is_certain} AS is_certain)")

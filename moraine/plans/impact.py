@@ -12,7 +12,7 @@ from moraine.operators.graph import chain_lengths, distances, edges_among, neare
 from moraine.operators.joins import lookup, union_all
 from moraine.operators.lineage import drifted, last_change, view_edges
 from moraine.plans.loading import advance_registry
-from moraine.sources.folders import checkpoint, stage
+from moraine.sources.folders import checkpoint, scratch_folder, stage
 from moraine.sources.lakehouse import Lakehouse
 
 
@@ -39,7 +39,8 @@ def column_blast_radius(spark: SparkSession, data_dir: str, output_dir: str | No
     """Trace each column that a Bronze table no longer receives to every view column computed from it.
 
     ``likely_new_name`` is set where a table lost exactly one field and gained exactly one. ``hops`` counts the
-    select lists on the shortest way. See :mod:`moraine.operators.column_lineage` for how the views are read.
+    select lists on the shortest way, and ``is_certain`` is false where a view on it could not be resolved.
+    See :mod:`moraine.operators.column_lineage` for how the views are read.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
     in_table, is_new = Window.partitionBy("entity"), F.col("gap") == "undeclared"
@@ -50,7 +51,7 @@ def column_blast_radius(spark: SparkSession, data_dir: str, output_dir: str | No
         .where("gap = 'missing'")
         .selectExpr("'bronze.' || entity AS table_name", "field", "likely_new_name")
     )
-    return downstream_columns(lake.read("view_scripts"), lost)
+    return downstream_columns(lake.read("view_scripts"), lake.read("catalog_columns"), lost)
 
 
 def view_rebuild_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,9 +74,12 @@ def view_rebuild_waves(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def events_to_impact_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Version the waiting events, and publish which tables are drifted or affected now and were before."""
-    lake = Lakehouse(spark, data_dir, output_dir)
-    registries = {"before": lake.read("schema_registry"), "after": advance_registry(lake, lake.read("event_files"))}
+    """Version the waiting events, and publish which tables are drifted or affected now and were before.
+
+    "Before" is the stored registry. The job may run before or after a load; no file is versioned twice.
+    """
+    lake, stored = Lakehouse(spark, data_dir, output_dir), Lakehouse(spark, data_dir)
+    registries = {"before": stored.read("schema_registry"), "after": advance_registry(lake, lake.read("event_files"))}
     starts = union_all(drifted(rows).selectExpr(f"'{when}' AS origin", "node") for when, rows in registries.items())
     hops = (
         distances(view_edges(lake.read("view_scripts")), starts)
@@ -124,15 +128,16 @@ def map_nodes(catalog: DataFrame, scripts: DataFrame, registry: DataFrame) -> Da
 def impact_map_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the map's edges as JSON: loads into Bronze and view dependencies, hot where drift travels along them."""
     lake = Lakehouse(spark, data_dir, output_dir)
-    edges, seeds = stage(view_edges(lake.read("view_scripts"))), drifted(lake.read("schema_registry"))
-    hot_sources = _reach(edges, seeds).selectExpr("node AS source", "true AS is_hot")
-    views = lookup(edges, hot_sources, ["source"], "left", salt_by="target")
-    loads = _load_edges(spark).join(seeds.selectExpr("node AS target", "true AS is_hot"), "target", "left")
-    all_edges = union_all(
-        rows.selectExpr("source", "target", f"'{kind}' AS kind", "is_hot IS TRUE AS is_hot")
-        for kind, rows in (("load", loads), ("view", views))
-    )
-    written = lake.replace("impact_map_edges", all_edges, file_format="json")
+    with scratch_folder(spark) as scratch:
+        edges, seeds = stage(view_edges(lake.read("view_scripts")), scratch), drifted(lake.read("schema_registry"))
+        hot_sources = _reach(edges, seeds).selectExpr("node AS source", "true AS is_hot")
+        views = lookup(edges, hot_sources, ["source"], "left", salt_by="target")
+        loads = _load_edges(spark).join(seeds.selectExpr("node AS target", "true AS is_hot"), "target", "left")
+        all_edges = union_all(
+            rows.selectExpr("source", "target", f"'{kind}' AS kind", "is_hot IS TRUE AS is_hot")
+            for kind, rows in (("load", loads), ("view", views))
+        )
+        written = lake.replace("impact_map_edges", all_edges, file_format="json")
     lake.commit()
     return written
 

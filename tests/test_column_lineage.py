@@ -41,14 +41,50 @@ def test_lost_columns_are_traced_to_what_is_computed_from_them(spark, tmp_path):
     assert_same_rows(
         column_blast_radius(spark, data_dir),
         [
-            (*amount, "silver.priced", "gross", 1),
-            (*amount, "mart.packed", "document", 2),
-            (*amount, "gold.totals", "revenue", 4),
-            (*amount, "gold.copy", "revenue", 5),
-            (*zone, "silver.priced", "zone", 1),
-            (*zone, "mart.packed", "document", 2),
-            (*zone, "silver.ping", "zone", 1),
-            (*zone, "silver.pong", "zone", 2),
-            ("bronze.quotes", "Preço Final", "price", "gold.prices", "preço final", 1),
+            (*amount, "silver.priced", "gross", 1, True),
+            (*amount, "mart.packed", "document", 2, True),
+            (*amount, "gold.totals", "revenue", 4, True),
+            (*amount, "gold.copy", "revenue", 5, True),
+            (*zone, "silver.priced", "zone", 1, True),
+            (*zone, "mart.packed", "document", 2, True),
+            (*zone, "silver.ping", "zone", 1, True),
+            (*zone, "silver.pong", "zone", 2, True),
+            ("bronze.quotes", "Preço Final", "price", "gold.prices", "preço final", 1, True),
+        ],
+    )
+
+
+def test_no_affected_view_is_lost_or_given_a_column_it_lacks(spark, tmp_path):
+    views = {
+        "gold.bare": "AS SELECT amount gross, 'amount' label FROM bronze.v",
+        "gold.bare_reader": "AS SELECT gross, label FROM gold.bare",
+        "gold.united": "AS SELECT id AS total, id FROM bronze.other UNION ALL SELECT amount, id FROM bronze.v",
+        "gold.listed": '(b, "A, net") AS SELECT id, amount FROM bronze.v',
+        "gold.deep": f"AS SELECT {'abs(' * 200}amount{')' * 200} AS far, amount AS near, id FROM bronze.v",
+        "gold.nested": "AS SELECT x, 1 AS y FROM (SELECT amount AS x FROM bronze.v) s",
+        "gold.nested_reader": "AS SELECT n.x AS z, o.id FROM gold.nested n JOIN bronze.other o ON true",
+        "gold.uncatalogued": "AS SELECT sum(amount) FROM bronze.v",
+        "gold.unaffected": "AS SELECT x FROM (SELECT t.id AS x FROM bronze.v t) s",
+    }
+    columns = {"bronze.v": ["id", "amount"], "gold.nested": ["x", "y"], "gold.listed": ["b", "A, net"]}
+    data_dir = write_tables(
+        tmp_path,
+        view_scripts=[("views.sql", f"CREATE VIEW {name} {rest};") for name, rest in views.items()],
+        catalog_columns=[(*table.split("."), name, 1, "text") for table, names in columns.items() for name in names],
+        schema_registry=[("v", "hash", ["id"], 2, None)],
+    )
+    assert_same_rows(
+        column_blast_radius(spark, data_dir).select("view_name", "column_name", "is_certain"),
+        [
+            ("gold.bare", "gross", True),
+            ("gold.bare_reader", "gross", True),
+            ("gold.united", "total", True),
+            ("gold.listed", "A, net", True),
+            ("gold.deep", "far", True),
+            ("gold.deep", "near", True),
+            ("gold.nested", "x", False),
+            ("gold.nested", "y", False),
+            ("gold.nested_reader", "z", False),
+            ("gold.uncatalogued", None, False),
         ],
     )
