@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moraine.operators.joins import hot_keys, lookup, salted_join, union_all
+from moraine.operators.joins import grid_join, hot_keys, lookup, union_all
 from moraine.operators.sizing import is_small
 from moraine.sources.folders import checkpoint, scratch_folder, stage
 
@@ -27,7 +27,7 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     Further columns of ``starts``, such as an origin, tell separate searches apart that all run at once.
     """
-    state = _propagate(edges, starts.selectExpr("*", "0 AS value"), "value + 1")
+    state = _propagate(edges, starts.selectExpr("*", "0 AS value"), "value + 1", first_is_least=True)
     return state.selectExpr(*starts.columns, "value AS hops")
 
 
@@ -119,12 +119,19 @@ def _nothing_improved(state: DataFrame, _hops: int) -> bool:
 
 
 def _propagate(
-    edges: DataFrame, start: DataFrame, passed_on: str, is_done: Callable[[DataFrame, int], bool] = _nothing_improved
+    edges: DataFrame,
+    start: DataFrame,
+    passed_on: str,
+    is_done: Callable[[DataFrame, int], bool] = _nothing_improved,
+    first_is_least: bool = False,
 ) -> DataFrame:
     """Spread values along the edges, keeping the least ``value`` per ``node`` and further columns of ``start``.
 
     ``passed_on`` is what a value turns into when it crosses an edge. In the state, ``is_fresh`` marks the rows
     that the last hop improved; only they travel on. ``is_done`` sees each checkpoint and the hops so far.
+
+    Where the ``first_is_least`` of all values that reach a node, as with hop counts, a checkpoint holds only the
+    rows found since the last one, so each row is written once and a dead end travels no further.
     """
     keys = [name for name in start.columns if name not in ("node", "value")]
     best = (F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(IF(is_edge, NULL, value)) AS is_fresh"))
@@ -133,19 +140,35 @@ def _propagate(
 
     with scratch_folder(edges.sparkSession) as scratch:
         links = stage(loops.union(edges.selectExpr("source", "target", "true")), scratch)
-        hubs = {} if is_small(links) else hot_keys(links, ["node"])
+        is_shuffled = not is_small(links)
+        hubs = hot_keys(links, ["node"]) if is_shuffled else {}
+        # Separate searches crowd the nodes that many edges lead to, and those that they were last seen to crowd.
+        crowded = junctions = hot_keys(links, ["target"]) if is_shuffled and keys else {}
         state = front = start.selectExpr("*", "true AS is_fresh")
         for hops in count(1):
+            is_saved = first_is_least and hops % HOPS_PER_CHECKPOINT == 1
             offers = (
-                salted_join(links, front, ["node"], "inner", hot=hubs, salt_by="target")
-                .where("is_fresh OR NOT is_edge")
+                grid_join(links, front, ["node"], hot=(hubs, crowded), salt_by=("target", ", ".join(keys)))
+                .where("is_edge" if is_saved else "is_fresh OR NOT is_edge")
                 .selectExpr(*keys, "target AS node", f"IF(is_edge, {passed_on}, value) AS value", "is_edge")
             )
+            front = offers.groupBy(*keys, "node").agg(*best)
             if hops % HOPS_PER_CHECKPOINT:
-                front = offers.groupBy(*keys, "node").agg(*best)
                 continue
-            known = state.selectExpr(*keys, "node", "value", "false")
-            state = checkpoint(offers.union(known).groupBy(*keys, "node").agg(*best))
-            if is_done(state, hops):
+            if first_is_least and hops > HOPS_PER_CHECKPOINT:
+                latest = checkpoint(_not_among(front, state, [*keys, "node"]))
+                state = state.unionByName(latest)
+            else:
+                known = state.selectExpr(*keys, "node", "value", "false")
+                state = latest = checkpoint(offers.union(known).groupBy(*keys, "node").agg(*best))
+            if is_done(latest, hops):
                 return state
-            front = state.where("is_fresh")
+            front = latest.where("is_fresh")
+            if is_shuffled and keys:
+                crowded = junctions | hot_keys(front, ["node"])
+
+
+def _not_among(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys, which may be null, no known row has."""
+    identity = f"struct({', '.join(keys)}) AS identity"
+    return rows.selectExpr("*", identity).join(known.selectExpr(identity), "identity", "left_anti").drop("identity")

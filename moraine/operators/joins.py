@@ -11,15 +11,12 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from moraine.operators.sizing import estimated_bytes, is_small, shuffle_width
+from moraine.operators.sizing import is_small, shuffle_width
 from moraine.operators.sketches import LEAST_SHARE, frequent_values
 
 # A hot key is cut into pieces of which a task gets about this many, to even out the luck of hashing.
 PIECES_PER_TASK = 4
 
-# Narrowing a table pays only if it is this many times larger than the keys that are wanted from it.
-NARROW_FROM_RATIO = 20
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null."""
@@ -41,14 +38,22 @@ def salted_join(
 
     The salt is a hash of the column ``salt_by``, so a task that is run again deals its rows out in the same way.
     """
-    if not hot:
-        return facts.join(dimension, list(keys), how)
-    key_hash, hashes = _key_hash(keys), ", ".join(f"{key}L" for key in hot)
-    pieces_of_hot = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot.values()))}))"
-    pieces = f"IF({key_hash} IN ({hashes}), {pieces_of_hot}[{key_hash}], 1)"
-    dealt = facts.selectExpr("*", f"pmod(hash({salt_by}), {pieces}) AS _salt")
-    copied = dimension.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt, copied, salts = _salted(facts, dimension, keys, hot, salt_by, "_salt")
+    return dealt.join(copied, [*keys, *salts], how).drop(*salts)
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    hot: tuple[Mapping[int, int], Mapping[int, int]],
+    salt_by: tuple[str, str],
+) -> DataFrame:
+    """An inner :func:`salted_join` for keys that may be hot on either side. One hot on both is cut both ways."""
+    left, right, row_salts = _salted(left, right, keys, hot[0], salt_by[0], "_row")
+    right, left, column_salts = _salted(right, left, keys, hot[1], salt_by[1], "_column")
+    return left.join(right, [*keys, *row_salts, *column_salts]).drop(*row_salts, *column_salts)
 
 
 def lookup(
@@ -72,15 +77,11 @@ def lookup(
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ahead of a join with ``wanted``, drop the rows that cannot match, if that takes no shuffle.
+    """The rows whose key is in ``wanted``.
 
-    This keeps a small batch from causing the shuffle of a huge table. When ``wanted`` is too large to
-    broadcast, all rows stay, so the caller must still do the join itself.
+    Ahead of an outer or anti join, this lets Spark broadcast a small batch's keys instead of shuffling a huge table.
     """
-    wanted = wanted.select(*keys)
-    if is_small(rows) or not is_small(wanted) or estimated_bytes(rows) < NARROW_FROM_RATIO * estimated_bytes(wanted):
-        return rows
-    return rows.join(wanted, list(keys), "left_semi")
+    return rows.join(wanted.select(*keys), list(keys), "left_semi")
 
 
 def without_keys(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,5 +89,17 @@ def without_keys(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(narrow(held.select(*keys), rows, keys), list(keys), "left_anti")
 
 
+def _salted(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt_by: str, salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    if not hot:
+        return facts, dimension, []
+    key_hash, hashes = _key_hash(keys), ", ".join(f"{key}L" for key in hot)
+    pieces_of_hot = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot.values()))}))"
+    pieces = f"IF({key_hash} IN ({hashes}), {pieces_of_hot}[{key_hash}], 1)"
+    dealt = facts.selectExpr("*", f"pmod(hash({salt_by}), {pieces}) AS {salt}")
+    return dealt, dimension.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}"), [salt]
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

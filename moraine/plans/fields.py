@@ -11,7 +11,7 @@ from moraine.functions.times import date_of
 from moraine.functions.values import as_number, as_text
 from moraine.model import COUNT, MONEY, TIME
 from moraine.operators.events import read_events
-from moraine.operators.ordering import arrival_block, value_changes
+from moraine.operators.ordering import arrival_block, number_rows, value_changes
 from moraine.operators.sizing import shuffle_width
 from moraine.operators.validation import check_files, declared_fields
 from moraine.sources.folders import checkpoint, stage
@@ -75,7 +75,7 @@ def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_renames(events: DataFrame) -> DataFrame:
     """Rank pairs of a missing and an undeclared field by the Jaccard similarity of the events they occur in."""
     # A null on one side of a pair counts the events of the other side alone. At most six names can be missing.
-    pairs = (
+    pairs = checkpoint(
         events.groupBy("entity", "field_names")
         .count()
         .withColumn("declared_field", F.explode(F.array_append(missing_names(), None)))
@@ -84,20 +84,22 @@ def score_renames(events: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("together"))
     )
     of_candidate = Window.partitionBy("entity", "candidate_field")
-    of_declared = Window.partitionBy("entity", "declared_field")
-    return (
-        pairs.withColumn("candidate_count", F.max("together").over(of_candidate))
-        .where("declared_field IS NOT NULL")
-        .withColumn("missing_count", F.max("together").over(of_declared))
-        .where("candidate_field IS NOT NULL")
+    declared = ["entity", "declared_field"]
+    # One row per declared field of the model at most.
+    missing = pairs.where("candidate_field IS NULL").selectExpr(*declared, "together AS missing_count")
+    scored = (
+        pairs.where("candidate_field IS NOT NULL")
+        .withColumn("candidate_count", F.max("together").over(of_candidate))
+        .join(F.broadcast(missing), declared)
         .selectExpr(
             *pairs.columns,
             "missing_count",
             "candidate_count",
             "together / (missing_count + candidate_count - together) AS score",
         )
-        .withColumn("candidate_rank", F.row_number().over(of_declared.orderBy(F.desc("score"), "candidate_field")))
     )
+    ranked = number_rows(scored, declared, [F.desc("score"), "candidate_field"], "candidate_rank")
+    return ranked.withColumn("candidate_rank", F.col("candidate_rank").cast("int"))
 
 
 def auto_heal_renamed_fields(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:

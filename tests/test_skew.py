@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from moraine.operators.joins import lookup, narrow
+from moraine.operators.joins import grid_join, hot_keys, lookup, narrow
 from moraine.operators.ordering import arrival_block, first_per_key, number_rows, value_changes
+from moraine.plans.fields import score_renames
 from moraine.session import overridden
 from tests.support import assert_same_rows
 
@@ -41,10 +43,30 @@ def test_salted_lookup_evens_out_its_tasks(spark, facts, dimension):
         assert sizes.agg(F.max("count")).first()[0] < 6000 / 8
 
 
-def test_narrowing_happens_only_where_it_takes_no_shuffle(spark):
-    huge = spark.range(2_000_000)
-    assert narrow(huge, spark.range(3), ["id"]).count() == 3
-    assert narrow(huge, huge, ["id"]) is huge
+def test_a_key_that_is_hot_on_both_sides_is_cut_both_ways(spark):
+    left, right = (spark.range(300).selectExpr(f"id AS {side}", "IF(id < 200, 0, id) AS key") for side in "ab")
+    with overridden(
+        spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
+    ):
+        hot = hot_keys(left, ["key"])
+        joined = grid_join(left, right, ["key"], hot=(hot, hot), salt_by=("a", "b"))
+        assert_same_rows(joined, left.join(right, "key"))
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200 * 200 / 5
+
+
+@pytest.mark.parametrize("thresholds", [{}, NOTHING_IS_SMALL])
+def test_narrowing_does_not_depend_on_size(spark, thresholds):
+    with overridden(spark, thresholds):
+        assert_same_rows(narrow(spark.range(5000), spark.range(3), ["id"]), spark.range(3))
+
+
+def test_many_candidates_for_one_field_are_ranked_in_even_ranges(spark):
+    names = "array('customer_id', 'emitted_at', 'order_id', 'schema_version', format_string('x%04d', id))"
+    events = spark.range(2000).selectExpr("'orders' AS entity", f"{names} AS field_names")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
+        rows = score_renames(events).select("candidate_field", "candidate_rank", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(f"x{number:04d}", number + 1) for number in range(2000)]
+    assert max(Counter(row[2] for row in rows).values()) < 2000 / 2
 
 
 def test_first_row_keeps_its_nulls(spark):
