@@ -8,20 +8,23 @@ import logging
 from collections.abc import Callable, Sequence
 
 from moraine.jobs import find_jobs
+from moraine.maintenance import compact_tables, unused_folders
 from moraine.session import build_session
 from moraine.streaming.runner import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, save_to = options.pop("job"), options.pop("save_to")
+    job, save_to = options.pop("job"), options.pop("save_to", None)
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("max_files_per_batch"))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("moraine").setLevel(logging.INFO)
     result = job(build_session(), **options)
-    if save_to:
+    if isinstance(result, list):
+        print(*result, sep="\n")
+    elif save_to:
         result.write.parquet(save_to)
     else:
         result.show(truncate=60)
@@ -36,6 +39,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the stored tables")
         command.add_argument("--save-to", help="write the whole result to this new Parquet folder instead")
         _add_job_options(command, job)
+    for chore in (compact_tables, unused_folders):
+        command = commands.add_parser(chore.__name__, help=chore.__doc__.splitlines()[0], description=chore.__doc__)
+        command.set_defaults(job=chore)
+        command.add_argument("data_dir")
+        command.add_argument("output_dir")
     return parser
 
 

@@ -50,6 +50,11 @@ class Entity:
     def payload_names(self) -> list[str]:
         return [field.name for field in self.payload]
 
+    @property
+    def link(self) -> str:
+        """The column by which Silver looks the entity's rows up."""
+        return "order_id" if "order_id" in self.field_names else self.key.name
+
     @property
     def bronze_table(self) -> str:
         return f"bronze_{self.name}"

@@ -63,12 +63,16 @@ def history_events(history: History, orders: DataFrame) -> Events:
 
 
 def serialized(events: Events) -> DataFrame:
-    """All events with ``entity``, ``record_key``, ``line_no`` and as ``body`` their declared fields in JSON."""
+    """All events with ``entity``, ``record_key``, ``line_no`` and as ``body`` their declared fields in JSON.
+
+    ``digest`` covers key and payload, and so is the same whenever the record is exported.
+    """
     return union_all(
         rows.selectExpr(
             f"'{entity.name}' AS entity",
             f"{entity.key.name} AS record_key",
             "line_no",
+            f"md5(to_json(struct({entity.key.name}, {', '.join(entity.payload_names)}))) AS digest",
             f"to_json(struct({', '.join(entity.field_names)}), map('ignoreNullFields', 'false')) AS body",
         )
         for entity, rows in events.items()

@@ -161,11 +161,18 @@ def touched_orders(stored_orders: DataFrame, added: Bronze) -> DataFrame:
 
 
 def around(orders: DataFrame, bronze: Bronze) -> Bronze:
-    """Some orders with as little of the other Bronze tables as can be picked out without a shuffle."""
-    links = {CUSTOMERS: "customer_id", ITEMS: "order_id", PAYMENTS: "order_id"}
-    return {
-        entity: orders if entity == ORDERS else narrow(rows, orders, [links[entity]]) for entity, rows in bronze.items()
-    }
+    """Some orders with exactly their rows of the other Bronze tables.
+
+    The range of the orders' ids goes down to the scans. Files are sorted by those ids, so where ids rise with time,
+    the rows of old orders are skipped unread.
+    """
+    links = sorted({entity.link for entity in bronze})
+    ends = orders.agg(*(F.array(F.min(link), F.max(link)).alias(link) for link in links)).first()
+
+    def linked(rows: DataFrame, link: str) -> DataFrame:
+        return narrow(rows.where(F.col(link).between(*ends[link])), orders, [link])
+
+    return {entity: orders if entity == ORDERS else linked(rows, entity.link) for entity, rows in bronze.items()}
 
 
 def _item_sums(items: DataFrame) -> DataFrame:

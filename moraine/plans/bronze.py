@@ -104,7 +104,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str, output_dir: str | None
     lake.commit()
     return (
         stacked({entity: rows.select("*", "_metadata.file_path") for entity, rows in zip(ENTITIES, compacted)})
-        .groupBy("entity", "ingest_date")
+        .groupBy("entity", date_of("_ingested_at").alias("ingest_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.min("record_key").alias("min_key"),
@@ -118,9 +118,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _compact(lake: Lakehouse, entity: Entity) -> DataFrame:
     original = lake.read(entity.bronze_table)
-    # Rebalancing merges small dates and splits a large one over as many tasks and files as its size calls for.
-    by_date = original.withColumn("ingest_date", date_of("_ingested_at")).hint("rebalance", "ingest_date")
-    written = lake.replace(entity.bronze_table, by_date, partition_by=["ingest_date"])
+    written = lake.replace(entity.bronze_table, original, dated_by="_ingested_at", sort_by=[entity.link])
     expected, found = original.count(), written.count()
     if found != expected:
         raise RuntimeError(f"compacting {entity.bronze_table} wrote {found} rows instead of {expected}")

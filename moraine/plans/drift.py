@@ -15,7 +15,7 @@ from moraine.operators.ordering import number_rows
 from moraine.operators.validation import valid_events
 from moraine.operators.versions import drift_entries, shape_runs, version_events
 from moraine.plans.loading import advance_registry
-from moraine.sources.folders import stage
+from moraine.sources.folders import scratch_folder, stage
 from moraine.sources.lakehouse import Lakehouse
 
 
@@ -29,8 +29,9 @@ def event_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every drift since the stored registry, with the fields it added and dropped and a message."""
     stored = Lakehouse(spark, data_dir)
-    events = version_events(stored.read("event_files"), stored.read("schema_registry")).events
-    return Lakehouse(spark, data_dir, output_dir).publish("drift_log", drift_entries(events))
+    with scratch_folder(spark) as scratch:
+        events = version_events(stored.read("event_files"), stored.read("schema_registry"), scratch=scratch).events
+        return Lakehouse(spark, data_dir, output_dir).publish("drift_log", drift_entries(events))
 
 
 def registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,10 +45,11 @@ def registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def schema_version_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and publish the version history from the events alone, as after losing the registry."""
     lake = Lakehouse(spark, data_dir, output_dir)
-    history = shape_runs(version_events(lake.read("event_files")).events).selectExpr(
-        "* EXCEPT (before, after)", "after.valid_from AS valid_to", "after IS NULL AS is_current"
-    )
-    return lake.publish("schema_version_intervals", history)
+    with scratch_folder(spark) as scratch:
+        history = shape_runs(version_events(lake.read("event_files"), scratch=scratch).events).selectExpr(
+            "* EXCEPT (before, after)", "after.valid_from AS valid_to", "after IS NULL AS is_current"
+        )
+        return lake.publish("schema_version_intervals", history)
 
 
 def schema_shape_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

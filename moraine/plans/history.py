@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 
 from moraine.functions.shapes import names_where
 from moraine.functions.times import time_literal, utc_now
-from moraine.model import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Entity
+from moraine.model import CUSTOMERS, ENTITY_NAMES, ITEMS, ORDERS, PAYMENTS, Entity
 from moraine.operators.bronze import PAYLOAD_NAMES, stacked
-from moraine.operators.history import first_records, history_events, resolve_orders, serialized
+from moraine.operators.history import Events, first_records, history_events, resolve_orders, serialized
 from moraine.operators.joins import lookup, narrow, union_all
 from moraine.operators.silver import heal_items
 from moraine.plans.layers import load_and_publish
+from moraine.plans.loading import last_arrival, number_arrivals
 from moraine.session import run_together
 from moraine.sources.broker import TOPIC_PREFIX, write_topics
 from moraine.sources.exports import read_history
 from moraine.sources.folders import checkpoint, scratch_folder, stage
 from moraine.sources.lakehouse import Lakehouse
+from moraine.sources.landing import read_event_lines
+
+_EVENT_COLUMNS = (
+    *("entity", "record_key", "order_id", "customer_id", "customer_state", "customer_city", "order_status"),
+    *("price", "freight_value", "payment_type", "payment_installments"),
+)
 
 
 def history_to_event_files(
@@ -30,24 +37,61 @@ def history_to_event_files(
 ) -> DataFrame:
     """Normalise the history into the four event streams, write them as JSON lines, and return the events.
 
-    The files are published as ``history_events_<entity>``. Orders whose customer is unknown yield nothing and
-    are published as ``history_skipped_orders``.
+    The files are published as ``history_events_<entity>``, with a key's first record first. Orders whose customer
+    is unknown yield nothing and are published as ``history_skipped_orders``.
     """
-    lake = Lakehouse(spark, data_dir, output_dir)
+    events = _export(Lakehouse(spark, data_dir, output_dir), csv_dir, scratch=None)
+    return stacked(events).select(*_EVENT_COLUMNS)
+
+
+def history_export_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Export the history as event files, load these through to Gold, and list the Bronze rows that result.
+
+    The files go to ``<output_dir>/export``. ``deliveries`` counts this export's valid events of each key.
+    """
+    lake = Lakehouse(spark, None, output_dir)
+    export = Lakehouse(spark, data_dir, f"{lake.output_dir}/export")
+    with scratch_folder(spark) as scratch:
+        _export(export, csv_dir, scratch)
+    last_id = last_arrival(lake)
+    load_export(lake, export.output_dir)
+    valid = lake.read("file_ledger").where(f"arrival_id > {last_id}L AND outcome IN ('loaded', 'duplicate')")
+    deliveries = valid.groupBy("entity", "record_key").count()
+    rows = stacked(lake.bronze()).join(deliveries, ["entity", "record_key"], "left")
+    return rows.selectExpr(*_EVENT_COLUMNS, "coalesce(count, 0) AS deliveries")
+
+
+def load_export(lake: Lakehouse, export_dir: str) -> DataFrame:
+    """Load each line that :func:`history_to_event_files` wrote to a folder, and return the per-state Gold table.
+
+    A file that the lakehouse has loaded before is skipped; a later export has files of its own.
+    """
+    export = Lakehouse(lake.spark, None, export_dir)
+    lines = union_all(read_event_lines(lake.spark, export.folders(_event_table(name)), name) for name in ENTITY_NAMES)
+    return load_and_publish(lake, number_arrivals(lake, lines, ["file_name"], ["place", "file_name"]).drop("place"))
+
+
+def _export(lake: Lakehouse, csv_dir: str | None, scratch: str | None) -> Events:
     history = read_history(lake, csv_dir)
-    orders = stage(resolve_orders(history))
+    orders = stage(resolve_orders(history), scratch)
     events = history_events(history, orders)
+
+    def write(entity: Entity) -> None:
+        # Only items and payments can come again with other values, so only their order decides a first write.
+        rows = events[entity].orderBy("line_no") if entity in (ITEMS, PAYMENTS) else events[entity]
+        lake.replace(_event_table(entity.name), rows.select(*entity.field_names), file_format="json")
+
     skipped = orders.where("NOT is_kept").select("line_no", "order_id", "customer_id")
-    writes = [
-        partial(lake.replace, f"history_events_{entity.name}", rows.selectExpr(*entity.field_names), file_format="json")
-        for entity, rows in events.items()
-    ]
-    run_together(spark, [*writes, partial(lake.replace, "history_skipped_orders", skipped)])
+    writes = [partial(write, entity) for entity in events]
+    run_together(lake.spark, [*writes, partial(lake.replace, "history_skipped_orders", skipped)])
     lake.commit()
-    return stacked(events).selectExpr(
-        *("entity", "record_key", "order_id", "customer_id", "customer_state", "customer_city", "order_status"),
-        *("price", "freight_value", "payment_type", "payment_installments"),
-    )
+    return events
+
+
+def _event_table(entity_name: str) -> str:
+    return f"history_events_{entity_name}"
 
 
 def history_to_topic_messages(
@@ -77,18 +121,19 @@ def history_backfill_to_gold(
 ) -> DataFrame:
     """Build a new lakehouse in ``output_dir`` from the history alone, and return its per-state Gold table.
 
-    The events take the same way as landed files, so the same rules refuse and version them.
+    The events take the same way as landed files, so the same rules refuse and version them. A record is known
+    by its line, key and values, so a later export adds whatever it has that earlier ones did not.
     """
-    history = read_history(Lakehouse(spark, data_dir), csv_dir)
+    history, lake = read_history(Lakehouse(spark, data_dir), csv_dir), Lakehouse(spark, None, output_dir)
     with scratch_folder(spark) as scratch:
         files = serialized(history_events(history, stage(resolve_orders(history), scratch))).select(
-            F.col("line_no").alias("arrival_id"),
-            F.expr("entity || '_history.json' AS file_name"),
+            "line_no",
+            F.expr("concat_ws('_', entity, line_no || '-' || digest, record_key) || '.json' AS file_name"),
             time_literal(utc_now()).alias("landed_at"),
             F.lit("backfill").alias("producer"),
             "body",
         )
-        return load_and_publish(Lakehouse(spark, None, output_dir), files)
+        return load_and_publish(lake, number_arrivals(lake, files, ["file_name"], ["line_no", "file_name"]))
 
 
 def history_order_sample(

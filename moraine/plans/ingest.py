@@ -12,10 +12,9 @@ from moraine.operators.bronze import stacked
 from moraine.operators.events import files_of
 from moraine.operators.joins import lookup, narrow, union_all
 from moraine.operators.validation import check_files, dead_letters, valid_events
-from moraine.plans.loading import load_files, number_arrivals
+from moraine.plans.loading import load_files, unloaded_files
 from moraine.sources.folders import stage
 from moraine.sources.lakehouse import Lakehouse
-from moraine.sources.landing import read_json_folder
 
 
 def ingest_event_backlog(
@@ -30,7 +29,7 @@ def ingest_event_backlog(
     sizes = union_all(
         rows.selectExpr(f"'{entity.name}' AS entity", "count(*) AS stored") for entity, rows in lake.bronze().items()
     )
-    files = number_arrivals(lake, read_json_folder(spark, landing_dir)) if landing_dir else lake.read("event_files")
+    files = unloaded_files(lake, landing_dir) if landing_dir else lake.read("event_files")
     ledger = load_files(lake, files).ledger.where("outcome NOT IN ('ignored', 'unknown_entity')")
     lake.commit()
 

@@ -8,16 +8,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moraine.model import ENTITIES, ITEMS, LAYERS, MONEY_TOTAL, ORDERS, Entity
+from moraine.functions.money import money_total
+from moraine.model import ENTITIES, ITEMS, LAYERS, MONEY_TOTAL, ORDERS
 from moraine.operators import gold, silver
 from moraine.operators.joins import union_all
 from moraine.plans.gold import STATE_TABLE, TIER_TABLE
+from moraine.plans.impact import events_to_impact_report
+from moraine.plans.ingest import ingest_event_backlog
 from moraine.plans.loading import load_files
 from moraine.plans.silver import SILVER_TABLE, rebuild_silver
 from moraine.session import run_together
-from moraine.sources.folders import Location, stage
+from moraine.sources.folders import Location, checkpoint, stage
 from moraine.sources.lakehouse import Bronze, Lakehouse
 
+# The seven tables by name, with the column that holds their revenue.
+_REVENUE_COLUMNS = {
+    "bronze.orders": None,
+    "bronze.customers": None,
+    "bronze.items": "healed_price",
+    "bronze.payments": None,
+    "silver.cleaned_orders": "total_value",
+    "gold.state_revenue_features": "total_revenue",
+    "gold.loyalty_tier_metrics": "total_revenue",
+}
+
 # The totals that a reconciliation compares, and the measures that each of them has.
 _MEASURES = ("orders", "items", "revenue", "freight")
 _TOTALS = {
@@ -56,19 +70,72 @@ def create_lakehouse_layers(
 ) -> DataFrame:
     """Make all seven tables readable by name in Spark SQL, and count their columns and rows.
 
-    Bronze tables are created unless they exist and gain the keys they lack; Silver and Gold are views, so they
-    always show the current Bronze. The schemas are named ``<prefix>bronze`` and so on. A trial run, without
+    The Bronze tables are the very ones that loads into ``output_dir`` write to, and Silver and Gold are views over
+    them, so every load shows at once. The schemas are named ``<prefix>bronze`` and so on. A trial run, without
     ``output_dir``, gets a prefix of its own.
     """
-    lake = Lakehouse(spark, data_dir, output_dir)
+    prefix = _schema_prefix(prefix, output_dir)
+    _set_up_layers(Lakehouse(spark, data_dir, output_dir), prefix)
+
+    def describe(name: str) -> DataFrame:
+        layer, table_name = name.split(".")
+        table = spark.table(prefix + name)
+        return table.selectExpr(
+            f"'{layer}' AS layer",
+            f"'{table_name}' AS table_name",
+            f"{len(table.columns)} AS column_count",
+            "count(*) AS row_count",
+        )
+
+    return union_all(map(describe, _REVENUE_COLUMNS))
+
+
+def lakehouse_setup_load_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str | None = None
+) -> DataFrame:
+    """Set one lakehouse up, load the waiting files into it, and report what changed and what the drift reaches.
+
+    The three steps are jobs of their own: :func:`create_lakehouse_layers`, ``ingest_event_backlog`` and
+    ``events_to_impact_report``. Rows and revenue of the seven tables are read by name before and after the load.
+    """
+    lake, prefix = Lakehouse(spark, data_dir, output_dir), _schema_prefix(prefix, output_dir)
+    _set_up_layers(lake, prefix)
+    before = _sizes_by_name(spark, prefix, "before")
+    ingest_event_backlog(spark, data_dir, lake.output_dir)
+    after, impact = run_together(
+        spark,
+        [
+            partial(_sizes_by_name, spark, prefix, "after"),
+            partial(events_to_impact_report, spark, data_dir, lake.output_dir),
+        ],
+    )
+    versions = lake.reopened().read("schema_registry").selectExpr("'bronze.' || entity AS table_name", "version_no")
+    return (
+        impact.join(before.join(after, "table_name"), "table_name", "full")
+        .join(versions, "table_name", "left")
+        .selectExpr(
+            *("table_name", "coalesce(status_after, 'OK') AS status", "version_no"),
+            *("rows_before", "rows_after", "revenue_before", "revenue_after"),
+        )
+    )
+
+
+def _schema_prefix(prefix: str | None, output_dir: str | None) -> str:
     if prefix is None:
-        prefix = "" if output_dir else f"trial_{uuid.uuid4().hex[:12]}_"
+        return "" if output_dir else f"trial_{uuid.uuid4().hex[:12]}_"
     if not f"{prefix}bronze".isidentifier():
         raise ValueError(f"{prefix!r} cannot begin the name of a schema")
+    return prefix
+
+
+def _set_up_layers(lake: Lakehouse, prefix: str) -> None:
+    spark = lake.spark
     for layer in LAYERS:
         folder = Location(spark, f"{lake.output_dir}/catalog/{prefix}{layer}").uri()
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION {{folder}}", folder=folder)
-    run_together(spark, [partial(_fill_catalog_table, lake, entity, f"{prefix}bronze") for entity in ENTITIES])
+    names = {entity.bronze_table: f"{prefix}bronze.{entity.name}" for entity in ENTITIES}
+    run_together(spark, [partial(lake.expose, table, name) for table, name in names.items()])
+    lake.commit()
 
     views = {
         "silver.cleaned_orders": silver.cleaned_orders_sql(f"{prefix}bronze"),
@@ -78,23 +145,18 @@ def create_lakehouse_layers(
     for name, query in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {query}")
 
-    def describe(name: str) -> DataFrame:
-        layer, table_name = name.split(".")
-        table = spark.table(prefix + name)
-        return table.selectExpr(
-            f"'{layer}' AS layer",
-            f"'{table_name}' AS table_name",
-            f"{len(table.columns)} AS column_count",
-            "count(*) AS row_count",
-        )
 
-    return union_all(describe(name) for name in [*(f"bronze.{entity.name}" for entity in ENTITIES), *views])
+def _sizes_by_name(spark: SparkSession, prefix: str, when: str) -> DataFrame:
+    """The rows and revenue of each of the seven tables at this moment."""
 
+    def measure(name: str, revenue: str | None) -> DataFrame:
+        rows = spark.table(prefix + name)
+        total = money_total(revenue) if revenue else F.lit(None).cast(MONEY_TOTAL)
+        return (silver.heal_items(rows) if name == "bronze.items" else rows).select(
+            F.lit(name).alias("table_name"), F.count("*").alias(f"rows_{when}"), total.alias(f"revenue_{when}")
+        )
 
-def _fill_catalog_table(lake: Lakehouse, entity: Entity, schema: str) -> None:
-    name = f"{schema}.{entity.name}"
-    lake.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({entity.bronze_schema}) USING parquet")
-    lake.read(entity.bronze_table).join(lake.spark.table(name), entity.key.name, "left_anti").write.insertInto(name)
+    return checkpoint(union_all(measure(name, revenue) for name, revenue in _REVENUE_COLUMNS.items()))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

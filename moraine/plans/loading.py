@@ -14,17 +14,25 @@ from moraine.functions.times import time_literal, utc_now
 from moraine.model import ENTITIES, Entity, field_owners
 from moraine.operators import versions
 from moraine.operators.bronze import bronze_rows, first_writes
-from moraine.operators.events import route_files
-from moraine.operators.joins import without_keys
+from moraine.operators.events import files_of, route_files
+from moraine.operators.joins import union_all, without_keys
 from moraine.operators.ordering import arrival_block, first_per_key, number_rows
 from moraine.operators.validation import dead_letters, valid_events, validate
 from moraine.session import run_together
 from moraine.sources.folders import checkpoint, scratch_folder, stage
 from moraine.sources.lakehouse import Bronze, Lakehouse
+from moraine.sources.landing import list_folder, with_bodies
 
-# A backfill numbers each entity's events on their own, so the id alone does not identify a file.
+# Files of a folder and of a table are numbered separately, so the id alone does not identify a file.
 _FILE_IDENTITY = ("arrival_id", "file_name")
 
+# While the registry is ahead of the loads, this table holds it as it was after the last loaded file.
+_REGISTRY_AS_LOADED = "schema_registry_as_loaded"
+
+
+class ArrivalOrderError(ValueError):
+    """A file turned up after later arrivals were committed, whose versions and first writes it could have changed."""
+
 
 class Load(NamedTuple):
     """What one load added: a ledger entry per file, and the new rows of each Bronze table."""
@@ -38,11 +46,12 @@ def load_files(lake: Lakehouse, files: DataFrame, entities: Sequence[Entity] = E
 
     Each body is parsed once. New keys go to the Bronze tables, failed files to ``dead_letters``, drifts to
     ``drift_history``, every file's outcome to ``file_ledger``, and the last shapes to ``schema_registry``.
-    With fewer ``entities``, the files must be theirs alone.
+    With fewer ``entities``, the files must be theirs alone. A new file whose id is not above all loaded ones of
+    its entity raises :class:`ArrivalOrderError`.
     """
-    _claim_registry(lake, "loads")
     files = _not_listed(files, lake, "file_ledger")
-    registry, stored, loaded_at = lake.read("schema_registry"), lake.bronze(entities), _stamp_load(lake)
+    registry = lake.read(_REGISTRY_AS_LOADED if lake.has_written(_REGISTRY_AS_LOADED) else "schema_registry")
+    stored, loaded_at = lake.bronze(entities), _stamp_load(lake)
     checked = validate(route_files(files), entities).selectExpr(
         *("arrival_id", "file_name", "landed_at", "producer", "entity", "route", "schema_hash", "field_names"),
         *("reason", "field", "record_key", "_rescued_data", "IF(reason IS NULL, NULL, body) AS body"),
@@ -50,7 +59,13 @@ def load_files(lake: Lakehouse, files: DataFrame, entities: Sequence[Entity] = E
     )
 
     with scratch_folder(lake.spark) as scratch:
-        linked = stage(versions.link_in_blocks(checked, arrival_block(files)), scratch)
+        linked, _ = run_together(
+            lake.spark,
+            [
+                lambda: stage(versions.link_in_blocks(checked, arrival_block(files)), scratch),
+                lambda: _raise_marks(lake, files, ["loaded"]),
+            ],
+        )
         blocks, winners = run_together(
             lake.spark,
             [
@@ -63,7 +78,7 @@ def load_files(lake: Lakehouse, files: DataFrame, entities: Sequence[Entity] = E
 
         def append_bronze(entity: Entity) -> DataFrame:
             rows = bronze_rows(decided.where("is_loaded"), entity, loaded_at, F.col("version"))
-            return lake.append(entity.bronze_table, rows)
+            return lake.append(entity.bronze_table, rows, sort_by=[entity.link])
 
         ledger, _, _, _, *added = run_together(
             lake.spark,
@@ -71,7 +86,7 @@ def load_files(lake: Lakehouse, files: DataFrame, entities: Sequence[Entity] = E
                 lambda: lake.append("file_ledger", _ledger_entries(decided)),
                 lambda: lake.append("dead_letters", dead_letters(linked)),
                 lambda: lake.append("drift_history", versions.drift_entries(versioned)),
-                lambda: lake.replace("schema_registry", versions.updated_registry(registry, blocks)),
+                lambda: _save_loaded_registry(lake, versions.updated_registry(registry, blocks)),
                 *(partial(append_bronze, entity) for entity in entities),
             ],
         )
@@ -91,26 +106,49 @@ def new_rows(files: DataFrame, stored: Bronze, scratch: str) -> Bronze:
 
 
 def advance_registry(lake: Lakehouse, files: DataFrame) -> DataFrame:
-    """Update only the registry, from the files that ``versioned_files`` does not list yet. The caller commits."""
-    _claim_registry(lake, "registry-only jobs")
-    files = _not_listed(files, lake, "versioned_files")
+    """Update only the registry, from the files that are neither loaded nor versioned yet. The caller commits.
+
+    A later load gives these files the same versions again, and does not raise the registry a second time.
+    """
+    files = _not_listed(_not_listed(files, lake, "file_ledger"), lake, "versioned_files")
     registry = lake.read("schema_registry")
 
     def save_registry() -> DataFrame:
         blocks = versions.chain_blocks(versions.link_shapes(files), registry)
         return lake.replace("schema_registry", versions.updated_registry(registry, blocks))
 
-    list_files = partial(lake.append, "versioned_files", files.select(*_FILE_IDENTITY))
-    return run_together(lake.spark, [save_registry, list_files])[0]
+    steps = [
+        save_registry,
+        partial(lake.append, "versioned_files", files.select(*_FILE_IDENTITY)),
+        partial(_raise_marks, lake, files, ["versioned", "loaded"]),
+    ]
+    if not lake.has_written(_REGISTRY_AS_LOADED):
+        steps.append(partial(lake.replace, _REGISTRY_AS_LOADED, registry))
+    return run_together(lake.spark, steps)[0]
 
 
-def number_arrivals(lake: Lakehouse, files: DataFrame) -> DataFrame:
-    """Of a folder's files those not loaded yet, with ids that continue the ledger's, by landing time and name."""
-    ledger = lake.read("file_ledger")
-    last_id = ledger.agg(F.max("arrival_id")).first()[0] or 0
-    unseen = without_keys(files, ledger, ["file_name", "landed_at"])
-    numbered = number_rows(unseen, [], ["landed_at", "file_name"], "place")
-    return numbered.selectExpr(f"place + {last_id}L AS arrival_id", *files.columns)
+def unloaded_files(lake: Lakehouse, folder: str) -> DataFrame:
+    """The files of a landing folder that are not loaded yet, by landing time and name. Only their bodies are kept."""
+    identity = ["landed_at", "file_name"]
+    return checkpoint(with_bodies(number_arrivals(lake, list_folder(lake.spark, folder), identity, identity), folder))
+
+
+def number_arrivals(lake: Lakehouse, files: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The files whose ``identity`` columns the ledger lacks, with ids in ``order`` that continue the ledger's."""
+    unseen = without_keys(files, lake.read("file_ledger"), identity) if lake.has("file_ledger") else files
+    numbered = number_rows(unseen, [], order, "number")
+    return numbered.selectExpr(f"number + {last_arrival(lake)}L AS arrival_id", *files.columns)
+
+
+def last_arrival(lake: Lakehouse) -> int:
+    """The highest id in the ledger, or 0."""
+    return lake.read("file_ledger").agg(F.max("arrival_id")).first()[0] or 0
+
+
+def require_later(first_id: int | None, mark: int | None, what: str) -> None:
+    """Refuse arrivals that begin at or below the high-water mark of those already committed."""
+    if first_id is not None and mark is not None and first_id <= mark:
+        raise ArrivalOrderError(f"arrival {first_id} came after {what} had reached {mark}; send it with a higher id")
 
 
 def last_load_time(lake: Lakehouse) -> datetime:
@@ -150,9 +188,18 @@ def _ledger_entries(decided: DataFrame) -> DataFrame:
     )
 
 
-def _claim_registry(lake: Lakehouse, keeper: str) -> None:
-    """Loads and registry-only jobs remember different files as done; mixed, they would version some twice."""
-    current = lake.note("registry keeper")
-    if current not in (None, keeper):
-        raise ValueError(f"the registry in {lake.output_dir} is kept by {current}; {keeper} need another output folder")
-    lake.set_note("registry keeper", keeper)
+def _raise_marks(lake: Lakehouse, files: DataFrame, marks: Sequence[str]) -> None:
+    """Check each entity's files against its high-water marks, and move the first of these up to them."""
+    by_entity = files_of(files, ENTITIES).groupBy(F.substring_index("file_name", "_", 1))
+    for entity, first_id, last_id in by_entity.agg(F.min("arrival_id"), F.max("arrival_id")).collect():
+        for mark in marks:
+            require_later(first_id, lake.note(f"last {mark} arrival of {entity}"), f"the {mark} {entity}")
+        lake.set_note(f"last {marks[0]} arrival of {entity}", last_id)
+
+
+def _save_loaded_registry(lake: Lakehouse, as_loaded: DataFrame) -> None:
+    """Loads and registry-only jobs follow the same events, so the registry with the higher version is further."""
+    if lake.has_written(_REGISTRY_AS_LOADED):
+        both = union_all([lake.replace(_REGISTRY_AS_LOADED, as_loaded), lake.read("schema_registry")])
+        as_loaded = first_per_key(both, ["entity"], "struct(-coalesce(version_no, 0), is_changed)")
+    lake.replace("schema_registry", as_loaded)

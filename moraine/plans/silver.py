@@ -42,10 +42,15 @@ def silver_cleaned_orders(spark: SparkSession, data_dir: str, output_dir: str |
 
 def rebuild_silver(lake: Lakehouse) -> DataFrame:
     """Replace the Silver table with one over the current Bronze. The caller commits."""
-    lake.set_note(_BOOKMARK, last_load_time(lake).isoformat())
+    mark_silver_current(lake)
     return lake.replace(SILVER_TABLE, cleaned_orders(lake.bronze()))
 
 
+def mark_silver_current(lake: Lakehouse) -> None:
+    """Record that Silver, once committed, holds all loads so far."""
+    lake.set_note(_BOOKMARK, last_load_time(lake).isoformat())
+
+
 def silver_incremental_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert Silver with the waiting events, and return the orders that were inserted or updated.
 
@@ -63,7 +68,7 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str, output_dir: st
         recomputed = cleaned_orders(around(touched, enlarged(known, added)))
         old_rows = narrow(lake.read(SILVER_TABLE), touched, ["order_id"])
         changes = lake.upsert(SILVER_TABLE, _changes(old_rows, recomputed), ["order_id"])
-    lake.set_note(_BOOKMARK, last_load_time(lake).isoformat())
+    mark_silver_current(lake)
     lake.commit()
     return changes
 
@@ -111,12 +116,12 @@ def restored_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def order_item_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum the healed items of every order they name, also of orders that have not arrived and so are not in Silver."""
-    return item_totals(Lakehouse(spark, data_dir, output_dir).read(ITEMS.bronze_table))
+    return item_totals(Lakehouse(spark, data_dir, output_dir).read(ITEMS.bronze_table).dropna(subset="order_id"))
 
 
 def order_payment_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the payments of every order they name, arrived or not, to the type and installments that Silver shows."""
-    return payment_summary(Lakehouse(spark, data_dir, output_dir).read(PAYMENTS.bronze_table))
+    return payment_summary(Lakehouse(spark, data_dir, output_dir).read(PAYMENTS.bronze_table).dropna(subset="order_id"))
 
 
 def late_customer_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

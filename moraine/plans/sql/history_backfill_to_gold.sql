@@ -1,9 +1,5 @@
 WITH loaded AS (
-    FROM {{ history_events }}
-    WHERE length(record_key) <= 255
-        AND coalesce(greatest(length(customer_id), length(customer_city)), 0) <= 255
-        AND coalesce(greatest(length(order_status), length(customer_state), length(payment_type)), 0) <= 50
-    QUALIFY row_number() OVER (PARTITION BY entity, record_key ORDER BY line_no) = 1
+    FROM {{ loaded_history }}
 ), silver AS (
     SELECT (SELECT customer_state FROM loaded WHERE entity = 'customers' AND record_key = placed.customer_id)
         AS customer_state,

@@ -1,18 +1,12 @@
-"""Kafka as a source and sink of ``(topic, value)`` messages. Needs Spark's Kafka connector on the classpath."""
+"""Kafka as a sink of ``(topic, value)`` messages. Needs Spark's Kafka connector on the classpath."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 TOPIC_PREFIX = "shop_"
 
 
-def read_topics(spark: SparkSession, bootstrap_servers: str) -> DataFrame:
-    """All retained messages of the shop's topics."""
-    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-    return reader.option("subscribePattern", f"{TOPIC_PREFIX}.*").load().select("topic", "value")
-
-
 def write_topics(messages: DataFrame, bootstrap_servers: str) -> None:
     """Send messages at least once. Their ``record_key`` is the message key, so repeats share a partition."""
     keyed = messages.selectExpr("topic", "record_key AS key", "value")

@@ -32,6 +32,14 @@ class Location:
         matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The paths, relative to this folder, that match a glob pattern."""
+        matches = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return ["/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :]) for match in matches]
+
+    def modified_millis(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return stream.readAllBytes().decode()
@@ -91,8 +99,11 @@ def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute rows once into Parquet, under ``scratch`` or the shared folder, and read them back.
 
     Unlike after a checkpoint, later readers can skip columns and row groups, and joins are planned from the
-    true size.
+    true size. Without ``scratch`` the rows can back a lazy result: they are removed when the application ends.
     """
     path = new_scratch_path(rows.sparkSession, scratch)
     rows.write.parquet(path)
+    if scratch is None:
+        made_here = Location(rows.sparkSession, path)
+        made_here._system.deleteOnExit(made_here._path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,20 +7,23 @@ import uuid
 from collections.abc import Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moraine.functions.times import date_of
 from moraine.model import ENTITIES, INPUT_SCHEMAS, SCHEMAS, Entity
+from moraine.sources.catalog_table import CatalogTable
 from moraine.sources.folders import Location, new_scratch_path
 from moraine.sources.manifest import Manifest
 
 Bronze = dict[Entity, DataFrame]
 
-# To keep a stream's tables cheap to read, this many appends are merged into one folder, and this many sets of
-# upserts into the table.
-MAX_SMALL_WRITES = 32
+# The times by whose day a table can be partitioned, and the name of that partition column.
+DAY_COLUMNS = {"_ingested_at": "ingest_date", "emitted_at": "emit_date", "landed_at": "landing_date"}
 
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
@@ -33,7 +36,7 @@ class _Table:
     file_format: str = "parquet"
     extends_stored: bool = False
     folders: list[str] = field(default_factory=list)
-    unmerged_appends: int = 0
+    dated_by: str | None = None
     key: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
 
@@ -75,58 +78,83 @@ class Lakehouse:
         """Whether anything was ever written to the table in the output folder."""
         return name in self._manifest.entries
 
-    def folders(self, name: str) -> list[str]:
-        """Where the rows appended to or replacing a table lie, for readers outside this library."""
-        return self._paths(self._table(name).folders)
+    def folders(self, name: str, with_changes: bool = False) -> list[str]:
+        """Where the rows appended to or replacing a table lie, and on request its upserts."""
+        table = self._table(name)
+        return self._paths(table.folders + (table.change_sets if with_changes else []))
+
+    def written_tables(self) -> list[str]:
+        return [name for name in self._manifest.entries if not name.startswith("note: ")]
+
+    def read(self, name: str, days: Sequence[date | str] | None = None) -> DataFrame:
+        """A table with its declared schema. Input tables must exist; the lakehouse's own start out empty.
 
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared schema. Input tables must exist; the lakehouse's own start out empty."""
+        ``days`` limits the rows to some days of the time that the table is dated by, or else of their load time.
+        A dated table then reads only those days' partitions.
+        """
         table = self._table(name)
         if table is None:
             paths = [self.stored_path(name)] if name in INPUT_SCHEMAS else self._stored_paths(name)
-            return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
-        paths = (self._stored_paths(name) if table.extends_stored else []) + self._paths(table.folders)
-        rows = self.spark.read.load(paths, table.file_format, table.columns(), recursiveFileLookup=True)
-        return self._with_changes(rows, table) if table.change_sets else rows
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        elif table.dated_by:
+            day = DAY_COLUMNS[table.dated_by]
+            return _on_days(self._scan_dated(name, table, table.folders), F.col(day), days).drop(day)
+        else:
+            paths = (self._stored_paths(name) if table.extends_stored else []) + self._paths(table.folders)
+            rows = self.spark.read.load(paths, table.file_format, table.columns(), recursiveFileLookup=True)
+            rows = self._with_changes(rows, table) if table.change_sets else rows
+        return _on_days(rows, date_of("_ingested_at"), days)
 
     def bronze(self, entities: Sequence[Entity] = ENTITIES) -> Bronze:
         """The Bronze tables of some entities."""
         return {entity: self.read(entity.bronze_table) for entity in entities}
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as written."""
-        table = self._table(name) or _Table(rows.schema.json(), extends_stored=True)
-        folder = self._write(name, rows)
-        table.folders.append(folder)
-        table.unmerged_appends = (table.unmerged_appends + 1) % MAX_SMALL_WRITES
-        if table.unmerged_appends == 0:
-            recent = self._scan(table.folders[-MAX_SMALL_WRITES:], rows.schema)
-            table.folders[-MAX_SMALL_WRITES:] = [self._write(name, recent)]
-        self._manifest.entries[name] = asdict(table)
-        return self._scan([folder], rows.schema)
+    def append(self, name: str, rows: DataFrame, dated_by: str | None = None, sort_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, and return them as written.
+
+        A new table that is ``dated_by`` one of the :data:`DAY_COLUMNS` is partitioned by that day from then on.
+        Files are sorted by ``sort_by``, so that a search for a range of those values skips most of their rows.
+        """
+        table = self._table(name) or _Table(rows.schema.json(), extends_stored=not dated_by, dated_by=dated_by)
+        return self._add_folder(name, table, rows, sort_by)
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        dated_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
     ) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        folder = self._write(name, rows, partition_by, file_format)
-        schema = StructType([column for column in rows.schema if column.name not in partition_by])
-        self._manifest.entries[name] = asdict(_Table(schema.json(), file_format, folders=[folder]))
-        return self._scan([folder], rows.schema, file_format)
+        """Make ``rows`` the whole table, laid out as by :meth:`append`, and return them as written."""
+        return self._add_folder(name, _Table(rows.schema.json(), file_format, dated_by=dated_by), rows, sort_by)
+
+    def compact(self, name: str) -> bool:
+        """Merge a table's upserts into it, or else its appends into one folder. Returns whether there were any.
+
+        Stored rows and the first folder, which holds the bulk of a table that was ever replaced, stay as they are.
+        """
+        table = self._table(name)
+        if table.change_sets:
+            self.replace(name, self.read(name).hint("rebalance"), sort_by=table.key)
+        elif len(table.folders) > 2:
+            table.folders, appended = table.folders[:1], table.folders[1:]
+            self._add_folder(name, table, self._scan_folders(name, table, appended).hint("rebalance"), ())
+        else:
+            return False
+        return True
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Apply at most one change per key, and return the changes as written. Keys may hold nulls.
 
         A change whose optional column ``is_deleted`` is true removes its key. Only the changes are written
-        and readers merge them in, so a micro-batch costs what it changes rather than what the table holds.
+        and readers merge them in until :meth:`compact` is called, so no micro-batch ever rewrites the table.
         """
         schema = self.read(name).schema if self.has(name) else changes.drop("is_deleted").schema
         table = self._table(name) or _Table(schema.json(), extends_stored=True)
         table.key = list(key)
         table.change_sets.append(self._write(name, changes.withColumn("change_no", F.lit(len(table.change_sets)))))
         self._manifest.entries[name] = asdict(table)
-        if len(table.change_sets) == MAX_SMALL_WRITES:
-            self.replace(name, self.read(name))
         return self._scan(table.change_sets[-1:], changes.schema)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -135,21 +163,58 @@ class Lakehouse:
         self.commit()
         return written
 
-    def note(self, topic: str) -> str | None:
-        """A value that :meth:`set_note` left."""
+    def note(self, topic: str) -> Any:
+        """A value that :meth:`set_note` left, or none."""
         return self._manifest.entries.get(f"note: {topic}")
 
-    def set_note(self, topic: str, value: str) -> None:
-        """Leave a value that is committed together with the tables, such as how far a stream has come."""
+    def set_note(self, topic: str, value: Any) -> None:
+        """Leave a JSON value that is committed together with the tables, such as how far a stream has come."""
         self._manifest.entries[f"note: {topic}"] = value
 
     def commit(self) -> None:
-        """Publish all writes since the last commit at once."""
-        self._manifest.commit()
+        """Publish all writes since the last commit at once, and show them under the tables' catalog names."""
+        for name in self._manifest.commit():
+            if catalog_name := self.note(f"catalog name of {name}"):
+                self._catalog_table(name, catalog_name).point_at(self.folders(name))
+
+    def expose(self, name: str, catalog_name: str) -> None:
+        """Give a table a name in Spark SQL that follows every later commit. The caller commits.
+
+        A catalog table has a single root, so stored rows are copied into the output folder, once.
+        """
+        table = self._table(name)
+        if table is None or table.extends_stored:
+            self.replace(name, self.read(name))
+        self._catalog_table(name, catalog_name).create(SCHEMAS[name], self.folders(name))
+        self.set_note(f"catalog name of {name}", catalog_name)
+
+    def _catalog_table(self, name: str, catalog_name: str) -> CatalogTable:
+        return CatalogTable(self.spark, catalog_name, Location(self.spark, f"{self.output_dir}/{name}").uri())
+
+    def _add_folder(self, name: str, table: _Table, rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+        partition_by = [DAY_COLUMNS[table.dated_by]] if table.dated_by else []
+        for day in partition_by:
+            # Rebalancing merges small days and splits a large one over as many tasks and files as it calls for.
+            rows = rows.withColumn(day, date_of(table.dated_by)).hint("rebalance", day)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+        table.folders.append(self._write(name, rows, partition_by, table.file_format))
+        self._manifest.entries[name] = asdict(table)
+        return self._scan_folders(name, table, table.folders[-1:])
+
+    def _scan_folders(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
+        if table.dated_by:
+            return self._scan_dated(name, table, folders).drop(DAY_COLUMNS[table.dated_by])
+        return self._scan(folders, table.columns(), table.file_format)
+
+    def _scan_dated(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
+        schema = table.columns().add("write", "string").add(DAY_COLUMNS[table.dated_by], "date")
+        rows = self.spark.read.load(self._paths(folders), "parquet", schema, basePath=f"{self.output_dir}/{name}")
+        return rows.drop("write")
 
     def _table(self, name: str) -> _Table | None:
         entry = self._manifest.entries.get(name)
-        return _Table(**deepcopy(entry)) if entry else None
+        return _Table(**{key: deepcopy(entry[key]) for key in entry.keys() & _Table.__annotations__}) if entry else None
 
     def _scan(self, folders: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
         return self.spark.read.load(self._paths(folders), file_format, schema)
@@ -164,7 +229,8 @@ class Lakehouse:
     def _write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
+        # Spark reads the partitions of several writes as one table if the writes look like partitions too.
+        folder = f"{name}/{'write=' if partition_by else ''}{uuid.uuid4().hex}"
         writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
         writer.save(f"{self.output_dir}/{folder}", partitionBy=list(partition_by) or None)
         return folder
@@ -178,3 +244,7 @@ class Lakehouse:
         kept = latest.where("is_deleted IS NOT TRUE").drop("is_deleted", "change_no")
         same_key = [rows[column].eqNullSafe(changes[column]) for column in table.key]
         return rows.join(changes, same_key, "left_anti").unionByName(kept)
+
+
+def _on_days(rows: DataFrame, day: Column, days: Sequence[date | str] | None) -> DataFrame:
+    return rows if days is None else rows.where(day.isin([F.lit(str(wanted)).cast("date") for wanted in days]))

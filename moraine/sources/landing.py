@@ -2,49 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from moraine.model import SCHEMAS
 from moraine.sources.folders import Location
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def stream_event_files(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The ``event_files`` table as a stream. Its writer must add Parquet files in arrival order."""
+    """The ``event_files`` table as a stream, in the order in which its Parquet files were written."""
     if not Location(spark, path).is_folder():
         # Spark follows a single file only if a pattern names it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return _paced(spark, max_files_per_batch).schema(SCHEMAS["event_files"]).parquet(path)
+    reader = _stream_reader(spark).schema(SCHEMAS["event_files"])
+    return (reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader).parquet(path)
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that fires when files appear. Producers must move finished files in rather than write in place."""
+    return _stream_reader(spark).text(folder, wholetext=True, recursiveFileLookup=True)
 
 
-def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at the top level of a folder, as ``event_files`` rows that still lack their ``arrival_id``.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``landed_at`` of the files at the top level of a folder, empty ones too. No body is read.
 
-    Spark does not list files that are empty or whose name begins with a dot or an underscore.
+    Names that begin with a dot or an underscore are hidden, as everywhere in Spark.
     """
-    return _top_level_files(spark, spark.read, folder)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    millis = F.unix_millis("_metadata.file_modification_time").alias("millis")
+    listed = _top_level(files.select("_metadata.file_path", millis), folder)
 
+    # A scan passes over empty files, but they are in the listing that Spark holds.
+    paths = "\n".join(files.inputFiles())
+    everything = _top_level(spark.range(1).select(F.explode(F.split(F.lit(paths), "\n")).alias("file_path")), folder)
+    if empty := [name for (name,) in everything.join(listed, "file_name", "left_anti").collect()]:
+        times = [(Location(spark, f"{folder}/{name}").modified_millis(), name) for name in empty]
+        listed = listed.union(spark.createDataFrame(times, listed.schema))
+    return listed.selectExpr("file_name", f"{_EPOCH} + millis * INTERVAL 1 MILLISECOND AS landed_at")
 
-def stream_json_folder(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_json_folder` as a stream. Producers must move finished files in rather than write in place."""
-    return _top_level_files(spark, _paced(spark, max_files_per_batch), folder)
 
+def with_bodies(listed: DataFrame, folder: str) -> DataFrame:
+    """Add ``producer`` and ``body`` to rows of :func:`list_folder`. Files older than all of them are not opened."""
+    earliest = listed.agg(F.min(F.expr(f"CAST(landed_at - {_EPOCH} AS decimal(20, 6))"))).first()[0]
+    files = listed.sparkSession.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    recent = files.where(F.col("_metadata.file_modification_time") >= F.timestamp_seconds(F.lit(earliest)))
+    bodies = _top_level(recent.select("_metadata.file_path", "value"), folder)
+    return listed.join(bodies, "file_name", "left").selectExpr(
+        *listed.columns, "CAST(NULL AS string) AS producer", "coalesce(value, '') AS body"
+    )
 
-def _paced(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark passes over files that are a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
+def read_event_lines(spark: SparkSession, folders: Sequence[str], entity_name: str) -> DataFrame:
+    """Each line of one entity's many-record JSON files as an event file of its own.
 
-def _top_level_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    # A recursive listing keeps Spark from taking subfolders for partitions; their files are pruned unread.
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    depth = sum(1 for part in Location(spark, folder).uri().split("/") if part)
-    return files.where(F.size(F.split("_metadata.file_path", "/+")) == depth + 1).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_millis(_metadata.file_modification_time) * INTERVAL 1 MILLISECOND"
-        " AS landed_at",
-        "CAST(NULL AS string) AS producer",
+    The rows lack an ``arrival_id``; ``place`` orders them by part number and line.
+    """
+    part = r"try_cast(regexp_extract(_metadata.file_name, 'part-(\\d+)') AS bigint)"
+    return spark.read.text(list(folders)).selectExpr(
+        f"'{entity_name}_' || _metadata.file_name AS file_name",
+        f"{_EPOCH} + unix_millis(_metadata.file_modification_time) * INTERVAL 1 MILLISECOND AS landed_at",
+        "'export' AS producer",
         "value AS body",
+        f"array({part}, _metadata.file_block_start, monotonically_increasing_id()) AS place",
     )
+
+
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
+    # By default Spark passes over files that are a week older than the newest one it has seen.
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def _top_level(files: DataFrame, folder: str) -> DataFrame:
+    """The rows whose ``file_path`` lies directly in the folder, with a ``file_name`` in its place."""
+    # A recursive listing keeps Spark from taking subfolders for partitions; their files are pruned unread.
+    depth = sum(1 for part in Location(files.sparkSession, folder).uri().split("/") if part)
+    name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+    return files.where(F.size(F.split("file_path", "/+")) == depth + 1).withColumn("file_name", name).drop("file_path")

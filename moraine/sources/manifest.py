@@ -35,8 +35,8 @@ class Manifest:
         self._committed = self._newest()[1]
         self.entries = dict(self._committed)
 
-    def commit(self) -> None:
-        """Publish the changed entries. Other jobs may have published other entries in the meantime."""
+    def commit(self) -> list[str]:
+        """Publish the changed entries and return their names. Other jobs may have published others meanwhile."""
         changed = {name: entry for name, entry in self.entries.items() if entry != self._committed.get(name)}
         while changed:
             number, newest = self._newest()
@@ -45,7 +45,8 @@ class Manifest:
                 raise ConcurrentWriteError(f"another job changed {', '.join(clashes)} during this run")
             if self._file(number + 1).create_with(json.dumps(newest | changed, indent=1)):
                 self._committed = dict(self.entries)
-                return
+                break
+        return list(changed)
 
     def _newest(self) -> tuple[int, dict[str, Any]]:
         name = Location(self._spark, self._folder).last_name("*.json")

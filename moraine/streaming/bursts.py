@@ -13,7 +13,7 @@ from moraine.operators.silver import heal_item_events
 from moraine.operators.validation import valid_events
 from moraine.sources.folders import scratch_folder, stage
 from moraine.sources.lakehouse import Lakehouse
-from moraine.streaming.runner import Pace, append_unseen, follow, own_lakehouse
+from moraine.streaming.runner import Pace, append_unseen, days_between, follow, own_lakehouse
 
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
@@ -43,17 +43,19 @@ def _remember_items(lake: Lakehouse, files: DataFrame) -> DataFrame:
     items = heal_item_events(valid_events(files, [ITEMS])).select(
         "order_item_id", "arrival_id", "producer", "order_id", "emitted_at", "healed_price", "is_burst"
     )
-    return append_unseen(lake, "seen_items", items, ["order_item_id"])
+    return append_unseen(lake, "seen_items", items, ["order_item_id"], dated_by="emitted_at")
 
 
 def _update_windows(lake: Lakehouse, files: DataFrame) -> None:
     def in_windows(items: DataFrame) -> DataFrame:
         return items.withColumn("window_start", F.window("emitted_at", WINDOW_LENGTH, WINDOW_SLIDE)["start"])
 
-    touched = in_windows(_remember_items(lake, files)).select("window_start").distinct()
+    new, reach = _remember_items(lake, files), F.expr(f"INTERVAL {WINDOW_LENGTH}")
+    nearby = lake.read("seen_items", days_between(new, F.col("emitted_at") - reach, F.col("emitted_at") + reach))
+    touched = in_windows(new).select("window_start").distinct()
     is_burst = F.col("is_burst")
     windows = (
-        narrow(in_windows(lake.read("seen_items")), touched, ["window_start"])
+        narrow(in_windows(nearby), touched, ["window_start"])
         .groupBy("window_start")
         .agg(
             F.count("*").alias("item_count"),
@@ -82,7 +84,7 @@ def _update_episodes(lake: Lakehouse, files: DataFrame) -> None:
 
     with scratch_folder(lake.spark) as scratch:
         chained = stage(_with_episode_start(spans), scratch)
-        changed = _changed_episodes(chained, _burst_items(lake.read("seen_items")))
+        changed = _changed_episodes(lake, chained)
         absorbed = chained.where("NOT is_new AND first_at != episode_start").selectExpr(
             "producer", "first_at AS episode_start", "true AS is_deleted"
         )
@@ -95,16 +97,17 @@ def _burst_items(items: DataFrame) -> DataFrame:
     return flagged.selectExpr("*", f"struct(producer, {_slot('emitted_at')} AS slot) AS cell")
 
 
-def _changed_episodes(chained: DataFrame, burst_items: DataFrame) -> DataFrame:
-    cells = (
+def _changed_episodes(lake: Lakehouse, chained: DataFrame) -> DataFrame:
+    episodes = (
         chained.groupBy("producer", "episode_start")
         .agg(F.max("last_at").alias("episode_end"), F.bool_or("is_new").alias("is_changed"))
         .where("is_changed")
-        .selectExpr("*", f"explode(sequence({_slot('episode_start')}, {_slot('episode_end')})) AS slot")
-        .selectExpr("struct(producer, slot) AS cell", "episode_start", "episode_end")
     )
+    slots = episodes.selectExpr("*", f"explode(sequence({_slot('episode_start')}, {_slot('episode_end')})) AS slot")
+    cells = slots.selectExpr("struct(producer, slot) AS cell", "episode_start", "episode_end")
+    nearby = lake.read("seen_items", days_between(episodes, F.col("episode_start"), F.col("episode_end")))
     return (
-        lookup(burst_items, cells, ["cell"], "inner", salt_by="order_item_id")
+        lookup(_burst_items(nearby), cells, ["cell"], "inner", salt_by="order_item_id")
         .groupBy("producer", "episode_start", "episode_end")
         .agg(
             F.count("*").alias("item_count"),

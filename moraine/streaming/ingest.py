@@ -9,10 +9,10 @@ from moraine.functions.shapes import missing_names, undeclared_names
 from moraine.functions.times import minutes, slot_start
 from moraine.operators.sizing import spread
 from moraine.operators.validation import check_files
-from moraine.plans.loading import load_files, number_arrivals
+from moraine.plans.loading import load_files
 from moraine.sources.lakehouse import Lakehouse
-from moraine.sources.landing import stream_json_folder
-from moraine.streaming.runner import Pace, follow, landed_files, own_lakehouse
+from moraine.sources.landing import stream_event_files
+from moraine.streaming.runner import Pace, follow, follow_aggregate, own_lakehouse
 
 # A delivery counts as late if it lands more than this long after it was emitted.
 LATE_AFTER_MINUTES = 60
@@ -35,12 +35,7 @@ def ingest_event_stream(
     same way as a backlog, into the same tables: see :func:`moraine.plans.loading.load_files`.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
-    stream = stream_json_folder(spark, landing_dir, pace.max_files_per_batch) if landing_dir else None
-
-    def load_batch(current: Lakehouse, files: DataFrame) -> None:
-        load_files(current, number_arrivals(current, files) if landing_dir else files)
-
-    ledger = follow(lake, load_batch, pace, stream, checkpoint_dir).read("file_ledger")
+    ledger = follow(lake, load_files, pace, checkpoint_dir, landing_dir).read("file_ledger")
     return ledger.selectExpr(
         "arrival_id", "outcome", "IF(version IS NULL, NULL, entity) AS entity", "record_key", "version", "status"
     )
@@ -54,7 +49,8 @@ def stream_ingest_health(
     The running counts, four rows an hour, are small enough for Spark's own state store.
     """
     lake = own_lakehouse(spark, data_dir, output_dir, "ingest_health")
-    files = spread(landed_files(lake, pace), "arrival_id", sized_like=lake.read("event_files"))
+    landed = stream_event_files(spark, lake.stored_path("event_files"), pace.max_files_per_batch)
+    files = spread(landed, "arrival_id", sized_like=lake.read("event_files"))
     is_valid = F.isnull("reason")
     is_late = F.col("landed_at") > F.col("emitted_at") + minutes(LATE_AFTER_MINUTES)
     hours = (
@@ -73,4 +69,4 @@ def stream_ingest_health(
     def save_hours(current: Lakehouse, changed: DataFrame) -> None:
         current.upsert("ingest_health", changed, ["entity", "hour_start"])
 
-    return follow(lake, save_hours, pace, hours, state_partitions=HEALTH_STATE_PARTITIONS).read("ingest_health")
+    return follow_aggregate(lake, hours, save_hours, pace, HEALTH_STATE_PARTITIONS).read("ingest_health")

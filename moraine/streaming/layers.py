@@ -18,13 +18,15 @@ from moraine.operators.gold import STATE_COLUMNS, STATE_SOURCES, TIER_SOURCES, s
 from moraine.operators.joins import union_all
 from moraine.operators.silver import SILVER_COLUMNS, around, enriched_orders, touched_orders
 from moraine.plans.gold import STATE_TABLE, TIER_TABLE
-from moraine.plans.loading import load_files, new_rows
-from moraine.plans.silver import SILVER_TABLE
+from moraine.plans.loading import last_load_time, load_files, new_rows
+from moraine.plans.silver import SILVER_TABLE, mark_silver_current
 from moraine.session import run_together
 from moraine.sources.folders import scratch_folder, stage
 from moraine.sources.lakehouse import Bronze, Lakehouse
 from moraine.streaming.runner import Pace, follow, own_lakehouse
 
+_BOOKMARK = "last load in all layers"
+
 
 def stream_events_to_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -32,10 +34,11 @@ def stream_events_to_gold(
     """Run the whole lakehouse as one stream, and return the per-state Gold table.
 
     Each batch is versioned and loaded like a backlog, then carried into Silver and both Gold tables. All of
-    that is one commit, so readers never see the layers disagree.
+    that is one commit, so readers never see the layers disagree. The tables are those of the batch jobs; if one of
+    these has loaded files in between, the next batch builds the layers anew.
     """
-    lake = own_lakehouse(spark, data_dir, output_dir, "events_to_gold")
-    return follow(lake, _load_and_update_all, pace).read(STATE_TABLE)
+    lake = Lakehouse(spark, data_dir, output_dir)
+    return follow(lake, _load_and_update_all, pace, f"{lake.output_dir}/_checkpoint_of_layers").read(STATE_TABLE)
 
 
 def stream_silver_orders(
@@ -65,23 +68,35 @@ def stream_gold_state_features(
 class _Growth:
     """What one batch does to the Silver orders."""
 
-    def __init__(self, before: Bronze, added: Bronze, scratch: str):
+    def __init__(self, before: Bronze, added: Bronze, scratch: str, follows_last: bool = True):
+        self._follows_last = follows_last
         self._before = before
         self._added = added
         self._after = enlarged(before, added)
         self._scratch = scratch
 
+    def can_update(self, lake: Lakehouse, table: str) -> bool:
+        """Whether the table exists and holds exactly what was loaded before this batch."""
+        return self._follows_last and lake.has_written(table)
+
     @cached_property
     def all_orders(self) -> DataFrame:
         return enriched_orders(self._after)
 
     @cached_property
     def touched_before(self) -> DataFrame:
-        return enriched_orders(around(self._touched.where("NOT is_new"), self._before))
+        return enriched_orders(self._nearby | {ORDERS: self._touched.where("NOT is_new")})
 
     @cached_property
     def touched_now(self) -> DataFrame:
-        return stage(enriched_orders(around(self._touched, self._after)), self._scratch)
+        return stage(enriched_orders(enlarged(self._nearby, self._added) | {ORDERS: self._touched}), self._scratch)
+
+    @cached_property
+    def _nearby(self) -> Bronze:
+        """The stored customers, items and payments of the touched orders, picked out once for all their uses."""
+        linked = {entity: rows for entity, rows in around(self._touched, self._before).items() if entity != ORDERS}
+        picks = [partial(stage, rows, self._scratch) for rows in linked.values()]
+        return dict(zip(linked, run_together(self._touched.sparkSession, picks)))
 
     @cached_property
     def _touched(self) -> DataFrame:
@@ -94,25 +109,26 @@ def _grow_and_update(
     before = lake.bronze(entities)
     with scratch_folder(lake.spark) as scratch:
         fresh = new_rows(files, before, scratch)
-        added = run_together(
-            lake.spark, [partial(lake.append, entity.bronze_table, fresh[entity]) for entity in entities]
-        )
+        appends = [partial(lake.append, entity.bronze_table, fresh[entity], sort_by=[entity.link]) for entity in fresh]
+        added = run_together(lake.spark, appends)
         update(lake, _Growth(before, dict(zip(entities, added)), scratch))
 
 
 def _load_and_update_all(lake: Lakehouse, files: DataFrame) -> None:
-    before = lake.bronze()
+    before, follows_last = lake.bronze(), lake.note(_BOOKMARK) == last_load_time(lake).isoformat()
     with scratch_folder(lake.spark) as scratch:
-        growth = _Growth(before, load_files(lake, files).added, scratch)
+        growth = _Growth(before, load_files(lake, files).added, scratch, follows_last)
         _update_silver(lake, growth)
         # A first batch then builds Gold from the written Silver instead of joining Bronze again.
         growth.all_orders = lake.read(SILVER_TABLE)
         _update_states(lake, growth)
         _update_tiers(lake, growth)
+    lake.set_note(_BOOKMARK, last_load_time(lake).isoformat())
+    mark_silver_current(lake)
 
 
 def _update_silver(lake: Lakehouse, growth: _Growth) -> None:
-    if lake.has_written(SILVER_TABLE):
+    if growth.can_update(lake, SILVER_TABLE):
         lake.upsert(SILVER_TABLE, growth.touched_now.selectExpr(*SILVER_COLUMNS), ["order_id"])
     else:
         lake.replace(SILVER_TABLE, growth.all_orders.selectExpr(*SILVER_COLUMNS))
@@ -120,7 +136,7 @@ def _update_silver(lake: Lakehouse, growth: _Growth) -> None:
 
 def _update_tiers(lake: Lakehouse, growth: _Growth) -> None:
     """Take back what the touched orders contributed, and add what they contribute now."""
-    if not lake.has_written(TIER_TABLE):
+    if not growth.can_update(lake, TIER_TABLE):
         lake.replace(TIER_TABLE, tier_metrics(growth.all_orders))
         return
     taken_back = _negated(tier_metrics(growth.touched_before), "tier", ["order_count", "total_revenue"])
@@ -134,7 +150,7 @@ def _update_states(lake: Lakehouse, growth: _Growth) -> None:
 
     Orders only ever leave the null state, so the table ``stateless_orders`` keeps the times of its members.
     """
-    if not lake.has_written(STATE_TABLE):
+    if not growth.can_update(lake, STATE_TABLE):
         stateless = growth.all_orders.where("customer_state IS NULL").select("order_id", "event_timestamp")
         tables = {STATE_TABLE: state_features(growth.all_orders), "stateless_orders": stateless}
         run_together(lake.spark, [partial(lake.replace, name, rows) for name, rows in tables.items()])

@@ -10,7 +10,7 @@ from moraine.model import ORDERS, PAYMENTS
 from moraine.operators.joins import lookup, union_all
 from moraine.operators.validation import valid_events
 from moraine.sources.lakehouse import Lakehouse
-from moraine.streaming.runner import Pace, append_unseen, follow, own_lakehouse
+from moraine.streaming.runner import Pace, append_unseen, days_between, follow, own_lakehouse
 
 # A payment is in time if it lands at most this long before or after its order.
 MATCH_WITHIN_MINUTES = 60
@@ -31,14 +31,16 @@ def _update_matches(lake: Lakehouse, files: DataFrame) -> None:
     events = valid_events(files, [ORDERS, PAYMENTS]).select(
         "entity", "record_key", "arrival_id", "order_id", "landed_at", "payment_type"
     )
-    earlier = lake.read("seen_events") if lake.has("seen_events") else None
-    new = append_unseen(lake, "seen_events", events, ["entity", "record_key"])
+    earlier = lake.reopened()
+    new = append_unseen(lake, "seen_events", events, ["entity", "record_key"], dated_by="landed_at")
+    reach = minutes(MATCH_WITHIN_MINUTES)
+    days = days_between(new, F.col("landed_at") - reach, F.col("landed_at") + reach)
 
-    of_new_orders = _matches(new, lake.read("seen_events"))
+    of_new_orders = _matches(new, lake.read("seen_events", days))
     unpaid = _orders(new).join(of_new_orders.select("order_id").distinct(), "order_id", "left_anti")
     changes = [of_new_orders, unpaid]
-    if earlier is not None:
-        of_earlier_orders = _matches(earlier, new)
+    if earlier.has("seen_events"):
+        of_earlier_orders = _matches(earlier.read("seen_events", days), new)
         no_longer_unpaid = of_earlier_orders.selectExpr("order_id", "true AS is_deleted").distinct()
         changes += [of_earlier_orders, no_longer_unpaid]
     lake.upsert("order_payments", union_all(changes), ["order_id", "payment_id"])

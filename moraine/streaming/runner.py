@@ -1,25 +1,32 @@
-"""Running a stream so that each micro-batch changes the tables exactly once."""
+"""Running a stream so that each batch changes the tables exactly once, and in arrival order."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moraine.model import SCHEMAS
 from moraine.operators.joins import without_keys
 from moraine.operators.ordering import first_per_key
+from moraine.plans.loading import require_later, unloaded_files
 from moraine.session import overridden
+from moraine.sources.folders import scratch_folder, stage
 from moraine.sources.lakehouse import Lakehouse
-from moraine.sources.landing import stream_event_files
+from moraine.sources.landing import stream_event_files, watch_folder
+
+ApplyBatch = Callable[[Lakehouse, DataFrame], object]
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream runs. By default it takes all that has landed as one batch and then stops.
 
-    With an ``interval`` such as ``"1 minute"`` it goes on until it is stopped. ``max_files_per_batch`` limits
-    the files, Parquet or JSON, that one batch reads.
+    With an ``interval`` such as ``"1 minute"`` it goes on until it is stopped. ``max_files_per_batch`` cuts
+    what is waiting into batches with about as many rows as so many files, Parquet or JSON, hold.
     """
 
     interval: str | None = None
@@ -31,53 +38,128 @@ def own_lakehouse(spark: SparkSession, data_dir: str, output_dir: str | None, na
     return Lakehouse(spark, data_dir, output_dir and f"{output_dir}/streams/{name}")
 
 
-def landed_files(lake: Lakehouse, pace: Pace) -> DataFrame:
-    """The lakehouse's ``event_files`` as a stream."""
-    return stream_event_files(lake.spark, lake.stored_path("event_files"), pace.max_files_per_batch)
-
-
 def follow(
     lake: Lakehouse,
-    apply_batch: Callable[[Lakehouse, DataFrame], object],
+    apply_batch: ApplyBatch,
     pace: Pace,
-    stream: DataFrame | None = None,
     checkpoint_dir: str | None = None,
-    state_partitions: int | None = None,
+    landing_dir: str | None = None,
 ) -> Lakehouse:
-    """Feed a stream, by default the landed files, to ``apply_batch``, and return the lakehouse as it ends up.
+    """Feed ``event_files``, or the unloaded files of ``landing_dir``, to ``apply_batch`` by ascending ``arrival_id``.
 
-    What a batch writes is committed together with the batch's number. So a batch that Spark repeats after a
-    stop has either left no trace or is recognised and skipped.
+    A trigger takes all that is waiting, however its rows are spread over files, and cuts it into ranges of ids. Each
+    range is committed together with its last id. After a stop, that mark tells which ranges are done; a later
+    trigger that brings an id at or below it fails with ``ArrivalOrderError`` and changes nothing.
     """
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
+    def on_trigger(rows: DataFrame, topic: str, trigger: int) -> None:
         current = lake.reopened()
-        batch = f"{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
-        if current.note("last batch") != batch:
-            apply_batch(current, rows)
-            current.set_note("last batch", batch)
-            current.commit()
-
-    stream = landed_files(lake, pace) if stream is None else stream
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+        last_trigger, mark = current.note(topic) or (None, None)
+        files = unloaded_files(current, landing_dir).selectExpr("*", "file_name AS origin") if landing_dir else rows
+        first_id, ends = _arrival_ranges(files, pace)
+        if trigger != last_trigger:
+            require_later(first_id, mark, "the stream")
+        with scratch_folder(lake.spark) as scratch:
+            # Sorted once, a long backlog lets each of its batches skip the rows of the others.
+            files = stage(files.drop("origin").orderBy("arrival_id"), scratch) if ends[1:] else files.drop("origin")
+            for end in [end for end in ends if mark is None or end > mark]:
+                start = first_id if mark is None else mark + 1
+                apply_batch(current, files.where(F.col("arrival_id").between(start, end)))
+                current.set_note(topic, [trigger, end])
+                current.commit()
+                current, mark = lake.reopened(), end
+
+    if landing_dir:
+        stream = watch_folder(lake.spark, landing_dir)
+    else:
+        table = stream_event_files(lake.spark, lake.stored_path("event_files"))
+        stream = table.selectExpr("*", "_metadata.file_path AS origin")
+    topic = _run(lake, stream, on_trigger, pace, checkpoint_dir, {})
+    return _set_up(lake.reopened(), topic, apply_batch, SCHEMAS["event_files"])
+
+
+def follow_aggregate(
+    lake: Lakehouse, stream: DataFrame, apply_batch: ApplyBatch, pace: Pace, state_partitions: int
+) -> Lakehouse:
+    """Feed the changed rows of a streaming aggregate, which needs no order, to ``apply_batch``.
+
+    What a batch writes is committed together with its number. So a batch that Spark repeats after a stop has either
+    left no trace or is recognised.
+    """
+
+    def on_trigger(rows: DataFrame, topic: str, trigger: int) -> None:
+        current = lake.reopened()
+        if current.note(topic) == [trigger, None]:
+            # The state stores advance only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        apply_batch(current, rows)
+        current.set_note(topic, [trigger, None])
+        current.commit()
+
     # A stream copies the session's settings as it starts, and opens one state store per shuffle partition.
-    with overridden(lake.spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}):
+    topic = _run(lake, stream, on_trigger, pace, None, {"spark.sql.shuffle.partitions": str(state_partitions)})
+    return _set_up(lake.reopened(), topic, apply_batch, stream.schema.toDDL())
+
+
+def append_unseen(
+    lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str], dated_by: str | None = None
+) -> DataFrame:
+    """Append to a table the first row, in arrival order, of each key that it lacks; return those rows."""
+    firsts = first_per_key(rows, keys)
+    if not lake.has(name):
+        return lake.append(name, firsts, dated_by)
+    with scratch_folder(lake.spark) as scratch:
+        # Knowing the batch's true size, Spark can broadcast its keys and leave the table unshuffled.
+        return lake.append(name, without_keys(stage(firsts, scratch), lake.read(name), keys), dated_by)
+
+
+def days_between(rows: DataFrame, start: Column, end: Column) -> list[str]:
+    """The calendar days that any row's span of time touches, to read only those of a dated table."""
+    days = rows.select(F.explode(F.sequence(start.cast("date"), end.cast("date"))).alias("day")).distinct()
+    return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
+
+
+def _run(
+    lake: Lakehouse,
+    stream: DataFrame,
+    on_trigger: Callable[[DataFrame, str, int], None],
+    pace: Pace,
+    checkpoint_dir: str | None,
+    settings: dict[str, str],
+) -> str:
+    """Run a stream to its end, and return the topic of the note that holds its progress."""
+
+    def on_batch(rows: DataFrame, trigger: int) -> None:
+        on_trigger(rows, f"stream {lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", trigger)
+
+    timing = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**timing)
+    with overridden(lake.spark, settings):
         query = writer.start(checkpointLocation=checkpoint_dir or f"{lake.output_dir}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-    final = lake.reopened()
-    if final.note("last batch") is None:
-        # Nothing has landed yet; an empty batch still sets the tables up.
-        on_batch(lake.spark.createDataFrame([], stream.schema), -1)
-        return lake.reopened()
-    return final
-
-
-def append_unseen(lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append to a table the first row, in arrival order, of each key that it lacks; return those rows."""
-    firsts = first_per_key(rows, keys)
-    return lake.append(name, without_keys(firsts, lake.read(name), keys) if lake.has(name) else firsts)
+    return f"stream {query.id}"
+
+
+def _set_up(lake: Lakehouse, topic: str, apply_batch: ApplyBatch, schema: str) -> Lakehouse:
+    """If nothing has landed yet, an empty batch still sets the tables up."""
+    if lake.note(topic) is None:
+        apply_batch(lake, lake.spark.createDataFrame([], schema))
+        lake.set_note(topic, [-1, None])
+        lake.commit()
+    return lake
+
+
+def _arrival_ranges(files: DataFrame, pace: Pace) -> tuple[int | None, list[int]]:
+    """The least ``arrival_id`` and the last one of each batch. ``origin`` names the file that a row lies in."""
+    origins = F.count_distinct("origin") if pace.max_files_per_batch else F.lit(1)
+    first_id, last_id, count = files.agg(F.min("arrival_id"), F.max("arrival_id"), origins).first()
+    if first_id is None:
+        return None, []
+    batches = ceil(count / (pace.max_files_per_batch or 1))
+    shares = [place / batches for place in range(1, batches)]
+    cuts = files.agg(F.percentile_approx("arrival_id", shares)).first()[0] if shares else []
+    return first_id, sorted({*(min(cut, last_id) for cut in cuts), last_id})

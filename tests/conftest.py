@@ -39,13 +39,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the generated lakehouses."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A lakehouse with enough rows to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +57,9 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

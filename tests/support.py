@@ -78,13 +78,14 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
 
 
 class GrowingLakehouse:
-    """A copy of a data folder whose event files land in instalments, in arrival order."""
+    """A copy of a data folder whose event files land in instalments, by default in arrival order."""
 
-    def __init__(self, source_dir: str, folder: Path):
+    def __init__(self, source_dir: str, folder: Path, is_sorted: bool = True):
         self.data_dir = str(folder)
         self._landing = folder / "event_files.parquet"
         self._landing.mkdir(parents=True)
-        self._waiting = pq.read_table(f"{source_dir}/event_files.parquet").sort_by("arrival_id")
+        stored = pq.read_table(f"{source_dir}/event_files.parquet")
+        self._waiting = stored.sort_by("arrival_id") if is_sorted else stored
         self._instalments = 0
         for name in set(STORED_TABLES) - {"event_files"}:
             pq.write_table(pq.read_table(f"{source_dir}/{name}.parquet"), folder / f"{name}.parquet")

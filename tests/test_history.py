@@ -8,17 +8,20 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from moraine.model import ENTITIES, ITEMS, ORDERS, SCHEMAS
 from moraine.plans.history import (
     history_backfill_to_gold,
     history_order_sample,
     history_to_event_files,
     history_to_topic_messages,
+    load_export,
 )
 from moraine.session import overridden
 from moraine.sources.lakehouse import Lakehouse
 from tests.odd_rows import ODD_TABLES
-from tests.support import assert_matches_definition, assert_same_rows, query
+from tests.support import assert_matches_definition, assert_same_rows, query, write_tables
 
 DESCRIBED_ORDERS = """
     SELECT order_id, customer_id, order_status,
@@ -82,6 +85,33 @@ def test_a_second_backfill_adds_no_rows(spark, odd_dir, output_dir):
         assert_same_rows(first.reopened().read(name), first.read(name))
 
 
+@pytest.fixture
+def later_export(tmp_path) -> str:
+    """Other records on line numbers that the first export has used."""
+    return write_tables(
+        tmp_path / "later",
+        history_orders=[(ODD_TABLES["history_orders"][0][0], "new order", "new customer", "created")],
+        history_customers=[(1, "new customer", "ZZ", "vila")],
+    )
+
+
+def test_a_backfill_from_a_later_export_adds_its_new_keys(spark, odd_dir, later_export, output_dir):
+    before = history_backfill_to_gold(spark, odd_dir, output_dir).select("customer_state", "total_orders").collect()
+    after = history_backfill_to_gold(spark, later_export, output_dir)
+    assert_same_rows(after.select("customer_state", "total_orders"), [*before, ("ZZ", 1)])
+
+
+def test_exports_load_once_each_and_give_the_gold_of_a_backfill(spark, odd_dir, later_export, tmp_path, output_dir):
+    lake, export_dir = Lakehouse(spark, None, output_dir), str(tmp_path / "export")
+    history_to_event_files(spark, odd_dir, export_dir)
+    assert_matches_definition(load_export(lake, export_dir), "history_backfill_to_gold", odd_dir)
+    files = lake.read("file_ledger").count()
+    load_export(lake, export_dir)
+    history_to_event_files(spark, later_export, export_dir)
+    assert load_export(lake, export_dir).where("customer_state = 'ZZ'").count() == 1
+    assert lake.read("file_ledger").count() == files + 2 and lake.read("drift_history").isEmpty()
+
+
 def test_a_small_history_is_drawn_whole(spark, odd_dir):
     assert_same_rows(history_order_sample(spark, odd_dir).drop("draw_no"), query(odd_dir, DESCRIBED_ORDERS)[1])
 

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from moraine.sources import lakehouse
+from moraine.maintenance import compact_tables, unused_folders
 from moraine.sources.folders import scratch_folder, shared_dir, stage
 from moraine.sources.lakehouse import Lakehouse
 from moraine.sources.manifest import ConcurrentWriteError
@@ -45,16 +45,20 @@ def test_replacing_does_not_disturb_a_reader(spark, lake):
     assert (reader.count(), lake.read("numbers").count()) == (3, 5)
 
 
-def test_many_appends_are_merged(spark, lake, monkeypatch):
-    monkeypatch.setattr(lakehouse, "MAX_SMALL_WRITES", 2)
-    for number in range(5):
+def test_appends_are_merged_only_by_compaction(spark, lake):
+    for number in range(4):
         assert lake.append("numbers", spark.range(number, number + 1)).collect() == [(number,)]
-    assert len(lake.folders("numbers")) == 3
-    assert_same_rows(lake.read("numbers"), spark.range(5))
+    lake.commit()
+    written = lake.folders("numbers")
+    assert len(written) == 4
+
+    assert compact_tables(spark, lake.data_dir, lake.output_dir) == ["numbers"]
+    assert compact_tables(spark, lake.data_dir, lake.output_dir) == []
+    assert_same_rows(lake.reopened().read("numbers"), spark.range(4))
+    assert unused_folders(spark, lake.data_dir, lake.output_dir) == sorted(written[1:])
 
 
-def test_upserts_with_null_keys_deletions_and_a_rewrite(spark, lake, monkeypatch):
-    monkeypatch.setattr(lakehouse, "MAX_SMALL_WRITES", 3)
+def test_upserts_with_null_keys_deletions_and_a_rewrite(spark, lake):
     steps = [
         [("a", 1, False), (None, 1, False), ("b", 1, None)],
         [("a", None, True), (None, 2, False)],
@@ -64,6 +68,8 @@ def test_upserts_with_null_keys_deletions_and_a_rewrite(spark, lake, monkeypatch
     expected = {}
     for changes in steps:
         lake.upsert("counts", spark.createDataFrame(changes, "key string, count int, is_deleted boolean"), ["key"])
+        if changes is steps[2]:
+            assert lake.compact("counts")
         lake.commit()
         expected |= {key: count for key, count, _ in changes}
         assert_same_rows(lake.reopened().read("counts"), [entry for entry in expected.items() if entry[1]])

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from moraine.model import ENTITIES
 from moraine.plans.bronze import bronze_compaction, rescued_column_promotion
 from moraine.plans.impact import impact_map_nodes, map_nodes
 from moraine.plans.ingest import ingest_event_backlog
-from moraine.plans.layers import create_lakehouse_layers, events_to_gold_refresh, layer_reconciliation
+from moraine.plans.layers import (
+    create_lakehouse_layers,
+    events_to_gold_refresh,
+    lakehouse_setup_load_report,
+    layer_reconciliation,
+)
 from moraine.plans.silver import SILVER_TABLE, silver_cleaned_orders, silver_incremental_upsert
 from moraine.sources.lakehouse import Lakehouse
 from moraine.sources.metadata import read_script_folder, read_spark_catalog
@@ -28,6 +36,19 @@ def test_layers_are_readable_by_name_and_show_the_current_bronze(spark, odd_dir,
     assert spark.sql("SELECT total_revenue FROM gold.loyalty_tier_metrics WHERE tier = ''").first()[0] == Decimal(7)
 
 
+def test_loads_show_by_name_and_running_everything_again_changes_nothing(spark, odd_dir, tmp_path, output_dir):
+    first = lakehouse_setup_load_report(spark, odd_dir, output_dir, prefix="one_")
+    assert_matches_definition(spark.table("one_gold.state_revenue_features"), "events_to_gold_refresh", odd_dir)
+    bronze_compaction(spark, odd_dir, output_dir)
+
+    again = lakehouse_setup_load_report(spark, odd_dir, output_dir, prefix="one_")
+    assert_same_rows(again, first.select(*(name.replace("before", "after") for name in first.columns)))
+    report = Lakehouse(spark, None, output_dir).read("impact_report")
+    assert_matches_definition(report, "events_to_impact_report", odd_dir)
+    with pytest.raises(ValueError, match="another prefix"):
+        create_lakehouse_layers(spark, odd_dir, str(tmp_path / "other"), prefix="one_")
+
+
 def test_map_of_a_live_catalog_and_a_script_folder(spark, odd_dir, tmp_path, output_dir):
     create_lakehouse_layers(spark, odd_dir, output_dir, prefix="mapped_")
     (tmp_path / "sql").mkdir()
@@ -103,15 +124,18 @@ def test_reconciliation_notices_a_stale_silver(spark, odd_dir, output_dir):
     assert_same_rows(unbalanced.select("measure"), [("orders",)])
 
 
-def test_compaction_keeps_every_row_and_separates_dates(spark, odd_dir, output_dir):
+def test_compaction_keeps_every_row_and_separates_dates(spark, odd_dir, output_dir, capsys):
     stored = Lakehouse(spark, odd_dir).bronze()
     assert {row.file_count for row in bronze_compaction(spark, odd_dir, output_dir).collect()} == {1}
     lake = Lakehouse(spark, odd_dir, output_dir)
     for entity in ENTITIES:
         assert lake.read(entity.bronze_table).dtypes == stored[entity].dtypes
         assert_same_rows(lake.read(entity.bronze_table), stored[entity])
-    (folder,) = lake.folders("bronze_orders")
-    assert_same_rows(spark.read.parquet(f"{folder}/ingest_date=2025-03-22").select("order_id"), [("o3",), ("o4",)])
+    for tables in (Lakehouse(spark, odd_dir), lake):
+        one_day = tables.read("bronze_orders", days=["2025-03-22"]).select("order_id")
+        assert_same_rows(one_day, [("o3",), ("o4",)])
+    one_day.explain("formatted")
+    assert re.search(r"PartitionFilters: .*ingest_date#\d+ = 2025-03-22", capsys.readouterr().out)
 
 
 def test_promotion_loses_nothing(spark, odd_dir, output_dir):

@@ -11,7 +11,9 @@ from moraine.model import ENTITIES
 from moraine.plans.drift import event_schema_versions, registry_upsert
 from moraine.plans.events import event_rescued_values, event_routing, topic_deliveries
 from moraine.plans.ingest import bronze_orders_merge, event_dead_letters, ingest_event_backlog
+from moraine.plans.loading import ArrivalOrderError
 from moraine.sources.lakehouse import Lakehouse
+from moraine.sources.landing import list_folder, with_bodies
 from moraine.streaming.ingest import ingest_event_stream
 from tests.odd_rows import order
 from tests.support import GrowingLakehouse, assert_matches_definition, assert_same_rows, landed, query, write_tables
@@ -71,8 +73,22 @@ def test_registry_runs_continue_from_each_other(spark, odd_dir, tmp_path, output
         registry = registry_upsert(spark, source.data_dir, output_dir)
     assert_same_rows(registry.drop("is_changed"), registry_upsert(spark, odd_dir).drop("is_changed"))
 
-    with pytest.raises(ValueError, match="another output folder"):
-        ingest_event_backlog(spark, source.data_dir, output_dir)
+
+def test_loads_catch_up_with_a_registry_that_is_ahead(spark, odd_dir, tmp_path, output_dir):
+    ahead = registry_upsert(spark, odd_dir, output_dir).drop("is_changed")
+    source = GrowingLakehouse(odd_dir, tmp_path / "data")
+    for count in (27, None):
+        source.land(count)
+        outcomes = ingest_event_stream(spark, source.data_dir, output_dir)
+        assert_same_rows(Lakehouse(spark, None, output_dir).read("schema_registry").drop("is_changed"), ahead)
+    assert_matches_definition(outcomes, "ingest_event_stream", odd_dir)
+
+
+def test_a_file_below_the_loaded_ones_is_refused(spark, tmp_path, output_dir):
+    files = landed(("orders", order("a", "first")), ("orders", order("a", "second")))
+    bronze_orders_merge(spark, write_tables(tmp_path / "early", event_files=files[1:]), output_dir)
+    with pytest.raises(ArrivalOrderError, match="arrival 10 came after"):
+        bronze_orders_merge(spark, write_tables(tmp_path / "late", event_files=files), output_dir)
 
 
 @pytest.mark.parametrize("ingest", [ingest_event_backlog, ingest_event_stream])
@@ -90,6 +106,7 @@ def test_a_folder_of_json_files_is_loaded_once_in_landing_order(spark, tmp_path,
     drop("day=1/orders_c.json", json.dumps(order("c")), 2000)
     ingest(spark, str(tmp_path), output_dir, landing_dir=str(folder))
     drop("orders_d.json", '{"order_id": "d"}', 3000)
+    drop("orders_e é+%.json", "", 4000)
     ingest(spark, str(tmp_path), output_dir, landing_dir=str(folder))
 
     lake = Lakehouse(spark, None, output_dir)
@@ -101,8 +118,19 @@ def test_a_folder_of_json_files_is_loaded_once_in_landing_order(spark, tmp_path,
             (2, "orders_a.json", "duplicate", 1),
             (3, "orders_b.txt", "ignored", None),
             (4, "orders_d.json", "loaded", 2),
+            (5, "orders_e é+%.json", "unreadable", None),
         ],
     )
+    assert_same_rows(lake.read("dead_letters").select("arrival_id", "reason", "body"), [(5, "unreadable", "")])
+
+
+def test_old_bodies_are_not_opened(spark, tmp_path):
+    # Made up to fail if it is ever read: the name promises a compressed file.
+    for name, second in (("orders_old.json.gz", 1000), ("orders_new.json", 2000)):
+        (tmp_path / name).write_text("{}")
+        os.utime(tmp_path / name, (second, second))
+    new = list_folder(spark, str(tmp_path)).where("file_name = 'orders_new.json'")
+    assert with_bodies(new, str(tmp_path)).select("body").collect() == [("{}",)]
 
 
 def test_quarantine_keeps_the_bodies(spark, odd_dir, output_dir):

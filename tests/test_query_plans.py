@@ -7,12 +7,13 @@ import re
 import pytest
 
 from moraine.functions.json_values import parse_records
-from moraine.model import CUSTOMERS
+from moraine.model import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 from moraine.operators.gold import TIER_SOURCES, tier_metrics
-from moraine.operators.silver import cleaned_orders, enriched_orders
+from moraine.operators.silver import around, cleaned_orders, enriched_orders
 from moraine.operators.validation import valid_events
 from moraine.operators.versions import link_shapes
 from moraine.session import overridden
+from moraine.sources.folders import stage
 from moraine.sources.lakehouse import Lakehouse
 
 # The JVM does not compile longer methods, and runs them many times slower.
@@ -61,3 +62,13 @@ def test_gold_reads_only_the_columns_it_needs(lake, explain):
         "order_id:string,_rescued_data:string",
         "order_id:string,price:decimal(18,2),_rescued_data:string",
     ]
+
+
+def test_a_small_batch_picks_its_rows_by_pruned_scans_without_a_shuffle(spark, larger_sample_dir, capsys):
+    bronze = Lakehouse(spark, larger_sample_dir).bronze()
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        nearby = around(stage(bronze[ORDERS].dropna().limit(3)), bronze)
+        for entity in (CUSTOMERS, ITEMS, PAYMENTS):
+            nearby[entity].explain("formatted")
+            text = capsys.readouterr().out
+            assert f"GreaterThanOrEqual({entity.link}," in text and "hashpartitioning" not in text

@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moraine.jobs import find_jobs
+from moraine.plans.ingest import ingest_event_backlog
 from moraine.session import overridden
 from moraine.sources.lakehouse import Lakehouse
 from moraine.streaming.alerts import stream_drift_alerts, stream_new_field_alerts
-from moraine.streaming.bursts import stream_burst_episodes
+from moraine.streaming.bursts import stream_burst_episodes, stream_burst_windows
+from moraine.streaming.ingest import ingest_event_stream
 from moraine.streaming.layers import stream_events_to_gold, stream_gold_state_features
 from moraine.streaming.runner import Pace
 from tests.odd_rows import customer, item, order
@@ -35,8 +37,9 @@ def replays(request, spark, odd_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("replays")
 
     def replay(name: str) -> None:
-        # All streams share one output folder, as they may.
-        source, output_dir = GrowingLakehouse(odd_dir, folder / name), str(folder / "output")
+        # All streams share one output folder, as they may, but for one of the two that load Bronze there.
+        source = GrowingLakehouse(odd_dir, folder / name)
+        output_dir = str(folder / ("layers" if name == "stream_events_to_gold" else "output"))
         source.land(26)
         STREAMS[name](spark, source.data_dir, output_dir)
         source.land(19)
@@ -51,16 +54,65 @@ def test_instalments_and_a_restart_give_the_same_result(request, replays, name):
     replays[request.node].result()
 
 
+def test_an_unsorted_table_taken_file_by_file_gives_the_same_result(spark, sample_dir, tmp_path, output_dir):
+    source = GrowingLakehouse(sample_dir, tmp_path / "data", is_sorted=False)
+    for count in (300, None):
+        source.land(count)
+    outcomes = ingest_event_stream(spark, source.data_dir, output_dir, FILE_BY_FILE)
+    assert_matches_definition(outcomes, "ingest_event_stream", sample_dir)
+    assert len(Lakehouse(spark, None, output_dir).folders("file_ledger")) == 2
+
+
+def test_an_arrival_below_the_mark_stops_the_stream(spark, odd_dir, tmp_path, output_dir):
+    source = GrowingLakehouse(odd_dir, tmp_path / "data", is_sorted=False)
+    source.land(5)
+    stream_new_field_alerts(spark, source.data_dir, output_dir)
+    source.land()
+    with pytest.raises(StreamingQueryException, match="ArrivalOrderError"):
+        stream_new_field_alerts(spark, source.data_dir, output_dir)
+
+
+def test_a_stop_inside_a_backlog_resumes_at_the_mark(spark, odd_dir, tmp_path, output_dir, monkeypatch):
+    source, commit = GrowingLakehouse(odd_dir, tmp_path / "data", is_sorted=False), Lakehouse.commit
+    for count in (20, None):
+        source.land(count)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        broken.setattr(Lakehouse, "commit", lambda lake: commit(lake) or 1 / 0)
+        stream_drift_alerts(spark, source.data_dir, output_dir, FILE_BY_FILE)
+    assert_matches_definition(stream_drift_alerts(spark, source.data_dir, output_dir), "stream_drift_alerts", odd_dir)
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_a_batch_writes_only_the_windows_it_touches(spark, tmp_path, output_dir, broadcast_threshold):
+    items = (item(f"i{minute}", burst_flag=True, emitted_at=at(minute).isoformat()) for minute in (-1, 60, 3000, 1))
+    files = landed(*(("items", body) for body in items))
+    source = GrowingLakehouse(write_tables(tmp_path / "all", event_files=files), tmp_path / "data")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        for count in (3, 1):
+            source.land(count)
+            stream_burst_windows(spark, source.data_dir, output_dir)
+    changes = Lakehouse(spark, None, f"{output_dir}/streams/burst_windows").folders("burst_windows", with_changes=True)
+    assert_same_rows(spark.read.parquet(changes[-1]).select("window_start", "item_count"), [(at(-5), 2), (at(0), 1)])
+
+
+def test_the_layer_stream_takes_in_what_another_job_loaded(spark, odd_dir, tmp_path, output_dir):
+    source = GrowingLakehouse(odd_dir, tmp_path / "data")
+    for job, count in ((stream_events_to_gold, 10), (ingest_event_backlog, 30), (stream_events_to_gold, None)):
+        source.land(count)
+        result = job(spark, source.data_dir, output_dir)
+    assert_matches_definition(result, "stream_events_to_gold", odd_dir)
+
+
 def test_small_batches_against_large_tables(spark, larger_sample_dir, tmp_path, output_dir):
     source = GrowingLakehouse(larger_sample_dir, tmp_path / "data")
-    source.land(5000)
-    source.land(150)
     # The second batch is below this size and Bronze above it, so that rows are picked out ahead of the joins.
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        states = stream_events_to_gold(spark, source.data_dir, output_dir, FILE_BY_FILE)
+        for count in (5000, 150):
+            source.land(count)
+            states = stream_events_to_gold(spark, source.data_dir, output_dir)
     assert_matches_definition(states, "stream_events_to_gold", source.data_dir)
 
-    lake = Lakehouse(spark, None, f"{output_dir}/streams/events_to_gold")
+    lake = Lakehouse(spark, None, output_dir)
     assert_matches_definition(lake.read("silver_cleaned_orders"), "stream_silver_orders", source.data_dir)
     assert_matches_definition(lake.read("gold_loyalty_tier_metrics"), "stream_gold_loyalty_tiers", source.data_dir)
 
