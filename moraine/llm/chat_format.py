@@ -158,5 +158,6 @@ def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     for part in parts:
         turns.update(part["turns"].encode())
         loss.update(part["loss_text"].encode())
-        totals.update(n_turns=part["n_turns"], loss_chars=len(part["loss_text"]), formatted_chars=part["formatted_chars"])
+        totals.update(n_turns=part["n_turns"], formatted_chars=part["formatted_chars"])
+        totals.update(loss_chars=len(part["loss_text"]))
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}

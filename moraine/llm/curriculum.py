@@ -18,7 +18,7 @@ from moraine.sources.folders import checkpoint
 
 
 def ramp_schedule(shares: DataFrame) -> DataFrame:
-    """A schedule that starts as evenly as it can and tilts steadily, so that each ``source`` averages its ``weight``."""
+    """A schedule that starts as evenly as it can and tilts steadily; each ``source`` averages its ``weight``."""
     start = F.least(F.avg("weight").over(Window.partitionBy()), 2 * F.col("weight"))
     return shares.select("source", F.array(start, 2 * F.col("weight") - start).alias("weights"))
 

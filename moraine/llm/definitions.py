@@ -9,7 +9,8 @@ def _runs(table: str, key: str, words: str, longest: int) -> str:
     """A query for each word's ``place``, from 0, with the ``run`` of up to ``longest`` words that begins there."""
     return f"""
         SELECT {key}, n_words, place,
-            list(word) OVER (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {longest - 1} FOLLOWING) AS run
+            list(word) OVER (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {longest - 1} FOLLOWING)
+                AS run
         FROM (
             SELECT {key}, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place
             FROM (SELECT {key}, {words} AS words FROM {table})

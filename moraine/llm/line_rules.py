@@ -34,6 +34,7 @@ SMALL_PRINT = (
     "subscribe to our newsletter|follow us on|share (?:this )?on (?:facebook|twitter|linkedin)|click here to"
 )
 
+_LONE_MENU_ENTRY = rf"(?i)^[\s\p{{Punct}}]*(?:{MENU_ENTRIES})[\s\p{{Punct}}]*$"
 _WORD_MEASURES = pa.struct([(name, pa.int64()) for name in ("n_words", "word_chars", "n_repeat_words")])
 
 
@@ -64,7 +65,7 @@ def failed_rule(line: Column, limits: Limits = Limits()) -> Column:
     )
     return (
         F.when(~line.rlike(WORD), None)
-        .when(is_menu | is_short & line.rlike(rf"(?i)^[\s\p{{Punct}}]*(?:{MENU_ENTRIES})[\s\p{{Punct}}]*$"), "navigation")
+        .when(is_menu | is_short & line.rlike(_LONE_MENU_ENTRY), "navigation")
         .when(is_short & F.lower(line).rlike(SMALL_PRINT), "boilerplate")
         .when(is_noise | ~(line.endswith(".") | line.rlike(SENTENCE_END)), "punctuation")
     )

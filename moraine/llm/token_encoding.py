@@ -15,7 +15,9 @@ REMEMBERED_WORDS = 650_000
 LONGEST_REMEMBERED_BYTES = 32
 
 
-def encode_texts(tokenizer: Tokenizer, remembered: dict[bytes, bytes], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(
+    tokenizer: Tokenizer, remembered: dict[bytes, bytes], texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, without added special tokens, and how many each text has.
 
     ``remembered`` carries the ids of words from one call to the next.

@@ -32,7 +32,7 @@ def odd_texts() -> list[str | None]:
 
 def document_table(texts: Sequence[str | None], **columns: Sequence) -> pa.Table:
     """A ``documents`` table with ids from 0, in which the columns that are not given are null."""
-    kinds = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    kinds = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
     values = {"doc_id": range(len(texts)), "text": texts, **columns}
     return pa.table({name: pa.array(values.get(name, [None] * len(texts)), kind) for name, kind in kinds.items()})
 

@@ -9,7 +9,11 @@ from moraine.llm.chat_format import ChatFormat, conversation_digests, format_con
 from moraine.llm.chat_template import Node, TemplateError, compile_template, fold, parse
 
 TURNS = "conv_id long, turn long, role string, text string"
-MESSAGES = [{"role": "system", "text": " Be brief. "}, {"role": "user", "text": "Hi"}, {"role": "assistant", "text": "😀!"}]
+MESSAGES = [
+    {"role": "system", "text": " Be brief. "},
+    {"role": "user", "text": "Hi"},
+    {"role": "assistant", "text": "😀!"},
+]
 
 
 @pytest.mark.parametrize(

@@ -47,7 +47,8 @@ def test_spans_are_cut_and_coverage_decides(spark):
     item = prose(20, 1)
     texts = [f"😀 {prose(379)} {item.upper()} End", f"{prose(380)} {item}", " ".join(item.split()[:12]), None]
     found = by_id(find_overlap(documents(spark, texts), spark.createDataFrame([(7, item)], ITEMS)))
-    assert [row["clean_text"] for row in found.values()] == [f"😀 {prose(379)} . End", f"{prose(380)} .", texts[2], None]
+    cut = [f"😀 {prose(379)} . End", f"{prose(380)} .", *texts[2:]]
+    assert [row["clean_text"] for row in found.values()] == cut
     assert [row["contaminated"] for row in found.values()] == [False, True, False, False]
     assert (found[0]["longest_match"], found[0]["item_ids"], found[0]["found"]) == (20, ["7"], "extra")
 

@@ -14,7 +14,9 @@ NOTICES = {
     "the GNU Lesser General Public License": ["lgpl"],
     "the GNU General Public License, version 3.": ["gpl-3.0"],
     "GNU Affero General Public License v3.0": ["agpl-3.0"],
-    "GNU General Public License as published by\n * the Free Software Foundation; either version 2": ["gpl-2.0-or-later"],
+    "GNU General Public License as published by\n * the Free Software Foundation; either version 2": [
+        "gpl-2.0-or-later"
+    ],
     "SPDX-License-Identifier: LGPL-2.1": ["lgpl-2.1"],
     "Apache License, Version 2.0 or the MIT license": ["apache-2.0", "mit"],
     "# Permission is hereby granted, free of\n# charge, to any person obtaining a copy": ["mit"],

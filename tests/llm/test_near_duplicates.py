@@ -78,5 +78,6 @@ def test_empty_table(spark):
 
 def test_a_long_chain_is_one_component(spark, tmp_path):
     nodes = random.Random(0).sample(range(40), 40)
-    links = spark.createDataFrame([(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], "node long, component long")
+    pairs = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]
+    links = spark.createDataFrame(pairs, "node long, component long")
     assert sorted(connected_components(links, str(tmp_path)).collect()) == [(node, 0) for node in range(1, 40)]

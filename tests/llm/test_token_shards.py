@@ -27,7 +27,10 @@ def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
 
 
 @settings(deadline=None, max_examples=60)
-@given(strategies.integers(1, 1100) | strategies.sampled_from([64, 256]), strategies.sampled_from([1, 2, 5, 256, 70_000]))
+@given(
+    size=strategies.integers(1, 1100) | strategies.sampled_from([64, 256]),
+    alphabet=strategies.sampled_from([1, 2, 5, 256, 70_000]),
+)
 def test_the_matrix_answers_like_a_plain_array(size, alphabet):
     ids = np.random.default_rng(size).integers(alphabet, size=size).astype(np.uint32)
     stored = Shard(pa.array([7]), np.array([size]), WaveletMatrix.of(ids)).to_bytes()
