@@ -21,6 +21,9 @@ Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 # This share of a split group's members sits in a second block too, which ties the blocks of a close group together.
 BRIDGE_SHARE = 0.1
 
+# Links are far fewer and smaller than documents, so their rounds are sized by their own number, not by the cluster.
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame, scratch: str) -> DataFrame:
     """Each linked ``node`` with the least node it reaches as ``component``. Those least nodes have no row.
@@ -29,8 +32,10 @@ def connected_components(links: DataFrame, scratch: str) -> DataFrame:
     and then halves all chains, so the rounds grow with the logarithm of the longest chain and the links never grow.
     """
     links = stage(links.distinct(), scratch)
-    while not links.isEmpty():
-        least = stage(links.groupBy("node").agg(F.min("component").alias("least")), scratch)
+    tasks = ceil(links.count() / LINKS_PER_TASK)
+    is_settled = tasks == 0
+    while not is_settled:
+        least = stage(links.groupBy("node").agg(F.min("component").alias("least")).coalesce(tasks), scratch)
         handed = lookup(links, least, ["node"], "inner", salt_by="component").selectExpr(
             "IF(component = least, node, component) AS child", "least AS node", "component != least AS moved"
         )
@@ -38,10 +43,9 @@ def connected_components(links: DataFrame, scratch: str) -> DataFrame:
         halved = lookup(handed, least, ["node"], "left", salt_by="child", keyed_like=parents).selectExpr(
             "child AS node", "coalesce(least, node) AS component", "moved OR least IS NOT NULL AS moved"
         )
-        outcome = stage(halved.groupBy("node", "component").agg(F.bool_or("moved").alias("moved")), scratch)
-        links = outcome.drop("moved")
-        if outcome.where("moved").isEmpty():
-            break
+        merged = halved.groupBy("node", "component").agg(F.bool_or("moved").alias("moved"))
+        outcome = stage(merged.coalesce(tasks), scratch)
+        links, is_settled = outcome.drop("moved"), outcome.where("moved").isEmpty()
     return links
 
 
