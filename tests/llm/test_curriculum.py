@@ -60,7 +60,9 @@ def test_the_order_follows_the_schedule(spark, capsys):
             steps = np.linspace(0, point, 2001)
             demand = 200 * np.trapezoid(np.interp(steps, np.linspace(0, 1, len(weights)), weights), steps)
             assert sum(row.source == source and row.position <= point for row in rows) == pytest.approx(demand, abs=0.6)
-    ordered.explain()
+    # So few rows would be broadcast into a single partition, which needs no ranges.
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ordered.explain()
     plan = capsys.readouterr().out
     assert "rangepartitioning" in plan and not re.search("EvalPython|InPandas|InArrow", plan)
 
