@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moraine.operators.joins import grid_join, hot_keys, lookup, union_all
+from moraine.operators.joins import grid_join, hot_keys, lookup, union_all, without_keys
 from moraine.operators.sizing import is_small
 from moraine.sources.folders import checkpoint, scratch_folder, stage
 
@@ -156,7 +156,7 @@ def _propagate(
             if hops % HOPS_PER_CHECKPOINT:
                 continue
             if first_is_least and hops > HOPS_PER_CHECKPOINT:
-                latest = checkpoint(_not_among(front, state, [*keys, "node"]))
+                latest = checkpoint(_not_among(stage(front, scratch), state, [*keys, "node"]))
                 state = state.unionByName(latest)
             else:
                 known = state.selectExpr(*keys, "node", "value", "false")
@@ -169,6 +169,6 @@ def _propagate(
 
 
 def _not_among(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys, which may be null, no known row has."""
+    """The rows whose keys, which may be null, no known row has. Only known rows that may match are shuffled."""
     identity = f"struct({', '.join(keys)}) AS identity"
-    return rows.selectExpr("*", identity).join(known.selectExpr(identity), "identity", "left_anti").drop("identity")
+    return without_keys(rows.selectExpr("*", identity), known.selectExpr(identity), ["identity"]).drop("identity")

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-None of them hints a broadcast: Spark broadcasts a side only if its size is within the session's threshold.
+Spark broadcasts a side only if its size is within the session's threshold. The one hint is for a Bloom filter of
+fixed size, which keeps a huge table out of the shuffle when the other side is beyond that threshold.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moraine.operators.sizing import is_small, shuffle_width
 from moraine.operators.sketches import LEAST_SHARE, frequent_values
@@ -17,6 +19,11 @@ from moraine.operators.sketches import LEAST_SHARE, frequent_values
 # A hot key is cut into pieces of which a task gets about this many, to even out the luck of hashing.
 PIECES_PER_TASK = 4
 
+# A Bloom filter has at most this many 64-bit words, some 50 MB as a broadcast. With five million keys in it, about
+# one other key in a hundred passes. More keys let more pass, which costs time but never changes a result.
+BLOOM_WORDS = 2**20
+_BLOOM_BITS_PER_KEY = 4
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null."""
@@ -79,9 +86,26 @@ def lookup(
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``wanted``.
 
-    Ahead of an outer or anti join, this lets Spark broadcast a small batch's keys instead of shuffling a huge table.
+    Ahead of an outer or anti join, this spares a huge table the shuffle. Spark broadcasts a small batch's keys; of a
+    larger batch, only the rows that pass a Bloom filter of its keys go on to the join.
     """
-    return rows.join(wanted.select(*keys), list(keys), "left_semi")
+    wanted = wanted.select(*keys)
+    likely = rows if is_small(wanted) or is_small(rows) else _bloom_join(rows, wanted, "left_semi")
+    return likely.join(wanted, list(keys), "left_semi")
+
+
+def leave_out(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The many rows whose key is not among the fewer in ``unwanted``. Here null equals null.
+
+    If those keys are too many to broadcast, the rows are read twice, and only those that may match are shuffled.
+    """
+    unwanted = unwanted.select(*keys)
+    renamed = unwanted.toDF(*(f"_unwanted_{key}" for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in zip(keys, renamed.columns)]
+    if is_small(unwanted) or is_small(rows):
+        return rows.join(renamed, same_key, "left_anti")
+    cleared, doubtful = (_bloom_join(rows, unwanted, how) for how in ("left_anti", "left_semi"))
+    return cleared.unionByName(doubtful.join(renamed, same_key, "left_anti"))
 
 
 def without_keys(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,6 +113,19 @@ def without_keys(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(narrow(held.select(*keys), rows, keys), list(keys), "left_anti")
 
 
+def _bloom_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join rows, where they lie, with a Bloom filter in which each key sets a few bits of one word."""
+    # Equal numbers of different types have different hashes, so both sides are hashed in their common type.
+    common = rows.select(*keys.columns).union(keys).schema
+    digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+    word = F.pmod(F.shiftright(digest, 6 * _BLOOM_BITS_PER_KEY), F.lit(BLOOM_WORDS))
+    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BLOOM_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), single_bits)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+
+
 def _salted(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt_by: str, salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from moraine.functions.times import date_of
 from moraine.model import ENTITIES, INPUT_SCHEMAS, SCHEMAS, Entity
+from moraine.operators.joins import leave_out
 from moraine.sources.catalog_table import CatalogTable
 from moraine.sources.folders import Location, new_scratch_path
 from moraine.sources.manifest import Manifest
@@ -242,8 +243,7 @@ class Lakehouse:
             newest = F.max_by(F.struct(*changes.columns), "change_no").alias("newest")
             latest = changes.groupBy(*table.key).agg(newest).select("newest.*")
         kept = latest.where("is_deleted IS NOT TRUE").drop("is_deleted", "change_no")
-        same_key = [rows[column].eqNullSafe(changes[column]) for column in table.key]
-        return rows.join(changes, same_key, "left_anti").unionByName(kept)
+        return leave_out(rows, changes, table.key).unionByName(kept)
 
 
 def _on_days(rows: DataFrame, day: Column, days: Sequence[date | str] | None) -> DataFrame:
