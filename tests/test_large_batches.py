@@ -28,7 +28,8 @@ def no_broadcasts(spark):
 
 @pytest.fixture(scope="module")
 def items(spark):
-    return stage(spark.range(STORED).selectExpr("md5(string(id)) AS order_item_id", "md5(string(id DIV 2)) AS order_id"))
+    ids = ("md5(string(id)) AS order_item_id", "md5(string(id DIV 2)) AS order_id")
+    return stage(spark.range(STORED).selectExpr(*ids))
 
 
 def shuffled_rows(rows: DataFrame) -> int:
@@ -39,7 +40,8 @@ def shuffled_rows(rows: DataFrame) -> int:
     context.removeJobTag(tag)
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
-    stages = {number for job in core.statusTracker().getJobIdsForTag(tag) for number in tracker.getJobInfo(job).stageIds}
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
     return sum(core.statusStore().lastStageAttempt(number).shuffleWriteRecords() for number in stages)
 
 
