@@ -82,7 +82,7 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = MARKED_TURN
     """``conv_id``, ``part``, ``text`` and ``loss_spans`` from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Spans are ranges of characters, from 0 and without their ``end``. A conversation of more than ``max_turns`` turns
-    continues in further parts, which different tasks render, so no row or task has to hold all of it.
+    ``is_split``: it continues in further parts, which different tasks render, so no row or task holds all of it.
 
     Null roles and texts are empty. Null turns come last, equal turns are ordered by role and text, and repeated rows
     are all rendered. Rows without an id form one conversation. Other columns are ignored.
@@ -95,7 +95,8 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = MARKED_TURN
         F.sort_array(F.collect_list(message)),
         lambda entry: F.struct(*(chat_format.escape(entry[name]).alias(name) for name in ("role", "text"))),
     )
-    parts = _with_part(rows, message, max_turns).groupBy("chat.conv_id", "part").agg(escaped.alias("messages"))
+    placed = _with_part(rows, message, max_turns)
+    parts = placed.groupBy("chat.conv_id", "part", "is_split").agg(escaped.alias("messages"))
 
     def render_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,15 +121,20 @@ def conversation_digests(formatted: DataFrame, chat_format: ChatFormat = MARKED_
     """Counts and SHA-256 digests of what each conversation reads back as, to audit the output against its source.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn, and ``loss_sha256`` the text under the mask.
-    A digest is sequential by nature, so the parts of a conversation stream through one task, a batch at a time.
+    A conversation of one part is digested where it lies, and its text is not shuffled. A digest is sequential by
+    nature, so the parts of a split conversation stream through one task, a batch at a time.
     """
-    parts = read_back(formatted, chat_format).selectExpr(
+    turns = r"array_join(transform(messages, message -> message.role || '\n' || message.text || '\n'), '') AS turns"
+    recovered = read_back(formatted, chat_format).selectExpr("*", turns)
+    parts = recovered.selectExpr(
         "CAST(conv_id AS long)",
         "part",
         "size(messages) AS n_turns",
-        r"array_join(transform(messages, message -> message.role || '\n' || message.text || '\n'), '') AS turns",
-        "loss_text",
+        "sha2(turns, 256) AS turns_sha256",
+        "length(loss_text) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
         "length(text) AS formatted_chars",
+        "IF(is_split, struct(turns, loss_text), NULL) AS texts",
     )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(_digests, from_arrow_schema(_DIGEST))
@@ -137,12 +143,13 @@ def conversation_digests(formatted: DataFrame, chat_format: ChatFormat = MARKED_
 def _with_part(rows: DataFrame, order: Column, max_turns: int) -> DataFrame:
     """Only the turns of long conversations have to be numbered; all others are part 0."""
     long_chats = checkpoint(rows.groupBy("chat").count().where(F.col("count") > max_turns).select("chat"))
-    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    whole = rows.withColumns({"part": F.lit(0).cast("long"), "is_split": F.lit(False)})
     if long_chats.isEmpty():
         return whole
     short, long = (lookup(whole, long_chats, ["chat"], how, salt_by="turn, text") for how in ("left_anti", "left_semi"))
     numbered = number_rows(long, ["chat"], [order], "number")
-    return short.unionByName(numbered.withColumn("part", F.floor((F.col("number") - 1) / max_turns)).drop("number"))
+    split = numbered.withColumns({"part": F.floor((F.col("number") - 1) / max_turns), "is_split": F.lit(True)})
+    return short.unionByName(split.drop("number"))
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +163,9 @@ def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     totals = Counter()
     for part in parts:
-        turns.update(part["turns"].encode())
-        loss.update(part["loss_text"].encode())
-        totals.update(n_turns=part["n_turns"], formatted_chars=part["formatted_chars"])
-        totals.update(loss_chars=len(part["loss_text"]))
+        if part["texts"] is None:
+            return part
+        turns.update(part["texts"]["turns"].encode())
+        loss.update(part["texts"]["loss_text"].encode())
+        totals.update({name: part[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
