@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from array import array
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,9 @@ from moraine.llm.words import ranges, raw_bytes, sums_between
 REMEMBERED_WORDS = 650_000
 LONGEST_REMEMBERED_BYTES = 32
 
+# A call into the library costs about as much as encoding a word, so new words are encoded this many to a text.
+WORDS_PER_CALL = 256
+
 
 def encode_texts(
     tokenizer: Tokenizer, remembered: dict[bytes, bytes], texts: pa.Array
@@ -28,7 +33,7 @@ def encode_texts(
     distinct = words.dictionary.to_numpy(zero_copy_only=False)
     packed = list(map(remembered.get, distinct))
     new = [place for place, ids in enumerate(packed) if ids is None]
-    for place, word, ids in zip(new, distinct[new], _packed_ids(tokenizer, [word.decode() for word in distinct[new]])):
+    for place, word, ids in zip(new, distinct[new], _packed_words(tokenizer, distinct[new].tolist())):
         packed[place] = ids
         if len(remembered) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_BYTES:
             remembered[word] = ids
@@ -67,6 +72,35 @@ def _cut_before_blanks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]
     return words.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
+def _packed_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The ids of each word. Words that stay apart when they are joined are encoded together, and cut by length."""
+    texts, token_bytes = [word.decode() for word in words], _token_bytes(tokenizer)
+    if token_bytes is None:
+        return _packed_ids(tokenizer, texts)
+    stays_apart = [text[0] in " \n" and not text[-1].isspace() for text in texts]
+    joinable = list(compress(texts, stays_apart))
+    joined = ["".join(joinable[start : start + WORDS_PER_CALL]) for start in range(0, len(joinable), WORDS_PER_CALL)]
+    packed = b"".join(_packed_ids(tokenizer, joined))
+    word_ends = np.cumsum(np.fromiter(map(len, compress(words, stays_apart)), np.int64))
+    cuts = (4 * np.searchsorted(np.cumsum(token_bytes[np.frombuffer(packed, np.uint32)]), word_ends, "right")).tolist()
+    together = (packed[start:end] for start, end in zip([0, *cuts], cuts))
+    alone = iter(_packed_ids(tokenizer, [text for text, apart in zip(texts, stays_apart) if not apart]))
+    return [next(together if apart else alone) for apart in stays_apart]
+
+
+@lru_cache(maxsize=1)
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id of a byte-level tokenizer stands for, if its spelling tells that."""
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder().values()
+    marks = (getattr(tokenizer.model, name, True) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
+    has_all_bytes = all(map(vocabulary.__contains__, pre_tokenizers.ByteLevel.alphabet()))
+    if any(marks) or not has_all_bytes or any(token.lstrip or not token.content.isascii() for token in added):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
+
+
 def _packed_ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     # One text per call keeps the library from starting threads of its own beside Spark's tasks.
     encode = tokenizer.encode_batch_fast

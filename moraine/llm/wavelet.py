@@ -7,8 +7,13 @@ a token can be read, counted or located without unpacking the others.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
+# Tokens are reordered this many at a time, so that the positions worked out for them stay in the processor's cache.
+_RUN_TOKENS = 2**14
+
 
 class BitPlane:
     """Packed bits with rank in constant time: a count before every 256 bits, and one from there to every 64."""
@@ -56,6 +61,29 @@ class BitPlane:
         """Where positions that hold ``bit`` lie in the next plane."""
         return self.rank(bit, positions) + self.zeros * bit
 
+    def reordered(self, codes: np.ndarray) -> np.ndarray:
+        """Codes in the order of this plane, put in the order of the next."""
+        below = np.empty_like(codes)
+        for run, chosen, landing in self._moves():
+            below[landing] = codes[run].take(chosen)
+        return below
+
+    def restored(self, below: np.ndarray) -> np.ndarray:
+        """The inverse of :meth:`reordered`."""
+        codes = np.empty_like(below)
+        for run, chosen, landing in self._moves():
+            codes[run][chosen] = below[landing]
+        return codes
+
+    def _moves(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """For each run of tokens, where its zeros and then its ones lie, and where they land in the next plane."""
+        bits, landed = self.bits(), [0, self.zeros]
+        for start in range(0, self.size, _RUN_TOKENS):
+            run = slice(start, start + _RUN_TOKENS)
+            for bit, (chosen,) in enumerate([(~bits[run]).nonzero(), bits[run].nonzero()]):
+                yield run, chosen, slice(landed[bit], landed[bit] + len(chosen))
+                landed[bit] += len(chosen)
+
 
 class WaveletMatrix:
     """A sequence of fewer than 2^32 token ids. ``symbols`` lists the id of each code."""
@@ -76,10 +104,9 @@ class WaveletMatrix:
         code_of[symbols] = np.arange(len(symbols))
         codes, planes = code_of[ids], []
         for level in reversed(range(cls.planes_for(len(symbols)))):
-            bits = codes & (1 << level) != 0
-            planes.append(BitPlane.of(bits))
+            planes.append(BitPlane.of(codes & (1 << level) != 0))
             if level:
-                codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+                codes = planes[-1].reordered(codes)
         return cls(symbols, planes)
 
     def __len__(self) -> int:
@@ -109,10 +136,8 @@ class WaveletMatrix:
         """All ids, by undoing the reorderings from the last plane up."""
         codes = self.planes[-1].bits().astype(np.min_scalar_type(len(self.symbols)))
         for level, plane in enumerate(reversed(self.planes[:-1]), start=1):
-            bits, above = plane.bits(), np.empty_like(codes)
-            above[np.flatnonzero(~bits)] = codes[: plane.zeros]
-            above[np.flatnonzero(bits)] = codes[plane.zeros :] | (1 << level)
-            codes = above
+            codes[plane.zeros :] |= 1 << level
+            codes = plane.restored(codes)
         return self.symbols[codes]
 
     def _path(self, token_id: int) -> list[tuple[BitPlane, bool]]:

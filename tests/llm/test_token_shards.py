@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 import zstandard
 from hypothesis import given, settings, strategies
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from moraine.llm import jobs
 from moraine.llm.tables import TOKENIZER_FILE, tokenizer_path
@@ -42,6 +42,12 @@ def test_the_matrix_answers_like_a_plain_array(size, alphabet):
         assert matrix.count(token_id, size // 3, size // 2) == np.sum(ids[size // 3 : size // 2] == token_id)
 
 
+def test_a_long_skewed_sequence_reads_back():
+    ids = (np.random.default_rng(0).zipf(1.2, 100_003) % 50_000).astype(np.uint32)
+    matrix = WaveletMatrix.of(ids)
+    assert matrix.to_array().tolist() == matrix.access(np.arange(len(ids))).tolist() == ids.tolist()
+
+
 def test_a_damaged_file_is_refused():
     stored = Shard(pa.array([7]), np.array([3]), WaveletMatrix.of(np.array([5, 6, 2]))).to_bytes()
     with pytest.raises(ValueError):
@@ -62,6 +68,14 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
         assert found == [plain_ids(tokenizer, text) for text in texts]
 
 
+@pytest.mark.parametrize("added", [AddedToken("<mark>"), AddedToken("<mark>", lstrip=True), AddedToken("«mark»")])
+def test_added_tokens_keep_their_place_among_many_new_words(added):
+    tokenizer, texts = load_tokenizer(), [f"{prose(400, seed)} {added.content} a{added.content}b" for seed in range(3)]
+    tokenizer.add_tokens([added])
+    ids, lengths = encode_texts(tokenizer, {}, pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == [plain_ids(tokenizer, t) for t in texts]
+
+
 def test_odd_documents_round_trip_and_can_be_searched(spark, tmp_path):
     tokenizer, texts = load_tokenizer(), [*odd_texts(), *(prose(30, seed) for seed in range(20))]
     doc_ids = [None, -5, 0, 1, 2, 2, *range(3, len(texts) - 3)]
