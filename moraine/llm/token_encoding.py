@@ -1,111 +1,146 @@
-"""Texts to token ids with the ``tokenizers`` library, encoding each distinct word only once where that is exact."""
+"""Texts to token ids with the ``tokenizers`` library, remembering the ids of words where that is exact."""
 
 from __future__ import annotations
 
 from array import array
-from functools import lru_cache
-from itertools import compress
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, pre_tokenizers
 
-from moraine.llm.words import ranges, raw_bytes, sums_between
+from moraine.llm.words import combine, ranges, raw_bytes, sums_between
 
-# A worker remembers the ids of this many words, in about 100 MB. Frequent words are met first, so none is evicted.
-REMEMBERED_WORDS = 650_000
-LONGEST_REMEMBERED_BYTES = 32
+# An encoder remembers words of fewer bytes and no more ids than these, in a table of 120 MB.
+WORD_SLOTS = 2**21
+SLOT_BYTES = 24
+SLOT_IDS = 8
 
 # A call into the library costs about as much as encoding a word, so new words are encoded this many to a text.
 WORDS_PER_CALL = 256
 
 
-def encode_texts(
-    tokenizer: Tokenizer, remembered: dict[bytes, bytes], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, without added special tokens, and how many each text has.
+class TextEncoder:
+    """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    ``remembered`` carries the ids of words from one call to the next.
+    With byte-level BPE, only words that it does not remember go to the library. A word's hash picks its slot, where it
+    replaces the word before it; the slot holds the word itself, so a collision costs time but never changes an id.
     """
-    if not _encodes_words_alone(tokenizer):
-        return _unpacked(_packed_ids(tokenizer, texts.to_pylist()))
-    words, bounds = _cut_before_blanks(texts)
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    packed = list(map(remembered.get, distinct))
-    new = [place for place, ids in enumerate(packed) if ids is None]
-    for place, word, ids in zip(new, distinct[new], _packed_words(tokenizer, distinct[new].tolist())):
-        packed[place] = ids
-        if len(remembered) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_BYTES:
-            remembered[word] = ids
-    ids, counts = _unpacked(packed)
-    codes = words.indices.to_numpy()
-    lengths = counts[codes]
-    return ids[ranges((np.cumsum(counts) - counts)[codes], lengths)], sums_between(lengths, bounds)
+
+    def __init__(self, tokenizer: Tokenizer, slots: int = WORD_SLOTS):
+        self._tokenizer = tokenizer
+        self._token_bytes = _token_bytes(tokenizer) if _encodes_words_alone(tokenizer) else None
+        self._keys = np.zeros((slots, SLOT_BYTES // 8), np.uint64)
+        self._ids = np.zeros((slots, SLOT_IDS), np.uint32)
+        self._counts = np.zeros(slots, np.uint8)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some non-null texts end to end, and how many each text has."""
+        if self._token_bytes is None:
+            return self._encode_each(texts.to_pylist())
+        words, bounds = _cut_before_blanks(texts)
+        ids, starts, counts = self._look_up(words.dictionary)
+        codes = words.indices.to_numpy()
+        lengths = counts.take(codes)
+        return ids.take(ranges(starts.take(codes), lengths)), sums_between(lengths, bounds)
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and for each of some distinct words where its own start in it and how many they are."""
+        keys, fits = _keys_of(words)
+        slots = (reduce(combine, keys.T) % np.uint64(len(self._counts))).astype(np.int64)
+        new = np.flatnonzero(reduce(np.bitwise_or, (self._keys.take(slots, axis=0) ^ keys).T))
+        new_ids, new_counts, order = self._encode_words(words.take(new))
+        new = new[order]
+
+        ids = np.concatenate([self._ids.take(slots, axis=0).ravel(), new_ids])
+        starts, counts = SLOT_IDS * np.arange(len(words)), self._counts.take(slots).astype(np.int64)
+        starts[new], counts[new] = SLOT_IDS * len(words) + np.cumsum(new_counts) - new_counts, new_counts
+
+        short = new[fits[new] & (new_counts <= SLOT_IDS)]
+        taken, first = np.unique(slots[short], return_index=True)
+        kept = short[first]
+        self._keys[taken], self._counts[taken] = keys[kept], counts[kept]
+        self._ids[taken] = ids.take(starts[kept, None] + np.arange(SLOT_IDS), mode="clip")
+        return ids, starts, counts
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some words end to end, how many each has, and the order in which the words were taken.
+
+        Words that stay apart when they are joined are encoded together, and their ids are cut by length.
+        """
+        data, offsets = raw_bytes(words)
+        octets = np.frombuffer(data, np.uint8)
+        stays_apart = _is_blank(octets[offsets[:-1]]) & _follows_visible(octets, offsets[1:])
+        lone_ids, lone_counts = self._encode_each(words.filter(~stays_apart).to_pylist())
+
+        data, offsets = raw_bytes(words.filter(stays_apart))
+        cuts = [*offsets[::WORDS_PER_CALL], len(data)]
+        ids, _ = self._encode_each([data[start:end].decode() for start, end in pairwise(cuts)])
+        counts = np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right"))
+        return np.r_[lone_ids, ids], np.r_[lone_counts, counts], np.argsort(stays_apart, kind="stable")
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # One text per call keeps the library from starting threads of its own beside Spark's tasks.
+        encode = self._tokenizer.encode_batch_fast
+        packed = [array("I", encode([text], add_special_tokens=False)[0].ids) for text in texts]
+        return np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64, len(packed))
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether no token reaches from a visible character into the white space after it, as in byte-level BPE."""
-    splitter = tokenizer.pre_tokenizer
+    """Whether tokens spell out their bytes, and none reaches from a visible character into the white space after it."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not getattr(tokenizer.model, "dropout", None)
-        and not any(token.rstrip or " " in token.content or "\n" in token.content for token in added)
+        and not any(getattr(model, name, 1) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and None not in map(model.token_to_id, splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or " " in token.content or "\n" in token.content for token in added)
+        and all(token.content.isascii() for token in added)
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level token has one character per byte."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
+
+
 def _cut_before_blanks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut before each space or newline that follows a visible character, and the bounds between texts."""
     data, offsets = raw_bytes(texts)
     octets = np.frombuffer(data, np.uint8)
-    blanks = 1 + np.flatnonzero(((octets[1:] == 0x20) | (octets[1:] == 0x0A)) & (octets[:-1] > 0x20))
-    # White space beyond ASCII has two bytes that begin with C2, or three that begin with E1, E2 or E3.
-    second_last, third_last = octets.take(blanks - 2, mode="clip"), octets.take(blanks - 3, mode="clip")
+    blanks = 1 + np.flatnonzero(_is_blank(octets[1:]))
     is_cut = np.zeros(len(octets) + 1, bool)
-    is_cut[blanks[(second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]] = True
+    is_cut[blanks] = _follows_visible(octets, blanks)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def _packed_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """The ids of each word. Words that stay apart when they are joined are encoded together, and cut by length."""
-    texts, token_bytes = [word.decode() for word in words], _token_bytes(tokenizer)
-    if token_bytes is None:
-        return _packed_ids(tokenizer, texts)
-    stays_apart = [text[0] in " \n" and not text[-1].isspace() for text in texts]
-    joinable = list(compress(texts, stays_apart))
-    joined = ["".join(joinable[start : start + WORDS_PER_CALL]) for start in range(0, len(joinable), WORDS_PER_CALL)]
-    packed = b"".join(_packed_ids(tokenizer, joined))
-    word_ends = np.cumsum(np.fromiter(map(len, compress(words, stays_apart)), np.int64))
-    cuts = (4 * np.searchsorted(np.cumsum(token_bytes[np.frombuffer(packed, np.uint32)]), word_ends, "right")).tolist()
-    together = (packed[start:end] for start, end in zip([0, *cuts], cuts))
-    alone = iter(_packed_ids(tokenizer, [text for text, apart in zip(texts, stays_apart) if not apart]))
-    return [next(together if apart else alone) for apart in stays_apart]
-
-
-@lru_cache(maxsize=1)
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
-    """How many bytes of text each id of a byte-level tokenizer stands for, if its spelling tells that."""
-    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder().values()
-    marks = (getattr(tokenizer.model, name, True) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
-    has_all_bytes = all(map(vocabulary.__contains__, pre_tokenizers.ByteLevel.alphabet()))
-    if any(marks) or not has_all_bytes or any(token.lstrip or not token.content.isascii() for token in added):
-        return None
-    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-    return lengths
+def _is_blank(octets: np.ndarray) -> np.ndarray:
+    return (octets == 0x20) | (octets == 0x0A)
 
 
-def _packed_ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    # One text per call keeps the library from starting threads of its own beside Spark's tasks.
-    encode = tokenizer.encode_batch_fast
-    return [array("I", encode([text], add_special_tokens=False)[0].ids).tobytes() for text in texts]
+def _follows_visible(octets: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is sure not to be white space."""
+    last, second_last, third_last = (octets.take(places - back, mode="clip") for back in (1, 2, 3))
+    # White space beyond ASCII has two bytes that begin with C2, or three that begin with E1, E2 or E3.
+    return (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
 
 
-def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+def _keys_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word padded to a slot's width, with its length in the last byte, and whether that holds all of it."""
+    data, offsets = raw_bytes(words)
+    sizes = np.minimum(np.diff(offsets), SLOT_BYTES)
+    keys = sliding_window_view(np.frombuffer(data + bytes(SLOT_BYTES), np.uint8), SLOT_BYTES)[offsets[:-1]]
+    keys *= np.tri(SLOT_BYTES + 1, SLOT_BYTES, -1, np.uint8).take(sizes, axis=0)
+    keys[:, -1] = sizes
+    return keys.view(np.uint64), sizes < SLOT_BYTES

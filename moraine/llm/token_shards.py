@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import quote
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moraine.llm.columns import slices, text_of
-from moraine.llm.token_encoding import encode_texts
+from moraine.llm.token_encoding import TextEncoder
 from moraine.llm.wavelet import BitPlane, WaveletMatrix
 from moraine.operators.sizing import shuffle_width
 from moraine.sources.folders import Location, scratch_folder, stage
@@ -162,26 +163,31 @@ def write_token_shards(
     tokenizer = Tokenizer.from_str(Location(spark, tokenizer_path).read_text())
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A Python worker unpacks a broadcast once, so the words that it remembers serve all of its tasks.
-    encoder, uri = spark.sparkContext.broadcast((tokenizer, {})), _arrow_uri(spark, folder)
+    shared, uri = spark.sparkContext.broadcast(tokenizer), _arrow_uri(spark, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _write_files(_shards(_encoded(batches, *encoder.value, end_id), shard_tokens), uri)
+        return _write_files(_shards(_encoded(batches, _encoder_of(shared.value), end_id), shard_tokens), uri)
 
     place = F.struct(*order, F.xxhash64("doc_id", "text")).alias("place")
     rows = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text"), place)
     in_order = rows.repartitionByRange(shuffle_width(spark), "place").sortWithinPartitions("place").drop("place")
     with scratch_folder(spark) as scratch:
         _index(stage(in_order.mapInArrow(write, _WRITTEN), scratch)).write.parquet(f"{folder}/index")
-    encoder.unpersist()
+    shared.unpersist()
     return TokenCorpus(spark, folder)
 
 
+@lru_cache(maxsize=1)
+def _encoder_of(tokenizer: Tokenizer) -> TextEncoder:
+    """A Python worker unpacks a broadcast once, so the words that its encoder remembers serve all of its tasks."""
+    return TextEncoder(tokenizer)
+
+
 def _encoded(
-    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, remembered: dict, end_id: int
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-        ids, lengths = encode_texts(tokenizer, remembered, rows["text"])
+        ids, lengths = encoder.encode(rows["text"])
         ended = np.insert(ids, np.cumsum(lengths), end_id)
         yield from zip(rows["doc_id"].to_pylist(), np.split(ended, np.cumsum(lengths + 1)))
 

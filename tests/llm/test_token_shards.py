@@ -12,7 +12,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from moraine.llm import jobs
 from moraine.llm.tables import TOKENIZER_FILE, tokenizer_path
-from moraine.llm.token_encoding import encode_texts
+from moraine.llm.token_encoding import WORD_SLOTS, TextEncoder
 from moraine.llm.token_shards import Shard, write_token_shards
 from moraine.llm.wavelet import WaveletMatrix
 from tests.llm.support import documents, odd_texts, prose
@@ -57,23 +57,35 @@ def test_a_damaged_file_is_refused():
         Shard.from_bytes(stored[:-1] + bytes([stored[-1] ^ 1]))
 
 
+def assert_encodes_plainly(encoder: TextEncoder, tokenizer: Tokenizer, texts: list[str]) -> None:
+    ids, lengths = encoder.encode(pa.array(texts))
+    found = [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert found == [plain_ids(tokenizer, text) for text in texts]
+
+
+@pytest.mark.parametrize("slots", [7, WORD_SLOTS])
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_encoding_by_words_equals_encoding_whole_texts(name):
-    tokenizer, chooser, remembered = load_tokenizer(name), random.Random(0), {}
+def test_encoding_by_words_equals_encoding_whole_texts(name, slots):
+    tokenizer, chooser = load_tokenizer(name), random.Random(0)
+    encoder = TextEncoder(tokenizer, slots)
     pieces = [*"  \n\n\t\r\x1c\x85    　'a1.àé…中😀\x00", "'s", "the", "<|endoftext|>"]
     for _ in range(3):
         texts = ["".join(chooser.choices(pieces, k=chooser.randrange(14))) for _ in range(1500)]
-        ids, lengths = encode_texts(tokenizer, remembered, pa.array(texts))
-        found = [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])]
-        assert found == [plain_ids(tokenizer, text) for text in texts]
+        assert_encodes_plainly(encoder, tokenizer, texts)
+
+
+def test_words_that_share_a_slot_and_a_beginning_are_told_apart():
+    tokenizer = load_tokenizer()
+    encoder = TextEncoder(tokenizer, slots=1)
+    for text in ["", " a", " a", " a\x00", " a", "\n", *(" " + "a" * size for size in range(20, 28)), "a" * 257, "a"]:
+        assert_encodes_plainly(encoder, tokenizer, [text])
 
 
 @pytest.mark.parametrize("added", [AddedToken("<mark>"), AddedToken("<mark>", lstrip=True), AddedToken("«mark»")])
 def test_added_tokens_keep_their_place_among_many_new_words(added):
     tokenizer, texts = load_tokenizer(), [f"{prose(400, seed)} {added.content} a{added.content}b" for seed in range(3)]
     tokenizer.add_tokens([added])
-    ids, lengths = encode_texts(tokenizer, {}, pa.array(texts))
-    assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == [plain_ids(tokenizer, t) for t in texts]
+    assert_encodes_plainly(TextEncoder(tokenizer), tokenizer, texts)
 
 
 def test_odd_documents_round_trip_and_can_be_searched(spark, tmp_path):
