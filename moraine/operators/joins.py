@@ -83,15 +83,22 @@ def lookup(
     return salted_join(facts, dimension, keys, how, hot=hot, salt_by=salt_by)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``wanted``, and some others, without shuffling them. An exact join must follow.
+
+    If a side is small, that join shuffles little anyway, and all rows pass.
+    """
+    wanted = wanted.select(*keys)
+    return rows if is_small(wanted) or is_small(rows) else _bloom_join(rows, wanted, "left_semi")
+
+
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``wanted``.
 
     Ahead of an outer or anti join, this spares a huge table the shuffle. Spark broadcasts a small batch's keys; of a
     larger batch, only the rows that pass a Bloom filter of its keys go on to the join.
     """
-    wanted = wanted.select(*keys)
-    likely = rows if is_small(wanted) or is_small(rows) else _bloom_join(rows, wanted, "left_semi")
-    return likely.join(wanted, list(keys), "left_semi")
+    return prefilter(rows, wanted, keys).join(wanted.select(*keys), list(keys), "left_semi")
 
 
 def leave_out(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

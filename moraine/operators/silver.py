@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moraine.functions.json_values import parse_rescued, plain_text
 from moraine.functions.values import as_flag, as_number, as_wall_time
 from moraine.model import CUSTOMERS, ITEMS, MONEY, MONEY_TOTAL, ORDERS, PAYMENTS
-from moraine.operators.joins import lookup, narrow, union_all
+from moraine.operators.joins import lookup, narrow, prefilter, union_all
 from moraine.sources.lakehouse import Bronze
 
 # The rescued fields that the rules below read.
@@ -152,10 +152,11 @@ def touched_orders(stored_orders: DataFrame, added: Bronze) -> DataFrame:
     A stored order is touched by a late item, payment or customer.
     """
     order_ids = union_all(added[entity].select("order_id") for entity in (ITEMS, PAYMENTS) if entity in added)
-    changed = stored_orders.join(order_ids.distinct(), "order_id", "left_semi")
+    changed = narrow(stored_orders, order_ids.distinct(), ["order_id"])
     if CUSTOMERS in added:
         owners = added[CUSTOMERS].select("customer_id")
-        owned = lookup(stored_orders, owners, ["customer_id"], "left_semi", salt_by="order_id")
+        likely = prefilter(stored_orders, owners, ["customer_id"])
+        owned = lookup(likely, owners, ["customer_id"], "left_semi", salt_by="order_id")
         changed = changed.unionByName(owned).distinct()
     return union_all([changed.selectExpr("*", "false AS is_new"), added[ORDERS].selectExpr("*", "true AS is_new")])
 

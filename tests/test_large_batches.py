@@ -7,11 +7,11 @@ import uuid
 import pytest
 from pyspark.sql import DataFrame
 
-from moraine.model import ITEMS, ORDERS
+from moraine.model import CUSTOMERS, ITEMS, ORDERS
 from moraine.operators import joins
 from moraine.operators.bronze import first_writes
 from moraine.operators.joins import leave_out, narrow
-from moraine.operators.silver import around
+from moraine.operators.silver import around, touched_orders
 from moraine.session import overridden
 from moraine.sources.folders import stage
 from moraine.sources.lakehouse import Lakehouse
@@ -54,6 +54,15 @@ def test_first_writes_shuffle_only_the_keys_of_the_batch(spark, items):
     assert 0 < shuffled_rows(firsts) < STORED / 20
 
 
+def test_only_the_orders_that_late_rows_touch_are_shuffled(spark, items):
+    orders = items.toDF("order_id", "customer_id")
+    late = spark.range(1000, 1100).selectExpr("md5(string(id)) AS id")
+    added = {ORDERS: orders.limit(0), ITEMS: late.toDF("order_id"), CUSTOMERS: late.toDF("customer_id")}
+    touched = touched_orders(orders, added)
+    assert touched.count() == 300
+    assert 0 < shuffled_rows(touched) < STORED / 20
+
+
 def test_only_the_items_of_touched_orders_are_shuffled(spark, items):
     nearby = around(spark.range(100).selectExpr("md5(string(id)) AS order_id"), {ITEMS: items})[ITEMS]
     assert nearby.count() == 200
