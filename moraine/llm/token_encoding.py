@@ -13,8 +13,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from moraine.llm.words import combine, ranges, raw_bytes, sums_between
 
-# An encoder remembers words of fewer bytes and no more ids than these, in a table of 120 MB.
-WORD_SLOTS = 2**21
+# An encoder remembers words of fewer bytes and no more ids than these, in a table of 30 MB. It is kept small because
+# it stays in each Python worker, which later jobs reuse.
+WORD_SLOTS = 2**19
 SLOT_BYTES = 24
 SLOT_IDS = 8
 
