@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from moraine.jobs import find_jobs
-from moraine.maintenance import compact_tables, unused_folders
+from moraine.maintenance import cluster_bronze, compact_tables, unused_folders
 from moraine.session import build_session
 from moraine.streaming.runner import Pace
 
@@ -39,21 +39,22 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the stored tables")
         command.add_argument("--save-to", help="write the whole result to this new Parquet folder instead")
         _add_job_options(command, job)
-    for chore in (compact_tables, unused_folders):
+    for chore in (cluster_bronze, compact_tables, unused_folders):
         command = commands.add_parser(chore.__name__, help=chore.__doc__.splitlines()[0], description=chore.__doc__)
         command.set_defaults(job=chore)
         command.add_argument("data_dir")
         command.add_argument("output_dir")
+        _add_job_options(command, chore)
     return parser
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """One option for each optional parameter of the job."""
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for parameter in inspect.signature(job).parameters.values():
         if isinstance(parameter.default, Pace):
             command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
             command.add_argument("--max-files-per-batch", type=int)
-        else:
+        elif parameter.default is not parameter.empty:
             kind = str if parameter.default is None else type(parameter.default)
             command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default)
 

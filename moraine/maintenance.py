@@ -4,17 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from moraine.model import ENTITIES
 from moraine.sources.folders import Location
+from moraine.sources.key_buckets import BUCKET_COLUMN, DEFAULT_BUCKETS
 from moraine.sources.lakehouse import Lakehouse
 
 
-def compact_tables(spark: SparkSession, data_dir: str, output_dir: str) -> list[str]:
+def cluster_bronze(spark: SparkSession, data_dir: str, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> list[str]:
+    """Rewrite the Bronze tables into buckets of the id that Silver looks them up by, and return their names.
+
+    From then on a batch reads only the items, payments and customers in the buckets of the orders that it touches,
+    and :func:`compact_tables` keeps the buckets up. This pays where a batch has fewer orders than there are buckets.
+    """
+    lake = Lakehouse(spark, data_dir, output_dir)
+    for entity in ENTITIES:
+        lake.cluster(entity.bronze_table, [entity.link], buckets)
+    lake.commit()
+    return [entity.bronze_table for entity in ENTITIES]
+
+
+def compact_tables(spark: SparkSession, data_dir: str, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> list[str]:
     """Merge the small appends and upserts of every table, and return the names of the tables that had any.
 
+    An upserted table is cut into key ``buckets`` once; after that only the buckets that changed are rewritten.
     If another job changes one of them meanwhile, the later of the two commits fails and can simply be run again.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
-    compacted = [name for name in lake.written_tables() if lake.compact(name)]
+    compacted = [name for name in lake.written_tables() if lake.compact(name, buckets)]
     lake.commit()
     return compacted
 
@@ -26,5 +42,8 @@ def unused_folders(spark: SparkSession, data_dir: str, output_dir: str) -> list[
     """
     lake = Lakehouse(spark, data_dir, output_dir)
     tables, root = lake.written_tables(), Location(spark, output_dir)
-    present = {f"{output_dir}/{folder}" for name in tables for folder in root.names(f"{name}/*")}
+    writes = {folder for name in tables for folder in root.names(f"{name}/*")}
+    buckets = {folder for name in tables for folder in root.names(f"{name}/*/{BUCKET_COLUMN}=*")}
+    undivided = writes - {folder.rpartition("/")[0] for folder in buckets}
+    present = {f"{output_dir}/{folder}" for folder in undivided | buckets}
     return sorted(present.difference(*(lake.folders(name, with_changes=True) for name in tables)))

@@ -63,10 +63,11 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str, output_dir: st
         rebuild_silver(lake)
 
     with scratch_folder(spark) as scratch:
-        known, added = _split_at_bookmark(lake, new_rows(lake.read("event_files"), lake.bronze(), scratch))
+        waiting = new_rows(lake.read("event_files"), lake.bronze(), scratch)
+        known, added = _split_at_bookmark(lake, waiting)
         touched = stage(touched_orders(known[ORDERS], added), scratch)
-        recomputed = cleaned_orders(around(touched, enlarged(known, added)))
-        old_rows = narrow(lake.read(SILVER_TABLE), touched, ["order_id"])
+        recomputed = cleaned_orders(around(touched, enlarged(lake.bronze(near=touched), waiting)))
+        old_rows = narrow(lake.read(SILVER_TABLE, near=touched), touched, ["order_id"])
         changes = lake.upsert(SILVER_TABLE, _changes(old_rows, recomputed), ["order_id"])
     mark_silver_current(lake)
     lake.commit()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ _ROOT_PROPERTY = "moraine.root"
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An external Parquet table over some folders directly under ``root``. It never touches another's table."""
+    """An external Parquet table over some folders, named from ``root``. It never touches another's table."""
 
     spark: SparkSession
     name: str
@@ -39,5 +40,13 @@ class CatalogTable:
         return True
 
     def _location(self, folders: Sequence[str]) -> str:
-        names = ",".join(folder.rpartition("/")[2] for folder in folders)
-        return f"{self.root}/{{{names}}}" if len(folders) > 1 else f"{self.root}/{names}"
+        """A glob of the folders. Metastores limit its length, so sibling partitions share their prefix."""
+        siblings = defaultdict(list)
+        for folder in folders:
+            prefix, equals, value = folder.rpartition("=")
+            siblings[prefix + equals].append(value)
+        return f"{self.root}/{_any_of([prefix + _any_of(values) for prefix, values in siblings.items()])}"
+
+
+def _any_of(patterns: Sequence[str]) -> str:
+    return patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"

@@ -19,6 +19,7 @@ from moraine.model import ENTITIES, INPUT_SCHEMAS, SCHEMAS, Entity
 from moraine.operators.joins import leave_out
 from moraine.sources.catalog_table import CatalogTable
 from moraine.sources.folders import Location, new_scratch_path
+from moraine.sources.key_buckets import BUCKET_COLUMN, DEFAULT_BUCKETS, KeyBuckets, bucket_of
 from moraine.sources.manifest import Manifest
 
 Bronze = dict[Entity, DataFrame]
@@ -40,10 +41,14 @@ class _Table:
     dated_by: str | None = None
     key: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
+    buckets: int | None = None
 
     def columns(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema))
 
+    def key_buckets(self) -> KeyBuckets:
+        return KeyBuckets([self.columns()[name] for name in self.key], self.buckets)
+
 
 class Lakehouse:
     """Stored tables, plus what jobs have written since.
@@ -87,11 +92,12 @@ class Lakehouse:
     def written_tables(self) -> list[str]:
         return [name for name in self._manifest.entries if not name.startswith("note: ")]
 
-    def read(self, name: str, days: Sequence[date | str] | None = None) -> DataFrame:
+    def read(self, name: str, days: Sequence[date | str] | None = None, near: DataFrame | None = None) -> DataFrame:
         """A table with its declared schema. Input tables must exist; the lakehouse's own start out empty.
 
         ``days`` limits the rows to some days of the time that the table is dated by, or else of their load time.
-        A dated table then reads only those days' partitions.
+        A dated table then reads only those days' partitions. ``near`` names the rows that the table is about to be
+        joined with: a table in key buckets then leaves out the buckets that none of their keys falls into.
         """
         table = self._table(name)
         if table is None:
@@ -101,14 +107,14 @@ class Lakehouse:
             day = DAY_COLUMNS[table.dated_by]
             return _on_days(self._scan_dated(name, table, table.folders), F.col(day), days).drop(day)
         else:
-            paths = (self._stored_paths(name) if table.extends_stored else []) + self._paths(table.folders)
-            rows = self.spark.read.load(paths, table.file_format, table.columns(), recursiveFileLookup=True)
-            rows = self._with_changes(rows, table) if table.change_sets else rows
+            if table.buckets and near is not None:
+                table.folders = table.key_buckets().folders_near(table.folders, near)
+            rows = self._current_rows(name, table, table.folders)
         return _on_days(rows, date_of("_ingested_at"), days)
 
-    def bronze(self, entities: Sequence[Entity] = ENTITIES) -> Bronze:
-        """The Bronze tables of some entities."""
-        return {entity: self.read(entity.bronze_table) for entity in entities}
+    def bronze(self, entities: Sequence[Entity] = ENTITIES, near: DataFrame | None = None) -> Bronze:
+        """The Bronze tables of some entities, whole or as far as a join with the orders ``near`` needs them."""
+        return {entity: self.read(entity.bronze_table, near=near) for entity in entities}
 
     def append(self, name: str, rows: DataFrame, dated_by: str | None = None, sort_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, and return them as written.
@@ -130,14 +136,23 @@ class Lakehouse:
         """Make ``rows`` the whole table, laid out as by :meth:`append`, and return them as written."""
         return self._add_folder(name, _Table(rows.schema.json(), file_format, dated_by=dated_by), rows, sort_by)
 
-    def compact(self, name: str) -> bool:
-        """Merge a table's upserts into it, or else its appends into one folder. Returns whether there were any.
+    def cluster(self, name: str, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+        """Rewrite a table, stored rows included, into :class:`KeyBuckets`. It keeps them until it is replaced."""
+        rows = self.read(name)
+        self._add_buckets(name, _Table(rows.schema.json(), key=list(key), buckets=buckets), rows)
+
+    def compact(self, name: str, buckets: int = DEFAULT_BUCKETS) -> bool:
+        """Merge a table's upserts and appends, and return whether there were any.
 
-        Stored rows and the first folder, which holds the bulk of a table that was ever replaced, stay as they are.
+        An upserted table is cut into key ``buckets`` the first time. Of a table in buckets, only those with new or
+        changed rows are rewritten. Any other table keeps its stored rows and its first folder, which holds the bulk
+        if it was ever replaced, and gets one folder for its appends.
         """
         table = self._table(name)
+        if table.buckets:
+            return self._compact_buckets(name, table)
         if table.change_sets:
-            self.replace(name, self.read(name).hint("rebalance"), sort_by=table.key)
+            self.cluster(name, table.key, buckets)
         elif len(table.folders) > 2:
             table.folders, appended = table.folders[:1], table.folders[1:]
             self._add_folder(name, table, self._scan_folders(name, table, appended).hint("rebalance"), ())
@@ -153,6 +168,8 @@ class Lakehouse:
         """
         schema = self.read(name).schema if self.has(name) else changes.drop("is_deleted").schema
         table = self._table(name) or _Table(schema.json(), extends_stored=True)
+        if table.buckets and table.key != list(key):
+            raise ValueError(f"{name} is in buckets of {', '.join(table.key)} and cannot be upserted by another key")
         table.key = list(key)
         table.change_sets.append(self._write(name, changes.withColumn("change_no", F.lit(len(table.change_sets)))))
         self._manifest.entries[name] = asdict(table)
@@ -176,7 +193,7 @@ class Lakehouse:
         """Publish all writes since the last commit at once, and show them under the tables' catalog names."""
         for name in self._manifest.commit():
             if catalog_name := self.note(f"catalog name of {name}"):
-                self._catalog_table(name, catalog_name).point_at(self.folders(name))
+                self._catalog_table(name, catalog_name).point_at(self._folders_in_root(name))
 
     def expose(self, name: str, catalog_name: str) -> None:
         """Give a table a name in Spark SQL that follows every later commit. The caller commits.
@@ -186,12 +203,38 @@ class Lakehouse:
         table = self._table(name)
         if table is None or table.extends_stored:
             self.replace(name, self.read(name))
-        self._catalog_table(name, catalog_name).create(SCHEMAS[name], self.folders(name))
+        self._catalog_table(name, catalog_name).create(SCHEMAS[name], self._folders_in_root(name))
         self.set_note(f"catalog name of {name}", catalog_name)
 
     def _catalog_table(self, name: str, catalog_name: str) -> CatalogTable:
         return CatalogTable(self.spark, catalog_name, Location(self.spark, f"{self.output_dir}/{name}").uri())
 
+    def _folders_in_root(self, name: str) -> list[str]:
+        return [folder.removeprefix(f"{name}/") for folder in self._table(name).folders]
+
+    def _compact_buckets(self, name: str, table: _Table) -> bool:
+        appended = [folder for folder in table.folders if bucket_of(folder) is None]
+        pending = self._scan(appended + table.change_sets, table.columns())
+        if pending.isEmpty():
+            return False
+        touched = table.key_buckets().folders_near(table.folders, pending)
+        merged = self._current_rows(name, table, touched)
+        table.folders, table.change_sets = sorted(set(table.folders) - set(touched)), []
+        self._add_buckets(name, table, merged)
+        return True
+
+    def _add_buckets(self, name: str, table: _Table, rows: DataFrame) -> None:
+        folder = self._write(name, table.key_buckets().arrange(rows), [BUCKET_COLUMN])
+        table.folders += Location(self.spark, self.output_dir).names(f"{folder}/{BUCKET_COLUMN}=*")
+        # Without rows there are no buckets, but a catalog table still needs a folder to point at.
+        table.folders = table.folders or [folder]
+        self._manifest.entries[name] = asdict(table)
+
+    def _current_rows(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
+        paths = (self._stored_paths(name) if table.extends_stored else []) + self._paths(folders)
+        rows = self.spark.read.load(paths, table.file_format, table.columns(), recursiveFileLookup=True)
+        return self._with_changes(rows, table) if table.change_sets else rows
+
     def _add_folder(self, name: str, table: _Table, rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
         partition_by = [DAY_COLUMNS[table.dated_by]] if table.dated_by else []
         for day in partition_by:

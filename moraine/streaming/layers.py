@@ -66,13 +66,12 @@ def stream_gold_state_features(
 
 
 class _Growth:
-    """What one batch does to the Silver orders."""
+    """What one batch does to the Silver orders. ``before`` is the lakehouse without the batch's rows."""
 
-    def __init__(self, before: Bronze, added: Bronze, scratch: str, follows_last: bool = True):
+    def __init__(self, before: Lakehouse, added: Bronze, scratch: str, follows_last: bool = True):
         self._follows_last = follows_last
         self._before = before
         self._added = added
-        self._after = enlarged(before, added)
         self._scratch = scratch
 
     def can_update(self, lake: Lakehouse, table: str) -> bool:
@@ -81,7 +80,7 @@ class _Growth:
 
     @cached_property
     def all_orders(self) -> DataFrame:
-        return enriched_orders(self._after)
+        return enriched_orders(enlarged(self._before.bronze(list(self._added)), self._added))
 
     @cached_property
     def touched_before(self) -> DataFrame:
@@ -94,28 +93,29 @@ class _Growth:
     @cached_property
     def _nearby(self) -> Bronze:
         """The stored customers, items and payments of the touched orders, picked out once for all their uses."""
-        linked = {entity: rows for entity, rows in around(self._touched, self._before).items() if entity != ORDERS}
+        others = [entity for entity in self._added if entity != ORDERS]
+        linked = around(self._touched, self._before.bronze(others, near=self._touched))
         picks = [partial(stage, rows, self._scratch) for rows in linked.values()]
         return dict(zip(linked, run_together(self._touched.sparkSession, picks)))
 
     @cached_property
     def _touched(self) -> DataFrame:
-        return stage(touched_orders(self._before[ORDERS], self._added), self._scratch)
+        return stage(touched_orders(self._before.read(ORDERS.bronze_table), self._added), self._scratch)
 
 
 def _grow_and_update(
     entities: Sequence[Entity], update: Callable[[Lakehouse, _Growth], None], lake: Lakehouse, files: DataFrame
 ) -> None:
-    before = lake.bronze(entities)
+    before = lake.reopened()
     with scratch_folder(lake.spark) as scratch:
-        fresh = new_rows(files, before, scratch)
+        fresh = new_rows(files, lake.bronze(entities), scratch)
         appends = [partial(lake.append, entity.bronze_table, fresh[entity], sort_by=[entity.link]) for entity in fresh]
         added = run_together(lake.spark, appends)
         update(lake, _Growth(before, dict(zip(entities, added)), scratch))
 
 
 def _load_and_update_all(lake: Lakehouse, files: DataFrame) -> None:
-    before, follows_last = lake.bronze(), lake.note(_BOOKMARK) == last_load_time(lake).isoformat()
+    before, follows_last = lake.reopened(), lake.note(_BOOKMARK) == last_load_time(lake).isoformat()
     with scratch_folder(lake.spark) as scratch:
         growth = _Growth(before, load_files(lake, files).added, scratch, follows_last)
         _update_silver(lake, growth)
