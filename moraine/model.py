@@ -98,6 +98,9 @@ def field_owners(entities: Sequence[Entity] = ENTITIES) -> dict[Field, list[str]
     return owners
 
 
+_CATALOG = "table_schema string, table_name string, column_name string, ordinal_position int, data_type string"
+_SCRIPTS = "script_path string, sql_text string"
+
 # Tables that come from outside. A job that reads one fails if it is missing.
 INPUT_SCHEMAS = {
     "event_files": "arrival_id bigint, file_name string, landed_at timestamp_ntz, producer string, body string",
@@ -109,10 +112,10 @@ INPUT_SCHEMAS = {
     "history_payments": (
         "line_no bigint, order_id string, payment_sequential bigint, payment_type string, payment_installments int"
     ),
-    "catalog_columns": (
-        "table_schema string, table_name string, column_name string, ordinal_position int, data_type string"
-    ),
-    "view_scripts": "script_path string, sql_text string",
+    "catalog_columns": _CATALOG,
+    "view_scripts": _SCRIPTS,
+    "report_columns": _CATALOG,
+    "report_scripts": _SCRIPTS,
 }
 
 # Tables that jobs extend or continue from. In a new lakehouse they read as empty.

@@ -43,15 +43,20 @@ def column_blast_radius(spark: SparkSession, data_dir: str, output_dir: str | No
     See :mod:`moraine.operators.column_lineage` for how the views are read.
     """
     lake = Lakehouse(spark, data_dir, output_dir)
-    in_table, is_new = Window.partitionBy("entity"), F.col("gap") == "undeclared"
-    new_name = F.when(F.count("*").over(in_table) == 2, F.max(F.when(is_new, F.col("field"))).over(in_table))
-    lost = checkpoint(
-        shape_gaps(lake.read("schema_registry"), lake.read("catalog_columns"))
-        .withColumn("likely_new_name", new_name)
-        .where("gap = 'missing'")
-        .selectExpr("'bronze.' || entity AS table_name", "field", "likely_new_name")
-    )
-    return downstream_columns(lake.read("view_scripts"), lake.read("catalog_columns"), lost)
+    return downstream_columns(lake.read("view_scripts"), lake.read("catalog_columns"), _lost_fields(lake))
+
+
+def report_blast_radius(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry :func:`column_blast_radius` on into the reports: each report column that a lost field goes into.
+
+    Only columns in ``report_columns`` are listed, so none that just an outdated script still defines.
+    """
+    lake = Lakehouse(spark, data_dir, output_dir)
+    scripts = union_all(map(lake.read, ("view_scripts", "report_scripts")))
+    catalog = union_all(map(lake.read, ("catalog_columns", "report_columns")))
+    shown = lake.read("report_columns").selectExpr("lower(table_schema || '.' || table_name) view_name", "column_name")
+    reached = downstream_columns(scripts, catalog, _lost_fields(lake))
+    return lookup(reached, shown, shown.columns, "left_semi", salt_by="table_name, field").select(*reached.columns)
 
 
 def view_rebuild_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -160,3 +165,15 @@ def _status(hops: str) -> str:
 def _load_edges(spark: SparkSession) -> DataFrame:
     pairs = ", ".join(f"('{entity.history_table}', 'bronze.{entity.name}')" for entity in ENTITIES)
     return spark.sql(f"VALUES {pairs} AS loads(source, target)")
+
+
+def _lost_fields(lake: Lakehouse) -> DataFrame:
+    """The ``table_name``, ``field`` and ``likely_new_name`` of each Bronze column that is no longer sent."""
+    in_table, is_new = Window.partitionBy("entity"), F.col("gap") == "undeclared"
+    new_name = F.when(F.count("*").over(in_table) == 2, F.max(F.when(is_new, F.col("field"))).over(in_table))
+    return checkpoint(
+        shape_gaps(lake.read("schema_registry"), lake.read("catalog_columns"))
+        .withColumn("likely_new_name", new_name)
+        .where("gap = 'missing'")
+        .selectExpr("'bronze.' || entity AS table_name", "field", "likely_new_name")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from moraine.plans.impact import column_blast_radius
+from moraine.plans.impact import column_blast_radius, report_blast_radius
 from tests.support import assert_same_rows, write_tables
 
 SCRIPTS = [
@@ -88,3 +88,29 @@ def test_no_affected_view_is_lost_or_given_a_column_it_lacks(spark, tmp_path):
             ("gold.uncatalogued", None, False),
         ],
     )
+
+
+def test_reports_are_reached_through_views_and_only_in_their_current_columns(spark, tmp_path):
+    reports = [
+        "CREATE VIEW gold.sales AS SELECT gross AS dropped_since FROM silver.priced",
+        'CREATE VIEW gold.sales AS SELECT id AS gross, gross * 2 AS "Net, Total" FROM silver.priced',
+        'CREATE VIEW mart.board AS SELECT x, 1 AS y FROM (SELECT "Net, Total" AS x FROM gold.sales) s',
+        None,
+    ]
+    shown = {"gold.sales": ["gross", "Net, Total"], "mart.board": ["x", "y"]}
+    data_dir = write_tables(
+        tmp_path,
+        view_scripts=[("views.sql", "CREATE VIEW silver.priced AS SELECT id, amount AS gross FROM bronze.v")],
+        catalog_columns=[("bronze", "v", name, 1, "text") for name in ("id", "amount")],
+        report_scripts=[("reports.sql", text) for text in reports * 2],
+        report_columns=[(*view.split("."), name, 1, "text") for view, names in shown.items() for name in names],
+        schema_registry=[("v", "hash", ["id"], 2, None)],
+    )
+    assert_same_rows(
+        report_blast_radius(spark, data_dir).select("field", "view_name", "column_name", "hops", "is_certain"),
+        [
+            ("amount", "gold.sales", "Net, Total", 2, True),
+            ("amount", "mart.board", "x", 3, False),
+            ("amount", "mart.board", "y", 3, False),
+        ],
+    )
