@@ -49,11 +49,17 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: pa.DataType,
 
     def over_batch(texts: pa.Array) -> pa.Array:
         results = [function(texts[part]).cast(result_type) for part in slices(texts)]
+        release_memory()
         return pa.chunked_array(results, result_type).combine_chunks()
 
     return F.arrow_udf(over_batch, from_arrow_type(result_type))(text_of(text))
 
 
+def release_memory() -> None:
+    """Hand Arrow's freed buffers back to the system. Workers are reused, and would carry them into later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of the texts that each hold up to ``most_bytes``, or a single longer text."""
     offsets = np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)]

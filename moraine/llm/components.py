@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moraine.llm.columns import release_memory
 from moraine.llm.sampling import draw
 from moraine.operators.joins import PIECES_PER_TASK, lookup, salted_join
 from moraine.operators.sizing import shuffle_width
@@ -132,6 +133,7 @@ def _link_tiles(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
             after, asks, answers = before.copy(), np.asarray(rows["asks"]), np.asarray(rows["answers"])
             for tile in map(slice, bounds, bounds[1:]):
                 _merge_linked(after[tile], asks[tile], answers[tile], matcher(payload[tile]))
+            release_memory()
             moved = after != before
             yield pa.record_batch({"node": before[moved], "component": after[moved]})
 
