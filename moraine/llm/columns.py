@@ -1,5 +1,7 @@
 """Adding computed columns to a table of documents, whatever other columns it has."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -56,8 +58,10 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: pa.DataType,
 
 
 def release_memory() -> None:
-    """Hand Arrow's freed buffers back to the system. Workers are reused, and would carry them into later stages."""
+    """Hand freed buffers back to the system. Workers are reused, and would carry them into later stages."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim_heap := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim_heap(ctypes.c_size_t(0))
 
 
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
