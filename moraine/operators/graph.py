@@ -1,7 +1,8 @@
 """Reachability in a directed graph of ``(source, target)`` rows, by repeated joins.
 
 There is no limit on depth, and cycles are allowed. Every few hops the state is checkpointed to the shared
-folder, which keeps plans short and lets a job survive the loss of executors.
+folder, which keeps plans short and lets a job survive the loss of executors. Of a graph too large to broadcast,
+a hop shuffles only the edges that it may cross, so a deep search does not move the whole graph again and again.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moraine.operators.joins import grid_join, hot_keys, lookup, union_all, without_keys
+from moraine.operators.joins import grid_join, hot_keys, likely_matches, lookup, union_all, without_keys
 from moraine.operators.sizing import is_small
 from moraine.sources.folders import checkpoint, scratch_folder, stage
 
@@ -135,23 +136,31 @@ def _propagate(
     """
     keys = [name for name in start.columns if name not in ("node", "value")]
     best = (F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(IF(is_edge, NULL, value)) AS is_fresh"))
-    # A loop on every node carries its own value into the next hop, so that each hop reads its input only once.
-    loops = _nodes(edges).selectExpr("node", "node AS target", "false AS is_edge")
+    offer = (*keys, "target AS node", f"IF(is_edge, {passed_on}, value) AS value", "is_edge")
 
     with scratch_folder(edges.sparkSession) as scratch:
-        links = stage(loops.union(edges.selectExpr("source", "target", "true")), scratch)
-        is_shuffled = not is_small(links)
+        edges = stage(edges.select("source", "target"), scratch)
+        links = edges.selectExpr("source AS node", "target", "true AS is_edge")
+        # In a small graph, a loop on every node carries its own value into the next hop. So each hop reads its
+        # input only once, and all hops up to a checkpoint make one plan.
+        loops = _nodes(edges).selectExpr("node", "node AS target", "false AS is_edge")
+        looped = stage(loops.union(links), scratch) if is_small(edges) else None
+        is_shuffled = looped is None or not is_small(looped)
         hubs = hot_keys(links, ["node"]) if is_shuffled else {}
         # Separate searches crowd the nodes that many edges lead to, and those that they were last seen to crowd.
         crowded = junctions = hot_keys(links, ["target"]) if is_shuffled and keys else {}
         state = front = start.selectExpr("*", "true AS is_fresh")
         for hops in count(1):
             is_saved = first_is_least and hops % HOPS_PER_CHECKPOINT == 1
-            offers = (
-                grid_join(links, front, ["node"], hot=(hubs, crowded), salt_by=("target", ", ".join(keys)))
-                .where("is_edge" if is_saved else "is_fresh OR NOT is_edge")
-                .selectExpr(*keys, "target AS node", f"IF(is_edge, {passed_on}, value) AS value", "is_edge")
-            )
+            if is_shuffled:
+                front = stage(front, scratch)
+                fresh = front.where("is_fresh")
+                ahead = likely_matches(links, fresh, ["node"])
+                crossed = grid_join(ahead, fresh, ["node"], hot=(hubs, crowded), salt_by=("target", ", ".join(keys)))
+                steps = crossed.unionByName(front.selectExpr("*", "node AS target", "false AS is_edge"))
+            else:
+                steps = looped.join(front, "node")
+            offers = steps.where("is_edge" if is_saved else "is_fresh OR NOT is_edge").selectExpr(*offer)
             front = offers.groupBy(*keys, "node").agg(*best)
             if hops % HOPS_PER_CHECKPOINT:
                 continue

@@ -83,13 +83,14 @@ def lookup(
     return salted_join(facts, dimension, keys, how, hot=hot, salt_by=salt_by)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key is in ``wanted``, and some others, without shuffling them. An exact join must follow.
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``wanted``, and some others, without shuffling them. An exact join must follow."""
+    return _bloom_join(rows, wanted.select(*keys), "left_semi")
 
-    If a side is small, that join shuffles little anyway, and all rows pass.
-    """
-    wanted = wanted.select(*keys)
-    return rows if is_small(wanted) or is_small(rows) else _bloom_join(rows, wanted, "left_semi")
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`likely_matches`, unless a side is small: then the exact join shuffles little anyway, and all rows pass."""
+    return rows if is_small(wanted.select(*keys)) or is_small(rows) else likely_matches(rows, wanted, keys)
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 
 from moraine.operators.graph import chain_lengths, cycle_edges, distances, nearest_seeds
+from moraine.session import overridden
 from tests.support import assert_same_rows
 
 
@@ -76,3 +77,9 @@ def test_chain_lengths(edges, nodes):
         return 1 + max((length(source) for source, target in EDGES if target == node), default=0)
 
     assert_same_rows(chain_lengths(edges, nodes), [(node, length(node)) for node in NODES])
+
+
+@pytest.mark.parametrize("check", [test_distances, test_nearest_seeds, test_chain_lengths])
+def test_a_graph_too_large_to_broadcast_gives_the_same_results(spark, edges, nodes, check):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        check(edges, nodes)

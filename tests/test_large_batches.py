@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moraine.model import CUSTOMERS, ITEMS, ORDERS
 from moraine.operators import joins
 from moraine.operators.bronze import first_writes
+from moraine.operators.graph import distances
 from moraine.operators.joins import leave_out, narrow
 from moraine.operators.silver import around, touched_orders
 from moraine.session import overridden
@@ -32,17 +34,23 @@ def items(spark):
     return stage(spark.range(STORED).selectExpr(*ids))
 
 
-def shuffled_rows(rows: DataFrame) -> int:
-    """Compute the rows, and count the records that all stages of that wrote to shuffles."""
-    context, tag = rows.sparkSession.sparkContext, uuid.uuid4().hex
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action, and return the metrics of all its stages."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
-    rows.write.format("noop").mode("overwrite").save()
+    action()
     context.removeJobTag(tag)
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
     jobs = core.statusTracker().getJobIdsForTag(tag)
     stages = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
-    return sum(core.statusStore().lastStageAttempt(number).shuffleWriteRecords() for number in stages)
+    return [core.statusStore().lastStageAttempt(number) for number in stages]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count the records that all stages of that wrote to shuffles."""
+    stages = stages_of(rows.sparkSession, rows.write.format("noop").mode("overwrite").save)
+    return sum(metrics.shuffleWriteRecords() for metrics in stages)
 
 
 def test_first_writes_shuffle_only_the_keys_of_the_batch(spark, items):
@@ -86,3 +94,10 @@ def test_results_are_exact_with_nulls_repeats_and_mixed_types(spark, monkeypatch
     keys = spark.createDataFrame(given, "number long, name string")
     assert_same_rows(narrow(rows, keys, rows.columns), [row for row in held if row in given and None not in row])
     assert_same_rows(leave_out(rows, keys, rows.columns), [row for row in held if row not in given])
+
+
+def test_a_search_shuffles_only_the_edges_it_may_cross(spark):
+    edges = spark.range(STORED).where("id % 7 < 6").selectExpr("id AS source", "id + 1 AS target")
+    start, chain = spark.range(1).toDF("node"), [(node, node) for node in range(7)]
+    stages = stages_of(spark, lambda: assert_same_rows(distances(edges, start), chain))
+    assert 0 < sum(metrics.shuffleWriteRecords() for metrics in stages) < STORED / 20
