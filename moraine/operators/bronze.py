@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from moraine.functions.json_values import parse_rescued
 from moraine.model import ENTITIES, TEXT, Entity
-from moraine.operators.joins import union_all, without_keys
+from moraine.operators.joins import annotate, likely_matches, union_all
 from moraine.sources.lakehouse import Bronze
 
 # What describes a record apart from its key and its envelope, over all entities.
 PAYLOAD_NAMES = sorted({name for entity in ENTITIES for name in entity.payload_names})
 
+_IS_VALID = "route = 'event' AND reason IS NULL"
+_EVENT_IDENTITY = ["entity", "arrival_id"]
+
 
 def stacked(bronze: Bronze) -> DataFrame:
     """The rows of several Bronze tables with their ``entity`` and ``record_key``; foreign columns are null."""
@@ -30,9 +33,25 @@ def enlarged(bronze: Bronze, added: Bronze) -> Bronze:
 def first_writes(checked: DataFrame, bronze: Bronze) -> DataFrame:
     """``entity`` and ``arrival_id`` of each event that is the first valid one of a key that is not stored."""
     keys = ["entity", "record_key"]
-    valid = checked.where("route = 'event' AND reason IS NULL")
+    valid = checked.where(_IS_VALID)
     firsts = valid.groupBy(*keys).agg(F.min("arrival_id").alias("arrival_id"))
-    return without_keys(firsts, stacked(bronze), keys).select("entity", "arrival_id")
+    held = likely_matches(stacked(bronze).select(*keys), valid, keys)
+    return firsts.join(held, keys, "left_anti").select(*_EVENT_IDENTITY)
+
+
+def repeated_writes(checked: DataFrame, bronze: Bronze) -> DataFrame:
+    """``entity`` and ``arrival_id`` of the valid events that are not :func:`first_writes`."""
+    valid = checked.where(_IS_VALID).select(*_EVENT_IDENTITY)
+    return valid.join(first_writes(checked, bronze), _EVENT_IDENTITY, "left_anti").distinct()
+
+
+def mark_loaded(checked: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add ``is_loaded``: the event is valid and not among the :func:`repeated_writes`.
+
+    Only events that may be repeats are shuffled, so the new rows reach Bronze from where they lie.
+    """
+    marked = annotate(checked, repeats.withColumn("is_repeat", F.lit(True)), _EVENT_IDENTITY)
+    return marked.selectExpr(*checked.columns, f"{_IS_VALID} AND is_repeat IS NULL AS is_loaded")
 
 
 def bronze_rows(events: DataFrame, entity: Entity, loaded_at: Column, version: Column) -> DataFrame:

@@ -107,18 +107,32 @@ def leave_out(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Data
 
     If those keys are too many to broadcast, the rows are read twice, and only those that may match are shuffled.
     """
-    unwanted = unwanted.select(*keys)
-    renamed = unwanted.toDF(*(f"_unwanted_{key}" for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in zip(keys, renamed.columns)]
-    if is_small(unwanted) or is_small(rows):
-        return rows.join(renamed, same_key, "left_anti")
-    cleared, doubtful = (_bloom_join(rows, unwanted, how) for how in ("left_anti", "left_semi"))
-    return cleared.unionByName(doubtful.join(renamed, same_key, "left_anti"))
+    return _sparse_join(rows, unwanted.select(*keys), keys, "left_anti")
+
+
+def annotate(rows: DataFrame, notes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of many rows, of which few have ``notes``. It matches and shuffles as :func:`leave_out` does."""
+    return _sparse_join(rows, notes, keys, "left")
 
 
 def without_keys(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows, one per key, whose key is not in ``held``."""
-    return rows.join(narrow(held.select(*keys), rows, keys), list(keys), "left_anti")
+    """The rows, one per key, whose key is not in ``held``. Each side is shuffled at most once."""
+    pick = narrow if is_small(rows.select(*keys)) else prefilter
+    return rows.join(pick(held.select(*keys), rows, keys), list(keys), "left_anti")
+
+
+def _sparse_join(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A null-safe left or anti join, which the rows that cannot match go around."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+
+    def exactly(part: DataFrame) -> DataFrame:
+        return part.join(few.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+    if is_small(few) or is_small(rows):
+        return exactly(rows)
+    cleared, doubtful = (_bloom_join(rows, few.select(*keys), side) for side in ("left_anti", "left_semi"))
+    return union_all([cleared, exactly(doubtful)])
 
 
 def _bloom_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

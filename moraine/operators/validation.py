@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraine.functions.json_values import object_text
@@ -36,11 +36,16 @@ def validate(routed: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFr
         *typed,
         F.get("fault", 0).alias("reason"),
         F.get("fault", 1).alias("field"),
-        by_entity(lambda entity: entity.key.name, entities).alias("record_key"),
+        record_key(entities).alias("record_key"),
         undeclared_fields().alias("rescued"),
     ).withColumn("_rescued_data", F.expr(object_text("rescued")))
 
 
+def record_key(entities: Sequence[Entity] = ENTITIES) -> Column:
+    """The value of the typed column that is the key of each event's entity."""
+    return by_entity(lambda entity: entity.key.name, entities)
+
+
 def check_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The JSON files of some entities, parsed and validated."""
     return validate(route_files(files_of(files, entities)), entities)

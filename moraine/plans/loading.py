@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from moraine.functions.times import time_literal, utc_now
 from moraine.model import ENTITIES, Entity, field_owners
 from moraine.operators import versions
-from moraine.operators.bronze import bronze_rows, first_writes
+from moraine.operators.bronze import bronze_rows, mark_loaded, repeated_writes
 from moraine.operators.events import files_of, route_files
-from moraine.operators.joins import union_all, without_keys
+from moraine.operators.joins import narrow, union_all, without_keys
 from moraine.operators.ordering import arrival_block, first_per_key, number_rows
-from moraine.operators.validation import dead_letters, valid_events, validate
+from moraine.operators.validation import dead_letters, record_key, valid_events, validate
 from moraine.session import run_together
 from moraine.sources.folders import checkpoint, scratch_folder, stage
-from moraine.sources.lakehouse import Bronze, Lakehouse
+from moraine.sources.lakehouse import TABLE_COMPRESSION, Bronze, Lakehouse
 from moraine.sources.landing import list_folder, with_bodies
 
 # Files of a folder and of a table are numbered separately, so the id alone does not identify a file.
@@ -49,32 +49,33 @@ def load_files(lake: Lakehouse, files: DataFrame, entities: Sequence[Entity] = E
     With fewer ``entities``, the files must be theirs alone. A new file whose id is not above all loaded ones of
     its entity raises :class:`ArrivalOrderError`.
     """
-    files = _not_listed(files, lake, "file_ledger")
     registry = lake.read(_REGISTRY_AS_LOADED if lake.has_written(_REGISTRY_AS_LOADED) else "schema_registry")
     stored, loaded_at = lake.bronze(entities), _stamp_load(lake)
-    checked = validate(route_files(files), entities).selectExpr(
-        *("arrival_id", "file_name", "landed_at", "producer", "entity", "route", "schema_hash", "field_names"),
-        *("reason", "field", "record_key", "_rescued_data", "IF(reason IS NULL, NULL, body) AS body"),
-        *(field.name for field in field_owners(entities)),
-    )
 
     with scratch_folder(lake.spark) as scratch:
-        linked, _ = run_together(
+        files = _not_listed(files, lake, "file_ledger", scratch)
+        checked = validate(route_files(files), entities).selectExpr(
+            *("arrival_id", "file_name", "landed_at", "producer", "entity", "route", "schema_hash", "field_names"),
+            *("reason", "field", "_rescued_data", "IF(reason IS NULL, NULL, body) AS body"),
+            *(field.name for field in field_owners(entities)),
+        )
+        staged, _ = run_together(
             lake.spark,
             [
-                lambda: stage(versions.link_in_blocks(checked, arrival_block(files)), scratch),
+                lambda: stage(versions.link_in_blocks(checked, arrival_block(files)), scratch, TABLE_COMPRESSION),
                 lambda: _raise_marks(lake, files, ["loaded"]),
             ],
         )
-        blocks, winners = run_together(
+        linked = staged.withColumn("record_key", record_key(entities))
+        blocks, repeats = run_together(
             lake.spark,
             [
                 lambda: checkpoint(versions.chain_blocks(linked, registry)),
-                lambda: stage(first_writes(linked, stored).withColumn("is_loaded", F.lit(True)), scratch),
+                lambda: stage(repeated_writes(linked, stored), scratch),
             ],
         )
         versioned = versions.with_versions(linked, blocks)
-        decided = versioned.join(winners, ["entity", "arrival_id"], "left")
+        decided = mark_loaded(versioned, repeats)
 
         def append_bronze(entity: Entity) -> DataFrame:
             rows = bronze_rows(decided.where("is_loaded"), entity, loaded_at, F.col("version"))
@@ -110,21 +111,23 @@ def advance_registry(lake: Lakehouse, files: DataFrame) -> DataFrame:
 
     A later load gives these files the same versions again, and does not raise the registry a second time.
     """
-    files = _not_listed(_not_listed(files, lake, "file_ledger"), lake, "versioned_files")
     registry = lake.read("schema_registry")
 
-    def save_registry() -> DataFrame:
-        blocks = versions.chain_blocks(versions.link_shapes(files), registry)
+    def save_registry(unseen: DataFrame) -> DataFrame:
+        blocks = versions.chain_blocks(versions.link_shapes(unseen), registry)
         return lake.replace("schema_registry", versions.updated_registry(registry, blocks))
 
-    steps = [
-        save_registry,
-        partial(lake.append, "versioned_files", files.select(*_FILE_IDENTITY)),
-        partial(_raise_marks, lake, files, ["versioned", "loaded"]),
-    ]
-    if not lake.has_written(_REGISTRY_AS_LOADED):
-        steps.append(partial(lake.replace, _REGISTRY_AS_LOADED, registry))
-    return run_together(lake.spark, steps)[0]
+    with scratch_folder(lake.spark) as scratch:
+        for ledger in ("file_ledger", "versioned_files"):
+            files = _not_listed(files, lake, ledger, scratch)
+        steps = [
+            partial(save_registry, files),
+            partial(lake.append, "versioned_files", files.select(*_FILE_IDENTITY)),
+            partial(_raise_marks, lake, files, ["versioned", "loaded"]),
+        ]
+        if not lake.has_written(_REGISTRY_AS_LOADED):
+            steps.append(partial(lake.replace, _REGISTRY_AS_LOADED, registry))
+        return run_together(lake.spark, steps)[0]
 
 
 def unloaded_files(lake: Lakehouse, folder: str) -> DataFrame:
@@ -163,12 +166,23 @@ def _stamp_load(lake: Lakehouse) -> Column:
     return time_literal(now)
 
 
-def _not_listed(files: DataFrame, lake: Lakehouse, ledger: str) -> DataFrame:
-    """The files that a ledger lacks. Its entries from before the earliest of them are skipped unread."""
+def _not_listed(files: DataFrame, lake: Lakehouse, ledger: str, scratch: str) -> DataFrame:
+    """The files that a ledger lacks. Its entries from before the earliest of them are skipped unread.
+
+    Files beyond its last entry need no comparison. The others are compared once, by id and name alone, so reading
+    the result again and again repeats no join with the ledger.
+    """
     if not lake.has(ledger):
         return files
     earliest = files.agg(F.min("arrival_id")).first()[0]
-    return without_keys(files, lake.read(ledger).where(F.col("arrival_id") >= earliest), _FILE_IDENTITY)
+    listed = lake.read(ledger).where(F.col("arrival_id") >= earliest)
+    last_listed = listed.agg(F.max("arrival_id")).first()[0]
+    if last_listed is None:
+        return files
+    is_new = F.expr(f"arrival_id > {last_listed}L OR arrival_id IS NULL OR file_name IS NULL")
+    new, doubtful = files.where(is_new), files.where(~is_new)
+    missed = stage(without_keys(doubtful.select(*_FILE_IDENTITY), listed, _FILE_IDENTITY), scratch)
+    return new if missed.isEmpty() else new.unionByName(narrow(doubtful, missed, _FILE_IDENTITY))
 
 
 def _ledger_entries(decided: DataFrame) -> DataFrame:

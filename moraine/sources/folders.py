@@ -95,14 +95,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, scratch: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute rows once into Parquet, under ``scratch`` or the shared folder, and read them back.
 
     Unlike after a checkpoint, later readers can skip columns and row groups, and joins are planned from the
     true size. Without ``scratch`` the rows can back a lazy result: they are removed when the application ends.
     """
     path = new_scratch_path(rows.sparkSession, scratch)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     if scratch is None:
         made_here = Location(rows.sparkSession, path)
         made_here._system.deleteOnExit(made_here._path)

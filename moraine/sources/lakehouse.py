@@ -27,7 +27,13 @@ Bronze = dict[Entity, DataFrame]
 # The times by whose day a table can be partitioned, and the name of that partition column.
 DAY_COLUMNS = {"_ingested_at": "ingest_date", "emitted_at": "emit_date", "landed_at": "landing_date"}
 
-_WRITE_OPTIONS = {"json": {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+# Ids and file names are the bulk of the tables. They repeat little, so Spark's default, Snappy, hardly shrinks them.
+TABLE_COMPRESSION = "zstd"
+
+_WRITE_OPTIONS = {
+    "json": {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "parquet": {"compression": TABLE_COMPRESSION},
+}
 
 
 @dataclass

@@ -9,17 +9,19 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from moraine.model import CUSTOMERS, ITEMS, ORDERS
-from moraine.operators import joins
+from moraine.operators import joins, sizing
 from moraine.operators.bronze import first_writes
 from moraine.operators.graph import distances
-from moraine.operators.joins import leave_out, narrow
+from moraine.operators.joins import annotate, leave_out, narrow
 from moraine.operators.silver import around, touched_orders
+from moraine.plans.loading import advance_registry, load_files
 from moraine.session import overridden
 from moraine.sources.folders import stage
 from moraine.sources.lakehouse import Lakehouse
 from tests.support import assert_same_rows
 
 STORED = 50_000
+FILES, NOTE_BYTES = 2000, 1024
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +36,21 @@ def items(spark):
     return stage(spark.range(STORED).selectExpr(*ids))
 
 
+@pytest.fixture(scope="module")
+def files(spark):
+    """Made-up customer events with a long note that does not compress. One in fifty repeats the key before it."""
+    note = f"array_join(transform(sequence(1, {NOTE_BYTES // 32}), part -> md5(id || '/' || part)), '')"
+    return stage(
+        spark.range(FILES).selectExpr(
+            "2 * id AS arrival_id",
+            "'customers_' || id || '.json' AS file_name",
+            "TIMESTAMP_NTZ '2025-03-29 00:00:00' AS landed_at",
+            "'checkout' AS producer",
+            f"to_json(struct(string(IF(id % 50 = 1, id - 1, id)) AS customer_id, {note} AS note)) AS body",
+        )
+    )
+
+
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     """Run an action, and return the metrics of all its stages."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
@@ -44,7 +61,8 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     core.listenerBus().waitUntilEmpty()
     jobs = core.statusTracker().getJobIdsForTag(tag)
     stages = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
-    return [core.statusStore().lastStageAttempt(number) for number in stages]
+    # A long session forgets skipped stages first. They ran no tasks.
+    return [core.statusStore().lastStageAttempt(number) for number in stages if tracker.getStageInfo(number)]
 
 
 def shuffled_rows(rows: DataFrame) -> int:
@@ -101,3 +119,38 @@ def test_a_search_shuffles_only_the_edges_it_may_cross(spark):
     start, chain = spark.range(1).toDF("node"), [(node, node) for node in range(7)]
     stages = stages_of(spark, lambda: assert_same_rows(distances(edges, start), chain))
     assert 0 < sum(metrics.shuffleWriteRecords() for metrics in stages) < STORED / 20
+
+
+def test_a_load_shuffles_its_events_once_and_is_compared_with_the_ledger_once(spark, files, output_dir, monkeypatch):
+    # Only a small batch is dealt out to the cores first, and this one stands for a large one.
+    monkeypatch.setattr(sizing, "SPREAD_BELOW_BYTES_PER_CORE", 0)
+    lake = Lakehouse(spark, None, output_dir)
+    stages = stages_of(spark, lambda: load_files(lake, files, [CUSTOMERS]))
+    outcomes = [(2 * number, "duplicate" if number % 50 == 1 else "loaded") for number in range(FILES)]
+    assert_same_rows(lake.read("file_ledger").select("arrival_id", "outcome"), outcomes)
+    assert lake.read(CUSTOMERS.bronze_table).count() == FILES - FILES // 50
+    assert FILES * NOTE_BYTES / 2 < sum(metrics.shuffleWriteBytes() for metrics in stages) < 1.6 * FILES * NOTE_BYTES
+
+    stages = stages_of(spark, lambda: advance_registry(lake, files))
+    assert lake.read("versioned_files").isEmpty()
+    assert FILES < sum(metrics.shuffleWriteRecords() for metrics in stages) < 4 * FILES
+    assert sum(metrics.shuffleWriteBytes() for metrics in stages) < FILES * NOTE_BYTES / 4
+
+
+def test_unlisted_files_are_found_before_among_and_behind_the_listed_ones(spark, files, output_dir):
+    lake = Lakehouse(spark, None, output_dir)
+    lake.append("file_ledger", files.select("arrival_id", "file_name"))
+    unlisted = [(-1, "a.txt"), (2, "b.txt"), (3, "c.txt"), (3, "c.txt"), (4, None), (None, "d.txt"), (2**40, "e.txt")]
+    others = spark.createDataFrame(unlisted, "arrival_id long, file_name string")
+    advance_registry(lake, files.unionByName(others, allowMissingColumns=True))
+    assert_same_rows(lake.read("versioned_files"), unlisted)
+
+
+@pytest.mark.parametrize("words", [1, joins.BLOOM_WORDS], ids=["full filter", "sparse filter"])
+def test_annotating_keeps_every_row_once(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    numbers, noted = [None, *range(200), 3], [None, *range(0, 300, 3)]
+    rows = spark.createDataFrame([(number,) for number in numbers], "number int")
+    notes = spark.createDataFrame([(number, "seen") for number in noted], "number long, note string")
+    expected = [(number, "seen" if number in noted else None) for number in numbers]
+    assert_same_rows(annotate(rows, notes, ["number"]), expected)
